@@ -21,6 +21,20 @@ from ebbline.sources.day_files import canonical_bars, load_bars
 from ebbline.sources.exports import save_csv, save_table
 from ebbline.sources.tables import read_table
 
+__all__ = [
+    "backtest_run",
+    "portfolio_snapshots",
+    "backtest_equity_curve",
+    "backtest_diagnostics",
+    "backtest_summary",
+    "backtest_report",
+    "backtest_run_modes",
+    "backtest_resume",
+    "daily_admission",
+    "compounded_equity",
+    "scenario_sweep",
+]
+
 # Scenarios that share one pass over the bars.
 SCENARIOS_PER_PASS = 64
 DEFAULT_STOP = date(2024, 1, 9)

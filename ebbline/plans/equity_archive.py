@@ -13,6 +13,24 @@ from ebbline.sources import catalog
 from ebbline.sources.exports import save_csv, save_table
 from ebbline.sources.tables import read_table
 
+__all__ = [
+    "equity_minute_grid",
+    "performance_summary",
+    "sharpe_by_frequency",
+    "drawdown_series",
+    "equity_returns",
+    "analysis_summary",
+    "daily_returns",
+    "risk_metrics",
+    "monthly_returns",
+    "drawdown_periods",
+    "rolling_performance",
+    "benchmark_relative_curve",
+    "benchmark_stats",
+    "drawdown_budget_scale",
+    "tear_sheet",
+]
+
 # The names under which the summary file lists a run's figures.
 SUMMARY_NAMES = {
     "start_time": "Start Date",

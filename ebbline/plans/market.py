@@ -12,6 +12,21 @@ from ebbline.sources import catalog
 from ebbline.sources.day_files import load_bars
 from ebbline.sources.tables import read_table
 
+__all__ = [
+    "daily_bars",
+    "daily_trend",
+    "session_windows",
+    "calendar_coverage",
+    "bar_gaps",
+    "liquid_symbols",
+    "five_minute_bars",
+    "synchronized_prices",
+    "bar_zscores",
+    "bar_volatility",
+    "bar_returns_volume",
+    "indicator_store",
+]
+
 LIQUID_DAILY_VOLUME = 1_000_000
 
 

@@ -15,6 +15,19 @@ from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import files
 from ebbline.sources.day_files import load_bars
 
+__all__ = [
+    "threshold_sweep",
+    "stop_target_grid",
+    "walk_forward_threshold",
+    "signal_forward_returns",
+    "reversion_half_life",
+    "approx_volume_quantiles",
+    "approx_zscore_quantiles",
+    "volatility_regimes",
+    "regime_thresholds",
+    "hidden_markov_regimes",
+]
+
 
 def threshold_sweep(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
     """Test how robust each symbol's results are to the entry threshold."""

@@ -15,6 +15,21 @@ from ebbline.sources.day_files import load_bars
 from ebbline.sources.exports import save_table
 from ebbline.sources.tables import read_table
 
+__all__ = [
+    "signal_gates",
+    "confirmed_signals",
+    "causal_signals",
+    "position_sizes",
+    "candidate_exits",
+    "independent_trades",
+    "causal_trades",
+    "short_trades",
+    "reversion_exit_trades",
+    "five_minute_trades",
+    "position_limit_admission",
+    "trades_refresh",
+]
+
 CONFIRMED = Strategy(confirm_bars=3)
 _VARIANT_COLUMNS = [
     *[*SESSION, "entry_time", "entry_price", "shares"],

@@ -19,6 +19,14 @@ from ebbline.streaming.replay import replay
 from ebbline.streaming.signals import DipSignals
 from ebbline.streaming.tick_bars import TickBars
 
+__all__ = [
+    "stream_tick_bars",
+    "stream_signals",
+    "stream_paper_trades",
+    "stream_bar_corrections",
+    "stream_drawdown_monitor",
+]
+
 
 def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build five-minute bars from a trade feed with repeated and late prints."""

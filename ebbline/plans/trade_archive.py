@@ -10,6 +10,24 @@ from ebbline.sources.day_files import load_bars
 from ebbline.sources.exports import save_csv
 from ebbline.sources.tables import read_table
 
+__all__ = [
+    "trade_report_export",
+    "trade_log_audit",
+    "trade_costs",
+    "trade_stats",
+    "symbol_attribution",
+    "pnl_histogram",
+    "chart_frames",
+    "first_trades",
+    "cash_ledger",
+    "concurrent_positions",
+    "exposure_marks",
+    "execution_benchmarks",
+    "tick_fill_slippage",
+    "rolling_sharpe_allocation",
+    "risk_budget_weights",
+]
+
 _PNL = ("entry_price", "exit_price", "shares")
 
 

@@ -20,6 +20,14 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# One JVM does all the work, and listing a local folder is quicker than starting tasks to do it.
+_LOCAL_DEFAULTS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 
@@ -27,10 +35,10 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Get a session with the library's defaults. Any other session works as well."""
-    builder = SparkSession.builder.appName("ebbline")
+    builder = SparkSession.builder.appName("ebbline").config(map=_SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if _is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ebbline-")
     if not context.getCheckpointDir():
@@ -81,3 +89,7 @@ def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks, so executors need not install the library."""
     for name in (*module_names, "ebbline.settings"):
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

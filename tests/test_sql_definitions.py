@@ -1,0 +1,27 @@
+"""Every job that has a SQL definition returns the same rows as that definition."""
+
+import pytest
+
+from ebbline.cli import jobs
+from ebbline.plans import sql
+from tests.support import Definitions, assert_same, definitions
+
+DEFINED = {name: job for name, job in jobs().items() if name in sql.definitions()}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition_on_awkward_data(spark, awkward, name):
+    expected = definitions(awkward).rows(name)
+    assert expected
+    assert_same(DEFINED[name](spark, awkward), expected)
+
+
+@pytest.mark.sample
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition_on_sample_data(spark, sample, name):
+    assert_same(DEFINED[name](spark, sample), definitions(sample).rows(name))
+
+
+def test_a_statement_brings_along_all_that_it_needs(awkward):
+    alone = Definitions(awkward).query(sql.statement("independent_trades"))
+    assert_same(alone, definitions(awkward).rows("independent_trades"))
