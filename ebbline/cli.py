@@ -15,6 +15,7 @@ from ebbline.plans import (
     equity_archive,
     ingest,
     market,
+    reports,
     research,
     strategies,
     streams,
@@ -26,7 +27,17 @@ from ebbline.sources import files
 from ebbline.sources.exports import save_table
 from ebbline.sources.tables import SCHEMAS
 
-_MODULES = (ingest, market, strategies, backtests, trade_archive, equity_archive, research, streams)
+_MODULES = (
+    ingest,
+    market,
+    strategies,
+    backtests,
+    reports,
+    trade_archive,
+    equity_archive,
+    research,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

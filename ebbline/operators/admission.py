@@ -26,15 +26,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions import rules
-from ebbline.operators.offers import OFFER_KEY, RUN_DAY, run_table
+from ebbline.operators.joins import join_lookup
+from ebbline.operators.offers import OFFER_KEY, RUN_DAY, run_table, with_settings
 from ebbline.operators.settlement import settle
 from ebbline.operators.trades import TRADE_COLUMNS, ExitRule, with_exit_reason, with_profit
 from ebbline.session import broadcast_within, materialize
 from ebbline.settings import MAX_CASH_SHARE, Strategy
 
 BOUGHT = "bought"
-# Offers shortlisted per day and pass: about three times what the default settings can fund.
-SHORTLIST_SIZE = 64
+# Offers shortlisted per day and pass: over twice the 19 positions that default settings can fund.
+SHORTLIST_SIZE = 48
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class Accounts:
             .withColumn("trade_id", F.shiftleft(day_number, 32) + F.col("place"))
             .select(*RUN_DAY, "trade_id", "trade.*")
             .withColumn("closing_price", F.col("exit_price"))
-            .join(self.runs, "run_id")
+            .transform(with_settings, self.runs)
         )
         named = with_exit_reason(trades, ExitRule("stop_loss_pct", "take_profit_pct"))
         return with_profit(named, "cost_rate").select("run_id", "trade_id", *TRADE_COLUMNS)
@@ -99,7 +100,7 @@ class Accounts:
         )
         return (
             signals.join(broadcast_within(self._step_balances(), self.steps), [*RUN_DAY, "bar_idx"])
-            .join(self.runs, "run_id")
+            .transform(with_settings, self.runs)
             .withColumns({"planned_shares": planned, "balance": balance})
             .withColumn("shares", rules.order_shares("planned_shares", "fill_price"))
             .withColumn("cost", F.col("shares") * F.col("fill_price") * (1 + F.col("cost_rate")))
@@ -201,7 +202,7 @@ def limit_positions(trades: DataFrame, universe: DataFrame, limit: int) -> DataF
     )
     held = F.when(F.col("holders").isNotNull(), open_before(stay, F.col("holders"))).otherwise(0)
     return (
-        queued.join(holders, "trade_date", "left")
+        join_lookup(queued, holders, ["trade_date"], "left", width=20 * limit)
         .withColumn("open_before", held)
         .select(*trades.columns, "open_before", (F.col("open_before") < limit).alias("accepted"))
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import sum_or_zero
+from ebbline.operators.joins import join_lookup
 from ebbline.operators.risk import ANNUALIZER
 from ebbline.session import materialize
 
@@ -21,44 +24,89 @@ def profit_series(trades: DataFrame) -> DataFrame:
 
     ``first_date`` is the symbol's first entry. The calendar bounds both arrays.
     """
-    daily = trades.groupBy(*RUN_SYMBOL, F.to_date("entry_time").alias("day")).agg(
-        sum_or_zero("pnl").alias("pnl")
-    )
-    calendars = daily.groupBy("run_id").agg(F.sort_array(F.collect_set("day")).alias("dates"))
-    profits = F.transform("dates", lambda day: F.zeroifnull(F.try_element_at("by_day", day)))
-    return (
-        daily.groupBy(*RUN_SYMBOL)
+    by_symbol = materialize(
+        trades.groupBy(*RUN_SYMBOL, F.to_date("entry_time").alias("day"))
+        .agg(sum_or_zero("pnl").alias("pnl"))
+        .groupBy(*RUN_SYMBOL)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("day", "pnl"))).alias("by_day"),
             F.min("day").alias("first_date"),
         )
-        .join(calendars, "run_id")
-        .select(*RUN_SYMBOL, "first_date", "dates", profits.alias("profits"))
+    )
+    calendars = (
+        by_symbol.select("run_id", F.explode(F.map_keys("by_day")).alias("day"))
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_set("day")).alias("dates"))
+    )
+    profits = F.transform("dates", lambda day: F.zeroifnull(F.try_element_at("by_day", day)))
+    return join_lookup(by_symbol, calendars, ["run_id"], width=10).select(
+        *RUN_SYMBOL, "first_date", "dates", profits.alias("profits")
     )
 
 
 def sharpe_weights(trades: DataFrame, length: int = SCORED_DATES) -> DataFrame:
     """Per run date, weights in proportion to each symbol's Sharpe ratio on the dates before it."""
-    earlier = Window.partitionBy(*RUN_SYMBOL).orderBy("trade_date").rowsBetween(-length, -1)
+    earlier = _earlier_dates(length)
     mean, deviation = F.avg("pnl").over(earlier), F.stddev_samp("pnl").over(earlier)
     meaningful = (deviation >= NEGLIGIBLE) & (F.abs(mean) >= NEGLIGIBLE)
     score = F.when(meaningful, F.try_divide(mean, deviation) * ANNUALIZER).otherwise(0.0)
-    return _weights_by_score(trades, score)
+    return _weights_by_score(_daily_profits(trades), score)
 
 
-def _weights_by_score(trades: DataFrame, score: Column) -> DataFrame:
-    """Score the symbols that a run has already traded, and share 1 among the positive scores."""
-    run_date = ["run_id", "trade_date"]
-    scores = (
+def drawdown_weights(trades: DataFrame, length: int = SCORED_DATES) -> DataFrame:
+    """Per run date, weights in proportion to each symbol's recent profit over its worst setback.
+
+    The setback is the deepest fall of the cumulative profit, but at least the mean size of a day's
+    result, so that a symbol which has not lost yet does not get an infinite score.
+    """
+
+    def state(below_peak: Column, deepest: Column) -> Column:
+        return F.struct(below_peak.alias("now"), F.greatest(below_peak, deepest).alias("deepest"))
+
+    def advance(before: Column, pnl: Column) -> Column:
+        return state(F.greatest(before["now"] - pnl, F.lit(0.0)), before["deepest"])
+
+    earlier = _earlier_dates(length)
+    days = _daily_profits(trades).withColumns(
+        {
+            "recent": F.collect_list("pnl").over(earlier),
+            "profit": F.sum("pnl").over(earlier),
+            "swing": F.avg(F.abs("pnl")).over(earlier),
+        }
+    )
+    setback = F.aggregate("recent", state(F.lit(0.0), F.lit(0.0)), advance)["deepest"]
+    ratio = F.try_divide("profit", F.greatest(setback, "swing"))
+    return _weights_by_score(days, F.when(F.abs("profit") >= NEGLIGIBLE, ratio).otherwise(0.0))
+
+
+def with_weight(rows: DataFrame, merit: Column, keys: Sequence[str]) -> DataFrame:
+    """Set ``weight`` to each row's share of its key's ``merit``; 0 where there is none to share."""
+    rows = materialize(rows)
+    totals = rows.groupBy(*keys).agg(F.sum(merit).alias("total"))
+    weight = F.zeroifnull(F.try_divide(merit, "total"))
+    return join_lookup(rows, totals, keys).withColumn("weight", weight).drop("total")
+
+
+def _earlier_dates(length: int) -> WindowSpec:
+    return Window.partitionBy(*RUN_SYMBOL).orderBy("trade_date").rowsBetween(-length, -1)
+
+
+def _daily_profits(trades: DataFrame) -> DataFrame:
+    """A row per run, symbol and run date, shuffled while the dates are still packed in arrays."""
+    return (
         profit_series(trades)
+        .repartition(*RUN_SYMBOL)
         .select("*", F.posexplode("dates").alias("earlier_dates", "trade_date"))
         .withColumn("pnl", F.get("profits", "earlier_dates"))
-        .withColumn("score", score)
+    )
+
+
+def _weights_by_score(days: DataFrame, score: Column) -> DataFrame:
+    """Score the symbols that a run has already traded, and share 1 among the positive scores."""
+    run_date = ["run_id", "trade_date"]
+    scores = (
+        days.withColumn("score", score)
         .where((F.col("earlier_dates") >= MIN_DATES) & (F.col("trade_date") > F.col("first_date")))
         .select(*run_date, "symbol", "score")
     )
-    scores = materialize(scores)
-    merit = F.greatest("score", F.lit(0.0))
-    totals = scores.groupBy(*run_date).agg(F.sum(merit).alias("total"))
-    weight = F.zeroifnull(F.try_divide(merit, "total"))
-    return scores.join(totals, run_date).withColumn("weight", weight).drop("total")
+    return with_weight(scores, F.greatest("score", F.lit(0.0)), run_date)

@@ -18,6 +18,7 @@ from ebbline.functions.numbers import (
     last_present,
     sharpe_ratio,
 )
+from ebbline.operators.joins import join_lookup
 from ebbline.operators.scans import BLOCK, Series
 from ebbline.session import materialize
 from ebbline.settings import TRADING_DAYS_PER_YEAR
@@ -62,7 +63,7 @@ def file_summaries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     )
     runs = materialize(runs)
     compounded = (
-        returns.join(runs.select("run_id", "base", "wiped_out_at"), "run_id")
+        join_lookup(returns, runs.select("run_id", "base", "wiped_out_at"), ["run_id"])
         .where(has_return & (line <= F.coalesce("wiped_out_at", line)))
         .withColumn("wealth", F.try_divide("value", "base"))
     )

@@ -7,33 +7,22 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import clock
 from ebbline.functions.numbers import floor_div, is_positive, positive
-from ebbline.operators.scans import BLOCK, Series
+from ebbline.operators.joins import join_lookup
+from ebbline.operators.scans import Series
+from ebbline.operators.sessions import SESSION, in_session
+from ebbline.session import broadcast_if_small
+from ebbline.settings import DEFAULT, MAX_BAR_MOVE, Strategy
 
+# Minutes after an entry over which its order could have been worked.
+HORIZON = 30
 _ENTRY = ["symbol", "entry_time"]
 
 
-def price_benchmarks(trades: DataFrame, bars: DataFrame, horizon: int = 30) -> DataFrame:
-    """Each entry price against the TWAP and VWAP of the ``horizon`` minutes from the entry.
-
-    Trades that enter a symbol at the same instant share one window. Time is cut into buckets as
-    long as the horizon, which turns the range join into an equi-join on two buckets per window.
-    """
-    width = horizon * clock.MICROS_PER_MINUTE
-    start, at = F.col("start"), F.col("at")
-    bucket = floor_div(start, width)
+def price_benchmarks(trades: DataFrame, bars: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each entry price against the TWAP and VWAP of the ``horizon`` minutes from the entry."""
     weight = positive("volume")
-    quotes = (
-        bars.select("symbol", clock.epoch_micros("ts").alias("at"), "close", "volume")
-        .where(is_positive("close"))
-        .withColumn("bucket", floor_div(at, width))
-    )
     windows = (
-        trades.select(*_ENTRY)
-        .distinct()
-        .withColumn("start", clock.epoch_micros("entry_time"))
-        .withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
-        .join(quotes, ["symbol", "bucket"])
-        .where((at >= start) & (at < start + width))
+        _bars_after_entries(trades, bars, horizon)
         .groupBy(*_ENTRY)
         .agg(
             F.count("*").alias("bars"),
@@ -41,40 +30,114 @@ def price_benchmarks(trades: DataFrame, bars: DataFrame, horizon: int = 30) -> D
             (F.sum(F.col("close") * weight) / F.sum(weight)).alias("vwap"),
         )
     )
-    return trades.join(windows, _ENTRY, "left").select(
+    return join_lookup(trades, windows, _ENTRY, "left").select(
         *["trade_id", F.zeroifnull("bars").alias("bars"), "twap", "vwap"],
         F.try_divide("entry_price", "twap").alias("entry_to_twap"),
         F.try_divide("entry_price", "vwap").alias("entry_to_vwap"),
     )
 
 
+def participation_fills(
+    trades: DataFrame, bars: DataFrame, share: float = 0.1, horizon: int = HORIZON
+) -> DataFrame:
+    """How much of each purchase fills if it may take only a ``share`` of every bar's volume.
+
+    The order buys whole shares at each close of the ``horizon`` minutes from its entry. Gives the
+    ``filled`` shares, their mean ``fill_price`` and the ``bars_used``.
+    """
+
+    def state(filled: Column, paid: Column, bars_used: Column) -> Column:
+        return F.struct(filled.alias("filled"), paid.alias("paid"), bars_used.alias("bars_used"))
+
+    def take(order: Column, bar: Column) -> Column:
+        taken = F.least(F.col("shares") - order["filled"], bar["offered"])
+        used = order["bars_used"] + (taken > 0).cast("int")
+        return state(order["filled"] + taken, order["paid"] + taken * bar["close"], used)
+
+    offer = F.struct("at", "row_id", "close", F.floor(share * F.col("volume")).alias("offered"))
+    windows = (
+        _bars_after_entries(trades, bars.where(is_positive("volume")), horizon)
+        .groupBy(*_ENTRY)
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    )
+    unfilled = state(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0))
+    return (
+        join_lookup(trades.where(F.col("shares") > 0), windows, _ENTRY, "left", width=horizon)
+        .withColumn("order", F.coalesce(F.aggregate("offers", unfilled, take), unfilled))
+        .select(
+            *["trade_id", "run_id", "shares", "order.filled", "order.bars_used"],
+            F.try_divide("order.paid", "order.filled").alias("fill_price"),
+        )
+    )
+
+
+def session_spreads(bars: DataFrame, min_pairs: int = 15) -> DataFrame:
+    """Each session's bid-ask ``spread`` as a share of the price, by Roll's (1984) estimator.
+
+    Trades that bounce between bid and ask make consecutive returns oppose each other. The spread is
+    twice the root of minus their covariance, or 0 where that covariance is not negative.
+    """
+    window, move = in_session(), F.col("move")
+    bounce = F.greatest(-F.covar_samp(move, "earlier_move"), F.lit(0.0))
+    return (
+        bars.withColumn("level", F.log(positive("close")))
+        .withColumn("move", F.col("level") - F.lag("level").over(window))
+        .withColumn("earlier_move", F.lag(move).over(window))
+        .where((F.abs(move) <= MAX_BAR_MOVE) & (F.abs("earlier_move") <= MAX_BAR_MOVE))
+        .groupBy(*SESSION)
+        .agg(F.when(F.count("*") >= min_pairs, 2 * F.sqrt(bounce)).alias("spread"))
+    )
+
+
+def spread_costs(trades: DataFrame, spreads: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
+    """Each trade's cost of crossing half its entry day's spread twice, next to flat slippage."""
+    turnover = F.col("shares") * (F.col("entry_price") + F.col("exit_price"))
+    dated = trades.withColumn("trade_date", F.to_date("entry_time"))
+    return join_lookup(dated, spreads, SESSION, "left").select(
+        *["trade_id", "run_id", "spread"],
+        (turnover * F.col("spread") / 2).alias("spread_cost"),
+        (turnover * strategy.slippage_pct).alias("assumed_cost"),
+    )
+
+
 def next_print_slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     """Match each entry to its symbol's first print at or after it on the same day.
 
-    This as-of join is a scan, not a join of pairs: entries and prints are laid on one time line,
-    which is read backwards in blocks of a minute while the nearest print is carried along.
+    Only the first print of a minute can match, unless an entry falls inside that minute, so nearly
+    all ticks are dropped before any shuffle. The rest is a scan, not a join of pairs: entries and
+    prints lie on one time line, which is read backwards while the nearest print is carried along.
     """
+    minute = clock.epoch_minute("ts").alias("minute")
     priced = trades.where(is_positive("entry_price"))
+    entries = priced.select("symbol", F.col("entry_time").alias("ts")).distinct()
+    split_minutes = broadcast_if_small(
+        entries.where(F.col("ts") > clock.floor_time("ts", 1))
+        .select("symbol", minute, F.lit(True).alias("split"))
+        .distinct()
+    )
     prints = (
         ticks.where(is_positive("price"))
-        .groupBy("symbol", "ts")
-        .agg(F.min(F.struct("tick_id", "ts", "price")).alias("tick"))
+        .select("*", minute)
+        .join(split_minutes, ["symbol", "minute"], "left")
+        .groupBy("symbol", "minute", F.when(F.col("split"), F.col("ts")))
+        .agg(F.min(F.struct("ts", "tick_id", "price")).alias("tick"))
+        .select("symbol", "tick.ts", "tick")
     )
-    entries = priced.select("symbol", F.col("entry_time").alias("ts")).distinct()
-    timeline = (
-        prints.unionByName(entries, allowMissingColumns=True)
-        .withColumns({"day": F.to_date("ts"), "rewind": -clock.epoch_micros("ts")})
-        .withColumn("is_entry", F.col("tick").isNull())
-        .withColumn(BLOCK, floor_div("rewind", clock.MICROS_PER_MINUTE))
+    timeline = prints.unionByName(entries, allowMissingColumns=True).withColumns(
+        {
+            "day": F.to_date("ts"),
+            "rewind": -clock.epoch_micros("ts"),
+            "is_entry": F.col("tick").isNull(),
+        }
     )
+    backwards = Series(["symbol", "day"], ["rewind", "is_entry"])
     matches = (
-        Series(["symbol", "day"], ["rewind", "is_entry"])
-        .with_previous(timeline, "tick", "match")
+        backwards.with_previous(backwards.with_even_blocks(timeline), "tick", "match")
         .where(F.col("is_entry") & F.col("match").isNotNull())
         .select("symbol", F.col("ts").alias("entry_time"), "match")
     )
     slippage = F.col("match.price") - F.col("entry_price")
-    return priced.join(matches, _ENTRY).select(
+    return join_lookup(priced, matches, _ENTRY).select(
         "trade_id",
         "match.tick_id",
         F.col("match.ts").alias("tick_time"),
@@ -82,3 +145,27 @@ def next_print_slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
         slippage.alias("slippage"),
         (slippage * F.col("shares")).alias("slippage_cost"),
     )
+
+
+def _bars_after_entries(trades: DataFrame, bars: DataFrame, horizon: int) -> DataFrame:
+    """For each distinct entry, its symbol's positive closes of the next ``horizon`` minutes.
+
+    Time is cut into buckets as long as the horizon, which turns the range join into an equi-join on
+    two buckets per entry.
+    """
+    width = horizon * clock.MICROS_PER_MINUTE
+    start, at = F.col("start"), F.col("at")
+    bucket = floor_div(start, width)
+    quotes = (
+        bars.select("symbol", clock.epoch_micros("ts").alias("at"), "row_id", "close", "volume")
+        .where(is_positive("close"))
+        .withColumn("bucket", floor_div(at, width))
+    )
+    return (
+        trades.select(*_ENTRY)
+        .distinct()
+        .withColumn("start", clock.epoch_micros("entry_time"))
+        .withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
+        .join(quotes, ["symbol", "bucket"])
+        .where((at >= start) & (at < start + width))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +16,29 @@ from ebbline.settings import DEFAULT, INDICATOR_FLOOR, TOLERANCE, VOLUME_WINDOW
 def with_zscore(bars: DataFrame, lookback: int = DEFAULT.intraday_lookback) -> DataFrame:
     """Add ``roll_mean``, ``roll_std`` and ``z``, the close's distance from its rolling mean.
 
-    The mean needs a full window of closes. A flat or incomplete window borrows the nearest usable
-    population deviation, so the divisor is never 0 or missing.
+    All three need a full window of closes, except that ``roll_std`` borrows the nearest usable
+    population deviation where its own window is flat or incomplete. ``z`` is 0 or null there
+    anyway, so a caller who selects only ``z`` does not pay for the borrowing.
+
+    A missing close enters the window as NaN and spoils the result. That is twice as fast as
+    counting the closes, and sliding frames are most of the work on bars.
     """
-    window = trailing(lookback)
-    full = F.count("close").over(window) == lookback
-    rolled = bars.withColumns(
+    close, window = F.coalesce("close", F.lit(math.nan)), trailing(lookback)
+    mean, deviation = F.col("roll_mean"), F.col("roll_std")
+    complete = (F.col("bar_idx") >= lookback - 1) & ~F.isnan(mean)
+    gap = F.col("close") - mean
+    z = F.when((F.abs(gap) < TOLERANCE) | (deviation == 0), 0.0).otherwise(gap / _floored(deviation))
+    rolled = {
+        "roll_mean": F.sum(close).over(window) / lookback,
+        "roll_std": F.stddev_pop(close).over(window),
+    }
+    return bars.withColumns(rolled).withColumns(
         {
-            "roll_mean": F.when(full, F.avg("close").over(window)),
-            "roll_std": F.when(full, F.stddev_pop("close").over(window)),
+            "roll_mean": F.when(complete, mean),
+            "roll_std": _floored(nearest_value(F.when(complete & (deviation > 0), deviation))),
+            "z": F.when(complete, z),
         }
     )
-    usable = F.when(F.col("roll_std") > 0, F.col("roll_std"))
-    gap = F.col("close") - F.col("roll_mean")
-    return rolled.withColumn("roll_std", _floored(nearest_value(usable))).withColumn(
-        "z", F.when(F.abs(gap) < TOLERANCE, 0.0).otherwise(gap / F.col("roll_std"))
-    )
 
 
 def with_volatility(bars: DataFrame, atr_window: int = DEFAULT.atr_window) -> DataFrame:
@@ -73,12 +82,20 @@ def with_dip_streak(bars: DataFrame, threshold: float = DEFAULT.z_threshold) ->
     return bars.withColumn("streak", F.col("bar_idx") - F.coalesce(last_break, F.lit(-1)))
 
 
+def weakest_of_last(z: str, bars: int) -> Column:
+    """The highest z-score of the last ``bars`` bars; null unless all of them have one.
+
+    A dip has lasted that long exactly when this is a dip too, whatever the threshold.
+    """
+    if bars <= 1:
+        return F.col(z)
+    return F.when(F.count(z).over(trailing(bars)) == bars, F.max(z).over(trailing(bars)))
+
+
 def with_fill(bars: DataFrame) -> DataFrame:
-    """Add ``fill_time`` and ``fill_price``: an order placed on a bar fills at the next open."""
-    window = in_session()
-    return bars.withColumns(
-        {"fill_time": F.lead("ts").over(window), "fill_price": F.lead("open").over(window)}
-    )
+    """Add the next bar's time, open and low: an order placed on a bar fills in the next one."""
+    sources = {"fill_time": "ts", "fill_price": "open", "fill_low": "low"}
+    return bars.withColumns({new: F.lead(old).over(in_session()) for new, old in sources.items()})
 
 
 def _floored(value: Column) -> Column:

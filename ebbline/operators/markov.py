@@ -20,13 +20,11 @@ from ebbline.functions import clock
 from ebbline.functions.numbers import is_positive
 from ebbline.operators.sessions import SESSION, in_session
 from ebbline.session import materialize, ship_with_tasks
-from ebbline.settings import INDICATOR_FLOOR
+from ebbline.settings import INDICATOR_FLOOR, MAX_BAR_MOVE
 
 ship_with_tasks(__name__)
 
 FEATURES = ("day_return", "log_volatility")
-# A log return beyond this from one bar to the next is taken for a bad print.
-MAX_BAR_MOVE = 0.1
 # Sessions with fewer usable returns count as unobserved.
 MIN_RETURNS = 10
 # A state's variance never falls below this share of the overall variance.

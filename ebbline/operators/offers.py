@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import is_positive, positive
 from ebbline.operators import daily, indicators
-from ebbline.operators.sessions import SESSION, join_sessions, trailing
+from ebbline.operators.sessions import SESSION, join_sessions
 from ebbline.session import broadcast_if_small
 from ebbline.settings import INTEGER_PARAMETERS, REAL_PARAMETERS, Strategy
 
@@ -62,6 +62,11 @@ def run_table(spark: SparkSession, strategies: Mapping[int, Strategy]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(rows, _RUN_SCHEMA))
 
 
+def with_settings(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add each row's run settings. :func:`run_table` has only a row per strategy in memory."""
+    return rows.join(F.broadcast(runs), "run_id")
+
+
 def run_days(runs: DataFrame) -> DataFrame:
     """Each run on each of its weekdays, numbered from 0 as ``day_no``."""
     calendar = clock.weekdays_between("start_date", "end_date")
@@ -90,7 +95,7 @@ def build_offers(
     path = F.slice("path", 1, F.col("last_step") + 1)
     return (
         tapes.join(sessions, SESSION)
-        .join(runs, "run_id")
+        .transform(with_settings, runs)
         .withColumn("signals", F.filter(F.get("dips", "windows_no"), passes))
         .where(F.size("signals") > 0)
         .select(
@@ -160,16 +165,14 @@ def _tapes(bars: DataFrame, thresholds: Mapping[_Windows, float]) -> DataFrame:
 
 
 def _dip(windows: _Windows, threshold: float) -> Column:
-    """The bar as a possible signal, or null. A dip is confirmed when its weakest bar is one."""
-    z = weakest = F.col(f"z_{windows.lookback}")
-    if windows.confirm > 1:
-        recent = trailing(windows.confirm)
-        weakest = F.when(F.count(z).over(recent) == windows.confirm, F.max(z).over(recent))
+    """The bar as a possible signal, or null."""
+    z = f"z_{windows.lookback}"
+    weakest = indicators.weakest_of_last(z, windows.confirm)
     signal = F.struct(
         "bar_idx",
         "fill_price",
         "vol15",
-        z.alias("z"),
+        F.col(z).alias("z"),
         weakest.alias("weakest_z"),
         F.col(f"risk_{windows.atr}").alias("risk_per_share"),
     )

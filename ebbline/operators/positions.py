@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock
 from ebbline.functions.clock import MINUTES_PER_DAY
 from ebbline.functions.numbers import floor_div, is_positive, positive
+from ebbline.operators.joins import join_lookup
 from ebbline.operators.scans import Series
 from ebbline.settings import DEFAULT, Strategy
 
@@ -81,7 +82,7 @@ def exposure_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
     mark = F.coalesce(F.get("marks", F.col("minute") - clock.OPEN_MINUTE), "entry_price")
     return (
-        holdings.join(_marks_by_minute(bars), ["symbol", "mark_date"], "left")
+        join_lookup(holdings, _marks_by_minute(bars), ["symbol", "mark_date"], "left", width=40)
         .hint("rebalance", "run_id", "mark_date")
         .withColumn("minute", F.explode(F.sequence(first, last)))
         .groupBy("run_id", "mark_date", "minute")

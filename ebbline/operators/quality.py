@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
-from ebbline.functions.numbers import finite, is_positive, sum_or_zero
+from ebbline.functions.numbers import finite, floor_div, is_positive, sum_or_zero
 from ebbline.operators.sessions import SESSION
 from ebbline.settings import FULL_YEAR, Period
 from ebbline.sources import day_files
@@ -37,24 +37,36 @@ def file_choices(lines: DataFrame, universe: DataFrame, period: Period = FULL_YE
 
 
 def file_defects(lines: DataFrame) -> DataFrame:
-    """Per delivered file, how many lines are untimed, off hours, repeated or lack a value."""
+    """Per delivered file, how many lines are untimed, off hours, repeated or lack a value.
+
+    Counting distinct times directly would shuffle every line. Here times that are whole minutes
+    apart share a row, 64 at a time, with one bit for each. The count stays exact.
+    """
     priced = reduce(and_, [is_positive(name) for name in PRICES])
-    by_time = lines.groupBy(*FILE, day_files.line_time().alias("ts")).agg(
-        F.count("*").alias("lines"),
-        F.count_if(~priced).alias("bad_prices"),
-        F.count_if(finite("volume").isNull()).alias("missing_volume"),
+    bit = F.pmod(floor_div("micros", clock.MICROS_PER_MINUTE), F.lit(64)).cast("int")
+    word = F.col("micros") - bit.cast("bigint") * clock.MICROS_PER_MINUTE
+    words = (
+        lines.withColumn("ts", day_files.line_time())
+        .withColumn("micros", clock.epoch_micros("ts"))
+        .groupBy(*FILE, clock.in_market_hours("ts").alias("inside"), word)
+        .agg(
+            F.count("*").alias("lines"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("times"),
+            F.count_if(~priced).alias("bad_prices"),
+            F.count_if(finite("volume").isNull()).alias("missing_volume"),
+        )
     )
-    in_hours, count = clock.in_market_hours("ts"), F.col("lines")
+    inside, count = F.col("inside"), F.col("lines")
     counts = {
         "lines": count,
-        "untimed": F.when(F.col("ts").isNull(), count),
-        "in_hours": F.when(in_hours, count),
-        "off_hours": F.when(~in_hours, count),
-        "repeated_times": F.when(in_hours, count - 1),
-        "bad_prices": F.when(in_hours, F.col("bad_prices")),
-        "missing_volume": F.when(in_hours, F.col("missing_volume")),
+        "untimed": F.when(inside.isNull(), count),
+        "in_hours": F.when(inside, count),
+        "off_hours": F.when(~inside, count),
+        "repeated_times": F.when(inside, count - F.bit_count("times")),
+        "bad_prices": F.when(inside, F.col("bad_prices")),
+        "missing_volume": F.when(inside, F.col("missing_volume")),
     }
-    return by_time.groupBy(*FILE).agg(*[sum_or_zero(n).alias(name) for name, n in counts.items()])
+    return words.groupBy(*FILE).agg(*[sum_or_zero(n).alias(name) for name, n in counts.items()])
 
 
 def price_gaps(bars: DataFrame) -> DataFrame:

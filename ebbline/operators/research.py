@@ -97,6 +97,21 @@ def walk_forward(
     )
 
 
+def lookahead_bias(hindsight: DataFrame, causal: DataFrame) -> DataFrame:
+    """Per symbol and month, trades and net profit with and without look-ahead, and the gap."""
+    sides = {"hindsight": hindsight, "causal": causal}
+    first, second = (log.select(*SESSION, F.col("pnl_net").alias(n)) for n, log in sides.items())
+    return (
+        first.unionByName(second, allowMissingColumns=True)
+        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            *[F.count(name).alias(f"{name}_trades") for name in sides],
+            *[sum_or_zero(name).alias(f"{name}_pnl_net") for name in sides],
+        )
+        .withColumn("bias", F.col("hindsight_pnl_net") - F.col("causal_pnl_net"))
+    )
+
+
 def forward_returns(scored: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Open-to-open returns after a bar's fill, by half-deviation band of its ``z`` and horizon."""
 

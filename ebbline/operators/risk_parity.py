@@ -21,7 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.allocation import MIN_DATES, NEGLIGIBLE, RUN_SYMBOL, profit_series
+from ebbline.operators.allocation import (
+    MIN_DATES,
+    NEGLIGIBLE,
+    RUN_SYMBOL,
+    profit_series,
+    with_weight,
+)
+from ebbline.operators.joins import join_lookup
 from ebbline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,7 +67,8 @@ def equal_risk_weights(trades: DataFrame, shard_cells: int = SHARD_CELLS) -> Dat
     runs = series.groupBy("run_id").agg(
         F.ceil(F.sum(dates) / shard_cells).alias("shards"), F.max(dates).alias("dates")
     )
-    series = series.join(runs, "run_id").withColumn("shard", F.pmod(F.xxhash64("symbol"), "shards"))
+    shard = F.pmod(F.xxhash64("symbol"), "shards")
+    series = join_lookup(series, runs, ["run_id"]).withColumn("shard", shard)
 
     schema = "run_id bigint, symbol string, pnl_std double, weight double"
     is_large = F.col("shards") > 1
@@ -82,17 +90,15 @@ def _solve_in_shards(series: DataFrame, runs: DataFrame, schema: str) -> DataFra
 
     origin = F.array_repeat(F.lit(0.0), "dates")
     searches = runs.select(
-        F.col("run_id").alias("run_id"),
+        "run_id",
         *[origin.alias("y"), origin.alias("base")],
         *[F.lit(float("inf")).alias("best"), F.lit(False).alias("done")],
     )
     for _ in range(_MAX_STEPS):
         pending = searches.where(~F.col("done"))
         if pending.isEmpty():
-            weights = materialize(per_shard(searches, _weigh_shard, schema))
-            totals = weights.groupBy("run_id").agg(F.sum("weight").alias("total"))
-            share = F.col("weight") / F.col("total")
-            return weights.join(totals, "run_id").withColumn("weight", share).drop("total")
+            unscaled = per_shard(searches, _weigh_shard, schema)
+            return with_weight(unscaled, F.col("weight"), ["run_id"])
         sums = per_shard(pending, _sum_shard, "run_id bigint, sums array<double>")
         by_run = sums.groupBy("run_id").cogroup(searches.groupBy("run_id"))
         searches = materialize(by_run.applyInPandas(_advance_run, _SEARCH_SCHEMA))

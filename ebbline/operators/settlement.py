@@ -143,8 +143,7 @@ def _settle_days(
     schema: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    offers = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
-    for run_id, run_offers in groupby(offers, attrgetter("run_id")):
+    for run_id, run_offers in groupby(_offers(batches), attrgetter("run_id")):
         strategy = strategies[run_id]
         cash, ledger = strategy.initial_capital, []
         for trade_date, day_offers in groupby(run_offers, attrgetter("trade_date")):
@@ -157,3 +156,12 @@ def _settle_days(
                 (run_id, trade_date, day.cash, day.carried, day.exposure, day.balances, day.trades)
             )
         yield pa.RecordBatch.from_struct_array(pa.array(ledger, pa.struct(schema)))
+
+
+def _offers(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The offers as named tuples. Signals are read one by one, which is faster from lists."""
+    for batch in batches:
+        frame = batch.to_pandas()
+        for name in ("signal_steps", "signal_risks"):
+            frame[name] = frame[name].map(np.ndarray.tolist)
+        yield from frame.itertuples(index=False)

@@ -89,20 +89,22 @@ def fills_in_time(strategy: Strategy = DEFAULT) -> Column:
     return clock.time_between("fill_time", 0, clock.CLOSE_MINUTE - strategy.skip_last_minutes)
 
 
-def with_order_size(steps: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
+def with_order_size(
+    steps: DataFrame, strategy: Strategy = DEFAULT, price: str = "fill_price"
+) -> DataFrame:
     """Add ``risk_per_share``, ``planned_shares``, ``shares`` and ``cost`` at initial capital."""
     planned = rules.planned_shares(
         strategy.initial_capital,
-        "fill_price",
+        price,
         "risk_per_share",
         strategy.risk_per_trade,
         strategy.max_position_fraction,
     )
     return (
-        steps.withColumn("risk_per_share", rules.risk_per_share("fill_price", "atr", "volatility"))
+        steps.withColumn("risk_per_share", rules.risk_per_share(price, "atr", "volatility"))
         .withColumn("planned_shares", planned)
-        .withColumn("shares", rules.order_shares("planned_shares", "fill_price"))
-        .withColumn("cost", F.col("shares") * F.col("fill_price") * (1 + strategy.cost_rate))
+        .withColumn("shares", rules.order_shares("planned_shares", price))
+        .withColumn("cost", F.col("shares") * F.col(price) * (1 + strategy.cost_rate))
     )
 
 
@@ -111,12 +113,13 @@ def _judge(bars: DataFrame, strategy: Strategy) -> DataFrame:
     bars = indicators.with_zscore(bars, strategy.intraday_lookback)
     bars = indicators.with_volatility(bars, strategy.atr_window)
     bars = indicators.with_dip_streak(bars, strategy.z_threshold)
+    bars = bars.withColumn("weakest_z", indicators.weakest_of_last("z", strategy.confirm_bars))
     reason = (
         F.when(~is_positive("fill_price"), "price_fail")
         .when(~rules.is_dip("z", strategy.z_threshold), "z_fail")
         .when(~rules.has_volume("vol15", "median_volume", strategy.volume_min_factor), "vol_fail")
         .when(~F.col("trend_up"), "trend_fail")
+        .when(~rules.is_dip("weakest_z", strategy.z_threshold), "confirm_fail")
+        .otherwise(PASS)
     )
-    if strategy.confirm_bars > 1:
-        reason = reason.when(F.col("streak") < strategy.confirm_bars, "confirm_fail")
-    return with_order_size(bars, strategy).withColumn("reason", reason.otherwise(PASS))
+    return with_order_size(bars, strategy).withColumn("reason", reason)

@@ -26,8 +26,8 @@ _QUANTILES = {"min": 0.0, "lower_quartile": 0.25, "median": 0.5, "upper_quartile
 def sheet_tables(days: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every table of the tear sheet in one long layout, keyed by ``SHEET_KEY``.
 
-    ``strategy`` and ``benchmark`` hold a ``metric``'s value for the run and for the market. The
-    ``section`` names the table:
+    ``strategy`` and ``benchmark`` hold a ``metric``'s value for the run and for the market, null
+    where it is undefined. The ``section`` names the table:
 
     - ``metrics``: return, risk, tail, win and drawdown figures of the whole run.
     - ``trailing_returns``: month to date, three and six months, year to date and one year.

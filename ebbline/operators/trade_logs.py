@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import finite, is_positive, sum_or_zero
+from ebbline.operators.joins import join_lookup
 from ebbline.operators.sessions import SESSION
+from ebbline.session import materialize
 from ebbline.settings import DEFAULT, Strategy
 
 # The trade report's columns, in order, with the trade column that each one shows.
@@ -54,7 +56,8 @@ def rule_breaches(log: DataFrame) -> DataFrame:
     firsts = (
         log.withColumn("trade_date", F.to_date("entry_time"))
         .groupBy(*same_day)
-        .agg(F.min_by("trade_id", order).alias("first_id"))
+        .agg(F.min_by("trade_id", order).alias("first_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
     )
     breaches = {
         "repeated": F.col("count") > 1,
@@ -65,7 +68,7 @@ def rule_breaches(log: DataFrame) -> DataFrame:
         "second_entry": F.col("trade_id") != F.col("first_id"),
     }
     broken = F.array_compact(F.array(*[F.when(test, rule) for rule, test in breaches.items()]))
-    return trades.join(firsts, same_day).select(
+    return join_lookup(trades, firsts, same_day, "left").select(
         "trade_id", F.explode(broken).alias("rule"), "run_id", "symbol"
     )
 
@@ -110,34 +113,37 @@ def symbol_attribution(trades: DataFrame) -> DataFrame:
         F.max("pnl").alias("best_pnl"),
         F.min("pnl").alias("worst_pnl"),
     )
+    by_symbol = materialize(by_symbol)
+    totals = by_symbol.groupBy("run_id").agg(F.sum("trades").alias("total"))
     return (
-        by_symbol.join(trades.groupBy("run_id").count(), "run_id")
-        .withColumn("trade_share", F.col("trades") / F.col("count"))
-        .drop("count")
+        join_lookup(by_symbol, totals, ["run_id"])
+        .withColumn("trade_share", F.col("trades") / F.col("total"))
+        .drop("total")
     )
 
 
 def pnl_histogram(trades: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each run's profits in equal bins from the least to the greatest, empty bins included."""
     pnl, low, high, number = F.col("pnl"), F.col("low"), F.col("high"), F.col("bin")
-    priced = trades.where(pnl.isNotNull())
+    priced = materialize(trades.select("run_id", pnl).dropna())
     margin = F.when(F.min(pnl) == F.max(pnl), 0.5).otherwise(0.0)
     ranges = priced.groupBy("run_id").agg(
         (F.min(pnl) - margin).alias("low"), (F.max(pnl) + margin).alias("high")
     )
     position = F.least(F.floor(F.try_divide(pnl - low, high - low) * bins), F.lit(bins - 1))
-    counts = (
-        priced.join(ranges, "run_id").groupBy("run_id", position.cast("int").alias("bin")).count()
-    )
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(counts, ["run_id", "bin"], "left")
+        join_lookup(priced, ranges, ["run_id"])
+        .groupBy(*ranges.columns, position.cast("int").alias("bin"))
+        .count()
+        .groupBy(*ranges.columns)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(
             "run_id",
             "bin",
             (low + number * (high - low) / bins).alias("bin_low"),
             (low + (number + 1) * (high - low) / bins).alias("bin_high"),
-            F.zeroifnull("count").alias("trades"),
+            F.zeroifnull(F.try_element_at("counts", number)).alias("trades"),
         )
     )
 
@@ -160,11 +166,9 @@ def first_trades(trades: DataFrame, count: int = LISTED_TRADES) -> DataFrame:
 
 def trade_report(trades: DataFrame, trend: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """``trade_id``, ``run_id`` and the report's columns. The average is that of the entry's day."""
-    return (
-        with_levels(trades, strategy)
-        .withColumn("trade_date", F.to_date("entry_time"))
-        .join(trend.select(*SESSION, "daily_sma"), SESSION, "left")
-        .select("trade_id", "run_id", *[F.col(old).alias(new) for new, old in REPORT_LAYOUT.items()])
+    dated = with_levels(trades, strategy).withColumn("trade_date", F.to_date("entry_time"))
+    return join_lookup(dated, trend.select(*SESSION, "daily_sma"), SESSION, "left").select(
+        "trade_id", "run_id", *[F.col(old).alias(new) for new, old in REPORT_LAYOUT.items()]
     )
 
 
@@ -176,16 +180,18 @@ def chart_frames(trades: DataFrame, closes: DataFrame, symbols: int = CHARTED_SY
     """
     chart = ["run_id", "symbol"]
     entered = F.to_date("entry_time")
+    trades = materialize(trades)
     spans = trades.groupBy("run_id").agg(F.min(entered).alias("from"), F.max(entered).alias("to"))
-    lines = (
+    charted_days = (
         trades.select(*chart)
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy("symbol")))
         .where(F.col("place") <= symbols)
         .join(spans, "run_id")
-        .join(closes.where(is_positive("daily_close")), "symbol")
-        .where(F.col("trade_date").between(F.col("from"), F.col("to")))
-        .select(
+        .select(*chart, F.explode(F.sequence("from", "to")).alias("trade_date"))
+    )
+    lines = materialize(
+        join_lookup(charted_days, closes.where(is_positive("daily_close")), SESSION).select(
             *chart,
             F.lit("close").alias("kind"),
             clock.at_minute("trade_date", 0).alias("ts"),
@@ -201,7 +207,7 @@ def chart_frames(trades: DataFrame, closes: DataFrame, symbols: int = CHARTED_SY
         for kind in ("entry", "exit")
     ]
     markers = (
-        trades.join(lines.select(*chart).distinct(), chart, "left_semi")
+        join_lookup(trades, lines.select(*chart).distinct(), chart, "left_semi")
         .select(*chart, F.inline(F.array(*ends)), "trade_id")
         .where(is_positive("price"))
     )

@@ -80,9 +80,9 @@ class ExitRule:
         return reason
 
 
-def first_entry(signal: Column) -> Column:
+def first_entry(signal: Column, price: str = "fill_price") -> Column:
     """The session's first order so far on a step that signals and gets shares, as a struct."""
-    sources = ["bar_idx", "fill_time", "fill_price", "z", "shares"]
+    sources = ["bar_idx", "fill_time", price, "z", "shares"]
     order = F.struct(*[F.col(old).alias(new) for old, new in zip(sources, ENTRY_COLUMNS)])
     return F.first(F.when(signal & (F.col("shares") > 0), order), ignorenulls=True).over(so_far())
 
@@ -159,6 +159,23 @@ def long_trades(
     return with_profit(trades, strategy.cost_rate).select(*TRADE_COLUMNS)
 
 
+def limit_order_trades(steps: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
+    """Long trades entered with a limit order at the signal's close, good for one bar.
+
+    It fills at the next open if that is at or below the limit, else at the limit if the bar trades
+    below it. Merely touching the limit does not count. Unfilled, the next signal tries again.
+    """
+    limit = positive("close")
+    fills = (F.col("fill_price") <= limit) | (positive("fill_low") < limit)
+    orders = (
+        steps.withColumn("paid", F.least("fill_price", limit))
+        .transform(signals.with_order_size, strategy, "paid")
+        .withColumn("entry", first_entry((F.col("reason") == signals.PASS) & fills, "paid"))
+    )
+    trades = close_positions(orders, ExitRule.of(strategy), F.col("daily_close"))
+    return with_profit(trades, strategy.cost_rate).select(*TRADE_COLUMNS)
+
+
 def threshold_trades(
     steps: DataFrame, thresholds: Sequence[float], strategy: Strategy = DEFAULT
 ) -> DataFrame:
@@ -169,7 +186,7 @@ def threshold_trades(
     entries = [
         F.struct(
             F.lit(float(threshold)).alias("threshold"),
-            first_entry(other_gates & rules.is_dip("z", threshold)).alias("entry"),
+            first_entry(other_gates & rules.is_dip("weakest_z", threshold)).alias("entry"),
         )
         for threshold in thresholds
     ]

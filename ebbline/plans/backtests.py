@@ -11,23 +11,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators import daily, trade_logs
+from ebbline.operators import daily
 from ebbline.operators.backtest import Backtest
 from ebbline.operators.sessions import BAR_KEY
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, RUN_MODES, Period, Strategy, period_of
 from ebbline.sources import catalog, configs
-from ebbline.sources.day_files import canonical_bars, load_bars
+from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.exports import save_csv, save_table
 from ebbline.sources.tables import read_table
 
 __all__ = [
     "backtest_run",
     "portfolio_snapshots",
-    "backtest_equity_curve",
     "backtest_diagnostics",
     "backtest_summary",
-    "backtest_report",
     "backtest_run_modes",
     "backtest_resume",
     "daily_admission",
@@ -40,7 +38,7 @@ SCENARIOS_PER_PASS = 64
 DEFAULT_STOP = date(2024, 1, 9)
 
 _PERFORMANCE = ["final_capital", "total_return", "annualized_return", "max_drawdown", "sharpe"]
-_SUMMARY = ["initial_capital", *_PERFORMANCE, "trades", "win_rate", "avg_win", "avg_loss"]
+SUMMARY_COLUMNS = ["initial_capital", *_PERFORMANCE, "trades", "win_rate", "avg_win", "avg_loss"]
 _SNAPSHOT = ["seq", "kind", "ts", "cash", "open_positions", "gross_exposure", "equity", "capacity"]
 _SWEEP_SCHEMA = "config_id bigint, trade_date date, trades bigint, pnl_net double, equity double"
 
@@ -70,14 +68,6 @@ def portfolio_snapshots(
     return load_backtest(spark, data_dir, strategy).snapshots.select(*_SNAPSHOT)
 
 
-def backtest_equity_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
-) -> DataFrame:
-    """Export the backtest's minute-by-minute equity curve as the CSV that the analysis reads."""
-    backtest = load_backtest(spark, data_dir, strategy)
-    return save_equity_curve(backtest, output_dir(spark, out_dir, "backtest"))
-
-
 def backtest_diagnostics(
     spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
 ) -> DataFrame:
@@ -87,15 +77,7 @@ def backtest_diagnostics(
 
 def backtest_summary(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
     """Give the headline results: capital, return, drawdown, Sharpe ratio and trade statistics."""
-    return load_backtest(spark, data_dir, strategy).summary().select(*_SUMMARY)
-
-
-def backtest_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
-) -> DataFrame:
-    """Run the backtest and write its report package, led by the eight-column trade report."""
-    backtest = load_backtest(spark, data_dir, strategy)
-    return save_report(backtest, output_dir(spark, out_dir, "backtest"))
+    return load_backtest(spark, data_dir, strategy).summary().select(*SUMMARY_COLUMNS)
 
 
 def backtest_run_modes(
@@ -184,9 +166,8 @@ def load_backtest(
     compounding: bool = True,
 ) -> Backtest:
     """A backtest of one strategy on a data folder's day files."""
-    if universe is None:
-        universe = read_table(spark, data_dir, "universe")
-    bars = canonical_bars(read_table(spark, data_dir, "minute_bars"), universe, strategy.period)
+    universe = load_universe(spark, data_dir, universe)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     return Backtest(bars, universe, strategy, compounding=compounding)
 
 
@@ -200,29 +181,6 @@ def save_run(backtest: Backtest, out_dir: str) -> DataFrame:
     return log.drop("run_id", "trade_id", "pnl_net")
 
 
-def save_equity_curve(backtest: Backtest, out_dir: str) -> DataFrame:
-    """Write a single run's curve as CSV in time order, and return it as read back."""
-    curve = materialize(backtest.equity_curve().drop("run_id"))
-    return save_csv(curve.orderBy("ts"), f"{out_dir}/equity_curve")
-
-
-def save_report(backtest: Backtest, out_dir: str) -> DataFrame:
-    """Write a single run's report package as CSV, and return its trade report as read back."""
-    strategy, log, layout = backtest.strategies[0], backtest.trades, list(trade_logs.REPORT_LAYOUT)
-    trend = daily.with_trend(backtest.closes, strategy.daily_trend_window)
-    report = materialize(trade_logs.trade_report(log, trend, strategy))
-    tables = {
-        "summary": backtest.summary().select(*_SUMMARY),
-        "counters": backtest.diagnostics(),
-        "pnl_histogram": trade_logs.pnl_histogram(log),
-        "charts": trade_logs.chart_frames(log, backtest.closes),
-        "first_trades": trade_logs.first_trades(report).select("place", *layout),
-    }
-    for name, table in tables.items():
-        save_csv(table.drop("run_id"), f"{out_dir}/report/{name}")
-    return save_csv(report.orderBy("trade_id").select(*layout), f"{out_dir}/report/trades")
-
-
 def advance_backtest(
     spark: SparkSession, data_dir: str, out_dir: str, through: date, strategy: Strategy = DEFAULT
 ) -> None:

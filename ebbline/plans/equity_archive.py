@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
-from ebbline.operators import curves, equity, risk
+from ebbline.operators import charts, curves, equity, risk
 from ebbline.operators.tear_sheet import sheet_tables
 from ebbline.session import materialize, output_dir
 from ebbline.sources import catalog
@@ -18,6 +18,7 @@ __all__ = [
     "performance_summary",
     "sharpe_by_frequency",
     "drawdown_series",
+    "equity_charts",
     "equity_returns",
     "analysis_summary",
     "daily_returns",
@@ -66,6 +67,11 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.minute_grid(_spans(spark, data_dir))
 
 
+def equity_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each run's minute-by-minute equity curve as SVG."""
+    return charts.equity_charts(equity.minute_grid(materialize(_spans(spark, data_dir))))
+
+
 def equity_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive line-to-line returns from exported equity files, dropping undefined ones."""
     lines = curves.with_line_returns(read_table(spark, data_dir, "equity_curves"))

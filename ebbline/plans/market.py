@@ -9,7 +9,7 @@ from ebbline.operators.sessions import BAR_KEY, SESSION, join_sessions
 from ebbline.session import broadcast_if_small, output_dir
 from ebbline.settings import DEFAULT, RUN_MODES, Strategy
 from ebbline.sources import catalog
-from ebbline.sources.day_files import load_bars
+from ebbline.sources.bars import load_bars
 from ebbline.sources.tables import read_table
 
 __all__ = [

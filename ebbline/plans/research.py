@@ -13,12 +13,13 @@ from ebbline.plans.strategies import uptrend_steps
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import files
-from ebbline.sources.day_files import load_bars
+from ebbline.sources.bars import load_bars
 
 __all__ = [
     "threshold_sweep",
     "stop_target_grid",
     "walk_forward_threshold",
+    "lookahead_bias",
     "signal_forward_returns",
     "reversion_half_life",
     "approx_volume_quantiles",
@@ -49,6 +50,13 @@ def walk_forward_threshold(
     return research.walk_forward(_swept_trades(bars, strategy, closes), closes.select(*SESSION))
 
 
+def lookahead_bias(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+    """Show how much profit comes from gates that already know the day's close and volume."""
+    bars = load_bars(spark, data_dir, strategy.period)
+    hindsight = trades.long_trades(signals.gated_steps(bars, strategy, uptrend_only=True), strategy)
+    return research.lookahead_bias(hindsight, trades.causal_trades(bars, strategy))
+
+
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the mean-reversion hypothesis: later returns by z-score band and holding time."""
     return research.forward_returns(indicators.with_zscore(load_bars(spark, data_dir)))

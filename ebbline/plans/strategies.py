@@ -11,7 +11,7 @@ from ebbline.plans.ingest import load_corrections
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import catalog
-from ebbline.sources.day_files import load_bars
+from ebbline.sources.bars import delivered_bars, load_bars
 from ebbline.sources.exports import save_table
 from ebbline.sources.tables import read_table
 
@@ -25,6 +25,7 @@ __all__ = [
     "causal_trades",
     "short_trades",
     "reversion_exit_trades",
+    "limit_order_trades",
     "five_minute_trades",
     "position_limit_admission",
     "trades_refresh",
@@ -106,6 +107,14 @@ def reversion_exit_trades(
     return trades.long_trades(steps, strategy, rule).select(*_VARIANT_COLUMNS)
 
 
+def limit_order_trades(
+    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+) -> DataFrame:
+    """Backtest entering with a limit order at the signal's close instead of a market order."""
+    steps = uptrend_steps(spark, data_dir, strategy)
+    return trades.limit_order_trades(steps, strategy).select(*_VARIANT_COLUMNS)
+
+
 def five_minute_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest five-minute bars with a 20-bar z-score, 2% stop and target and per-share costs."""
     return trades.five_minute_trades(load_bars(spark, data_dir)).select(*_VARIANT_COLUMNS)
@@ -128,11 +137,11 @@ def trades_refresh(
     affect are computed again, and only their days are written again.
     """
     table = catalog.trade_table(spark, output_dir(spark, out_dir, "trades"))
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = delivered_bars(spark, data_dir, strategy.period)
     closes = materialize(daily.session_closes(bars))
-    if not table.progress().get("loaded"):
+    if not table.exists():
         steps = signals.gated_steps(bars, strategy, closes=closes, uptrend_only=True)
-        table.append(trades.long_trades(steps, strategy), {"loaded": True})
+        table.append(trades.long_trades(steps, strategy))
 
     latest = load_corrections(spark, data_dir, strategy.period)
     affected, fresh = corrections.retrade(bars, latest, closes, strategy)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
-from ebbline.sources.day_files import load_bars
+from ebbline.sources.bars import load_bars
 from ebbline.sources.tables import read_table
 from ebbline.streaming.corrections import BarCorrections
 from ebbline.streaming.drawdowns import DrawdownMonitor

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.operators import allocation, daily, execution, positions, risk_parity, trade_logs
-from ebbline.session import materialize, output_dir
-from ebbline.sources.day_files import load_bars
+from ebbline.operators import (
+    allocation,
+    charts,
+    daily,
+    execution,
+    positions,
+    risk_parity,
+    trade_logs,
+)
+from ebbline.session import output_dir
+from ebbline.sources.bars import load_bars
 from ebbline.sources.exports import save_csv
 from ebbline.sources.tables import read_table
 
@@ -18,13 +26,17 @@ __all__ = [
     "symbol_attribution",
     "pnl_histogram",
     "chart_frames",
+    "trade_charts",
     "first_trades",
     "cash_ledger",
     "concurrent_positions",
     "exposure_marks",
     "execution_benchmarks",
+    "participation_fills",
+    "spread_costs",
     "tick_fill_slippage",
     "rolling_sharpe_allocation",
+    "drawdown_adjusted_allocation",
     "risk_budget_weights",
 ]
 
@@ -68,11 +80,16 @@ def pnl_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each run's chart data: daily close lines with entry and exit markers."""
-    closes = materialize(daily.session_closes(load_bars(spark, data_dir)))
+    closes = daily.session_closes(load_bars(spark, data_dir))
     trades = load_trades(spark, data_dir, "symbol", "entry_time", "exit_time", *_PNL)
     return trade_logs.chart_frames(trades, closes)
 
 
+def trade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each run's per-symbol charts, with entry and exit markers, as SVG."""
+    return charts.trade_charts(chart_frames(spark, data_dir))
+
+
 def first_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first 40 trades of each run, for the report's table page."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", *_PNL)
@@ -105,6 +122,18 @@ def execution_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.price_benchmarks(trades, load_bars(spark, data_dir))
 
 
+def participation_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how much of each purchase would fill in half an hour at a tenth of the volume."""
+    trades = load_trades(spark, data_dir, "symbol", "entry_time", "shares")
+    return execution.participation_fills(trades, load_bars(spark, data_dir))
+
+
+def spread_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each trade's slippage by its day's estimated spread, next to the flat assumption."""
+    trades = load_trades(spark, data_dir, "symbol", "entry_time", *_PNL)
+    return execution.spread_costs(trades, execution.session_spreads(load_bars(spark, data_dir)))
+
+
 def tick_fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the slippage assumption by matching each entry to the next real trade print."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", "entry_price", "shares")
@@ -116,6 +145,11 @@ def rolling_sharpe_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.sharpe_weights(load_trades(spark, data_dir, "symbol", "entry_time", *_PNL))
 
 
+def drawdown_adjusted_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate each run's capital by its symbols' recent profit over their worst setback."""
+    return allocation.drawdown_weights(load_trades(spark, data_dir, "symbol", "entry_time", *_PNL))
+
+
 def risk_budget_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each run's symbols so that all of them contribute equally to its risk."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", *_PNL)

@@ -27,6 +27,7 @@ _LOCAL_DEFAULTS = {
     "spark.driver.memory": "6g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
@@ -68,15 +69,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows stay within ``spark.ebbline.maxBroadcastRows``."""
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_within(rows: DataFrame, row_bound: int) -> DataFrame:
     """Mark a narrow lookup table of at most ``row_bound`` rows for broadcast, if that is few.
 
-    Beyond ``spark.ebbline.maxBroadcastRows`` it is left to an ordinary shuffle join. Deciding
-    ahead of the join spares the large side the shuffle that adaptive execution would start before
-    it knows the lookup's size.
+    A larger one is left to an ordinary shuffle join. Deciding ahead of the join spares the large
+    side the shuffle that adaptive execution would start before it knows the lookup's size.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if row_bound <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_bound) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbline.functions import clock
+from ebbline.operators.scans import BLOCK, Series
+from ebbline.session import materialize
 
 EQUITY_FILE_SCHEMA = "ts timestamp_ntz, equity double"
 
@@ -45,19 +46,16 @@ def read_equity_export(spark: SparkSession, path: str, run_id: int = 0) -> DataF
     readable time are left out, and of lines with the same time the last in its file counts.
     """
     position = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-    return (
+    points = materialize(
         read_csv(spark, path, EQUITY_FILE_SCHEMA)
         .withColumn("position", position)
         .where(F.col("ts").isNotNull())
         .groupBy("ts")
-        .agg(F.max_by("equity", "position").alias("equity"))
-        .select(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            clock.epoch_micros("ts").alias("line_no"),
-            "ts",
-            "equity",
-        )
+        .agg(F.max_by("equity", "position").alias("equity"), F.lit(1).alias("lines"))
+        .withColumns({"run_id": F.lit(run_id).cast("bigint"), BLOCK: F.to_date("ts")})
     )
+    numbered = Series(["run_id"], ["ts"]).with_total(points, "lines", "line_no")
+    return numbered.select("run_id", "line_no", "ts", "equity")
 
 
 def _grouped(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:

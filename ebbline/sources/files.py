@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     system, path = _locate(spark, folder)
@@ -39,13 +45,18 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def write_json(spark: SparkSession, file: str, document: dict) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+    """Save a JSON document as a new file."""
+    write_text(spark, file, json.dumps(document))
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
     folder, _, name = file.rpartition("/")
     system, draft = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
     _, path = _locate(spark, file)
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(document).encode()))
+        stream.write(bytearray(text.encode()))
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):

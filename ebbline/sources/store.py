@@ -39,6 +39,10 @@ class StoredTable:
     partition: str = "trade_date"
     sort_by: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether any update has been committed."""
+        return self._head()["number"] > 0
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of now. Later updates leave the result as is."""
         loads = self._head()["loads"]
@@ -80,7 +84,7 @@ class StoredTable:
         emptied = {str(value) for value in partitions}
         loads = {value: kept for value, kept in head["loads"].items() if value not in emptied}
         for name in files.list_names(self.spark, folder):
-            loads.setdefault(name.partition("=")[2], []).append(load)
+            loads.setdefault(_value_of(name), []).append(load)
         number = head["number"] + 1
         commit = {"number": number, "progress": head["progress"] | (progress or {}), "loads": loads}
         files.write_json(self.spark, f"{self.root}/commits/{number:012d}.json", commit)
@@ -98,8 +102,22 @@ class StoredTable:
         others = self.read(partitions).join(keys, keys.columns, "left_anti")
         self.replace(others.unionByName(rows), partitions, progress)
 
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned data, for the table's owner to remove while no job is running."""
+        loads, data = self._head()["loads"], f"{self.root}/data"
+        return [
+            f"{data}/{load}/{folder}"
+            for load in files.list_names(self.spark, data)
+            for folder in files.list_names(self.spark, f"{data}/{load}")
+            if _value_of(load) not in loads.get(_value_of(folder), [])
+        ]
+
     def _head(self) -> dict:
         commits = files.list_names(self.spark, f"{self.root}/commits")
         if not commits:
             return {"number": 0, "progress": {}, "loads": {}}
         return files.read_json(self.spark, f"{self.root}/commits/{commits[-1]}")
+
+
+def _value_of(folder: str) -> str:
+    return folder.partition("=")[2]

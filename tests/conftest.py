@@ -46,6 +46,12 @@ def sample() -> str:
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(params=["awkward", pytest.param("sample", marks=pytest.mark.sample)])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for the length of one test."""

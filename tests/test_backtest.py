@@ -12,11 +12,11 @@ from ebbline import RUN_MODES, Period, Strategy
 from ebbline.operators import admission
 from ebbline.operators.backtest import COUNTERS, Backtest
 from ebbline.operators.trade_logs import REPORT_LAYOUT
-from ebbline.plans import backtests, strategies
+from ebbline.plans import backtests, reports, strategies
 from ebbline.session import BROADCAST_ROWS_SETTING
 from ebbline.settings import DEFAULT
 from ebbline.sources import catalog
-from ebbline.sources.day_files import load_bars
+from ebbline.sources.bars import load_bars
 from ebbline.sources.store import StoredTable
 from ebbline.sources.tables import read_table
 from tests import brute_force
@@ -40,11 +40,6 @@ def counters(outcome):
     return [{"reason": reason, "n": outcome.counters[reason]} for reason in COUNTERS]
 
 
-@pytest.fixture(params=["awkward", pytest.param("sample", marks=pytest.mark.sample)])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_awkward_data_exercises_every_default_counter_and_exit(awkward):
     outcome = expected(awkward)
     assert {reason for reason in COUNTERS if not outcome.counters[reason]} == {"confirm_fail"}
@@ -77,7 +72,7 @@ def test_summary(spark, data_dir):
 
 def test_exported_curve_has_every_minute(spark, awkward, tmp_path):
     strategy = DEFAULT.over(Period(date(2024, 1, 20), date(2024, 3, 12)))
-    curve = backtests.backtest_equity_curve(spark, awkward, tmp_path, strategy)
+    curve = reports.backtest_equity_curve(spark, awkward, tmp_path, strategy)
     curve, wanted = curve.toArrow().sort_by("ts"), expected(awkward, strategy).curve()
     assert np.array_equal(curve["ts"].to_numpy(), wanted.index.to_numpy())
     assert np.allclose(curve["equity"].to_numpy(), wanted.to_numpy(), rtol=1e-12)
@@ -103,7 +98,7 @@ def test_report_package(spark, awkward, tmp_path):
         return rows_of(spark.read.csv(f"{tmp_path}/report/{name}", header=True, escape='"'))
 
     report = [reported(trade) for trade in sorted(expected(awkward).trades, key=sale_order)]
-    assert_same(backtests.backtest_report(spark, awkward, tmp_path), report)
+    assert_same(reports.backtest_report(spark, awkward, tmp_path), report)
     first = sorted(written("first_trades"), key=lambda row: int(row["place"]))
     assert [row["Ticker"] for row in first] == [row["Ticker"] for row in report[:40]]
     assert sum(int(row["trades"]) for row in written("pnl_histogram")) == len(report)
@@ -113,7 +108,7 @@ def test_report_package(spark, awkward, tmp_path):
 
 
 def test_a_report_without_trades_keeps_its_columns(spark, empty, tmp_path):
-    report = backtests.backtest_report(spark, empty, tmp_path)
+    report = reports.backtest_report(spark, empty, tmp_path)
     assert report.columns == list(REPORT_LAYOUT) and report.isEmpty()
     (file,) = (tmp_path / "report" / "trades").glob("part-*")
     assert file.read_text().strip() == ",".join(REPORT_LAYOUT)
