@@ -139,7 +139,8 @@ class Backtest:
 
     def equity_curve(self) -> DataFrame:
         """Each run's equity at every clock minute, nights and weekends included."""
-        return equity.minute_grid(equity.flat_spans(self.snapshots)).select("run_id", "ts", "equity")
+        grid = equity.minute_grid(equity.flat_spans(self.snapshots))
+        return grid.select("run_id", "ts", "equity")
 
     def summary(self) -> DataFrame:
         """Per run: capital, return, drawdown, Sharpe ratio and trade statistics."""

@@ -91,7 +91,7 @@ def histogram_charts(bins: DataFrame) -> DataFrame:
         height = F.ceil(HEIGHT * trades / F.array_max("counts"))
         return F.format_string(_BAR, place * pitch + 1, HEIGHT - height, pitch - 2, height)
 
-    labels = [F.array_max("counts"), F.lit(0), F.format_number("low", 2), F.format_number("high", 2)]
+    labels = [F.array_max("counts"), F.lit(0), *[F.format_number(n, 2) for n in ("low", "high")]]
     return (
         bins.groupBy("run_id")
         .agg(

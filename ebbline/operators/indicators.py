@@ -27,7 +27,8 @@ def with_zscore(bars: DataFrame, lookback: int = DEFAULT.intraday_lookback) -> D
     mean, deviation = F.col("roll_mean"), F.col("roll_std")
     complete = (F.col("bar_idx") >= lookback - 1) & ~F.isnan(mean)
     gap = F.col("close") - mean
-    z = F.when((F.abs(gap) < TOLERANCE) | (deviation == 0), 0.0).otherwise(gap / _floored(deviation))
+    at_mean = (F.abs(gap) < TOLERANCE) | (deviation == 0)
+    z = F.when(at_mean, 0.0).otherwise(gap / _floored(deviation))
     rolled = {
         "roll_mean": F.sum(close).over(window) / lookback,
         "roll_std": F.stddev_pop(close).over(window),

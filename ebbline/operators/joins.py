@@ -49,7 +49,8 @@ def join_lookup(
         .limit(_MAX_HOT_KEYS)
     )
     parts = F.coalesce("parts", F.lit(1))
-    one_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), parts), F.sequence(F.lit(0), parts - 1)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    one_salt, every_salt = F.pmod(F.xxhash64(*hashable), parts), F.sequence(F.lit(0), parts - 1)
     salted, repeated = (
         side.join(F.broadcast(hot_keys), keys, "left").withColumn("salt", salt).drop("parts")
         for side, salt in ((rows, one_salt), (lookup, F.explode(every_salt)))

@@ -41,7 +41,9 @@ def clean_trades(log: DataFrame) -> DataFrame:
     """
     numbers = {name: finite(name) for name, kind in log.dtypes if kind == "double"}
     trades = log.distinct().withColumns(numbers)
-    return trades.withColumn("pnl", finite(rules.gross_pnl())) if "exit_price" in numbers else trades
+    if "exit_price" in numbers:
+        trades = trades.withColumn("pnl", finite(rules.gross_pnl()))
+    return trades
 
 
 def rule_breaches(log: DataFrame) -> DataFrame:

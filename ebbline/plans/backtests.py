@@ -148,7 +148,8 @@ def scenario_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     universe, results = read_table(spark, data_dir, "universe"), []
     for strategies in configs.strategy_batches(resolved, SCENARIOS_PER_PASS):
         period = Period.covering([strategy.period for strategy in strategies.values()])
-        sweep = Backtest(load_bars(spark, data_dir, period), universe, strategies, compounding=False)
+        bars = load_bars(spark, data_dir, period)
+        sweep = Backtest(bars, universe, strategies, compounding=False)
         log = sweep.trades.withColumnRenamed("run_id", "config_id").hint("rebalance", "config_id")
         log.write.partitionBy("config_id").parquet(f"{out_dir}/trade_log", mode="append")
         results.append(sweep.days.withColumnRenamed("run_id", "config_id"))

@@ -54,8 +54,9 @@ def backtest_report(
     """
     folder = f"{output_dir(spark, out_dir, 'backtest')}/report"
     tables = report_tables(load_backtest(spark, data_dir, strategy))
-    saved = {name: save_csv(rows.drop("run_id"), f"{folder}/{name}") for name, rows in tables.items()}
-    return saved["trades"]
+    for name, rows in tables.items():
+        tables[name] = save_csv(rows.drop("run_id"), f"{folder}/{name}")
+    return tables["trades"]
 
 
 def backtest_page(

@@ -101,7 +101,8 @@ def regime_thresholds(
     )
     chosen = sorted(results.where(F.col("chosen")).select("regime", "threshold").collect())
     model = {"centers": centers, "thresholds": [threshold for _, threshold in chosen]}
-    files.write_json(spark, f"{output_dir(spark, out_dir, 'regimes')}/regime_thresholds.json", model)
+    model_file = f"{output_dir(spark, out_dir, 'regimes')}/regime_thresholds.json"
+    files.write_json(spark, model_file, model)
     return results
 
 

@@ -14,8 +14,8 @@ from importlib.resources import files
 @cache
 def definitions() -> dict[str, str]:
     """The text of every SQL file, by name."""
-    found = sorted(files(__name__).iterdir(), key=lambda file: file.name)
-    return {file.name[:-4]: file.read_text().strip() for file in found if file.name.endswith(".sql")}
+    found = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file.read_text().strip() for file in found}
 
 
 def dependencies(name: str) -> list[str]:

@@ -1,6 +1,7 @@
 -- The market-hours lines of the chosen files, numbered in time order.
 SELECT symbol, trade_date,
-       (row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ts, row_id) - 1)::INT AS bar_idx,
+       (row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ts, row_id) - 1)::INT
+           AS bar_idx,
        ts,
        if(isfinite(open), open, NULL) AS open,
        if(isfinite(high), high, NULL) AS high,

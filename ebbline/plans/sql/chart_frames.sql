@@ -1,6 +1,7 @@
 -- The close lines and trade markers of each run's first 32 symbols.
 WITH charted AS (
-    SELECT *, min(entry_time::DATE) OVER run AS first_day, max(entry_time::DATE) OVER run AS last_day
+    SELECT *, min(entry_time::DATE) OVER run AS first_day,
+           max(entry_time::DATE) OVER run AS last_day
     FROM archived_trades
     WINDOW run AS (PARTITION BY run_id)
     QUALIFY dense_rank() OVER (PARTITION BY run_id ORDER BY symbol) <= 32

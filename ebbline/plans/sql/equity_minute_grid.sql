@@ -1,7 +1,7 @@
 -- Each run's latest finite equity at every clock minute.
 WITH grid AS (
-    SELECT run_id, unnest(generate_series(date_trunc('minute', min(ts)), max(ts), INTERVAL 1 MINUTE))
-               AS ts
+    SELECT run_id,
+           unnest(generate_series(date_trunc('minute', min(ts)), max(ts), INTERVAL 1 MINUTE)) AS ts
     FROM run_snapshots
     GROUP BY run_id
 ), known AS (

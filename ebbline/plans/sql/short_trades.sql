@@ -6,7 +6,8 @@ WITH entries AS (
     WHERE fill_price > 0 AND z > 0.65 + 1e-9 AND has_volume AND shares > 0
     QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY bar_idx) = 1
 ), exits AS (
-    SELECT symbol, trade_date, fill_time, fill_price, (entry_price - fill_price) / entry_price AS gain
+    SELECT symbol, trade_date, fill_time, fill_price,
+           (entry_price - fill_price) / entry_price AS gain
     FROM entries
     JOIN signal_gates USING (symbol, trade_date)
     WHERE bar_idx > entry_idx AND fill_price > 0 AND (gain <= -0.022 OR gain >= 0.10)

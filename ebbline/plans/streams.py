@@ -6,6 +6,8 @@ streaming DataFrame to the classes in :mod:`ebbline.streaming` instead.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.session import materialize, output_dir
@@ -27,13 +29,20 @@ __all__ = [
     "stream_drawdown_monitor",
 ]
 
+_log = logging.getLogger(__name__)
+
 
 def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build five-minute bars from a trade feed with repeated and late prints."""
+    """Build five-minute bars from a trade feed with repeated and late prints.
+
+    The number of late ticks is logged, and saved with every commit of the bar table.
+    """
     out_dir = output_dir(spark, out_dir, "tick-stream")
-    feed = replay(read_table(spark, data_dir, "ticks"), f"{out_dir}/feed", ["received_at", "tick_id"])
+    ticks = read_table(spark, data_dir, "ticks")
     job = TickBars(spark, out_dir)
-    job.start(feed).awaitTermination()
+    job.start(replay(ticks, f"{out_dir}/feed", ["received_at", "tick_id"])).awaitTermination()
+    if late := job.late_ticks():
+        _log.warning("left out %d ticks that arrived too late", late)
     return job.bars()
 
 

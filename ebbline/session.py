@@ -38,7 +38,7 @@ def build_session(
     """Get a session with the library's defaults. Any other session works as well."""
     builder = SparkSession.builder.appName("ebbline").config(map=_SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if _is_local(master) else {})
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if is_local(master) else {})
     return builder.config(map=settings or {}).getOrCreate()
 
 
@@ -50,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(context.master):
+        if not is_local(context.master):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ebbline-")
     if not context.getCheckpointDir():
@@ -95,5 +95,6 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def _is_local(master: str) -> bool:
+def is_local(master: str) -> bool:
+    """Whether this master runs everything in one process."""
     return master.partition("[")[0] == "local"

@@ -122,13 +122,18 @@ def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _read_files(
     root: str, epoch_unit: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The lines of each file. An unreadable file gives one empty line that is marked as such."""
+    """The lines of each file. An undecodable file gives one empty line that is marked as such.
+
+    A failure to fetch a file is no fault of the file. It fails the task, which Spark retries.
+    """
     system, base = open_root(root)
     for batch in batches:
         for at, file in enumerate(batch.to_pylist()):
+            path = f"{base}/{file['symbol']}/{file['file_name']}"
+            with system.open_input_file(path) as source:
+                content = source.read()
             try:
-                with system.open_input_file(f"{base}/{file['symbol']}/{file['file_name']}") as source:
-                    table = _decode(file["file_name"], source.read())
+                table = _decode(file["file_name"], content)
                 readable, count = True, table.num_rows
                 columns = {name: _column(table, name, epoch_unit) for name in FILE_COLUMNS}
             except (pa.ArrowException, OSError, ValueError):
@@ -172,5 +177,7 @@ def _column(table: pa.Table, name: str, epoch_unit: str) -> pa.Array:
     elif pa.types.is_timestamp(values.type):
         values = compute.local_timestamp(values)
     elif kind == pa.float64() and values.type in (pa.string(), pa.large_string()):
-        values = compute.if_else(compute.match_substring_regex(values, DECIMAL_NUMBER), values, None)
+        values = compute.utf8_trim_whitespace(values)
+        is_number = compute.match_substring_regex(values, DECIMAL_NUMBER)
+        values = compute.if_else(is_number, values, None)
     return values.cast(kind, safe=False)

@@ -25,7 +25,7 @@ from ebbline.session import ship_with_tasks
 from ebbline.settings import DEFAULT, INDICATOR_FLOOR, TOLERANCE, VOLUME_WINDOW, Strategy
 from ebbline.sources import files
 from ebbline.sources.tables import OHLCV
-from ebbline.streaming.upsert import UNTIL_CAUGHT_UP
+from ebbline.streaming.launch import launch
 
 ship_with_tasks(__name__)
 
@@ -55,7 +55,7 @@ class PaperTrader:
         files.make_folder(self.spark, f"{self.root}/clock")
         clock = self.spark.readStream.schema("trade_date date").json(f"{self.root}/clock")
         midnight = F.timestamp_seconds(F.unix_date("trade_date").cast("bigint") * _SECONDS_PER_DAY)
-        return (
+        orders = (
             bars.select("symbol", "trade_date", "bar_idx", "ts", *OHLCV)
             .unionByName(clock, allowMissingColumns=True)
             .withColumn("midnight", midnight)
@@ -68,10 +68,9 @@ class PaperTrader:
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
-            .writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**(trigger or UNTIL_CAUGHT_UP))
-            .start(f"{self.root}/orders", format="parquet")
         )
+        writer = orders.writeStream.format("parquet").option("path", f"{self.root}/orders")
+        return launch(self.spark, writer, self.root, trigger)
 
     def end_day(self, day: date) -> None:
         """Announce that no more bars of ``day`` will come. The next batch sells what is open."""
@@ -179,7 +178,8 @@ def _signals(bars: np.ndarray, median_volume: float, strategy: Strategy) -> np.n
     closes = _trailing(bars["close"], strategy.intraday_lookback)
     gap = bars["close"] - closes.mean(axis=1)
     z = np.where(abs(gap) < TOLERANCE, 0.0, gap / np.maximum(closes.std(axis=1), INDICATOR_FLOOR))
-    dip = _trailing(z, max(strategy.confirm_bars, 1)).max(axis=1) <= TOLERANCE - strategy.z_threshold
+    weakest = _trailing(z, max(strategy.confirm_bars, 1)).max(axis=1)
+    dip = weakest <= TOLERANCE - strategy.z_threshold
     least_volume = strategy.volume_min_factor * median_volume - TOLERANCE
     return dip & (_trailing_mean(bars["volume"], VOLUME_WINDOW) >= least_volume)
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbline.session import materialize
 from ebbline.sources.store import StoredTable
-
-UNTIL_CAUGHT_UP = {"availableNow": True}
+from ebbline.streaming.launch import launch
 
 
 class UpsertJob(ABC):
@@ -26,13 +25,10 @@ class UpsertJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has caught up."""
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.fold(materialize(batch), number))
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**(trigger or UNTIL_CAUGHT_UP))
-            .start()
+        writer = self.prepare(stream).writeStream.foreachBatch(
+            lambda batch, number: self.fold(materialize(batch), number)
         )
+        return launch(stream.sparkSession, writer, self.root, trigger)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ BAD_NUMBERS = (None, nan, inf, -inf, 0.0, -3.5)
 CONFIGS = {
     1: "{}",
     2: json.dumps({"run_mode": "JAN", "z_threshold": 1.2, "intraday_lookback": 6, "atr_window": 3}),
-    3: json.dumps({"max_position_fraction": 0.16, "stop_loss_pct": 0.004, "take_profit_pct": 0.007}),
+    3: '{"max_position_fraction": 0.16, "stop_loss_pct": 0.004, "take_profit_pct": 0.007}',
     4: json.dumps({"run_mode": "FEB", "daily_trend_window": 2, "confirm_bars": 3}, indent=2),
     5: json.dumps({"max_open_positions": 2, "stop_loss_pct": 0.006, "slippage_pct": 0}),
     6: json.dumps({"run_mode": "jan", "initial_capital": 1800.5, "Z_THRESHOLD": 9, "note": "ü"}),
@@ -137,11 +137,12 @@ def _file(random: Random, file: dict, day: date, price: float) -> Iterator[dict]
         if not as_text:
             line |= {"bar_date": f"{moment:%Y%m%d}", "ms_of_day": round(minute % 1440 * 60_000)}
         if random.random() < 0.02:
+            bad_times = ["n/a", f"{day} 10:00", f"{moment}Z", f"{moment}\n"]
             line |= random.choice(
                 [
                     {"bar_date": random.choice(["", "20240230", "2024-01-22", "2024012", None])},
                     {"ms_of_day": random.choice([None, -50_400_000, 122_400_000])},
-                    {"ts_text": random.choice(["n/a", f"{day} 10:00", f"{moment}Z", f"{moment}\n"])},
+                    {"ts_text": random.choice(bad_times)},
                 ]
             )
         yield line if has_volume else line | {"volume": None}

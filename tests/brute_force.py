@@ -69,8 +69,8 @@ def backtest(data_dir: str, strategy: Strategy, compounding: bool) -> Outcome:
         rows = []
         for symbol, bars in sessions[day].items():
             closes = _known([sessions[d][symbol][-1] for d in recent if symbol in sessions[d]])
-            rising = len(closes) == strategy.daily_trend_window and closes[-1] - fmean(closes) > 1e-9
-            rows += _gate(bars, steps, rising, strategy)
+            complete = len(closes) == strategy.daily_trend_window
+            rows += _gate(bars, steps, complete and closes[-1] - fmean(closes) > 1e-9, strategy)
         rows.sort(key=lambda row: (row["bar_idx"], places[row["symbol"]]))
         portfolio.outcome.counters["missing_data"] += len(steps) * len(places) - len(rows)
         portfolio.trade_day(day, rows, sessions[day])
@@ -99,9 +99,8 @@ def _gate(bars: list[dict], steps: range, rising: bool, strategy: Strategy) -> l
         }
         reason = next((name for name, passed in tests.items() if not passed), "pass")
         if at in steps:
-            rows.append(
-                bar | {"z": z, "reason": reason, "time": following["ts"], "price": following["open"]}
-            )
+            fill = {"time": following["ts"], "price": following["open"]}
+            rows.append(bar | fill | {"z": z, "reason": reason})
     return rows
 
 
@@ -211,5 +210,6 @@ class _Portfolio:
         self.outcome.snapshots.append(
             {"seq": len(self.outcome.snapshots), "kind": kind, "ts": ts, "cash": self.cash}
             | {"open_positions": len(self.held), "gross_exposure": exposure}
-            | {"equity": self.cash + exposure, "capacity": max(0.0, 2.2 * self.cash + 1.2 * exposure)}
+            | {"equity": self.cash + exposure}
+            | {"capacity": max(0.0, 2.2 * self.cash + 1.2 * exposure)}
         )

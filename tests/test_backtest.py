@@ -198,9 +198,8 @@ def test_resume_discards_the_trades_of_an_interrupted_stage(spark, awkward, tmp_
 def test_position_limit(spark, data_dir, limit):
     tables = definitions(data_dir)
     places = {row["symbol"]: row["list_pos"] for row in tables.rows("universe")}
-    queue = pick(
-        tables.rows("five_minute_trades"), "symbol", "trade_date", "entry_time", "exit_time", "pnl_net"
-    )
+    columns = "symbol", "trade_date", "entry_time", "exit_time", "pnl_net"
+    queue = pick(tables.rows("five_minute_trades"), *columns)
     served = []
     for trade in sorted(queue, key=lambda trade: (trade["entry_time"], places[trade["symbol"]])):
         same_day = [other for other in served if other["trade_date"] == trade["trade_date"]]

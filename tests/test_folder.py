@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
+from ebbline.cli import main
 from ebbline.plans.ingest import bar_folder_ingest
 from ebbline.sources import catalog
 from ebbline.sources.tables import SCHEMAS
@@ -66,3 +67,10 @@ def test_each_chosen_file_is_loaded_or_accounted_for(spark, root, tmp_path):
         (datetime(2024, 1, 3, 16), 5.0),
         *[(datetime(2024, 1, day, 10), None) for day in (2, 10, 11, 12)],
     }
+
+
+def test_a_backtest_needs_nothing_but_the_tree_and_a_list_of_symbols(spark, root, tmp_path):
+    options = ["--symbols", "A", "B", "--run-mode", "JAN", "--out", str(tmp_path)]
+    main(["backtest_run", "--data", root, *options], spark)
+    trend = spark.read.parquet(f"{tmp_path}/daily_trend").dropna(subset="daily_close").collect()
+    assert {row.trade_date.day: row.daily_close for row in trend} == {2: 2, 10: 3, 11: 6, 12: 7.5}

@@ -9,8 +9,8 @@ import pytest
 
 from ebbline.operators import markov, regimes, risk_parity
 from ebbline.operators.research import THRESHOLDS
-from ebbline.plans import equity_archive, research, trade_archive
 from ebbline.operators.trade_logs import clean_trades
+from ebbline.plans import equity_archive, research, trade_archive
 from ebbline.sources.tables import read_table
 from tests.support import assert_same, definitions, frame, rows_of
 
@@ -55,7 +55,8 @@ def least_spread(values):
 
 
 def test_volume_quantiles_keep_their_rank_error(spark, data_dir):
-    estimates, bars = research.approx_volume_quantiles(spark, data_dir), table(data_dir, "bars_ingest")
+    bars = table(data_dir, "bars_ingest")
+    estimates = research.approx_volume_quantiles(spark, data_dir)
     assert_ranks(estimates, bars, "symbol", "volume", 0.005, [10, 50, 90, 99])
 
 
@@ -179,8 +180,8 @@ def test_the_markov_model_recovers_planted_states_of_unseen_symbols(spark):
 
 def test_every_session_gets_a_markov_state(spark, data_dir, tmp_path):
     labels = pd.DataFrame(rows_of(research.hidden_markov_regimes(spark, data_dir, tmp_path)))
-    sessions = [rows.iloc[:, :2].to_dict("records") for rows in (labels, table(data_dir, "daily_bars"))]
-    assert_same(*sessions)
+    sides = labels, table(data_dir, "daily_bars")
+    assert_same(*[rows[["symbol", "trade_date"]].to_dict("records") for rows in sides])
     assert labels["probability"].between(1 / 3, 1).all() and labels["state"].nunique() > 1
     model = json.loads((tmp_path / "markov_model.json").read_text())
     assert np.allclose(np.sum(model["transitions"], axis=1), 1)

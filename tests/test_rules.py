@@ -55,10 +55,9 @@ def test_volatility_is_carried_over_zero_and_missing_closes(spark):
 
 def test_a_missing_weekday_blanks_the_trend_but_a_weekend_does_not(spark):
     closes = [("A", date(2024, 1, day), float(day)) for day in (4, 5, 8, 10, 11)]
-    trend = daily.with_trend(frame(spark, closes, "symbol string, trade_date date, daily_close double"), 2)
-    assert [row.daily_sma for row in trend.orderBy("trade_date").collect()] == [
-        *[None, 4.5, 6.5, None, 10.5]
-    ]
+    closes = frame(spark, closes, "symbol string, trade_date date, daily_close double")
+    trend = daily.with_trend(closes, weekdays=2).orderBy("trade_date")
+    assert [row.daily_sma for row in trend.collect()] == [None, 4.5, 6.5, None, 10.5]
 
 
 def test_exits_trigger_exactly_at_their_levels_and_nothing_enters_twice(spark):
@@ -72,7 +71,8 @@ def test_exits_trigger_exactly_at_their_levels_and_nothing_enters_twice(spark):
     )
     facts = {"trend_up": F.lit(True), "last_step": F.lit(5), "daily_close": F.lit(7.5)}
     log = trades.long_trades(signals.judge_steps(bars.withColumns(facts), QUICK), QUICK)
-    assert {t.symbol: (t.entry_idx, t.exit_idx, t.exit_price, t.exit_reason) for t in log.collect()} == {
+    log = log.collect()
+    assert {t.symbol: (t.entry_idx, t.exit_idx, t.exit_price, t.exit_reason) for t in log} == {
         "STOP": (1, 3, 6, "stop"),
         "TARGET": (1, 3, 12, "target"),
         "BAD_OPENS": (1, None, 7.5, "eod"),
@@ -128,5 +128,5 @@ def test_market_hours_include_both_ends(spark, text, inside):
 
 def test_an_absurd_offset_is_unreadable_instead_of_an_error(spark):
     offsets = frame(spark, [(2**63 - 1,), (-(2**63),)], "ms bigint")
-    times = offsets.select(clock.at_millis(F.lit(OPEN.date()), "ms"), clock.millis_in_market_hours("ms"))
-    assert times.collect() == [(None, False)] * 2
+    time = clock.at_millis(F.lit(OPEN.date()), "ms")
+    assert offsets.select(time, clock.millis_in_market_hours("ms")).collect() == [(None, False)] * 2

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ebbline.operators import curves, trades
+from ebbline.operators.joins import TASK_ROWS_SETTING, join_lookup
 from ebbline.operators.scans import BLOCK, Series
 from ebbline.plans import equity_archive, market, research, strategies, trade_archive
 from ebbline.session import BROADCAST_ROWS_SETTING
@@ -42,7 +43,8 @@ def test_filters_reach_the_scan(spark, awkward):
 
 
 def test_first_trades_are_trimmed_before_a_run_is_brought_together(spark, awkward):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(trade_archive.first_trades(spark, awkward)))
+    plan = plan_of(trade_archive.first_trades(spark, awkward))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_the_passage_search_runs_once_and_joins_no_bars(spark, awkward):
@@ -58,6 +60,35 @@ def test_lookups_beyond_the_broadcast_limit_are_shuffled(spark, awkward, configu
     assert_same(log, definitions(awkward).rows("independent_trades"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_salted_when_its_lookup_is_too_large_to_broadcast(spark, configure, how):
+    configure(BROADCAST_ROWS_SETTING, 10)
+    configure(TASK_ROWS_SETTING, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 999)
+    rows = spark.range(10_000).withColumn("key", key)
+    lookup = spark.range(900).select(F.col("id").alias("key"), F.hash("id").alias("value"))
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert_same(joined, rows.join(lookup, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        trade_archive.pnl_histogram,
+        trade_archive.exposure_marks,
+        trade_archive.tick_fill_slippage,
+        trade_archive.rolling_sharpe_allocation,
+    ],
+)
+def test_salting_changes_no_result(spark, awkward, configure, job):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    configure(TASK_ROWS_SETTING, 2)
+    assert_same(job(spark, awkward), definitions(awkward).rows(job.__name__))
+
+
 def test_a_hot_series_is_split_evenly_and_scanned_exactly(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(8000).select(

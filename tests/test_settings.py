@@ -21,7 +21,8 @@ def test_the_year_has_261_weekdays_holidays_included():
 
 
 def test_absent_null_and_unknown_keys_leave_the_defaults():
-    assert Strategy.from_json('{"z_threshold": null, "ATR_WINDOW": 1, "run_mode": "feb"}') == DEFAULT
+    document = '{"z_threshold": null, "ATR_WINDOW": 1, "run_mode": "feb"}'
+    assert Strategy.from_json(document) == DEFAULT
 
 
 def test_integers_may_stand_for_real_numbers():

@@ -35,6 +35,7 @@ def test_replacing_can_empty_a_partition_and_leaves_earlier_readers_alone(spark,
     assert names(table.read()) == ["c", "x"]
     assert names(table.read([2])) == []
     assert names(before) == ["a", "b", "c"]
+    assert names(spark.read.parquet(*table.unused_folders())) == ["a", "b"]
     assert table.progress() == {"step": 1}
 
 
@@ -67,7 +68,7 @@ def test_an_equity_export_is_read_by_position_and_ordered_by_time(spark, tmp_pat
     lines = [",0", "2024-01-03 16:00:00,7", "2024-01-02,5", "soon,1", "2024-01-03T16:00:00,8"]
     (tmp_path / "curve.csv").write_text("\n".join(lines))
     curve = read_equity_export(spark, f"{tmp_path}/curve.csv", run_id=4).orderBy("line_no")
-    assert [(row.run_id, row.ts.day, row.equity) for row in curve.collect()] == [(4, 2, 5), (4, 3, 8)]
+    assert curve.collect() == [(4, 1, datetime(2024, 1, 2), 5), (4, 2, datetime(2024, 1, 3, 16), 8)]
 
 
 def test_ingesting_again_replaces_only_that_periods_days(spark, awkward, empty, tmp_path):
@@ -81,7 +82,8 @@ def test_ingesting_again_replaces_only_that_periods_days(spark, awkward, empty,
 
 def test_broken_files_and_lines_are_quarantined_with_a_reason(spark):
     # Made-up deliveries, broken on purpose.
-    lines = ["timestamp,close", "2024-01-08 10:00:00,x", "", "1,2,3", "noon,1", "2024-01-08 08:00:00,1"]
+    lines = ["timestamp,close", "2024-01-08 10:00:00,x", "", "1,2,3", "noon,1"]
+    lines.append("2024-01-08 08:00:00,1")
     contents = [None, "", "open,close\n1,2", "\r\n".join(lines)]
     drops = [(n, "A/fix.csv", datetime(2024, 1, 9), text) for n, text in enumerate(contents)]
     parsed = csv_drops.parse_drops(frame(spark, drops, SCHEMAS["bar_drops"]))

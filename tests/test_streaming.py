@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from operator import itemgetter
 
 import pytest
 from pyarrow import parquet
@@ -89,7 +90,7 @@ def test_signals_follow_late_lines_and_replacement_files(spark, tmp_path):
 
 def test_paper_orders_are_logged_as_they_happen_and_never_revised(spark, awkward, tmp_path):
     tables = definitions(awkward)
-    bars = sorted(tables.rows("bars_ingest"), key=lambda b: (b["trade_date"], b["ts"], b["bar_idx"]))
+    bars = sorted(tables.rows("bars_ingest"), key=itemgetter("trade_date", "ts", "bar_idx"))
     day = date(2024, 1, 31)
     orders = [order for order in tables.rows("stream_paper_trades") if order["trade_date"] <= day]
     schema = f"symbol string, trade_date date, bar_idx int, ts timestamp_ntz, {OHLCV_SCHEMA}"

@@ -74,8 +74,8 @@ def test_figures_are_equal_where_defined_and_null_elsewhere(sheet, awkward, run_
         "daily_lower_quartile": ret.quantile(0.25),
         "monthly_median": months.median(),
     }
-    tables = [section(sheet, run_id, n) for n in ("metrics", "trailing_returns", "return_quantiles")]
-    found = pd.concat(tables).set_index("metric")[side]
+    names = "metrics", "trailing_returns", "return_quantiles"
+    found = pd.concat([section(sheet, run_id, name) for name in names]).set_index("metric")[side]
     defined = {name: value for name, value in expected.items() if np.isfinite(value)}
     assert found[list(expected)].dropna().to_dict() == pytest.approx(defined)
     monthly = section(sheet, run_id, "monthly_returns").sort_values("period_start")
