@@ -25,12 +25,13 @@ def with_zscore(bars: DataFrame, lookback: int = DEFAULT.intraday_lookback) -> D
     """
     close, window = F.coalesce("close", F.lit(math.nan)), trailing(lookback)
     mean, deviation = F.col("roll_mean"), F.col("roll_std")
-    complete = (F.col("bar_idx") >= lookback - 1) & ~F.isnan(mean)
+    complete = mean.isNotNull() & ~F.isnan(mean)
     gap = F.col("close") - mean
     at_mean = (F.abs(gap) < TOLERANCE) | (deviation == 0)
     z = F.when(at_mean, 0.0).otherwise(gap / _floored(deviation))
+    warmed_up = F.row_number().over(in_session()) >= lookback
     rolled = {
-        "roll_mean": F.sum(close).over(window) / lookback,
+        "roll_mean": F.when(warmed_up, F.sum(close).over(window) / lookback),
         "roll_std": F.stddev_pop(close).over(window),
     }
     return bars.withColumns(rolled).withColumns(
@@ -72,9 +73,9 @@ def with_recent_volume(bars: DataFrame) -> DataFrame:
     return bars.withColumn("vol15", F.avg("volume").over(trailing(VOLUME_WINDOW)))
 
 
-def with_median_volume(bars: DataFrame) -> DataFrame:
-    """Add the exact ``median_volume`` of the whole session, which looks ahead."""
-    return bars.withColumn("median_volume", F.percentile("volume", 0.5).over(whole_session()))
+def median_volume() -> Column:
+    """The exact median volume of the whole session, which looks ahead."""
+    return F.percentile("volume", 0.5).over(whole_session())
 
 
 def with_dip_streak(bars: DataFrame, threshold: float = DEFAULT.z_threshold) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import is_positive, positive
 from ebbline.operators import daily, indicators
-from ebbline.operators.sessions import SESSION, join_sessions
+from ebbline.operators.sessions import SESSION, join_sessions, with_bar_index
 from ebbline.session import broadcast_if_small
 from ebbline.settings import INTEGER_PARAMETERS, REAL_PARAMETERS, Strategy
 
@@ -143,9 +143,10 @@ def _uptrend_sessions(
 
 def _tapes(bars: DataFrame, thresholds: Mapping[_Windows, float]) -> DataFrame:
     """Per session, its ``path`` of fills and, for each set of windows, its ``dips``."""
-    bars = indicators.with_fill(indicators.with_median_volume(indicators.with_recent_volume(bars)))
     for lookback in sorted({windows.lookback for windows in thresholds}):
         bars = indicators.with_zscore(bars, lookback).withColumnRenamed("z", f"z_{lookback}")
+    bars = indicators.with_fill(indicators.with_recent_volume(with_bar_index(bars)))
+    bars = bars.withColumn("median_volume", indicators.median_volume())
     risk = rules.risk_per_share("fill_price", "atr", "volatility")
     for length in sorted({windows.atr for windows in thresholds}):
         bars = indicators.with_volatility(bars, length).withColumn(f"risk_{length}", risk)

@@ -82,9 +82,9 @@ def _solve_in_shards(series: DataFrame, runs: DataFrame, schema: str) -> DataFra
     series, runs = materialize(series), materialize(runs)
 
     def per_shard(searches: DataFrame, function, result: str) -> DataFrame:
-        points = searches.join(runs, "run_id").select(
-            "run_id", "y", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        )
+        shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        # Naming the columns anew keeps the analyzer from taking the cogroup for a self-join.
+        points = searches.join(runs, "run_id").select("run_id", shards, "y").toDF(*_SHARD, "y")
         grouped = series.groupBy(*_SHARD).cogroup(points.groupBy(*_SHARD))
         return grouped.applyInPandas(function, result)
 

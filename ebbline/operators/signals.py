@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import is_positive
 from ebbline.operators import daily, indicators
-from ebbline.operators.sessions import SESSION, join_sessions
+from ebbline.operators.sessions import SESSION, join_sessions, with_bar_index
 from ebbline.session import broadcast_if_small, broadcast_within, materialize
 from ebbline.settings import DEFAULT, Strategy
 
@@ -60,7 +60,7 @@ def gated_steps(
 def judge_steps(bars: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """The gated steps of bars that already carry their ``trend_up`` and ``last_step``."""
     in_range = F.col("bar_idx").between(strategy.skip_first_minutes, F.col("last_step"))
-    judged = _judge(indicators.with_median_volume(bars), strategy)
+    judged = _judge(bars, strategy, indicators.median_volume())
     return judged.where(in_range & F.col("fill_time").isNotNull())
 
 
@@ -81,7 +81,7 @@ def causal_bars(bars: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     Trend and median volume come from the previous weekday instead of the day itself.
     """
     facts = broadcast_if_small(prior_day_facts(bars, strategy))
-    return _judge(join_sessions(bars, facts), strategy)
+    return _judge(join_sessions(bars, facts), strategy, F.col("median_volume"))
 
 
 def fills_in_time(strategy: Strategy = DEFAULT) -> Column:
@@ -108,9 +108,11 @@ def with_order_size(
     )
 
 
-def _judge(bars: DataFrame, strategy: Strategy) -> DataFrame:
+def _judge(bars: DataFrame, strategy: Strategy, median_volume: Column) -> DataFrame:
+    """Add indicators, size and gates, in the order that lets Catalyst merge most windows."""
+    bars = with_bar_index(indicators.with_zscore(bars, strategy.intraday_lookback))
     bars = indicators.with_fill(indicators.with_recent_volume(bars))
-    bars = indicators.with_zscore(bars, strategy.intraday_lookback)
+    bars = bars.withColumn("median_volume", median_volume)
     bars = indicators.with_volatility(bars, strategy.atr_window)
     bars = indicators.with_dip_streak(bars, strategy.z_threshold)
     bars = bars.withColumn("weakest_z", indicators.weakest_of_last("z", strategy.confirm_bars))

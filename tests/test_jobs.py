@@ -1,14 +1,14 @@
-"""What holds for all jobs, and running them from the command line."""
+"""Every job equals its SQL definition, if it has one, and copes with empty tables."""
 
-import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ebbline import RUN_MODES, Strategy
-from ebbline.cli import jobs, main
-from tests import brute_force
-from tests.support import assert_same, definitions
+from ebbline.cli import jobs
+from ebbline.plans import sql
+from tests.support import Definitions, assert_same, definitions
 
+DEFINED = [name for name in jobs() if name in sql.definitions()]
 # Jobs whose rows come from the calendar or from a fixed list, with their row count.
 ROWS_WITHOUT_DATA = {
     "portfolio_snapshots": 262,
@@ -24,33 +24,39 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.thorough
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected tests' results by data and job. Small jobs mostly wait, so they run together."""
+
+    def run(name, data_dir):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("data", ["awkward", pytest.param("sample", marks=pytest.mark.sample)])
+def test_job_matches_its_definition(request, results, data, name):
+    expected = definitions(request.getfixturevalue(data)).rows(name)
+    assert expected
+    assert_same(results.pop((data, name)).result().to_pylist(), expected)
+
+
 @pytest.mark.parametrize("name", jobs())
-def test_empty_tables_are_no_error(spark, empty, name):
-    assert len(jobs()[name](spark, empty).toArrow()) == ROWS_WITHOUT_DATA.get(name, 0)
-
-
-def test_help_lists_every_job(capsys):
-    with pytest.raises(SystemExit):
-        main(["--help"])
-    assert jobs().keys() <= set(capsys.readouterr().out.split())
-
-
-def test_a_backtest_runs_from_the_bar_store_with_saved_settings(spark, awkward, tmp_path):
-    data, settings = tmp_path / "data", tmp_path / "settings.json"
-    settings.write_text('{"z_threshold": 1.1, "run_mode": "JAN"}')
-    main(["bars_ingest", "--data", awkward, "--out", str(data)], spark)
-    shutil.copy(f"{awkward}/universe.parquet", data)
-    options = ["--settings", str(settings), "--run-mode", "FEB", "--save", f"{tmp_path}/result"]
-    main(["portfolio_snapshots", "--data", str(data), *options], spark)
-    strategy = Strategy(RUN_MODES["FEB"], z_threshold=1.1)
-    expected = brute_force.backtest(awkward, strategy, compounding=True).snapshots
-    assert_same(spark.read.parquet(f"{tmp_path}/result"), expected)
-
-
-def test_dates_can_be_given_directly(spark, awkward, tmp_path):
-    dates = ["--start", "2024-02-02", "--end", "2024-02-04"]
-    main(["bar_zscores", "--data", awkward, "--save", f"{tmp_path}/z", *dates], spark)
-    scores = definitions(awkward).rows("bar_zscores")
-    expected = [row for row in scores if str(row["trade_date"]) == "2024-02-02"]
-    assert_same(spark.read.parquet(f"{tmp_path}/z"), expected)
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_are_no_error(results, data, name):
+    assert len(results.pop((data, name)).result()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_a_statement_brings_along_all_that_it_needs(awkward):
+    alone = Definitions(awkward).query(sql.statement("independent_trades"))
+    assert_same(alone, definitions(awkward).rows("independent_trades"))
