@@ -108,17 +108,20 @@ class Backtest:
             .withColumn("steps", F.greatest(last.cast("bigint") - first + 1, F.lit(0)))
             .withColumn("close_seq", F.sum(F.col("steps") + 1).over(_to_date()))
         )
+        exposure = F.coalesce("exposure", F.array_repeat(F.lit(0.0), last + 1))
         steps = (
             days.where(F.col("steps") > 0)
-            .withColumn("bar_idx", F.explode(F.sequence(first, last)))
+            .select("*", F.posexplode(exposure).alias("bar_idx", "gross_exposure"))
+            .where(F.col("bar_idx") >= first)
             .withColumn("balance", admission.balance_after(F.col("bar_idx")))
             .select(
-                *[*RUN_DAY, "bar_idx"],
+                *RUN_DAY,
+                "bar_idx",
                 (F.col("close_seq") - 1 - last + F.col("bar_idx")).alias("seq"),
                 F.lit("step").alias("kind"),
                 F.coalesce("balance.cash", "opening_cash").alias("cash"),
-                F.col("balance.open_positions").alias("open_positions"),
-                F.get("exposure", "bar_idx").alias("gross_exposure"),
+                "balance.open_positions",
+                "gross_exposure",
             )
             .join(step_times(self.bars, self.closes, self.universe), ["trade_date", "bar_idx"])
             .drop("trade_date", "bar_idx")

@@ -22,11 +22,12 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# One JVM does all the work, and listing a local folder is quicker than starting tasks to do it.
+# For one machine: keep all cores busy on small inputs, and list folders without starting tasks.
 _LOCAL_DEFAULTS = {
     "spark.driver.memory": "6g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }

@@ -154,7 +154,8 @@ def _day_orders(
     cutoff = np.timedelta64(CLOSE_MINUTE - strategy.skip_last_minutes, "m")
     can_fill = (opens > 0) & (times - times.astype("datetime64[D]") <= cutoff)
     fills = np.flatnonzero(_signals(bars, median_volume, strategy)[:-1] & can_fill[1:]) + 1
-    sized = ((at, _shares(bars[:at], opens[at], strategy)) for at in fills)
+    risks, capital = _risks(bars, strategy), strategy.initial_capital
+    sized = ((at, strategy.order_shares(capital, opens[at], risks[at - 1])) for at in fills)
     entry, shares = next(((at, shares) for at, shares in sized if shares > 0), (None, 0))
     if entry is None:
         return []
@@ -184,17 +185,16 @@ def _signals(bars: np.ndarray, median_volume: float, strategy: Strategy) -> np.n
     return dip & (_trailing_mean(bars["volume"], VOLUME_WINDOW) >= least_volume)
 
 
-def _shares(bars: np.ndarray, price: float, strategy: Strategy) -> int:
-    """Order size for a signal on the last of these bars."""
+def _risks(bars: np.ndarray, strategy: Strategy) -> np.ndarray:
+    """The risk per share of an order placed on each bar but the last."""
     high, low, close = bars["high"], bars["low"], bars["close"]
     before = np.r_[np.nan, close[:-1]]
     before = np.where(np.isnan(before), close, before)
     ranges = np.fmax.reduce(np.abs([high - low, high - before, low - before]))
     atr = np.nan_to_num(_trailing_mean(ranges, strategy.atr_window), nan=INDICATOR_FLOOR)
-    priced = np.flatnonzero(abs(close) > 0)[-1:]
-    volatility = max([INDICATOR_FLOOR, *abs(atr[priced] / close[priced])])
-    risk = max(atr[-1], price * volatility, INDICATOR_FLOOR)
-    return strategy.order_shares(strategy.initial_capital, price, risk)
+    ratio = pd.Series(abs(atr / np.where(close == 0, np.nan, close))).ffill().to_numpy()
+    relative = bars["open"][1:] * np.fmax(ratio[:-1], INDICATOR_FLOOR)
+    return np.fmax(np.fmax(atr[:-1], relative), INDICATOR_FLOOR)
 
 
 def _trailing(values: np.ndarray, length: int) -> np.ndarray:
