@@ -24,8 +24,8 @@ from ebbline.plans import (
 from ebbline.session import build_session, output_dir
 from ebbline.settings import RUN_MODES, Period, Strategy, period_of
 from ebbline.sources import files
+from ebbline.sources.bars import universe_of
 from ebbline.sources.exports import save_table
-from ebbline.sources.tables import SCHEMAS
 
 _MODULES = (
     ingest,
@@ -94,8 +94,7 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     if "run_modes" in options:
         arguments["run_modes"] = options.run_modes
     if getattr(options, "symbols", None):
-        listed = [(symbol, place) for place, symbol in enumerate(dict.fromkeys(options.symbols))]
-        arguments["universe"] = spark.createDataFrame(listed, SCHEMAS["universe"])
+        arguments["universe"] = universe_of(spark, options.symbols)
     if "strategy" in options:
         strategy = options.strategy
         if options.settings:

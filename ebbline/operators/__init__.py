@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They know nothing about paths or file formats."""
+"""DataFrame-to-DataFrame transformations. They read no input and write no output."""

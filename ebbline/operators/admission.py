@@ -11,8 +11,9 @@ nearly all signals of a large universe are irrelevant. That allows this scheme:
 4. If all are refused, the ledger is exactly what settling every offer would have given. Otherwise
    shortlist the earliest offers that would have been bought, and go back to 2.
 
-The shortlist grows with every pass, so the loop ends. Its starting size affects only the number of
-passes, never the result.
+The shortlist grows with every pass, so the loop ends. A pass may double it, which keeps the passes
+few when small positions let a portfolio buy thousands of symbols. Its starting size affects only
+the number of passes, never the result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from ebbline.session import broadcast_within, materialize
 from ebbline.settings import MAX_CASH_SHARE, Strategy
 
 BOUGHT = "bought"
-# Offers shortlisted per day and pass: over twice the 19 positions that default settings can fund.
+# Offers shortlisted per day at first: over twice the 19 positions that default settings can fund.
 SHORTLIST_SIZE = 48
 
 _log = logging.getLogger(__name__)
@@ -114,7 +115,9 @@ class Accounts:
         return self.ledger.select(
             *RUN_DAY, "balances", F.posexplode("carried").alias("bar_idx", "carried")
         ).select(
-            *[*RUN_DAY, "bar_idx", "carried"],
+            *RUN_DAY,
+            "bar_idx",
+            "carried",
             balance_after(step - 1).alias("opening"),
             F.filter("balances", lambda balance: balance["bar_idx"] == step).alias("changes"),
         )
@@ -153,7 +156,7 @@ def admit(
     first_signals = offers.withColumn("bar_idx", F.col("signals")[0]["bar_idx"])
     shortlist = materialize(_earliest(first_signals, shortlist_size))
     for passes in count(1):
-        keys = broadcast_within(shortlist, days * shortlist_size * passes)
+        keys = broadcast_within(shortlist, shortlist.count())
         accounts = settled(offers.join(keys, OFFER_KEY, "left_semi"))
         affordable = (
             accounts.judge(_signals(offers.join(keys, OFFER_KEY, "left_anti")))
@@ -166,6 +169,7 @@ def admit(
             _log.info("settled %d run days in %d passes", days, passes)
             return accounts
         shortlist = materialize(shortlist.union(overlooked))
+        shortlist_size = min(2 * shortlist_size, busiest)
 
 
 def limit_positions(trades: DataFrame, universe: DataFrame, limit: int) -> DataFrame:

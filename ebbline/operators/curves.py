@@ -73,7 +73,10 @@ def file_summaries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
         .agg(F.min(growth("wealth", "peak")).alias("max_drawdown"))
     )
     return runs.join(drawdowns, "run_id", "left").select(
-        *["run_id", "records", "start_time", "end_time"],
+        "run_id",
+        "records",
+        "start_time",
+        "end_time",
         F.bround(100 * F.col("total_return"), 2).alias("total_return_pct"),
         F.bround(100 * F.col("max_drawdown"), 2).alias("max_drawdown_pct"),
         F.bround("sharpe", 3).alias("sharpe"),

@@ -91,7 +91,11 @@ def session_windows(
         .groupBy("trade_date", "longest", "first_step", "last_step")
         .agg(F.sum("symbols").alias("symbols"), F.sum(F.col("symbols") * filled).alias("filled"))
         .select(
-            *["trade_date", "symbols", "longest", "first_step", "last_step"],
+            "trade_date",
+            "symbols",
+            "longest",
+            "first_step",
+            "last_step",
             steps.alias("steps"),
             (steps * listed - F.col("filled")).alias("missing_slots"),
         )

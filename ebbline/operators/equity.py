@@ -56,7 +56,11 @@ def flat_spans(snapshots: DataFrame, initial_capital: float = DEFAULT.initial_ca
         .withColumn("value", F.coalesce("value", "carried"))
         .withColumns({"equity": latest, "minutes": length})
         .select(
-            *["run_id", "day", "minute", "minutes", "equity"],
+            "run_id",
+            "day",
+            "minute",
+            "minutes",
+            "equity",
             F.coalesce(F.lag("equity").over(in_day), "carried").alias("previous"),
             F.max(F.greatest("equity", "carried_peak")).over(in_day).alias("peak"),
         )

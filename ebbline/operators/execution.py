@@ -31,7 +31,10 @@ def price_benchmarks(trades: DataFrame, bars: DataFrame, horizon: int = HORIZON)
         )
     )
     return join_lookup(trades, windows, _ENTRY, "left").select(
-        *["trade_id", F.zeroifnull("bars").alias("bars"), "twap", "vwap"],
+        "trade_id",
+        F.zeroifnull("bars").alias("bars"),
+        "twap",
+        "vwap",
         F.try_divide("entry_price", "twap").alias("entry_to_twap"),
         F.try_divide("entry_price", "vwap").alias("entry_to_vwap"),
     )
@@ -65,7 +68,11 @@ def participation_fills(
         join_lookup(trades.where(F.col("shares") > 0), windows, _ENTRY, "left", width=horizon)
         .withColumn("order", F.coalesce(F.aggregate("offers", unfilled, take), unfilled))
         .select(
-            *["trade_id", "run_id", "shares", "order.filled", "order.bars_used"],
+            "trade_id",
+            "run_id",
+            "shares",
+            "order.filled",
+            "order.bars_used",
             F.try_divide("order.paid", "order.filled").alias("fill_price"),
         )
     )
@@ -94,7 +101,9 @@ def spread_costs(trades: DataFrame, spreads: DataFrame, strategy: Strategy = DEF
     turnover = F.col("shares") * (F.col("entry_price") + F.col("exit_price"))
     dated = trades.withColumn("trade_date", F.to_date("entry_time"))
     return join_lookup(dated, spreads, SESSION, "left").select(
-        *["trade_id", "run_id", "spread"],
+        "trade_id",
+        "run_id",
+        "spread",
         (turnover * F.col("spread") / 2).alias("spread_cost"),
         (turnover * strategy.slippage_pct).alias("assumed_cost"),
     )

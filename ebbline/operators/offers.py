@@ -100,7 +100,10 @@ def build_offers(
         .where(F.size("signals") > 0)
         .select(
             *OFFER_KEY,
-            *["list_pos", "last_step", "daily_close", "signals"],
+            "list_pos",
+            "last_step",
+            "daily_close",
+            "signals",
             path["fill_price"].alias("prices"),
             path["fill_time"].alias("times"),
         )

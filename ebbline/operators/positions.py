@@ -74,7 +74,10 @@ def exposure_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
         .where(first <= last)
         .withColumn("day", F.explode(days))
         .select(
-            *["run_id", "symbol", "shares", "entry_price"],
+            "run_id",
+            "symbol",
+            "shares",
+            "entry_price",
             F.date_from_unix_date(F.col("day").cast("int")).alias("mark_date"),
             F.greatest(first - midnight, F.lit(0)).cast("int").alias("first"),
             F.least(last - midnight, F.lit(MINUTES_PER_DAY - 1)).cast("int").alias("last"),

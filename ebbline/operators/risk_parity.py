@@ -91,8 +91,10 @@ def _solve_in_shards(series: DataFrame, runs: DataFrame, schema: str) -> DataFra
     origin = F.array_repeat(F.lit(0.0), "dates")
     searches = runs.select(
         "run_id",
-        *[origin.alias("y"), origin.alias("base")],
-        *[F.lit(float("inf")).alias("best"), F.lit(False).alias("done")],
+        origin.alias("y"),
+        origin.alias("base"),
+        F.lit(float("inf")).alias("best"),
+        F.lit(False).alias("done"),
     )
     for _ in range(_MAX_STEPS):
         pending = searches.where(~F.col("done"))

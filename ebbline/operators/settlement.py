@@ -41,7 +41,7 @@ LEDGER_SCHEMA = """
 
 
 class _Day:
-    """The account of one run during one day."""
+    """The account of one run during one day. Step number ``steps`` stands for the close."""
 
     def __init__(self, strategy: Strategy, cash: float, steps: int, compounding: bool) -> None:
         self.strategy, self.compounding, self.steps = strategy, compounding, steps
@@ -57,7 +57,7 @@ class _Day:
         valued_step, equity = None, self.strategy.initial_capital
         while queue:
             step, list_pos, offer, signal, trade = heapq.heappop(queue)
-            if self.compounding and valued_step != step < self.steps:
+            if self.compounding and step != valued_step and step < self.steps:
                 valued_step, equity = step, self.cash + self.carried[step]
             if trade:
                 proceeds = trade["shares"] * trade["exit_price"] * (1 - self.strategy.cost_rate)
@@ -145,17 +145,15 @@ def _settle_days(
 ) -> Iterator[pa.RecordBatch]:
     for run_id, run_offers in groupby(_offers(batches), attrgetter("run_id")):
         strategy = strategies[run_id]
-        cash, ledger = strategy.initial_capital, []
+        cash = strategy.initial_capital
         for trade_date, day_offers in groupby(run_offers, attrgetter("trade_date")):
             listed = list(day_offers)
             day = _Day(strategy, cash, listed[0].last_step + 1, compounding)
             day.settle(listed)
             if compounding:
                 cash = day.cash
-            ledger.append(
-                (run_id, trade_date, day.cash, day.carried, day.exposure, day.balances, day.trades)
-            )
-        yield pa.RecordBatch.from_struct_array(pa.array(ledger, pa.struct(schema)))
+            row = run_id, trade_date, day.cash, day.carried, day.exposure, day.balances, day.trades
+            yield pa.RecordBatch.from_struct_array(pa.array([row], pa.struct(schema)))
 
 
 def _offers(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:

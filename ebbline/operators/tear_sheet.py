@@ -232,7 +232,10 @@ def _return_quantiles(days: DataFrame, periods: DataFrame) -> DataFrame:
 def _drawdowns(days: DataFrame) -> DataFrame:
     deepest_first = Window.partitionBy("run_id").orderBy("depth", "start_date")
     return risk.drawdown_periods(days).select(
-        *["run_id", F.col("start_date").alias("trade_date"), "depth", "days"],
+        "run_id",
+        F.col("start_date").alias("trade_date"),
+        "depth",
+        "days",
         F.row_number().over(deepest_first).alias("rank"),
         F.datediff("trough_date", "start_date").alias("days_to_trough"),
         F.datediff("recovery_date", "start_date").alias("days_to_recovery"),

@@ -80,7 +80,9 @@ def trade_costs(trades: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     entry, exit_ = F.col("entry_price"), F.col("exit_price")
     rate_cost = strategy.cost_rate * F.col("shares") * (entry + exit_)
     return trades.select(
-        *["trade_id", "run_id", "pnl"],
+        "trade_id",
+        "run_id",
+        "pnl",
         ((exit_ - entry) / F.when(entry == 0, _ZERO_PRICE).otherwise(entry)).alias("pnl_pct"),
         rate_cost.alias("rate_cost"),
         rules.per_share_cost().alias("share_cost"),

@@ -35,6 +35,7 @@ __all__ = [
 
 # Scenarios that share one pass over the bars.
 SCENARIOS_PER_PASS = 64
+# A staged backtest first stops here, just after the warm-up, so that bad settings show early.
 DEFAULT_STOP = date(2024, 1, 9)
 
 _PERFORMANCE = ["final_capital", "total_return", "annualized_return", "max_drawdown", "sharpe"]
@@ -91,7 +92,7 @@ def backtest_run_modes(
     periods = [period_of(name) for name in names]
     backtest = Backtest(
         load_bars(spark, data_dir, Period.covering(periods)),
-        read_table(spark, data_dir, "universe"),
+        load_universe(spark, data_dir),
         {run_id: strategy.over(period) for run_id, period in enumerate(periods)},
     )
     run_mode = F.get(F.lit(names), F.col("run_id").cast("int")).alias("run_mode")
@@ -145,7 +146,7 @@ def scenario_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if skipped := save_csv(invalid, f"{out_dir}/invalid_scenarios").count():
         _log.warning("skipped %d invalid scenarios; see %s/invalid_scenarios", skipped, out_dir)
 
-    universe, results = read_table(spark, data_dir, "universe"), []
+    universe, results = load_universe(spark, data_dir), []
     for strategies in configs.strategy_batches(resolved, SCENARIOS_PER_PASS):
         period = Period.covering([strategy.period for strategy in strategies.values()])
         bars = load_bars(spark, data_dir, period)

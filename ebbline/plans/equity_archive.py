@@ -9,8 +9,8 @@ from ebbline.functions import clock
 from ebbline.operators import charts, curves, equity, risk
 from ebbline.operators.tear_sheet import sheet_tables
 from ebbline.session import materialize, output_dir
-from ebbline.sources import catalog
-from ebbline.sources.exports import save_csv, save_table
+from ebbline.sources import catalog, files
+from ebbline.sources.exports import read_equity_export, save_csv, save_table
 from ebbline.sources.tables import read_table
 
 __all__ = [
@@ -74,19 +74,19 @@ def equity_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive line-to-line returns from exported equity files, dropping undefined ones."""
-    lines = curves.with_line_returns(read_table(spark, data_dir, "equity_curves"))
+    lines = curves.with_line_returns(load_curves(spark, data_dir))
     return lines.where(F.col("ret").isNotNull()).select("run_id", "line_no", "ts", "ret")
 
 
 def analysis_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summarize each exported equity file and write the figures as name and value rows."""
-    lines = read_table(spark, data_dir, "equity_curves")
+    lines = load_curves(spark, data_dir)
     return save_summaries(lines, output_dir(spark, out_dir, "analysis"))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample exported equity curves to one clean value and return per day."""
-    return curves.daily_returns(read_table(spark, data_dir, "equity_curves"))
+    return curves.daily_returns(load_curves(spark, data_dir))
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def drawdown_budget_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tear_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every table of each run's performance tear sheet, set against the benchmark."""
-    lines = read_table(spark, data_dir, "equity_curves")
+    lines = load_curves(spark, data_dir)
     out_dir = output_dir(spark, out_dir, "analysis")
     return save_tear_sheet(lines, load_benchmark(spark, data_dir), out_dir)
 
@@ -148,6 +148,14 @@ def save_tear_sheet(lines: DataFrame, benchmark: DataFrame, out_dir: str) -> Dat
     return save_table(sheet, f"{out_dir}/tear_sheet", "section")
 
 
+def load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's own exported CSV curve, as run 0, if it has one; else the archive's lines."""
+    for name in ("equity_curve", "equity_curve.csv"):
+        if files.exists(spark, f"{data_dir}/{name}"):
+            return read_equity_export(spark, f"{data_dir}/{name}")
+    return read_table(spark, data_dir, "equity_curves")
+
+
 def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's close per date."""
     return risk.benchmark_closes(read_table(spark, data_dir, "benchmark_prices"))

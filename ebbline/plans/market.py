@@ -9,7 +9,7 @@ from ebbline.operators.sessions import BAR_KEY, SESSION, join_sessions
 from ebbline.session import broadcast_if_small, output_dir
 from ebbline.settings import DEFAULT, RUN_MODES, Strategy
 from ebbline.sources import catalog
-from ebbline.sources.bars import load_bars
+from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.tables import read_table
 
 __all__ = [
@@ -44,7 +44,7 @@ def daily_trend(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
 def session_windows(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
     """Find each day's tradable bar positions and count the slots that lack a next bar."""
     closes = daily.session_closes(load_bars(spark, data_dir, strategy.period))
-    return daily.session_windows(closes, read_table(spark, data_dir, "universe"), strategy)
+    return daily.session_windows(closes, load_universe(spark, data_dir), strategy)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def liquid_symbols(
 ) -> DataFrame:
     """Screen for symbols that trade over a million shares a day. The result is a universe."""
     days = daily.daily_bars(load_bars(spark, data_dir))
-    return daily.liquid_symbols(days, read_table(spark, data_dir, "universe"), min_volume)
+    return daily.liquid_symbols(days, load_universe(spark, data_dir), min_volume)
 
 
 def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

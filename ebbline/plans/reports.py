@@ -15,7 +15,7 @@ from ebbline.plans.backtests import SUMMARY_COLUMNS, load_backtest
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import files
-from ebbline.sources.exports import read_equity_export, save_csv
+from ebbline.sources.exports import save_csv
 
 __all__ = [
     "backtest_equity_curve",
@@ -103,7 +103,7 @@ def backtest_tear_sheet(
     """
     out_dir = output_dir(spark, out_dir, "backtest")
     backtest_equity_curve(spark, data_dir, out_dir, strategy)
-    lines = materialize(read_equity_export(spark, f"{out_dir}/equity_curve"))
+    lines = materialize(equity_archive.load_curves(spark, out_dir))
     equity_archive.save_summaries(lines, out_dir)
     weekdays = lines.where(clock.is_weekday(F.to_date("ts")))
     benchmark = equity_archive.load_benchmark(spark, data_dir)

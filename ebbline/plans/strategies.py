@@ -11,9 +11,8 @@ from ebbline.plans.ingest import load_corrections
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import catalog
-from ebbline.sources.bars import delivered_bars, load_bars
+from ebbline.sources.bars import delivered_bars, load_bars, load_universe
 from ebbline.sources.exports import save_table
-from ebbline.sources.tables import read_table
 
 __all__ = [
     "signal_gates",
@@ -33,8 +32,15 @@ __all__ = [
 
 CONFIRMED = Strategy(confirm_bars=3)
 _VARIANT_COLUMNS = [
-    *[*SESSION, "entry_time", "entry_price", "shares"],
-    *["exit_time", "exit_price", "exit_reason", "pnl", "pnl_net"],
+    *SESSION,
+    "entry_time",
+    "entry_price",
+    "shares",
+    "exit_time",
+    "exit_price",
+    "exit_reason",
+    "pnl",
+    "pnl_net",
 ]
 
 
@@ -125,7 +131,7 @@ def position_limit_admission(
 ) -> DataFrame:
     """Enforce a limit of ten concurrent positions on the five-minute strategy's trades."""
     log = five_minute_trades(spark, data_dir).select(*SESSION, "entry_time", "exit_time", "pnl_net")
-    return admission.limit_positions(log, read_table(spark, data_dir, "universe"), limit)
+    return admission.limit_positions(log, load_universe(spark, data_dir), limit)
 
 
 def trades_refresh(

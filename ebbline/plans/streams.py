@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
-from ebbline.sources.bars import load_bars
+from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.tables import read_table
 from ebbline.streaming.corrections import BarCorrections
 from ebbline.streaming.drawdowns import DrawdownMonitor
@@ -52,7 +52,7 @@ def stream_signals(
     """Keep price-dip signals current as raw bars, late lines and replacement files arrive."""
     out_dir = output_dir(spark, out_dir, "signal-stream")
     feed = replay(read_table(spark, data_dir, "minute_bars"), f"{out_dir}/feed", ["row_id"])
-    job = DipSignals(read_table(spark, data_dir, "universe"), out_dir, strategy)
+    job = DipSignals(load_universe(spark, data_dir), out_dir, strategy)
     job.start(feed).awaitTermination()
     return job.signals()
 

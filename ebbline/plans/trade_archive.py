@@ -94,8 +94,15 @@ def first_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first 40 trades of each run, for the report's table page."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", *_PNL)
     return trade_logs.with_levels(trade_logs.first_trades(trades)).select(
-        *["run_id", "place", "trade_id", "symbol", "entry_time", "entry_price"],
-        *["stop_loss", "target_price", "pnl"],
+        "run_id",
+        "place",
+        "trade_id",
+        "symbol",
+        "entry_time",
+        "entry_price",
+        "stop_loss",
+        "target_price",
+        "pnl",
     )
 
 

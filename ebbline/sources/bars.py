@@ -1,14 +1,16 @@
-"""Where a data folder's canonical bars come from."""
+"""Where a data folder's universe and canonical bars come from."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.settings import FULL_YEAR, Period
 from ebbline.sources import catalog, files
 from ebbline.sources.day_files import BAR_COLUMNS, canonical_bars
 from ebbline.sources.folder import load_folder
-from ebbline.sources.tables import read_table
+from ebbline.sources.tables import SCHEMAS, read_table
 
 DAY_FILES = "day_files"
 
@@ -45,5 +47,18 @@ def delivered_bars(
 
 
 def load_universe(spark: SparkSession, data_dir: str, chosen: DataFrame | None = None) -> DataFrame:
-    """The universe that the caller chose, or else the data folder's."""
-    return read_table(spark, data_dir, "universe") if chosen is None else chosen
+    """The universe that the caller chose, or else the data folder's.
+
+    That is ``universe.txt``, a hand-kept list with a symbol on each line, or the table.
+    """
+    if chosen is not None:
+        return chosen
+    if files.exists(spark, f"{data_dir}/universe.txt"):
+        return universe_of(spark, files.read_text(spark, f"{data_dir}/universe.txt").split())
+    return read_table(spark, data_dir, "universe")
+
+
+def universe_of(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
+    """A universe that serves these symbols in this order."""
+    listed = [(symbol, place) for place, symbol in enumerate(dict.fromkeys(symbols))]
+    return spark.createDataFrame(listed, SCHEMAS["universe"])

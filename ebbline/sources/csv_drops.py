@@ -63,7 +63,11 @@ def parse_drops(drops: DataFrame) -> DataFrame:
         .withColumn("fields", F.split("text", ","))
         .withColumn("ts", time)
         .select(
-            *["drop_id", "path", "received_at", "text", "ts"],
+            "drop_id",
+            "path",
+            "received_at",
+            "text",
+            "ts",
             (F.col("n") + 1).alias("line_no"),
             F.substring_index("path", "/", 1).alias("symbol"),
             F.to_date("ts").alias("trade_date"),

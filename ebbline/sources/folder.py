@@ -72,8 +72,14 @@ class FolderLoad:
             .withColumns({"status": status, "bars": F.zeroifnull("bars")})
             .withColumnRenamed("daily_close", "last_close")
             .select(
-                *[*SESSION, "file_name", "status", "bars"],
-                *["first_ts", "last_ts", "last_close", "total_volume"],
+                *SESSION,
+                "file_name",
+                "status",
+                "bars",
+                "first_ts",
+                "last_ts",
+                "last_close",
+                "total_volume",
             )
         )
 

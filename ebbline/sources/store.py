@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from ebbline.sources import files
 
+# An append rewrites a partition in one piece once it has been added to this many times.
+MAX_LOADS = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -73,9 +76,8 @@ class StoredTable:
         """In one step, empty the given partitions, add the rows and record ``progress``."""
         head, load = self._head(), f"l{uuid.uuid4().hex}"
         folder = f"{self.root}/data/load={load}"
-        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         (
-            rows.select(*columns)
+            self._typed(rows)
             .hint("rebalance", self.partition)
             .sortWithinPartitions(self.partition, *self.sort_by)
             .write.partitionBy(self.partition)
@@ -87,11 +89,15 @@ class StoredTable:
             loads.setdefault(_value_of(name), []).append(load)
         number = head["number"] + 1
         commit = {"number": number, "progress": head["progress"] | (progress or {}), "loads": loads}
-        files.write_json(self.spark, f"{self.root}/commits/{number:012d}.json", commit)
+        files.write_json(self.spark, self._commit_file(number), commit)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """In one step, add the rows and record ``progress``."""
-        self.replace(rows, (), progress)
+        loads = self._head()["loads"]
+        crowded = [value for value in loads if len(loads[value]) >= MAX_LOADS]
+        if crowded:
+            rows = self.read(crowded).union(self._typed(rows))
+        self.replace(rows, crowded, progress)
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: dict | None = None) -> None:
         """In one step, swap the stored rows with these keys for ``rows``.
@@ -112,11 +118,24 @@ class StoredTable:
             if _value_of(load) not in loads.get(_value_of(folder), [])
         ]
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/commits/{number:012d}.json"
+
     def _head(self) -> dict:
-        commits = files.list_names(self.spark, f"{self.root}/commits")
-        if not commits:
+        """The latest commit. Commits are numbered without gaps, so a few probes find it."""
+        number, stride = 0, 1
+        while stride:
+            if files.exists(self.spark, self._commit_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number == 0:
             return {"number": 0, "progress": {}, "loads": {}}
-        return files.read_json(self.spark, f"{self.root}/commits/{commits[-1]}")
+        return files.read_json(self.spark, self._commit_file(number))
 
 
 def _value_of(folder: str) -> str:

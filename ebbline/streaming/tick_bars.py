@@ -38,8 +38,14 @@ class TickBars(UpsertJob):
     def bars(self) -> DataFrame:
         """The bars so far, unfinished ones included."""
         return self.table.read().select(
-            *["symbol", "bar_start", F.col("first.price").alias("open"), "high", "low"],
-            *[F.col("last.price").alias("close"), "volume", "prints"],
+            "symbol",
+            "bar_start",
+            F.col("first.price").alias("open"),
+            "high",
+            "low",
+            F.col("last.price").alias("close"),
+            "volume",
+            "prints",
         )
 
     def late_ticks(self) -> int:
@@ -60,8 +66,15 @@ class TickBars(UpsertJob):
             return
         print_ = F.struct("ts", "tick_id", "price")
         one_print_bars = batch.where(~F.col("late") & is_session_print()).select(
-            *["symbol", F.to_date("ts").alias("trade_date"), clock.floor_time("ts", self.width)],
-            *[print_, print_, "price", "price", "quantity", F.lit(1)],
+            "symbol",
+            F.to_date("ts").alias("trade_date"),
+            clock.floor_time("ts", self.width),
+            print_,
+            print_,
+            "price",
+            "price",
+            "quantity",
+            F.lit(1),
         )
         days = self.table.partitions_of(one_print_bars)
         merged = (

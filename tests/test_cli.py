@@ -34,3 +34,25 @@ def test_dates_can_be_given_directly(spark, awkward, tmp_path):
     scores = definitions(awkward).rows("bar_zscores")
     expected = [row for row in scores if str(row["trade_date"]) == "2024-02-02"]
     assert_same(spark.read.parquet(f"{tmp_path}/z"), expected)
+
+
+def test_a_text_file_can_list_the_universe(spark, awkward, tmp_path):
+    shutil.copy(f"{awkward}/minute_bars.parquet", tmp_path)
+    (tmp_path / "universe.txt").write_text("S03\r\n\nS01\nS03\n")
+    main(["daily_bars", "--data", str(tmp_path), "--save", f"{tmp_path}/days"], spark)
+    days = definitions(awkward).rows("daily_bars")
+    expected = [row for row in days if row["symbol"] in ("S01", "S03")]
+    assert_same(spark.read.parquet(f"{tmp_path}/days"), expected)
+
+
+def test_a_single_equity_file_can_be_analyzed(spark, tmp_path):
+    (tmp_path / "equity_curve.csv").write_text("time,value\n2024-01-02,100\n2024-01-03,110\n")
+    main(["analysis_summary", "--data", str(tmp_path), "--out", str(tmp_path)], spark)
+    saved = spark.read.csv(f"{tmp_path}/performance_summary", header=True).collect()
+    assert {row.name: row.value for row in saved} == {
+        "Start Date": "2024-01-02 00:00:00",
+        "End Date": "2024-01-03 00:00:00",
+        "Total Return (%)": "10.0",
+        "Max Drawdown (%)": "0.0",
+        "Sharpe Ratio": None,
+    }

@@ -9,9 +9,8 @@ from ebbline import RUN_MODES
 from ebbline.operators import corrections
 from ebbline.plans import ingest, sql, strategies
 from ebbline.settings import FULL_YEAR
-from ebbline.sources import catalog, csv_drops, files
+from ebbline.sources import catalog, csv_drops, files, store
 from ebbline.sources.exports import read_equity_export, save_csv
-from ebbline.sources.store import StoredTable
 from ebbline.sources.tables import SCHEMAS, read_table
 from tests.support import Definitions, assert_same, definitions, frame
 
@@ -20,7 +19,7 @@ SCHEMA = "name string, part int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, "part")
+    stored = store.StoredTable(spark, str(tmp_path), SCHEMA, "part")
     stored.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA), {"step": 1})
     return stored
 
@@ -39,6 +38,14 @@ def test_replacing_can_empty_a_partition_and_leaves_earlier_readers_alone(spark,
     assert table.progress() == {"step": 1}
 
 
+def test_many_appends_are_gathered_into_few_files(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LOADS", 3)
+    for name in "uvwxyz":
+        table.append(frame(spark, [(name, 1)], SCHEMA))
+    assert names(table.read()) == list("abcuvwxyz")
+    assert len(table.read([1]).inputFiles()) <= 3
+
+
 def test_an_update_that_stops_before_its_commit_is_never_seen(spark, table, monkeypatch):
     def crash(*_):
         raise InterruptedError
