@@ -83,8 +83,9 @@ def _solve_in_shards(series: DataFrame, runs: DataFrame, schema: str) -> DataFra
 
     def per_shard(searches: DataFrame, function, result: str) -> DataFrame:
         shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        points = searches.join(runs, "run_id").select(*searches.columns, shards)
         # Naming the columns anew keeps the analyzer from taking the cogroup for a self-join.
-        points = searches.join(runs, "run_id").select("run_id", shards, "y").toDF(*_SHARD, "y")
+        points = points.toDF(*searches.columns, "shard")
         grouped = series.groupBy(*_SHARD).cogroup(points.groupBy(*_SHARD))
         return grouped.applyInPandas(function, result)
 
@@ -101,9 +102,9 @@ def _solve_in_shards(series: DataFrame, runs: DataFrame, schema: str) -> DataFra
         if pending.isEmpty():
             unscaled = per_shard(searches, _weigh_shard, schema)
             return with_weight(unscaled, F.col("weight"), ["run_id"])
-        sums = per_shard(pending, _sum_shard, "run_id bigint, sums array<double>")
-        by_run = sums.groupBy("run_id").cogroup(searches.groupBy("run_id"))
-        searches = materialize(by_run.applyInPandas(_advance_run, _SEARCH_SCHEMA))
+        sums = per_shard(pending, _sum_shard, f"{_SEARCH_SCHEMA}, sums array<double>")
+        advanced = sums.groupBy("run_id").applyInPandas(_advance_run, _SEARCH_SCHEMA)
+        searches = materialize(searches.where("done").union(advanced).repartition("run_id"))
     raise ArithmeticError("the risk weights did not converge")
 
 
@@ -155,15 +156,13 @@ def _solve_run(series: pd.DataFrame) -> pd.DataFrame:
 def _sum_shard(series: pd.DataFrame, point: pd.DataFrame) -> pd.DataFrame:
     if series.empty or point.empty:
         return pd.DataFrame()
-    return point[["run_id"]].assign(sums=[_sums(_directions(series), point["y"].iloc[0])])
+    return point.drop(columns="shard").assign(sums=[_sums(_directions(series), point["y"].iloc[0])])
 
 
 def _weigh_shard(series: pd.DataFrame, point: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame() if series.empty else _raw_weights(series, point["y"].iloc[0])
 
 
-def _advance_run(sums: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    if sums.empty:
-        return state
-    search = _advance(_Search(*state[list(_Search._fields)].iloc[0]), sum(sums["sums"]))
-    return pd.DataFrame([search]).assign(run_id=state["run_id"].iloc[0])
+def _advance_run(shards: pd.DataFrame) -> pd.DataFrame:
+    search = _advance(_Search(*shards[list(_Search._fields)].iloc[0]), sum(shards["sums"]))
+    return pd.DataFrame([search]).assign(run_id=shards["run_id"].iloc[0])

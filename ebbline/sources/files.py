@@ -64,9 +64,11 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
+    """Set a file's modification time. Object stores ignore that silently, which is an error."""
     system, path = _locate(spark, file)
     system.setTimes(path, epoch_millis, -1)
+    if system.getFileStatus(path).getModificationTime() // 1000 != epoch_millis // 1000:
+        raise OSError(f"the file system of {file} cannot set modification times")
 
 
 def _locate(spark: SparkSession, location: str):

@@ -16,8 +16,8 @@ def replay(rows: DataFrame, folder: str, order: Sequence[str], batches: int = BA
     """A stream that delivers the rows in ``order``, in about so many micro-batches.
 
     The rows are written as files of consecutive ranges. Spark's file source takes files oldest
-    first, so they are dated one after another. A folder that already holds a complete feed is
-    reused, which lets a stopped replay go on from its checkpoint.
+    first, so they are dated one after another; that needs a file system such as HDFS or NFS. A
+    folder that already holds a complete feed is reused, so a stopped replay can go on.
     """
     spark = rows.sparkSession
     if "feed.json" not in files.list_names(spark, folder):
