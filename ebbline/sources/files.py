@@ -23,6 +23,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_unused(spark: SparkSession, *folders: str) -> None:
+    """Refuse output folders that already hold something, before any work is spent on them."""
+    for folder in folders:
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} is in use; choose a new output folder")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with the scheme of its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     system, path = _locate(spark, folder)
