@@ -151,7 +151,8 @@ class VoronoiJoin:
 
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         data = by_block(self.replicas(), hash_group(shards, "vec_id", "vector"))
-        return by_block(self.grouped_queries(), every_shard).cogroup(data).applyInArrow(solve, schema)
+        queries = by_block(self.grouped_queries(), every_shard)
+        return queries.cogroup(data).applyInArrow(solve, schema)
 
 
 @dataclass(frozen=True)
@@ -226,7 +227,8 @@ def _bounds(
     homes, depths = innermost["cell"].to_numpy(), innermost["distance"].to_numpy()
     between = _distances(pivots, pivots)
     reach, sizes = np.full(len(pivots), -1.0), np.zeros(len(pivots), np.int64)
-    for cell, size, radius in queries.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+    query_cells = queries.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, size, radius in query_cells.collect():
         near = np.partition(between[cell, homes] + depths, k)[k] if len(homes) > k else np.inf
         reach[cell], sizes[cell] = 2 * radius + near + _SLACK, size
     return _Bounds(pivots, reach, bounds_of(sizes), layout.group_queries)
@@ -265,7 +267,8 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     a, b = left.astype(float), right.astype(float)
     if np.abs(a).sum(axis=1).max() * np.abs(b).max(initial=0) < 2**52:
         return (a @ b.T).astype(np.int64)
-    return (left.astype(object) @ right.astype(object).T).clip(_LONG.min, _LONG.max).astype(np.int64)
+    exact = left.astype(object) @ right.astype(object).T
+    return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
 def _with_cells(rows: DataFrame, lift, pivots: Broadcast) -> DataFrame:
