@@ -80,6 +80,20 @@ def minute_grid(spans: DataFrame) -> DataFrame:
     )
 
 
+def span_ends(spans: DataFrame) -> DataFrame:
+    """The first and last minute of each span, which draw the same line as all of its minutes.
+
+    ``weight`` is the number of minutes that a point stands for.
+    """
+    offsets = F.array_distinct(F.array(F.lit(0), F.col("minutes") - 1))
+    return spans.withColumn("offset", F.explode(offsets)).select(
+        "run_id",
+        clock.minute_start(F.col("minute") + F.col("offset")).alias("ts"),
+        "equity",
+        F.greatest("offset", F.lit(1)).alias("weight"),
+    )
+
+
 def performance(spans: DataFrame) -> DataFrame:
     """Each run's capital, total and annualized return, maximum drawdown and Sharpe ratio.
 
@@ -146,7 +160,8 @@ def sharpe_by_frequency(spans: DataFrame) -> DataFrame:
 def _day_borders(points: DataFrame, initial_capital: float) -> DataFrame:
     """Two rows for each midnight that a run crosses, which make its days independent.
 
-    The row at 23:59 extends a day to its end. The row at 00:00 hands on the value and the peak.
+    The row at 23:59 extends a day to its end, unless a point of the day lies there already. The row
+    at 00:00 hands on the value and the peak.
     """
     to_date = Window.partitionBy("run_id").orderBy("day")
     capital = F.lit(initial_capital)
@@ -159,6 +174,7 @@ def _day_borders(points: DataFrame, initial_capital: float) -> DataFrame:
             F.min_by("value", "minute").alias("first_value"),
             last_present("value", "minute").alias("last_value"),
             F.max("value").alias("high"),
+            F.max("minute").alias("last_minute"),
         )
         .withColumns(
             {
@@ -169,6 +185,7 @@ def _day_borders(points: DataFrame, initial_capital: float) -> DataFrame:
         )
         .withColumn("entered", F.explode(F.sequence(F.col("day") + 1, "next_day")))
         .withColumn("minute", F.explode(F.array(midnight - 1, midnight)))
+        .where(F.col("minute") > F.col("last_minute"))
         .select(
             "run_id",
             "minute",
