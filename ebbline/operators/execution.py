@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
 from ebbline.functions.numbers import floor_div, is_positive, positive
+from ebbline.operators.indicators import log_moves
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.scans import Series
 from ebbline.operators.sessions import SESSION, in_session
 from ebbline.session import broadcast_if_small
-from ebbline.settings import DEFAULT, MAX_BAR_MOVE, Strategy
+from ebbline.settings import DEFAULT, Strategy
 
 # Minutes after an entry over which its order could have been worked.
 HORIZON = 30
@@ -78,21 +79,20 @@ def participation_fills(
     )
 
 
-def session_spreads(bars: DataFrame, min_pairs: int = 15) -> DataFrame:
+def session_spreads(bars: DataFrame) -> DataFrame:
     """Each session's bid-ask ``spread`` as a share of the price, by Roll's (1984) estimator.
 
     Trades that bounce between bid and ask make consecutive returns oppose each other. The spread is
-    twice the root of minus their covariance, or 0 where that covariance is not negative.
+    twice the root of minus their covariance, or 0 where that covariance is not negative. It needs
+    two ``return_pairs``; their number tells how far to trust it.
     """
-    window, move = in_session(), F.col("move")
-    bounce = F.greatest(-F.covar_samp(move, "earlier_move"), F.lit(0.0))
+    bounce = F.greatest(-F.covar_samp("move", "earlier_move"), F.lit(0.0))
+    pairs = F.count("earlier_move")
     return (
-        bars.withColumn("level", F.log(positive("close")))
-        .withColumn("move", F.col("level") - F.lag("level").over(window))
-        .withColumn("earlier_move", F.lag(move).over(window))
-        .where((F.abs(move) <= MAX_BAR_MOVE) & (F.abs("earlier_move") <= MAX_BAR_MOVE))
+        log_moves(bars)
+        .withColumn("earlier_move", F.lag("move").over(in_session()))
         .groupBy(*SESSION)
-        .agg(F.when(F.count("*") >= min_pairs, 2 * F.sqrt(bounce)).alias("spread"))
+        .agg(F.when(pairs > 1, 2 * F.sqrt(bounce)).alias("spread"), pairs.alias("return_pairs"))
     )
 
 
@@ -106,6 +106,7 @@ def spread_costs(trades: DataFrame, spreads: DataFrame, strategy: Strategy = DEF
         "spread",
         (turnover * F.col("spread") / 2).alias("spread_cost"),
         (turnover * strategy.slippage_pct).alias("assumed_cost"),
+        F.zeroifnull("return_pairs").alias("return_pairs"),
     )
 
 

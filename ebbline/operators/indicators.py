@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import growth
+from ebbline.functions.numbers import growth, is_positive
 from ebbline.functions.rules import is_dip
 from ebbline.operators.sessions import in_session, nearest_value, so_far, trailing, whole_session
 from ebbline.settings import DEFAULT, INDICATOR_FLOOR, TOLERANCE, VOLUME_WINDOW
@@ -68,6 +68,31 @@ def with_return(bars: DataFrame) -> DataFrame:
     )
 
 
+def log_moves(bars: DataFrame, spike_moves: float = 10.0) -> DataFrame:
+    """The bars with a positive close, each with the log return ``move`` since the one before.
+
+    Every return is kept, and a jump that lasts keeps its full size. Only a lone spike, the mark of
+    a bad print, is pulled in: to ``spike_moves`` typical moves from the median of the three closes
+    nearest to it. The typical move is the session's median one, of those that are not 0.
+    """
+    window, level = in_session(), F.col("level")
+    before = F.coalesce(F.lag(level).over(window), F.lead(level, 2).over(window), level)
+    after = F.coalesce(F.lead(level).over(window), F.lag(level, 2).over(window), level)
+    middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), level))
+    move = level - F.lag(level).over(window)
+    typical = F.percentile(F.nullifzero(F.abs("move")), 0.5).over(whole_session())
+    lowest, highest = F.col("middle") - F.col("leeway"), F.col("middle") + F.col("leeway")
+    return (
+        bars.where(is_positive("close"))
+        .withColumn("level", F.log("close"))
+        .withColumns({"middle": middle, "move": move})
+        .withColumn("leeway", spike_moves * F.zeroifnull(typical))
+        .withColumn("level", F.least(F.greatest(level, lowest), highest))
+        .withColumn("move", move)
+        .drop("level", "middle", "leeway")
+    )
+
+
 def with_recent_volume(bars: DataFrame) -> DataFrame:
     """Add ``vol15``, the mean of the known volumes of the last 15 bars."""
     return bars.withColumn("vol15", F.avg("volume").over(trailing(VOLUME_WINDOW)))

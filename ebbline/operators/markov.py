@@ -7,84 +7,88 @@ maximization step needs only those few dozen sums.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
-from ebbline.functions.numbers import is_positive
+from ebbline.operators.indicators import log_moves
 from ebbline.operators.sessions import SESSION, in_session
 from ebbline.session import materialize, ship_with_tasks
-from ebbline.settings import INDICATOR_FLOOR, MAX_BAR_MOVE
+from ebbline.settings import INDICATOR_FLOOR
 
 ship_with_tasks(__name__)
 
 FEATURES = ("day_return", "log_volatility")
-# Sessions with fewer usable returns count as unobserved.
-MIN_RETURNS = 10
+_DAY_FIELDS = ("trade_date", *FEATURES, "returns")
 # A state's variance never falls below this share of the overall variance.
 _VARIANCE_FLOOR = 0.01
 _TINY = 1e-12
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """A fitted model. ``means`` and ``variances`` have a row per state and a column per feature."""
+    """A fitted model. ``means`` and ``variances`` have a row per state and a column per feature.
+
+    ``converged`` says whether fitting ended at its tolerance, and not for lack of passes.
+    """
 
     initial: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    converged: bool = False
 
     def calmest_first(self) -> MarkovModel:
         """The same model with its states numbered by rising volatility."""
         order = np.argsort(self.means[:, FEATURES.index("log_volatility")], kind="stable")
-        transitions = self.transitions[np.ix_(order, order)]
-        return MarkovModel(
-            self.initial[order], transitions, self.means[order], self.variances[order]
-        )
+        by_state = {name: getattr(self, name)[order] for name in ("initial", "means", "variances")}
+        return replace(self, transitions=self.transitions[np.ix_(order, order)], **by_state)
 
     def as_document(self) -> dict:
         """The parameters as plain lists, ready for JSON."""
-        return {"features": list(FEATURES)} | {k: v.tolist() for k, v in vars(self).items()}
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        return {"features": list(FEATURES)} | fields
 
 
 def session_features(bars: DataFrame) -> DataFrame:
-    """Each session's summed log return and the log of its realized volatility per minute."""
-    quote = F.when(is_positive("close"), F.struct("close", clock.epoch_minute("ts").alias("at")))
-    earlier = in_session().rowsBetween(Window.unboundedPreceding, -1)
-    move = F.log(F.col("quote.close") / F.col("before.close"))
-    elapsed = F.greatest(F.col("quote.at") - F.col("before.at"), F.lit(1))
-    usable = (F.abs(move) <= MAX_BAR_MOVE) & (elapsed <= clock.CLOSE_MINUTE - clock.OPEN_MINUTE)
-    observed = F.count("move") >= MIN_RETURNS
+    """Each session's summed log return, and the log of its realized volatility per minute.
+
+    Both rest on all of its ``returns``, and are null if it has none.
+    """
+    minute = clock.epoch_minute("ts")
+    elapsed = F.greatest(minute - F.lag(minute).over(in_session()), F.lit(1))
     volatility = F.sqrt(F.sum(F.col("move") ** 2) / F.sum("elapsed"))
-    return (
-        bars.withColumn("quote", quote)
-        .withColumn("before", F.last("quote", ignorenulls=True).over(earlier))
-        .withColumns({"move": F.when(usable, move), "elapsed": F.when(usable, elapsed)})
+    measured = (
+        log_moves(bars)
+        .withColumn("elapsed", elapsed)
+        .where(F.col("move").isNotNull())
         .groupBy(*SESSION)
         .agg(
-            F.when(observed, F.sum("move")).alias("day_return"),
-            F.when(observed, F.log(F.greatest(volatility, F.lit(INDICATOR_FLOOR)))).alias(
-                "log_volatility"
-            ),
+            F.sum("move").alias("day_return"),
+            F.log(F.greatest(volatility, F.lit(INDICATOR_FLOOR))).alias("log_volatility"),
+            F.count("*").alias("returns"),
         )
     )
+    return bars.select(*SESSION).distinct().join(measured, SESSION, "left").fillna(0, "returns")
 
 
 def symbol_sequences(features: DataFrame) -> DataFrame:
     """One materialized row per symbol, with its ``days`` in order. The calendar bounds a row."""
-    days = F.sort_array(F.collect_list(F.struct("trade_date", *FEATURES)))
+    days = F.sort_array(F.collect_list(F.struct(*_DAY_FIELDS)))
     return materialize(features.groupBy("symbol").agg(days.alias("days")))
 
 
 def fit(
-    sequences: DataFrame, states: int = 3, max_passes: int = 40, tolerance: float = 1e-3
+    sequences: DataFrame, states: int = 3, max_passes: int = 100, tolerance: float = 1e-3
 ) -> MarkovModel:
     """Fit a model, stopping once a pass gains less than ``tolerance`` log-likelihood per day."""
     moments = [moment(name) for moment in (F.avg, F.var_pop) for name in FEATURES]
@@ -104,13 +108,14 @@ def fit(
         parts = sequences.mapInArrow(partial(_statistics, model), "name string, at int, sum double")
         sums = parts.groupBy("name", "at").agg(F.sum("sum").alias("sum")).toPandas()
         if sums.empty:
-            break
+            return model
         totals = {name: of.sort_values("at")["sum"].to_numpy() for name, of in sums.groupby("name")}
         model = _maximize(model, totals, _VARIANCE_FLOOR * variance)
         per_day = totals["log_likelihood"][0] / max(totals["weight"].sum(), 1)
         if per_day - previous < tolerance:
-            break
+            return replace(model.calmest_first(), converged=True)
         previous = per_day
+    _log.warning("the Markov model has not converged after %d passes", max_passes)
     return model.calmest_first()
 
 
@@ -122,7 +127,7 @@ def label(sequences: DataFrame, model: MarkovModel) -> DataFrame:
     """
     schema = (
         "symbol string, trade_date date, day_return double, log_volatility double, "
-        "state int, probability double, forecast_state int"
+        "returns bigint, state int, probability double, forecast_state int"
     )
     return sequences.mapInArrow(partial(_labels, model), schema)
 
@@ -200,7 +205,7 @@ def _labels(model: MarkovModel, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(
             {
                 "symbol": batch["symbol"].take(sequences.value_parent_indices()),
-                **{name: days.field(name) for name in ("trade_date", *FEATURES)},
+                **{name: days.field(name) for name in _DAY_FIELDS},
                 "state": inferred.posterior.argmax(axis=1).astype(np.int32),
                 "probability": np.minimum(inferred.posterior.max(axis=1), 1.0),
                 "forecast_state": inferred.forecast.argmax(axis=1).astype(np.int32),

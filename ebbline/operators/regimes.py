@@ -24,11 +24,11 @@ REGIMES = 3
 # A refinement cuts the loosest cells of the histogram into this many new ones, all told.
 _NEW_CELLS = 1024
 _SPLIT_CELLS = 16
-_MAX_REFINEMENTS = 8
+_MAX_REFINEMENTS = 16
 # While the spread hidden inside cells stays below this share of the clusters' spread, the clusters
 # are within about 3% of the best possible.
 _HIDDEN_SPREAD = 2e-4
-_MAX_POLISHES = 20
+_MAX_POLISHES = 100
 _CENTER_PRECISION = 1e-3
 
 
@@ -62,14 +62,16 @@ def learn_centers(rows: DataFrame, value: str, clusters: int = REGIMES) -> list[
         loosest = cells.nlargest(_SPLIT_CELLS, "spread")
         finer = np.linspace(loosest["low"], loosest["high"], _NEW_CELLS // _SPLIT_CELLS)
         edges = np.append(edges, finer)
+    else:
+        raise ArithmeticError(f"{_MAX_REFINEMENTS} refinements left the histogram too coarse")
 
     for _ in range(_MAX_POLISHES):
         means = rows.groupBy(nearest_center(value, centers)).agg(F.avg(value)).collect()
         means = sorted(mean for _, mean in means)
         if len(means) == len(centers) and np.allclose(means, centers, 0, _CENTER_PRECISION):
-            break
+            return centers
         centers = means
-    return centers
+    raise ArithmeticError(f"the centers still move after {_MAX_POLISHES} passes")
 
 
 def nearest_center(value: Column | str, centers: Sequence[float]) -> Column:

@@ -17,12 +17,12 @@ INDICATOR_FLOOR = 1e-4
 PRICE_FLOOR = 1e-6
 # Indicators this close to a threshold count as equal to it, so summation order cannot flip a gate.
 TOLERANCE = 1e-9
-# Statistical models take a log return beyond this, from one bar to the next, for a bad print.
-MAX_BAR_MOVE = 0.1
 # Bars in the rolling volume average.
 VOLUME_WINDOW = 15
 # One purchase may use at most this share of the cash at hand.
 MAX_CASH_SHARE = 0.75
+# Cash below these shares of the initial capital draws a warning, and an early warning.
+LOW_CASH_LEVELS = (0.01, 0.1)
 # Gross exposure allowed per unit of equity.
 MAX_GROSS_EXPOSURE = 2.2
 
