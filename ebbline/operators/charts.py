@@ -27,7 +27,10 @@ _FRAME = (
     f'<text x="{WIDTH}" y="{HEIGHT + 20}" text-anchor="end">%s</text>'
     f'<path d="M0 0V{HEIGHT}H{WIDTH}" fill="none" stroke="#bbb"/>%s</svg>'
 )
-_LINE = '<polyline points="%s" fill="none" stroke="#2a6fb0" stroke-width="1.5"/>'
+_LINE = (
+    '<polyline points="%s" fill="none" stroke="#2a6fb0" stroke-width="1.5" stroke-linecap="round"/>'
+)
+_BENCHMARK_LINE = '<polyline points="%s" fill="none" stroke="#777" stroke-dasharray="5 3"/>'
 _MARKERS = {
     "entry": '<path d="M%d %dm0-5l5 9h-10z" fill="#1a7f4b"/>',
     "exit": '<path d="M%d %dm0 5l5-9h-10z" fill="#c2402f"/>',
@@ -41,7 +44,9 @@ def price_charts(points: DataFrame, keys: Sequence[str], title: Column) -> DataF
 
     Points of the kinds ``entry`` and ``exit`` become triangles and all others the line. Each pixel
     column keeps its first, lowest, highest and last point, which draws the same as all of them.
+    A point counts ``weight`` times in the number of ``points``, if there is such a column.
     """
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     ranges = points.groupBy(*keys).agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
@@ -56,15 +61,15 @@ def price_charts(points: DataFrame, keys: Sequence[str], title: Column) -> DataF
     )
     heights = F.min_by(y, F.struct("ts", y)), F.max(y), F.min(y), F.max_by(y, F.struct("ts", y))
     stroke = F.concat(*[F.format_string("%d,%d ", x, height) for height in heights])
-    line = _in_order(F.when(F.col("marker").isNull(), F.col("stroke")), x)
-    drawing = F.concat(F.format_string(_LINE, line), _in_order(F.col("marker"), x))
+    line = in_order(F.when(F.col("marker").isNull(), F.col("stroke")), x)
+    drawing = F.concat(F.format_string(_LINE, line), in_order(F.col("marker"), x))
     labels = [F.format_number(name, 2) for name in ("high", "low")]
     labels += [clock.format_time(name) for name in ("start", "end")]
     return (
         join_lookup(points, ranges, keys)
         .withColumns({"x": across, "y": down})
         .groupBy(*chart, x, marker.alias("marker"))
-        .agg(stroke.alias("stroke"), F.count("*").alias("points"))
+        .agg(stroke.alias("stroke"), F.sum(weight).alias("points"))
         .groupBy(*chart)
         .agg(F.sum("points").alias("points"), drawing.alias("drawing"))
         .select(*keys, "points", _framed(title, labels))
@@ -73,7 +78,7 @@ def price_charts(points: DataFrame, keys: Sequence[str], title: Column) -> DataF
 
 def equity_charts(curves: DataFrame) -> DataFrame:
     """An ``svg`` of each run's ``equity`` over ``ts``."""
-    points = curves.select("run_id", "ts", F.col("equity").alias("price"), F.lit("").alias("kind"))
+    points = curves.withColumns({"price": F.col("equity"), "kind": F.lit("")})
     return price_charts(points, ["run_id"], F.lit("Portfolio value ($)"))
 
 
@@ -83,6 +88,45 @@ def trade_charts(frames: DataFrame) -> DataFrame:
     return price_charts(frames, ["run_id", "symbol"], title)
 
 
+def daily_charts(days: DataFrame) -> DataFrame:
+    """An ``svg`` per ``run_id`` and ``title``, of the ``strategy`` and ``benchmark`` of each day.
+
+    The benchmark is dashed. A chart without any value is left out. The calendar bounds a chart.
+    """
+
+    def line(side: str, template: str) -> Column:
+        def place(point: Column) -> Column:
+            across = _pixel(*map(F.unix_date, (point["day"], "start", "end")), WIDTH)
+            down = HEIGHT - _pixel(point[side], F.col("low"), F.col("high"), HEIGHT)
+            return F.when(point[side].isNotNull(), F.format_string("%d,%d ", across, down))
+
+        places = F.array_compact(F.transform("points", place))
+        # Doubling the first point makes a lone one visible.
+        return F.format_string(template, F.concat_ws("", F.slice(places, 1, 1), places))
+
+    labels = [F.format_number(name, 4) for name in ("high", "low")]
+    labels += [F.col(name).cast("string") for name in ("start", "end")]
+    drawing = F.concat(line("benchmark", _BENCHMARK_LINE), line("strategy", _LINE))
+    legend = [
+        F.when(F.count(side) > 0, f"{side} {style}").otherwise(f"{side} unavailable")
+        for side, style in (("strategy", "solid"), ("benchmark", "dashed"))
+    ]
+    return (
+        days.dropna(how="all", subset=["strategy", "benchmark"])
+        .groupBy("run_id", "title")
+        .agg(
+            F.min("day").alias("start"),
+            F.max("day").alias("end"),
+            F.min(F.least("strategy", "benchmark")).alias("low"),
+            F.max(F.greatest("strategy", "benchmark")).alias("high"),
+            F.sort_array(F.collect_list(F.struct("day", "strategy", "benchmark"))).alias("points"),
+            F.concat_ws(", ", *legend).alias("legend"),
+        )
+        .withColumn("drawing", drawing)
+        .select("run_id", "title", _framed(F.col("legend"), labels))
+    )
+
+
 def histogram_charts(bins: DataFrame) -> DataFrame:
     """An ``svg`` per run of :func:`ebbline.operators.trade_logs.pnl_histogram`."""
 
@@ -113,7 +157,7 @@ def html_tables(rows: DataFrame, order: Column) -> DataFrame:
 
     shown = rows.drop("run_id").dtypes
     head = "".join(f"<th>{name}</th>" for name, _ in shown)
-    body = _in_order(F.format_string("<tr>%s</tr>", F.concat(*[cell(*c) for c in shown])), order)
+    body = in_order(F.format_string("<tr>%s</tr>", F.concat(*[cell(*c) for c in shown])), order)
     table = F.concat(F.lit(f"<table><tr>{head}</tr>"), body, F.lit("</table>"))
     return rows.groupBy("run_id").agg(table.alias("html"))
 
@@ -123,7 +167,7 @@ def _pixel(value: Column, low: Column, high: Column, size: int) -> Column:
     return F.rint(F.coalesce(F.try_divide(value - low, high - low), F.lit(0.5)) * size).cast("int")
 
 
-def _in_order(text: Column, order: Column) -> Column:
+def in_order(text: Column, order: Column) -> Column:
     """Aggregate: the non-null texts joined in order."""
     parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
     return F.array_join(parts["text"], "")
