@@ -84,6 +84,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--end", type=date.fromisoformat, help="last day")
         if "universe" in takes:
             command.add_argument("--symbols", nargs="+", help="symbols to trade, by priority")
+        if "curve_file" in takes:
+            command.add_argument("--curve-file", help="CSV curve to analyze instead of the archive")
     return parser
 
 
@@ -95,12 +97,14 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
         arguments["run_modes"] = options.run_modes
     if getattr(options, "symbols", None):
         arguments["universe"] = universe_of(spark, options.symbols)
+    if "curve_file" in options:
+        arguments["curve_file"] = options.curve_file
     if "strategy" in options:
         strategy = options.strategy
         if options.settings:
             strategy = Strategy.from_json(files.read_text(spark, options.settings))
         arguments["strategy"] = strategy.over(_period(options, strategy.period))
-    elif "run_mode" in options:
+    elif "run_mode" in options and (options.run_mode or options.start or options.end):
         arguments["period"] = _period(options, period_of(None))
     return arguments
 
@@ -109,4 +113,7 @@ def _period(options: argparse.Namespace, default: Period) -> Period:
     if "run_mode" not in options:
         return default
     preset = period_of(options.run_mode) if options.run_mode else default
-    return Period(options.start or preset.start, options.end or preset.end)
+    period = Period(options.start or preset.start, options.end or preset.end)
+    if period.start > period.end:
+        raise SystemExit(f"no day lies from {period.start} to {period.end}; give --start and --end")
+    return period

@@ -8,35 +8,41 @@ nearly all signals of a large universe are irrelevant. That allows this scheme:
 2. Settle the shortlist in order. This gives the account's balance at every moment.
 3. Test every other signal against the balance at its moment. That is a join, spread over the
    cluster, because these tests do not depend on each other.
-4. If all are refused, the ledger is exactly what settling every offer would have given. Otherwise
-   shortlist the earliest offers that would have been bought, and go back to 2.
+4. A day on which all are refused is exactly what settling every offer would have given, and is
+   final; with compounding, once the days before it are. On the other days, shortlist the earliest
+   offers that would have been bought, and go back to 2.
 
-The shortlist grows with every pass, so the loop ends. A pass may double it, which keeps the passes
-few when small positions let a portfolio buy thousands of symbols. Its starting size affects only
-the number of passes, never the result.
+The shortlist grows with every pass, so the loop ends. It starts at a multiple of the positions that
+the run can fund, and a pass may double it. Its size affects only the number of passes, never the
+result.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions import rules
+from ebbline.functions.numbers import sum_or_zero
 from ebbline.operators.joins import join_lookup
-from ebbline.operators.offers import OFFER_KEY, RUN_DAY, run_table, with_settings
+from ebbline.operators.offers import OFFER_KEY, RUN_DAY, with_settings
 from ebbline.operators.settlement import settle
 from ebbline.operators.trades import TRADE_COLUMNS, ExitRule, with_exit_reason, with_profit
 from ebbline.session import broadcast_within, materialize
 from ebbline.settings import MAX_CASH_SHARE, Strategy
 
 BOUGHT = "bought"
-# Offers shortlisted per day at first: over twice the 19 positions that default settings can fund.
-SHORTLIST_SIZE = 48
+# Offers shortlisted per day at first, for each position of full size that a run can fund.
+OFFERS_PER_POSITION = 2.4
+# Settling so few costs less than another pass would.
+_SHORTEST_SHORTLIST = 48
+_LONGEST_SHORTLIST = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -46,35 +52,67 @@ class Accounts:
     """The settled accounts of one or more runs.
 
     Attributes:
-        runs: The runs' settings, one row each.
+        strategies: The runs' settings by ``run_id``.
         offers: All their offers.
         ledger: One row per run and day with an offer; see ``settlement.LEDGER_SCHEMA``.
         steps: Number of steps on those days, all runs together.
+        listed: Number of shortlisted offers, which bounds that of the purchases.
         compounding: Whether cash carries over and orders are sized on current equity.
     """
 
-    runs: DataFrame
+    strategies: Mapping[int, Strategy]
     offers: DataFrame
     ledger: DataFrame
     steps: int
+    listed: int
     compounding: bool
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """The offers that were bought, with their purchase and its ``place`` in the day's sales."""
+        purchases = self.ledger.select(
+            *RUN_DAY, F.posexplode("purchases").alias("place", "purchase")
+        ).select(*RUN_DAY, "place", "purchase.*")
+        entry = F.filter("signals", lambda signal: signal["bar_idx"] == F.col("entry_idx"))[0]
+        return materialize(
+            self.offers.join(broadcast_within(purchases, self.listed), OFFER_KEY)
+            .withColumns({"entry_price": entry["fill_price"], "z_score": entry["z"]})
+            .drop("signals")
+        )
+
     def trades(self) -> DataFrame:
         """The closed trades. Within a run, ``trade_id`` rises in order of sale."""
         day_number = F.unix_date("trade_date").cast("bigint")
-        trades = (
-            self.ledger.select(*RUN_DAY, F.posexplode("trades").alias("place", "trade"))
-            .withColumn("trade_id", F.shiftleft(day_number, 32) + F.col("place"))
-            .select(*RUN_DAY, "trade_id", "trade.*")
-            .withColumn("closing_price", F.col("exit_price"))
-            .transform(with_settings, self.runs)
+        trades = with_settings(self.positions, self.strategies).withColumns(
+            {
+                "trade_id": F.shiftleft(day_number, 32) + F.col("place"),
+                "entry_time": F.get("times", "entry_idx"),
+                "exit_time": F.get("times", "exit_idx"),
+                "exit_price": F.get("prices", "exit_idx"),
+                "closing_price": F.col("daily_close"),
+            }
         )
         named = with_exit_reason(trades, ExitRule("stop_loss_pct", "take_profit_pct"))
         return with_profit(named, "cost_rate").select("run_id", "trade_id", *TRADE_COLUMNS)
 
+    def step_values(self) -> DataFrame:
+        """Per step with a position, the value ``carried`` into it and the ``exposure`` after it."""
+        step = F.col("bar_idx")
+        held = F.sequence("entry_idx", F.coalesce("exit_idx", "last_step"))
+        value = F.col("shares") * F.coalesce(F.get("prices", step), "entry_price")
+        return (
+            self.positions.withColumn("bar_idx", F.explode(held))
+            .groupBy(*RUN_DAY, step)
+            .agg(
+                F.sum(F.when(step > F.col("entry_idx"), value)).alias("carried"),
+                F.sum(F.when(~step.eqNullSafe(F.col("exit_idx")), value)).alias("exposure"),
+            )
+        )
+
     def entries(self) -> DataFrame:
         """The ``entry_idx`` of every offer that was bought."""
-        return self.ledger.select(*RUN_DAY, F.inline("trades")).select(*OFFER_KEY, "entry_idx")
+        purchases = self.ledger.select(*RUN_DAY, F.inline("purchases"))
+        return broadcast_within(purchases.select(*OFFER_KEY, "entry_idx"), self.listed)
 
     def attempts(self) -> DataFrame:
         """Every signal up to its symbol's purchase that day, with its order and ``outcome``."""
@@ -85,7 +123,7 @@ class Accounts:
         """Add the ``shares``, ``cost``, ``cash_before`` and ``outcome`` of trying each signal."""
         equity = F.col("initial_capital")
         if self.compounding:
-            equity = F.col("opening.cash") + F.col("carried")
+            equity = F.col("opening.cash") + F.zeroifnull("carried")
         planned = rules.planned_shares(
             equity, "fill_price", "risk_per_share", "risk_per_trade", "max_position_fraction"
         )
@@ -101,7 +139,7 @@ class Accounts:
         )
         return (
             signals.join(broadcast_within(self._step_balances(), self.steps), [*RUN_DAY, "bar_idx"])
-            .transform(with_settings, self.runs)
+            .transform(with_settings, self.strategies)
             .withColumns({"planned_shares": planned, "balance": balance})
             .withColumn("shares", rules.order_shares("planned_shares", "fill_price"))
             .withColumn("cost", F.col("shares") * F.col("fill_price") * (1 + F.col("cost_rate")))
@@ -112,15 +150,17 @@ class Accounts:
     def _step_balances(self) -> DataFrame:
         """Per step, the ``opening`` balance, the ``carried`` positions and the step's changes."""
         step = F.col("bar_idx")
-        return self.ledger.select(
-            *RUN_DAY, "balances", F.posexplode("carried").alias("bar_idx", "carried")
+        balances = self.ledger.withColumn(
+            "bar_idx", F.explode(F.sequence(F.lit(0), "last_step"))
         ).select(
             *RUN_DAY,
             "bar_idx",
-            "carried",
             balance_after(step - 1).alias("opening"),
             F.filter("balances", lambda balance: balance["bar_idx"] == step).alias("changes"),
         )
+        if self.compounding:
+            return balances.join(self.step_values(), [*RUN_DAY, "bar_idx"], "left")
+        return balances
 
 
 def balance_after(step: Column) -> Column:
@@ -132,44 +172,51 @@ def admit(
     offers: DataFrame,
     strategies: Mapping[int, Strategy],
     compounding: bool,
-    shortlist_size: int = SHORTLIST_SIZE,
+    shortlist_size: int | None = None,
 ) -> Accounts:
     """Settle each run's offers against its cash, as the module describes."""
-    if shortlist_size < 1:
+    if shortlist_size is not None and shortlist_size < 1:
         raise ValueError("shortlist_size must be at least 1")
+    sizes = {run: shortlist_size or _first_shortlist(own) for run, own in strategies.items()}
     offers = materialize(offers)
-    runs = run_table(offers.sparkSession, strategies)
-    days, busiest, steps = (
+    days, listed, crowded, steps = (
         offers.groupBy(*RUN_DAY, "last_step")
         .count()
-        .select(F.count("*"), F.max("count"), F.sum(F.col("last_step") + 1))
+        .select(
+            F.count("*"),
+            sum_or_zero(F.least("count", _of_run(sizes))),
+            F.bool_or(F.col("count") > _of_run(sizes)),
+            sum_or_zero(F.col("last_step") + 1),
+        )
         .first()
     )
-
-    def settled(listed: DataFrame) -> Accounts:
-        ledger = materialize(settle(listed, strategies, compounding))
-        return Accounts(runs, offers, ledger, steps or 0, compounding)
-
-    if not days or busiest <= shortlist_size:
-        return settled(offers)
+    pending, final = offers.withColumn("opening_cash", F.lit(None).cast("double")), []
+    if not crowded:
+        ledger = materialize(settle(pending, strategies, compounding))
+        return Accounts(strategies, offers, ledger, steps, listed, compounding)
 
     first_signals = offers.withColumn("bar_idx", F.col("signals")[0]["bar_idx"])
-    shortlist = materialize(_earliest(first_signals, shortlist_size))
+    shortlist = materialize(_earliest(first_signals, sizes))
     for passes in count(1):
-        keys = broadcast_within(shortlist, shortlist.count())
-        accounts = settled(offers.join(keys, OFFER_KEY, "left_semi"))
+        keys = broadcast_within(shortlist, listed)
+        ledger = settle(pending.join(keys, OFFER_KEY, "left_semi"), strategies, compounding)
+        accounts = Accounts(strategies, offers, materialize(ledger), steps, listed, compounding)
         affordable = (
-            accounts.judge(_signals(offers.join(keys, OFFER_KEY, "left_anti")))
+            accounts.judge(_signals(pending.join(keys, OFFER_KEY, "left_anti")))
             .where(F.col("outcome") == BOUGHT)
             .groupBy(*OFFER_KEY, "list_pos")
             .agg(F.min("bar_idx").alias("bar_idx"))
         )
-        overlooked = materialize(_earliest(affordable, shortlist_size))
-        if overlooked.isEmpty():
-            _log.info("settled %d run days in %d passes", days, passes)
-            return accounts
-        shortlist = materialize(shortlist.union(overlooked))
-        shortlist_size = min(2 * shortlist_size, busiest)
+        overlooked = materialize(_earliest(affordable, sizes))
+        if not (added := overlooked.count()):
+            _log.info("settled %d run days in %d passes, from %d offers", days, passes, listed)
+            return replace(accounts, ledger=reduce(DataFrame.union, final, accounts.ledger))
+
+        reopened = broadcast_within(_days_to_redo(accounts.ledger, overlooked, compounding), days)
+        final.append(accounts.ledger.join(reopened, RUN_DAY, "left_anti"))
+        pending = offers.join(reopened, RUN_DAY)
+        shortlist, listed = shortlist.union(overlooked), listed + added
+        sizes = {run: min(2 * size, _LONGEST_SHORTLIST) for run, size in sizes.items()}
 
 
 def limit_positions(trades: DataFrame, universe: DataFrame, limit: int) -> DataFrame:
@@ -216,7 +263,36 @@ def _signals(offers: DataFrame) -> DataFrame:
     return offers.select("*", F.inline("signals")).drop("signals", "prices", "times")
 
 
-def _earliest(signals: DataFrame, size: int) -> DataFrame:
-    """Keys of each run day's first ``size`` rows. Spark trims them before the shuffle."""
+def _first_shortlist(strategy: Strategy) -> int:
+    positions = 1 / max(strategy.max_position_fraction, OFFERS_PER_POSITION / _LONGEST_SHORTLIST)
+    return max(_SHORTEST_SHORTLIST, round(OFFERS_PER_POSITION * positions))
+
+
+def _of_run(sizes: Mapping[int, int]) -> Column:
+    run_ids = F.lit(list(sizes)).cast("array<bigint>")
+    return F.map_from_arrays(run_ids, F.lit(list(sizes.values())))[F.col("run_id")]
+
+
+def _earliest(signals: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Keys of each run day's first rows. The constant bound lets Spark trim before the shuffle."""
     turn = F.row_number().over(Window.partitionBy(*RUN_DAY).orderBy("bar_idx", "list_pos"))
-    return signals.withColumn("turn", turn).where(F.col("turn") <= size).select(*OFFER_KEY)
+    return (
+        signals.withColumn("turn", turn)
+        .where((F.col("turn") <= max(sizes.values())) & (F.col("turn") <= _of_run(sizes)))
+        .select(*OFFER_KEY)
+    )
+
+
+def _days_to_redo(ledger: DataFrame, overlooked: DataFrame, compounding: bool) -> DataFrame:
+    """The run days that an overlooked offer can change, with the cash that they opened with."""
+    doubted = overlooked.groupBy(*RUN_DAY).count()
+    doubts = F.col("count")
+    if compounding:
+        doubts = F.sum(doubts).over(Window.partitionBy("run_id").orderBy("trade_date"))
+    return materialize(
+        ledger.select(*RUN_DAY, F.col("balances")[0]["cash"].alias("opening_cash"))
+        .join(doubted, RUN_DAY, "left")
+        .withColumn("count", doubts)
+        .where(F.col("count") > 0)
+        .drop("count")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import sum_or_zero
-from ebbline.operators import admission, daily, equity, signals, trade_logs
-from ebbline.operators.offers import RUN_DAY, build_offers, run_days
+from ebbline.operators import admission, daily, equity, offers, signals, trade_logs
+from ebbline.operators.offers import RUN_DAY, run_days
 from ebbline.operators.sessions import SESSION, join_sessions
-from ebbline.session import broadcast_if_small, materialize
-from ebbline.settings import DEFAULT, MAX_GROSS_EXPOSURE, Strategy
+from ebbline.session import broadcast_if_small, broadcast_within, materialize
+from ebbline.settings import DEFAULT, LOW_CASH_LEVELS, MAX_GROSS_EXPOSURE, Strategy
 
 # The diagnostic counters, in the order that reports list them.
 COUNTERS = (
@@ -35,7 +35,9 @@ COUNTERS = (
 class Backtest:
     """One or more runs of the long-only strategy over the same bars.
 
-    Results are computed on first use, and what several of them need is computed once.
+    Results are computed on first use, and what several of them need is computed once. With
+    compounding, one pass over the bars serves all of them. Without it the usual results are trades
+    and days, so the closes are read first and only the sessions that can buy are scored.
 
     Args:
         bars: Canonical bars.
@@ -53,7 +55,7 @@ class Backtest:
         strategies: Strategy | Mapping[int, Strategy] = DEFAULT,
         *,
         compounding: bool = True,
-        shortlist_size: int = admission.SHORTLIST_SIZE,
+        shortlist_size: int | None = None,
     ) -> None:
         self.strategies = {0: strategies} if isinstance(strategies, Strategy) else dict(strategies)
         if not self.strategies:
@@ -61,16 +63,35 @@ class Backtest:
         self.bars, self.universe = bars, universe
         self.compounding, self.shortlist_size = compounding, shortlist_size
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The runs' dates and settings, one row each."""
+        return offers.run_table(self.bars.sparkSession, self.strategies)
+
+    @cached_property
+    def tapes(self) -> DataFrame:
+        """Every session's fills and dips, from one pass over the bars."""
+        return materialize(offers.session_tapes(self.bars, self.strategies))
+
     @cached_property
     def closes(self) -> DataFrame:
         """Each session's bar count and last close."""
+        if self.compounding:
+            return materialize(self.tapes.select(*SESSION, "bars", "daily_close"))
         return materialize(daily.session_closes(self.bars))
 
     @cached_property
     def accounts(self) -> admission.Accounts:
         """The settled accounts."""
-        offers = build_offers(self.bars, self.closes, self.universe, self.strategies)
-        return admission.admit(offers, self.strategies, self.compounding, self.shortlist_size)
+        rising = offers.uptrend_sessions(self.closes, self.universe, self.strategies)
+        rising = broadcast_if_small(rising)
+        if self.compounding:
+            tapes = self.tapes
+        else:
+            bars = join_sessions(self.bars, rising, "left_semi")
+            tapes = offers.session_tapes(bars, self.strategies)
+        offered = offers.build_offers(tapes, rising, self.strategies)
+        return admission.admit(offered, self.strategies, self.compounding, self.shortlist_size)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -108,11 +129,10 @@ class Backtest:
             .withColumn("steps", F.greatest(last.cast("bigint") - first + 1, F.lit(0)))
             .withColumn("close_seq", F.sum(F.col("steps") + 1).over(_to_date()))
         )
-        exposure = F.coalesce("exposure", F.array_repeat(F.lit(0.0), last + 1))
+        times = step_times(self.tapes, self.closes, self.universe)
         steps = (
             days.where(F.col("steps") > 0)
-            .select("*", F.posexplode(exposure).alias("bar_idx", "gross_exposure"))
-            .where(F.col("bar_idx") >= first)
+            .withColumn("bar_idx", F.explode(F.sequence(first, last)))
             .withColumn("balance", admission.balance_after(F.col("bar_idx")))
             .select(
                 *RUN_DAY,
@@ -121,12 +141,12 @@ class Backtest:
                 F.lit("step").alias("kind"),
                 F.coalesce("balance.cash", "opening_cash").alias("cash"),
                 "balance.open_positions",
-                "gross_exposure",
             )
-            .join(step_times(self.bars, self.closes, self.universe), ["trade_date", "bar_idx"])
-            .drop("trade_date", "bar_idx")
+            .join(self.accounts.step_values().drop("carried"), [*RUN_DAY, "bar_idx"], "left")
+            .withColumnRenamed("exposure", "gross_exposure")
+            .join(times, ["trade_date", "bar_idx"])
         )
-        starts = self.accounts.runs.select(
+        starts = self.runs.select(
             *_flat("start", F.lit(0), clock.at_minute("start_date", 0), "initial_capital")
         )
         closing_time = clock.at_minute("trade_date", clock.CLOSE_MINUTE)
@@ -163,28 +183,41 @@ class Backtest:
         in_run = F.col("run_id") == run_id
         in_period = F.col("trade_date").between(strategy.period.start, strategy.period.end)
         closes = self.closes.where(in_period)
-        already_bought = rules.holds(F.col("bar_idx") >= F.col("entry_idx"))
+        facts = signals.day_facts(closes, strategy).drop("daily_close")
+        tapes = (
+            self.tapes.join(broadcast_within(facts, closes.count()), SESSION)
+            .withColumn("run_id", F.lit(run_id).cast("bigint"))
+            .join(self.accounts.entries(), offers.OFFER_KEY, "left")
+            .transform(offers.with_settings, self.strategies)
+        )
         exit_kind = F.when(F.col("exit_idx").isNull(), "eod_closes").otherwise("intraday_exits")
-        events = [
-            signals.gated_steps(self.bars, strategy, closes=closes)
-            .join(self.accounts.entries().where(in_run), SESSION, "left")
-            .where((reason == "price_fail") | ~already_bought)
-            .select(reason),
-            self.accounts.attempts().where(in_run).select("outcome"),
-            self.trades.where(in_run).select(F.explode(F.array(F.lit("entries"), exit_kind))),
+        entry_and_exit = F.explode(F.array(F.lit("entries"), exit_kind))
+        windows = daily.session_windows(closes, self.universe, strategy)
+        counts = [
+            offers.gate_failures(tapes),
+            self.accounts.attempts().where(in_run).select("outcome", F.lit(1)),
+            self.accounts.positions.where(in_run).select(entry_and_exit, F.lit(1)),
+            windows.select(F.lit("missing_data"), "missing_slots"),
+            self.runs.where(in_run).select(F.explode(F.lit(list(COUNTERS))), F.lit(0)),
         ]
-        missing = daily.session_windows(closes, self.universe, strategy)
-        zeros = self.accounts.runs.where(in_run).select(F.explode(F.lit(list(COUNTERS))), F.lit(0))
         return (
-            reduce(DataFrame.union, events)
+            reduce(DataFrame.union, counts)
             .where(reason.isin(*COUNTERS))
-            .withColumn("n", F.lit(1))
-            .union(missing.select(F.lit("missing_data"), "missing_slots"))
-            .union(zeros)
-            .groupBy("reason")
+            .groupBy(reason)
             .agg(sum_or_zero("n").alias("n"))
         )
 
+    def cash_checks(self, levels: Sequence[float] = LOW_CASH_LEVELS) -> DataFrame:
+        """Each step's cash at each ``level``: it ``warns`` below that share of initial capital."""
+        steps = self.snapshots.where(F.col("kind") == "step")
+        shares = F.lit(sorted({float(level) for level in levels})).cast("array<double>")
+        warns = F.col("cash") < F.col("level") * F.col("initial_capital")
+        return (
+            offers.with_settings(steps, self.strategies)
+            .withColumn("level", F.explode(shares))
+            .select(*RUN_DAY, "level", "bar_idx", "ts", "cash", warns.alias("warns"))
+        )
+
     @cached_property
     def _calendar(self) -> DataFrame:
         """Every run's weekdays with their ledger row, ``opening_cash`` and ``closing_cash``."""
@@ -193,18 +226,18 @@ class Backtest:
             earlier = _to_date().rowsBetween(Window.unboundedPreceding, -1)
             opening = F.coalesce(F.last("closing_cash", ignorenulls=True).over(earlier), opening)
         return (
-            run_days(self.accounts.runs)
+            run_days(self.runs)
             .join(self.accounts.ledger, RUN_DAY, "left")
             .withColumn("opening_cash", opening)
             .withColumn("closing_cash", F.coalesce("closing_cash", "opening_cash"))
         )
 
 
-def step_times(bars: DataFrame, closes: DataFrame, universe: DataFrame) -> DataFrame:
+def step_times(tapes: DataFrame, closes: DataFrame, universe: DataFrame) -> DataFrame:
     """The time of each day's steps: that of the fill of the first listed symbol that has one.
 
     A symbol supplies times only where it outlasts all symbols listed before it. Session lengths
-    identify those few sessions, and only their bars are numbered.
+    identify those few sessions.
     """
     listed_earlier = (
         Window.partitionBy("trade_date")
@@ -220,9 +253,10 @@ def step_times(bars: DataFrame, closes: DataFrame, universe: DataFrame) -> DataF
         .select(*SESSION, "from_idx")
     )
     return (
-        join_sessions(bars, broadcast_if_small(timekeepers))
-        .where(F.col("bar_idx") >= F.col("from_idx"))
-        .select("trade_date", (F.col("bar_idx") - 1).alias("bar_idx"), "ts")
+        tapes.join(broadcast_if_small(timekeepers), SESSION)
+        .select("trade_date", "from_idx", F.posexplode("times").alias("bar_idx", "ts"))
+        .where(F.col("bar_idx") + 1 >= F.col("from_idx"))
+        .drop("from_idx")
     )
 
 

@@ -24,9 +24,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join without ever bringing all rows of a key into one task.
 
-    A lookup that is counted and found small is broadcast. Otherwise each key with more than
-    ``spark.ebbline.maxRowsPerKey`` rows is salted into as many parts as it needs, and only those
-    keys' lookup rows are repeated. The salt is a hash of the row, so a retried task agrees with it.
+    A lookup that is counted and found small is broadcast; for a larger one see :func:`salted_join`.
 
     Args:
         rows: The large side.
@@ -35,11 +33,19 @@ def join_lookup(
         how: ``inner``, ``left`` or ``left_semi``.
         width: How many narrow rows a lookup row is as large as, for lookups that hold arrays.
     """
-    spark, keys = rows.sparkSession, list(keys)
     lookup = materialize(lookup)
-    if fits_broadcast(spark, lookup.count() * width):
-        return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows.sparkSession, lookup.count() * width):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that splits each key with more than ``spark.ebbline.maxRowsPerKey`` rows.
 
+    Such a key is salted into as many parts as it needs, and only those keys' lookup rows are
+    repeated. The salt is a hash of the row, so a retried task agrees with it.
+    """
+    spark, keys = rows.sparkSession, list(keys)
     limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     hot_keys = materialize(
         rows.groupBy(*keys)

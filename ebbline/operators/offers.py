@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import is_positive, positive
 from ebbline.operators import daily, indicators
-from ebbline.operators.sessions import SESSION, join_sessions, with_bar_index
-from ebbline.session import broadcast_if_small
+from ebbline.operators.sessions import SESSION, with_bar_index
+from ebbline.session import broadcast_within
 from ebbline.settings import INTEGER_PARAMETERS, REAL_PARAMETERS, Strategy
 
 RUN_DAY = ["run_id", "trade_date"]
@@ -62,9 +62,10 @@ def run_table(spark: SparkSession, strategies: Mapping[int, Strategy]) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(rows, _RUN_SCHEMA))
 
 
-def with_settings(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add each row's run settings. :func:`run_table` has only a row per strategy in memory."""
-    return rows.join(F.broadcast(runs), "run_id")
+def with_settings(rows: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
+    """Add each row's run settings."""
+    runs = run_table(rows.sparkSession, strategies)
+    return rows.join(broadcast_within(runs, len(strategies)), "run_id")
 
 
 def run_days(runs: DataFrame) -> DataFrame:
@@ -73,17 +74,47 @@ def run_days(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.posexplode(calendar).alias("day_no", "trade_date"))
 
 
+def session_tapes(bars: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
+    """One row per session with all that the runs need of its bars.
+
+    Besides ``bars``, ``daily_close`` and ``median_volume``, ``prices`` and ``times`` give the fill
+    of every step, indexed by ``bar_idx``, with a null price where the fill is unusable. ``dips``
+    lists, for each set of window lengths, the steps whose z-score is low enough for some run.
+    """
+    thresholds = _loosest_thresholds(strategies)
+    for lookback in sorted({windows.lookback for windows in thresholds}):
+        bars = indicators.with_zscore(bars, lookback).withColumnRenamed("z", f"z_{lookback}")
+    bars = indicators.with_fill(indicators.with_recent_volume(with_bar_index(bars)))
+    bars = bars.withColumn("median_volume", indicators.median_volume())
+    risk = rules.risk_per_share("fill_price", "atr", "volatility")
+    for length in sorted({windows.atr for windows in thresholds}):
+        bars = indicators.with_volatility(bars, length).withColumn(f"risk_{length}", risk)
+
+    dips = {f"dip_{n}": _dip(*item) for n, item in enumerate(thresholds.items())}
+    is_last = F.col("fill_time").isNull()
+    fill = F.struct("bar_idx", "fill_time", positive("fill_price").alias("fill_price"))
+    return (
+        bars.withColumns(dips)
+        .groupBy(*SESSION)
+        .agg(
+            F.count("*").alias("bars"),
+            F.max(F.when(is_last, F.col("close"))).alias("daily_close"),
+            F.any_value("median_volume").alias("median_volume"),
+            F.sort_array(F.collect_list(F.when(~is_last, fill))).alias("path"),
+            F.array(*[F.sort_array(F.collect_list(name)) for name in dips]).alias("dips"),
+        )
+        .withColumns({"prices": F.col("path.fill_price"), "times": F.col("path.fill_time")})
+        .drop("path")
+    )
+
+
 def build_offers(
-    bars: DataFrame, closes: DataFrame, universe: DataFrame, strategies: Mapping[int, Strategy]
+    tapes: DataFrame, sessions: DataFrame, strategies: Mapping[int, Strategy]
 ) -> DataFrame:
-    """One row per run and session with at least one passing signal.
+    """One row for each of the :func:`uptrend_sessions` with at least one passing signal.
 
-    ``signals`` lists them in order. ``prices`` and ``times`` give the fill of every step, indexed
-    by ``bar_idx``, with a null price where the fill is unusable.
+    ``signals`` lists them in order. ``prices`` and ``times`` end with the day's last step.
     """
-    runs = run_table(bars.sparkSession, strategies)
-    sessions = broadcast_if_small(_uptrend_sessions(closes, universe, runs, strategies))
-    tapes = _tapes(join_sessions(bars, sessions, "left_semi"), _loosest_thresholds(strategies))
 
     def passes(dip: Column) -> Column:
         return (
@@ -92,34 +123,51 @@ def build_offers(
             & rules.has_volume(dip["vol15"], "median_volume", "volume_min_factor")
         )
 
-    path = F.slice("path", 1, F.col("last_step") + 1)
+    path = [F.slice(name, 1, F.col("last_step") + 1).alias(name) for name in ("prices", "times")]
     return (
-        tapes.join(sessions, SESSION)
-        .transform(with_settings, runs)
+        with_settings(tapes.join(sessions, SESSION), strategies)
         .withColumn("signals", F.filter(F.get("dips", "windows_no"), passes))
         .where(F.size("signals") > 0)
-        .select(
-            *OFFER_KEY,
-            "list_pos",
-            "last_step",
-            "daily_close",
-            "signals",
-            path["fill_price"].alias("prices"),
-            path["fill_time"].alias("times"),
-        )
+        .select(*OFFER_KEY, "list_pos", "last_step", "daily_close", "signals", *path)
     )
 
 
-def _loosest_thresholds(strategies: Mapping[int, Strategy]) -> dict[_Windows, float]:
-    """For each set of window lengths in use, the least entry threshold that goes with it."""
-    loosest: dict[_Windows, float] = {}
-    for strategy in sorted(strategies.values(), key=lambda s: (_Windows.of(s), s.z_threshold)):
-        loosest.setdefault(_Windows.of(strategy), strategy.z_threshold)
-    return loosest
+def gate_failures(tapes: DataFrame) -> DataFrame:
+    """Rows of ``reason`` and ``n`` that count each session's failed gates.
 
+    The tapes carry one run's settings, their ``trend_up`` and ``last_step``, and the ``entry_idx``
+    if the session was bought. From that step on only unusable prices count.
+    """
+    first, last = F.col("skip_first_minutes"), F.col("last_step")
+    last_asked = F.least(last, F.col("entry_idx") - 1)
 
-def _uptrend_sessions(
-    closes: DataFrame, universe: DataFrame, runs: DataFrame, strategies: Mapping[int, Strategy]
+    def fills(until: Column, usable: bool) -> Column:
+        return F.size(
+            F.filter("prices", lambda p, step: step.between(first, until) & (p.isNull() != usable))
+        )
+
+    def first_failure(dip: Column) -> Column:
+        has_volume = rules.has_volume(dip["vol15"], "median_volume", "volume_min_factor")
+        asked = dip["bar_idx"].between(first, last_asked) & rules.is_dip(dip["z"], "z_threshold")
+        return (
+            F.when(~asked, None)
+            .when(~has_volume, "vol_fail")
+            .when(~F.col("trend_up"), "trend_fail")
+            .when(~rules.is_dip(dip["weakest_z"], "z_threshold"), "confirm_fail")
+            .otherwise("pass")
+        )
+
+    dips = F.size("reasons")
+    counts = {"price_fail": fills(last, False), "z_fail": fills(last_asked, True) - dips}
+    for reason in ("vol_fail", "trend_fail", "confirm_fail"):
+        counts[reason] = dips - F.size(F.array_remove("reasons", reason))
+    reasons = F.array_compact(F.transform(F.get("dips", "windows_no"), first_failure))
+    by_reason = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+    return tapes.withColumn("reasons", reasons).select(F.explode(by_reason).alias("reason", "n"))
+
+
+def uptrend_sessions(
+    closes: DataFrame, universe: DataFrame, strategies: Mapping[int, Strategy]
 ) -> DataFrame:
     """The sessions that pass each run's trend gate.
 
@@ -129,7 +177,7 @@ def _uptrend_sessions(
     lengths = sorted({strategy.daily_trend_window for strategy in strategies.values()})
     rising = [F.when(rules.is_uptrend("daily_close", daily.moving_average(n)), n) for n in lengths]
     days = (
-        run_days(runs)
+        run_days(run_table(closes.sparkSession, strategies))
         .where(F.col("day_no") >= F.col("daily_trend_window") - 1)
         .join(daily.longest_sessions(closes), "trade_date")
         .withColumn("last_step", rules.last_step("longest", "skip_last_minutes"))
@@ -140,32 +188,16 @@ def _uptrend_sessions(
         .withColumn("daily_trend_window", F.explode("rising"))
         .join(days, ["trade_date", "daily_trend_window"])
         .join(universe, "symbol")
-        .select(*OFFER_KEY, "list_pos", "last_step", "daily_close")
+        .select(*OFFER_KEY, "list_pos", "last_step")
     )
 
 
-def _tapes(bars: DataFrame, thresholds: Mapping[_Windows, float]) -> DataFrame:
-    """Per session, its ``path`` of fills and, for each set of windows, its ``dips``."""
-    for lookback in sorted({windows.lookback for windows in thresholds}):
-        bars = indicators.with_zscore(bars, lookback).withColumnRenamed("z", f"z_{lookback}")
-    bars = indicators.with_fill(indicators.with_recent_volume(with_bar_index(bars)))
-    bars = bars.withColumn("median_volume", indicators.median_volume())
-    risk = rules.risk_per_share("fill_price", "atr", "volatility")
-    for length in sorted({windows.atr for windows in thresholds}):
-        bars = indicators.with_volatility(bars, length).withColumn(f"risk_{length}", risk)
-
-    dips = {f"dip_{n}": _dip(*item) for n, item in enumerate(thresholds.items())}
-    fill = F.struct("bar_idx", "fill_time", positive("fill_price").alias("fill_price"))
-    return (
-        bars.withColumns(dips)
-        .where(F.col("fill_time").isNotNull())
-        .groupBy(*SESSION)
-        .agg(
-            F.any_value("median_volume").alias("median_volume"),
-            F.sort_array(F.collect_list(fill)).alias("path"),
-            F.array(*[F.sort_array(F.collect_list(name)) for name in dips]).alias("dips"),
-        )
-    )
+def _loosest_thresholds(strategies: Mapping[int, Strategy]) -> dict[_Windows, float]:
+    """For each set of window lengths in use, the least entry threshold that goes with it."""
+    loosest: dict[_Windows, float] = {}
+    for strategy in sorted(strategies.values(), key=lambda s: (_Windows.of(s), s.z_threshold)):
+        loosest.setdefault(_Windows.of(strategy), strategy.z_threshold)
+    return loosest
 
 
 def _dip(windows: _Windows, threshold: float) -> Column:
@@ -180,4 +212,4 @@ def _dip(windows: _Windows, threshold: float) -> Column:
         weakest.alias("weakest_z"),
         F.col(f"risk_{windows.atr}").alias("risk_per_share"),
     )
-    return F.when(is_positive("fill_price") & rules.is_dip(weakest, threshold), signal)
+    return F.when(is_positive("fill_price") & rules.is_dip(z, threshold), signal)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import is_positive
@@ -42,6 +42,24 @@ def first_passages(prices: np.ndarray, stop: float, target: float) -> np.ndarray
     return position
 
 
+def exit_steps(prices: str, entries: str, stop: str, target: str) -> Column:
+    """For each of the ``entries``, the later step whose price reaches a level; -1 if none does.
+
+    ``prices`` is indexed by step, with nulls where there is no fill. The levels are columns too.
+    """
+
+    def search(path: np.ndarray, steps: np.ndarray, *levels: float) -> np.ndarray:
+        filled = np.flatnonzero(path > 0)
+        found = first_passages(path[filled], *levels)[np.searchsorted(filled, steps)]
+        return np.append(filled, -1)[found].astype(np.int32)
+
+    @F.pandas_udf("array<int>")
+    def search_all(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(map(search, *columns)), dtype=object)
+
+    return search_all(prices, entries, stop, target)
+
+
 def signal_exits(steps: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """For every passing step, taken as a purchase on its own, where and why it would be sold."""
 

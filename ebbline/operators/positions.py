@@ -7,29 +7,22 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import clock
 from ebbline.functions.clock import MINUTES_PER_DAY
-from ebbline.functions.numbers import floor_div, is_positive, positive
-from ebbline.operators.joins import join_lookup
-from ebbline.operators.scans import Series
+from ebbline.functions.numbers import floor_div, is_positive, positive, sum_or_zero
+from ebbline.operators.joins import salted_join
+from ebbline.operators.scans import BLOCK, Series
+from ebbline.session import fits_broadcast, materialize
 from ebbline.settings import DEFAULT, Strategy
 
 # The limit on open positions that runs declare. The default strategy does not enforce it.
 DECLARED_POSITION_LIMIT = 14
+# A day of marks is as large as so many narrow rows.
+_MARKS_WIDTH = 40
+_RUN_DATE = ("run_id", "mark_date")
 
 
 def cash_ledger(trades: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """A ``buy`` and a ``sell`` row per priced trade, with its ``amount`` and the run's ``cash``."""
-
-    def payment(side: str, leg: str, factor: float) -> Column:
-        amount = F.col("shares") * F.col(f"{leg}_price") * factor
-        return F.struct(
-            F.lit(side).alias("side"), F.col(f"{leg}_time").alias("ts"), amount.alias("amount")
-        )
-
-    rate = strategy.cost_rate
-    legs = F.array(payment("buy", "entry", -(1 + rate)), payment("sell", "exit", 1 - rate))
-    payments = trades.dropna(subset=["entry_price", "exit_price"]).select(
-        "trade_id", "run_id", F.inline(legs)
-    )
+    payments = _payments(trades, strategy)
     series = Series(["run_id"], ["ts", "trade_id", "side"])
     return (
         series.with_total(series.with_even_blocks(payments), "amount", "cash")
@@ -59,11 +52,60 @@ def concurrent_positions(trades: DataFrame, limit: int = DECLARED_POSITION_LIMIT
 
 
 def exposure_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per run and day: peak and mean exposure and the worst open profit, marked every minute.
+    """Per run and day: peak and mean exposure and the worst open profit, marked every minute."""
+    return (
+        marked_minutes(trades, bars)
+        .groupBy("run_id", "mark_date")
+        .agg(
+            F.count("*").cast("int").alias("minutes"),
+            F.max("exposure").alias("peak_exposure"),
+            F.avg("exposure").alias("mean_exposure"),
+            F.min("unrealized").alias("worst_unrealized"),
+        )
+    )
+
+
+def equity_history(trades: DataFrame, bars: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
+    """Each run's ``cash`` and ``equity``, rebuilt from its trades, as snapshots on whole minutes.
+
+    There is one at the midnight before the first entry and one for every minute with a payment or
+    an open position. In between nothing changes.
+    """
+    paid = _payments(trades, strategy).select(
+        "run_id", clock.ceil_minute("ts").alias("seq"), "amount"
+    )
+    midnight = F.unix_date("mark_date").cast("bigint") * MINUTES_PER_DAY
+    held = marked_minutes(trades, bars).select(
+        "run_id", (midnight + F.col("minute")).alias("seq"), "value"
+    )
+    starts = (
+        trades.groupBy("run_id")
+        .agg(F.to_date(F.min("entry_time")).alias("mark_date"))
+        .select("run_id", midnight.alias("seq"))
+    )
+    minutes = materialize(
+        paid.unionByName(held, allowMissingColumns=True)
+        .unionByName(starts, allowMissingColumns=True)
+        .groupBy("run_id", "seq")
+        .agg(F.sum("amount").alias("amount"), sum_or_zero("value").alias("value"))
+        .withColumn(BLOCK, floor_div("seq", MINUTES_PER_DAY))
+    )
+    cash = strategy.initial_capital + F.col("paid")
+    return (
+        Series(["run_id"], ["seq"])
+        .with_total(minutes, "amount", "paid")
+        .withColumns({"ts": clock.minute_start("seq"), "cash": cash})
+        .select("run_id", "seq", "ts", "cash", (F.col("cash") + F.col("value")).alias("equity"))
+    )
+
+
+def marked_minutes(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ``value``, ``exposure`` and ``unrealized`` profit of each run's positions, by minute.
 
     A position is marked at the open of its symbol's bar of that very minute, else at its entry
-    price. Holdings are joined to one array of marks per day and only then spread over minutes, next
-    to the run's other holdings, so the minutes are summed before they would be shuffled.
+    price. Holdings are spread over minutes only once they lie next to the run's other holdings, so
+    the minutes are summed before they would be shuffled. Few marks are broadcast to them there;
+    otherwise each holding brings along the marks of just the minutes that it is held.
     """
     first, last, midnight = F.col("first"), F.col("last"), F.col("day") * MINUTES_PER_DAY
     days = F.sequence(floor_div(first, MINUTES_PER_DAY), floor_div(last, MINUTES_PER_DAY))
@@ -83,26 +125,43 @@ def exposure_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
             F.least(last - midnight, F.lit(MINUTES_PER_DAY - 1)).cast("int").alias("last"),
         )
     )
-    mark = F.coalesce(F.get("marks", F.col("minute") - clock.OPEN_MINUTE), "entry_price")
+    marks, key = materialize(_marks_by_minute(bars)), ["symbol", "mark_date"]
+    if fits_broadcast(trades.sparkSession, marks.count() * _MARKS_WIDTH):
+        origin = F.lit(clock.OPEN_MINUTE)
+        marked = holdings.hint("rebalance", *_RUN_DATE).join(F.broadcast(marks), key, "left")
+    else:
+        origin = F.greatest(first, F.lit(clock.OPEN_MINUTE))
+        length = F.greatest(last - origin + 1, F.lit(0))
+        marked = (
+            salted_join(holdings, marks, key, "left")
+            .withColumn("marks", F.slice("marks", origin - clock.OPEN_MINUTE + 1, length))
+            .hint("rebalance", *_RUN_DATE)
+        )
+    mark = F.coalesce(F.get("marks", F.col("minute") - origin), "entry_price")
     return (
-        join_lookup(holdings, _marks_by_minute(bars), ["symbol", "mark_date"], "left", width=40)
-        .hint("rebalance", "run_id", "mark_date")
-        .withColumn("minute", F.explode(F.sequence(first, last)))
-        .groupBy("run_id", "mark_date", "minute")
+        marked.withColumn("minute", F.explode(F.sequence(first, last)))
+        .groupBy(*_RUN_DATE, "minute")
         .agg(
+            F.sum(F.col("shares") * mark).alias("value"),
             F.sum(F.abs("shares") * mark).alias("exposure"),
             F.sum(F.col("shares") * (mark - F.col("entry_price"))).alias("unrealized"),
         )
-        .groupBy("run_id", "mark_date")
-        .agg(
-            F.count("*").cast("int").alias("minutes"),
-            F.max("exposure").alias("peak_exposure"),
-            F.avg("exposure").alias("mean_exposure"),
-            F.min("unrealized").alias("worst_unrealized"),
-        )
     )
 
 
+def _payments(trades: DataFrame, strategy: Strategy) -> DataFrame:
+    def payment(side: str, leg: str, factor: float) -> Column:
+        amount = F.col("shares") * F.col(f"{leg}_price") * factor
+        return F.struct(
+            F.lit(side).alias("side"), F.col(f"{leg}_time").alias("ts"), amount.alias("amount")
+        )
+
+    rate = strategy.cost_rate
+    legs = F.array(payment("buy", "entry", -(1 + rate)), payment("sell", "exit", 1 - rate))
+    priced = trades.dropna(subset=["entry_price", "exit_price"])
+    return priced.select("trade_id", "run_id", F.inline(legs))
+
+
 def _marks_by_minute(bars: DataFrame) -> DataFrame:
     """Per symbol and date, the positive opens in an array indexed by minutes since 09:30."""
 

@@ -1,7 +1,8 @@
-"""Settlement of a short list of offers against one cash balance, in the order of their signals.
+"""The cash recurrence: which of a short list of orders one balance pays for, and at what size.
 
-This is the only part of a backtest that has to be sequential, and the only one in Python. It sees
-a few dozen offers per day; :mod:`ebbline.operators.admission` proves that the others do not matter.
+This is the only part of a backtest that has to be sequential. Where each order would be sold is
+found before it, and trades and exposure are derived after it, both across the cluster. It sees a
+few dozen offers per day; :mod:`ebbline.operators.admission` proves that the others do not matter.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import Any
 
@@ -20,117 +21,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbline.operators.offers import RUN_DAY
+from ebbline.operators.offers import OFFER_KEY, RUN_DAY, with_settings
+from ebbline.operators.passage import exit_steps
 from ebbline.session import ship_with_tasks
 from ebbline.settings import MAX_CASH_SHARE, Strategy
 
 ship_with_tasks(__name__)
 
-# One row per run and day. ``carried`` and ``exposure`` value the open positions at the start and at
-# the end of each step. ``balances`` holds the opening balance and the one after each purchase or
-# intraday sale. ``trades`` is in order of sale.
+# One row per run and day. ``balances`` holds the opening balance and the one after each purchase or
+# intraday sale. ``purchases`` is in order of sale.
 LEDGER_SCHEMA = """
-    run_id bigint, trade_date date, closing_cash double,
-    carried array<double>, exposure array<double>,
+    run_id bigint, trade_date date, last_step int, closing_cash double,
     balances array<struct<bar_idx: int, list_pos: bigint, cash: double, open_positions: int>>,
-    trades array<struct<
-        symbol: string, entry_idx: int, entry_time: timestamp_ntz, entry_price: double,
-        z_score: double, shares: bigint, exit_idx: int, exit_time: timestamp_ntz, exit_price: double
-    >>
+    purchases array<struct<symbol: string, entry_idx: int, exit_idx: int, shares: bigint>>
 """
 
 
-class _Day:
-    """The account of one run during one day. Step number ``steps`` stands for the close."""
-
-    def __init__(self, strategy: Strategy, cash: float, steps: int, compounding: bool) -> None:
-        self.strategy, self.compounding, self.steps = strategy, compounding, steps
-        self.cash, self.open_positions = cash, 0
-        self.carried, self.exposure = np.zeros(steps), np.zeros(steps)
-        self.balances = [(-1, 0, cash, 0)]
-        self.trades: list[dict] = []
-
-    def settle(self, offers: Iterable[Any]) -> None:
-        """Work through the offers. Each waits in the queue with its next signal or its sale."""
-        queue = [(offer.signal_steps[0], offer.list_pos, offer, 0, None) for offer in offers]
-        heapq.heapify(queue)
-        valued_step, equity = None, self.strategy.initial_capital
-        while queue:
-            step, list_pos, offer, signal, trade = heapq.heappop(queue)
-            if self.compounding and step != valued_step and step < self.steps:
-                valued_step, equity = step, self.cash + self.carried[step]
-            if trade:
-                proceeds = trade["shares"] * trade["exit_price"] * (1 - self.strategy.cost_rate)
-                self._book(step, list_pos, proceeds, -1)
-                self.trades.append(trade)
-            elif shares := self._buy(offer, step, offer.signal_risks[signal], equity):
-                sale_step, trade = self._hold(offer, signal, shares)
-                heapq.heappush(queue, (sale_step, list_pos, offer, signal, trade))
-            elif (signal := signal + 1) < len(offer.signal_steps):
-                heapq.heappush(queue, (offer.signal_steps[signal], list_pos, offer, signal, None))
-
-    def _buy(self, offer: Any, step: int, risk: float, equity: float) -> int:
-        """Pay for a signal if the account can afford it; return the shares bought."""
-        strategy, price = self.strategy, float(offer.prices[step])
-        if self.open_positions == strategy.max_open_positions:
-            return 0
-        shares = strategy.order_shares(equity, price, risk)
-        cost = shares * price * (1 + strategy.cost_rate)
-        if shares == 0 or cost > MAX_CASH_SHARE * self.cash:
-            return 0
-        self._book(step, offer.list_pos, -cost, 1)
-        return shares
-
-    def _hold(self, offer: Any, signal: int, shares: int) -> tuple[int, dict]:
-        """Follow a purchase to its sale and value it on the way; return that step and the trade."""
-        entry = offer.signal_steps[signal]
-        price = offer.prices[entry]
-        move = (offer.prices[entry + 1 :] - price) / price
-        crossed = (move <= -self.strategy.stop_loss_pct) | (move >= self.strategy.take_profit_pct)
-        early = crossed.any()
-        sale = entry + 1 + crossed.argmax() if early else self.steps
-
-        marks = np.full(self.steps, price)
-        np.copyto(marks[: len(offer.prices)], offer.prices, where=offer.prices > 0)
-        self.exposure[entry:sale] += shares * marks[entry:sale]
-        self.carried[entry + 1 : sale + 1] += shares * marks[entry + 1 : sale + 1]
-        return sale, {
-            "symbol": offer.symbol,
-            "entry_idx": entry,
-            "entry_time": offer.times[entry],
-            "entry_price": price,
-            "z_score": offer.signal_zs[signal],
-            "shares": shares,
-            "exit_idx": sale if early else None,
-            "exit_time": offer.times[sale] if early else None,
-            "exit_price": offer.prices[sale] if early else offer.daily_close,
-        }
-
-    def _book(self, step: int, list_pos: int, amount: float, positions: int) -> None:
-        self.cash += amount
-        self.open_positions += positions
-        if step < self.steps:
-            self.balances.append((step, list_pos, self.cash, self.open_positions))
+def orders_of(
+    offers: DataFrame, strategies: Mapping[int, Strategy], compounding: bool
+) -> DataFrame:
+    """What the recurrence needs of each offer: per signal, when and at what price it would trade.
+
+    A sale at the close has the step after the last. With ``compounding``, orders are sized on the
+    value of what is held, so the offer's ``marks`` after its first signal come along.
+    """
+    close, first = F.col("last_step") + 1, F.col("signals")[0]["bar_idx"]
+    exits = exit_steps("prices", "signals.bar_idx", "stop_loss_pct", "take_profit_pct")
+    columns = {
+        "opening_cash": F.coalesce("opening_cash", "initial_capital"),
+        "steps": F.col("signals.bar_idx"),
+        "entry_prices": F.col("signals.fill_price"),
+        "risks": F.col("signals.risk_per_share"),
+        "sale_steps": F.transform("exits", lambda step: F.when(step < 0, close).otherwise(step)),
+        "sale_prices": F.transform(
+            "exits", lambda step: F.coalesce(F.get("prices", step), "daily_close")
+        ),
+        "marks": F.slice("prices", first + 2, close if compounding else 0),
+    }
+    return (
+        with_settings(offers, strategies)
+        .withColumn("exits", exits)
+        .withColumns(columns)
+        .select(*OFFER_KEY, "list_pos", "last_step", *columns)
+    )
 
 
 def settle(offers: DataFrame, strategies: Mapping[int, Strategy], compounding: bool) -> DataFrame:
     """The ledger (see ``LEDGER_SCHEMA``) that results if these offers are the only ones.
 
-    With ``compounding``, a run's days pass their cash on and orders are sized on current equity, so
-    a task streams through a run, one day at a time. Otherwise every day starts afresh and the days
-    are spread over tasks.
+    A day starts with its offers' ``opening_cash``, or with the initial capital if that is null.
+    With ``compounding`` only a run's first day does, and the others take over the cash, so a task
+    streams through a run, one day at a time. Otherwise the days are spread over tasks.
     """
     schema = StructType.fromDDL(LEDGER_SCHEMA)
     task = partial(_settle_days, dict(strategies), compounding, to_arrow_schema(schema))
     return (
-        offers.withColumns(
-            {
-                "signal_steps": F.col("signals.bar_idx"),
-                "signal_risks": F.col("signals.risk_per_share"),
-                "signal_zs": F.col("signals.z"),
-            }
-        )
-        .drop("signals")
+        orders_of(offers, strategies, compounding)
         .repartition(*(["run_id"] if compounding else RUN_DAY))
         .sortWithinPartitions(*RUN_DAY)
         .mapInArrow(task, schema)
@@ -143,23 +89,56 @@ def _settle_days(
     schema: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for run_id, run_offers in groupby(_offers(batches), attrgetter("run_id")):
-        strategy = strategies[run_id]
-        cash = strategy.initial_capital
-        for trade_date, day_offers in groupby(run_offers, attrgetter("trade_date")):
-            listed = list(day_offers)
-            day = _Day(strategy, cash, listed[0].last_step + 1, compounding)
-            day.settle(listed)
-            if compounding:
-                cash = day.cash
-            row = run_id, trade_date, day.cash, day.carried, day.exposure, day.balances, day.trades
+    orders = chain.from_iterable(batch.to_pandas().itertuples(index=False) for batch in batches)
+    for run_id, run_orders in groupby(orders, attrgetter("run_id")):
+        cash = None
+        for trade_date, day_orders in groupby(run_orders, attrgetter("trade_date")):
+            listed = list(day_orders)
+            if cash is None or not compounding:
+                cash = listed[0].opening_cash
+            cash, balances, purchases = _settle_day(listed, cash, strategies[run_id], compounding)
+            row = run_id, trade_date, listed[0].last_step, cash, balances, purchases
             yield pa.RecordBatch.from_struct_array(pa.array([row], pa.struct(schema)))
 
 
-def _offers(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    """The offers as named tuples. Signals are read one by one, which is faster from lists."""
-    for batch in batches:
-        frame = batch.to_pandas()
-        for name in ("signal_steps", "signal_risks"):
-            frame[name] = frame[name].map(np.ndarray.tolist)
-        yield from frame.itertuples(index=False)
+def _settle_day(
+    orders: list[Any], cash: float, strategy: Strategy, compounding: bool
+) -> tuple[float, list[tuple], list[tuple]]:
+    """Take payments in turn. Each symbol waits with its next signal or, once bought, its sale."""
+    close = orders[0].last_step + 1
+    held, held_value = 0, np.zeros(close + 1)
+    balances, purchases = [(-1, 0, cash, 0)], []
+    sized_step, equity = None, strategy.initial_capital
+    turns = sorted((int(order.steps[0]), order.list_pos, order, 0, 0) for order in orders)
+    while turns:
+        step, place, order, signal, shares = heapq.heappop(turns)
+        if compounding and step != sized_step:
+            sized_step, equity = step, cash + float(held_value[step])
+        if shares:
+            cash += shares * float(order.sale_prices[signal]) * (1 - strategy.cost_rate)
+            held -= 1
+            exit_idx = step if step < close else None
+            purchases.append((order.symbol, order.steps[signal], exit_idx, shares))
+        else:
+            price, sale = float(order.entry_prices[signal]), int(order.sale_steps[signal])
+            shares = strategy.order_shares(equity, price, float(order.risks[signal]))
+            cost = shares * price * (1 + strategy.cost_rate)
+            if not shares or cost > MAX_CASH_SHARE * cash or held == strategy.max_open_positions:
+                if (signal := signal + 1) < len(order.steps):
+                    heapq.heappush(turns, (int(order.steps[signal]), place, order, signal, 0))
+                continue
+            cash, held = cash - cost, held + 1
+            heapq.heappush(turns, (sale, place, order, signal, shares))
+            if compounding:
+                held_value[step + 1 : sale + 1] += shares * _marks(order, step, sale, price)
+        if step < close:
+            balances.append((step, place, cash, held))
+    return cash, balances, purchases
+
+
+def _marks(order: Any, entry: int, sale: int, price: float) -> np.ndarray:
+    """A share's value at each step after its entry up to its sale; the entry price if unknown."""
+    marks = np.full(sale - entry, price)
+    known = order.marks[entry - order.steps[0] :][: len(marks)]
+    np.copyto(marks[: len(known)], known, where=known > 0)
+    return marks

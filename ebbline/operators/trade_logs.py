@@ -27,6 +27,16 @@ REPORT_LAYOUT = {
     "DailySMAValue": "daily_sma",
     "ZScore": "z_score",
 }
+# The same for the detailed log, which adds the exit price and the shares.
+DETAIL_LAYOUT = {
+    "TimeOfSignal": "entry_time",
+    "Ticker": "symbol",
+    "EntryPrice": "entry_price",
+    "ExitPrice": "exit_price",
+    "RealizedPnL": "pnl",
+    "ZScore": "z_score",
+    "PositionSize": "shares",
+}
 HISTOGRAM_BINS = 50
 CHARTED_SYMBOLS = 32
 LISTED_TRADES = 40
@@ -75,6 +85,29 @@ def rule_breaches(log: DataFrame) -> DataFrame:
     )
 
 
+def with_defect(trades: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a trade cannot be valued over time; null if it can."""
+    reason = (
+        F.when(~is_positive("entry_price"), "bad_entry_price")
+        .when(~is_positive("exit_price"), "bad_exit_price")
+        .when(F.col("exit_time") <= F.col("entry_time"), "exit_not_after_entry")
+    )
+    return trades.withColumn("reason", reason)
+
+
+def usable_totals(trades: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
+    """Per run of :func:`with_defect` rows: the usable trades' figures, and those ``set_aside``."""
+    usable = F.col("reason").isNull()
+    turnover = F.col("shares") * (F.col("entry_price") + F.col("exit_price"))
+    return trades.groupBy("run_id").agg(
+        F.count_if(usable).alias("trades"),
+        F.count("reason").alias("set_aside"),
+        F.sum(F.when(usable, F.col("pnl"))).alias("pnl"),
+        F.sum(F.when(usable, strategy.cost_rate * turnover)).alias("costs"),
+        F.try_divide(F.count_if(usable & (F.col("pnl") > 0)), F.count_if(usable)).alias("win_rate"),
+    )
+
+
 def trade_costs(trades: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """Each trade's profit before costs, and after them under the rate and the per-share model."""
     entry, exit_ = F.col("entry_price"), F.col("exit_price")
@@ -176,23 +209,29 @@ def trade_report(trades: DataFrame, trend: DataFrame, strategy: Strategy = DEFAU
     )
 
 
-def chart_frames(trades: DataFrame, closes: DataFrame, symbols: int = CHARTED_SYMBOLS) -> DataFrame:
+def trade_details(trades: DataFrame) -> DataFrame:
+    """``trade_id``, ``run_id`` and the detailed log's columns."""
+    shown = [F.col(old).alias(new) for new, old in DETAIL_LAYOUT.items()]
+    return trades.select("trade_id", "run_id", *shown)
+
+
+def chart_frames(trades: DataFrame, closes: DataFrame, symbols: int | None = None) -> DataFrame:
     """Points of each run's charts: the daily ``close`` line and ``entry`` and ``exit`` markers.
 
-    A run charts its first symbols in alphabetical order, over the days on which it entered trades.
-    Prices that are missing or not positive would draw spikes and are left out.
+    A run charts all its symbols, or the first ``symbols`` in alphabetical order, over the days on
+    which it entered trades. Prices that are missing or not positive would draw spikes and are left
+    out.
     """
     chart = ["run_id", "symbol"]
     entered = F.to_date("entry_time")
     trades = materialize(trades)
     spans = trades.groupBy("run_id").agg(F.min(entered).alias("from"), F.max(entered).alias("to"))
-    charted_days = (
-        trades.select(*chart)
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy("symbol")))
-        .where(F.col("place") <= symbols)
-        .join(spans, "run_id")
-        .select(*chart, F.explode(F.sequence("from", "to")).alias("trade_date"))
+    charted = trades.select(*chart).distinct()
+    if symbols is not None:
+        place = F.row_number().over(Window.partitionBy("run_id").orderBy("symbol"))
+        charted = charted.withColumn("place", place).where(F.col("place") <= symbols)
+    charted_days = charted.join(spans, "run_id").select(
+        *chart, F.explode(F.sequence("from", "to")).alias("trade_date")
     )
     lines = materialize(
         join_lookup(charted_days, closes.where(is_positive("daily_close")), SESSION).select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from ebbline.operators import daily
 from ebbline.operators.backtest import Backtest
 from ebbline.operators.sessions import BAR_KEY
+from ebbline.plans.market import liquid_symbols
 from ebbline.session import materialize, output_dir
-from ebbline.settings import DEFAULT, RUN_MODES, Period, Strategy, period_of
-from ebbline.sources import catalog, configs
+from ebbline.settings import DEFAULT, LOW_CASH_LEVELS, RUN_MODES, Period, Strategy, period_of
+from ebbline.sources import catalog, configs, files
 from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.exports import save_csv, save_table
 from ebbline.sources.tables import read_table
 
 __all__ = [
     "backtest_run",
+    "watchlist_backtest",
+    "low_cash_warnings",
     "portfolio_snapshots",
     "backtest_diagnostics",
     "backtest_summary",
@@ -40,6 +43,7 @@ DEFAULT_STOP = date(2024, 1, 9)
 
 _PERFORMANCE = ["final_capital", "total_return", "annualized_return", "max_drawdown", "sharpe"]
 SUMMARY_COLUMNS = ["initial_capital", *_PERFORMANCE, "trades", "win_rate", "avg_win", "avg_loss"]
+_RUN_TABLES = ("trade_log", "history", "diagnostics", "daily_trend")
 _SNAPSHOT = ["seq", "kind", "ts", "cash", "open_positions", "gross_exposure", "equity", "capacity"]
 _SWEEP_SCHEMA = "config_id bigint, trade_date date, trades bigint, pnl_net double, equity double"
 
@@ -58,47 +62,107 @@ def backtest_run(
     Also writes the portfolio history, the diagnostic counters and the daily trend. The date range
     is ``strategy.period``; ``universe`` defaults to the data folder's.
     """
-    backtest = load_backtest(spark, data_dir, strategy, universe)
-    return save_run(backtest, output_dir(spark, out_dir, "backtest"))
+    out_dir = output_dir(spark, out_dir, "backtest")
+    files.require_unused(spark, *[f"{out_dir}/{name}" for name in _RUN_TABLES])
+    return save_run(load_backtest(spark, data_dir, strategy, universe), out_dir)
+
+
+def watchlist_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
+    """Screen the universe for liquid symbols over the period, and backtest only that watchlist.
+
+    Writes the watchlist, and all that ``backtest_run`` writes.
+    """
+    out_dir = output_dir(spark, out_dir, "backtest")
+    files.require_unused(spark, *[f"{out_dir}/{name}" for name in ("watchlist", *_RUN_TABLES)])
+    liquid = liquid_symbols(spark, data_dir, period=strategy.period, universe=universe)
+    watchlist = save_table(liquid, f"{out_dir}/watchlist").select("symbol", "list_pos")
+    return backtest_run(spark, data_dir, out_dir, strategy, watchlist)
+
+
+def low_cash_warnings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+    levels: Sequence[float] = LOW_CASH_LEVELS,
+) -> DataFrame:
+    """Warn of every step that leaves cash below 1% or 10% of the capital; show each day's low.
+
+    Writes each warning with its level, day, step and cash. Warnings never change a trade.
+    """
+    folder = f"{output_dir(spark, out_dir, 'backtest')}/cash_warnings"
+    files.require_unused(spark, folder)
+    checks = load_backtest(spark, data_dir, strategy, universe).cash_checks(levels)
+    if count := save_table(checks.where("warns").drop("run_id", "warns"), folder).count():
+        _log.warning("cash ran low; see the %d warnings in %s", count, folder)
+    warned_at = F.when(F.col("warns"), F.col("bar_idx"))
+    return checks.groupBy("level", "trade_date").agg(
+        F.min("cash").alias("least_cash"),
+        F.count(warned_at).alias("warnings"),
+        F.min(warned_at).alias("first_step"),
+        F.min_by("ts", warned_at).alias("first_ts"),
+    )
 
 
 def portfolio_snapshots(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Mark the portfolio to market after every step: cash, positions, exposure and equity."""
-    return load_backtest(spark, data_dir, strategy).snapshots.select(*_SNAPSHOT)
+    return load_backtest(spark, data_dir, strategy, universe).snapshots.select(*_SNAPSHOT)
 
 
 def backtest_diagnostics(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Count why the backtest did or did not trade: entries, exits, failed gates and refusals."""
-    return load_backtest(spark, data_dir, strategy).diagnostics()
+    return load_backtest(spark, data_dir, strategy, universe).diagnostics()
 
 
-def backtest_summary(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def backtest_summary(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Give the headline results: capital, return, drawdown, Sharpe ratio and trade statistics."""
-    return load_backtest(spark, data_dir, strategy).summary().select(*SUMMARY_COLUMNS)
+    return load_backtest(spark, data_dir, strategy, universe).summary().select(*SUMMARY_COLUMNS)
 
 
 def backtest_run_modes(
     spark: SparkSession,
     data_dir: str,
-    run_modes: str | Sequence[str] = tuple(RUN_MODES),
+    run_modes: str | Sequence[str] | Mapping[str, Period] = tuple(RUN_MODES),
     strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
-    """Backtest each named date preset and compare them. An unknown name means the full year."""
+    """Backtest each named date preset and compare them. An unknown name means the full year.
+
+    A mapping names periods of the caller's own, in any year.
+    """
     names = [run_modes] if isinstance(run_modes, str) else list(run_modes)
-    periods = [period_of(name) for name in names]
+    periods = list(run_modes.values() if isinstance(run_modes, Mapping) else map(period_of, names))
     backtest = Backtest(
-        load_bars(spark, data_dir, Period.covering(periods)),
-        load_universe(spark, data_dir),
+        load_bars(spark, data_dir, Period.covering(periods), universe),
+        load_universe(spark, data_dir, universe),
         {run_id: strategy.over(period) for run_id, period in enumerate(periods)},
     )
     run_mode = F.get(F.lit(names), F.col("run_id").cast("int")).alias("run_mode")
     return (
         backtest.summary()
-        .join(backtest.accounts.runs, "run_id")
+        .join(backtest.runs, "run_id")
         .select(run_mode, "start_date", "end_date", "trades", *_PERFORMANCE)
     )
 
@@ -109,6 +173,7 @@ def backtest_resume(
     out_dir: str | None = None,
     strategy: Strategy = DEFAULT,
     stops: Sequence[date] = (DEFAULT_STOP,),
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest in stages, saving the state at each stop, and return the daily ledger.
 
@@ -116,40 +181,57 @@ def backtest_resume(
     """
     out_dir = output_dir(spark, out_dir, "backtest")
     for stop in (*stops, strategy.period.end):
-        advance_backtest(spark, data_dir, out_dir, stop, strategy)
+        advance_backtest(spark, data_dir, out_dir, stop, strategy, universe)
     return catalog.ledger_table(spark, out_dir).read().drop("year")
 
 
-def daily_admission(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def daily_admission(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Decide which signals a cash-limited portfolio can afford, with each day a fresh start."""
-    attempts = load_backtest(spark, data_dir, strategy, compounding=False).accounts.attempts()
+    backtest = load_backtest(spark, data_dir, strategy, universe, compounding=False)
+    attempts = backtest.accounts.attempts()
     return attempts.select(*BAR_KEY, "shares", "cost", "cash_before", "outcome")
 
 
 def compounded_equity(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Chain the results of independent, cash-limited days into a compounded equity curve."""
-    days = load_backtest(spark, data_dir, strategy, compounding=False).days
+    days = load_backtest(spark, data_dir, strategy, universe, compounding=False).days
     return days.select("trade_date", "trades", "pnl_net", "day_return", "equity")
 
 
-def scenario_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scenario_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period | None = None,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Backtest all saved scenarios, each with its own dates, windows, gates, costs and limits.
 
     Days are independent and then compounded. Writes each scenario's trades, and lists the invalid
-    scenarios, which are skipped, with their problem.
+    scenarios, which are skipped, with their problem. A ``period`` replaces the scenarios' dates.
     """
     out_dir = output_dir(spark, out_dir, "scenarios")
+    files.require_unused(spark, f"{out_dir}/invalid_scenarios", f"{out_dir}/trade_log")
     resolved = materialize(configs.resolve_configs(read_table(spark, data_dir, "run_configs")))
     invalid = resolved.where(~F.col("valid")).select("config_id", "problem")
     if skipped := save_csv(invalid, f"{out_dir}/invalid_scenarios").count():
         _log.warning("skipped %d invalid scenarios; see %s/invalid_scenarios", skipped, out_dir)
 
-    universe, results = load_universe(spark, data_dir), []
+    universe, results = load_universe(spark, data_dir, universe), []
     for strategies in configs.strategy_batches(resolved, SCENARIOS_PER_PASS):
-        period = Period.covering([strategy.period for strategy in strategies.values()])
-        bars = load_bars(spark, data_dir, period)
+        strategies = {run: own.over(period or own.period) for run, own in strategies.items()}
+        dates = Period.covering([strategy.period for strategy in strategies.values()])
+        bars = load_bars(spark, data_dir, dates, universe)
         sweep = Backtest(bars, universe, strategies, compounding=False)
         log = sweep.trades.withColumnRenamed("run_id", "config_id").hint("rebalance", "config_id")
         log.write.partitionBy("config_id").parquet(f"{out_dir}/trade_log", mode="append")
@@ -175,16 +257,19 @@ def load_backtest(
 
 def save_run(backtest: Backtest, out_dir: str) -> DataFrame:
     """Write a single run's trade log, history, counters and daily trend; return the trade log."""
-    log = save_table(backtest.trades, f"{out_dir}/trade_log")
-    save_table(backtest.snapshots, f"{out_dir}/history")
-    save_table(backtest.diagnostics(), f"{out_dir}/diagnostics")
     trend = daily.calendar_trend(backtest.closes, backtest.strategies[0])
-    save_table(trend, f"{out_dir}/daily_trend")
+    tables = backtest.trades, backtest.snapshots, backtest.diagnostics(), trend
+    log, *_ = [save_table(rows, f"{out_dir}/{name}") for name, rows in zip(_RUN_TABLES, tables)]
     return log.drop("run_id", "trade_id", "pnl_net")
 
 
 def advance_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str, through: date, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    through: date,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> None:
     """Backtest the weekdays up to ``through`` that the state in ``out_dir`` has not finished.
 
@@ -208,7 +293,7 @@ def advance_backtest(
         return
     warm_up = calendar[max(0, calendar.index(days[0]) - strategy.daily_trend_window + 1)]
     stage = replace(strategy, period=Period(warm_up, days[-1]), initial_capital=state["cash"])
-    backtest = load_backtest(spark, data_dir, stage)
+    backtest = load_backtest(spark, data_dir, stage, universe)
 
     catalog.trade_table(spark, out_dir).replace(backtest.trades, unfinished)
     results = materialize(backtest.days.where(F.col("trade_date") >= days[0]))

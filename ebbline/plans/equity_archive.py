@@ -1,4 +1,8 @@
-"""Jobs on the archived portfolio histories and exported equity files of earlier runs."""
+"""Jobs on the archived portfolio histories and exported equity files of earlier runs.
+
+The jobs on exported files read the table ``equity_curves``. Given a ``curve_file``, which is a CSV
+file or a folder of them with the time first and the equity second, they read that as run 0 instead.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
-from ebbline.operators import charts, curves, equity, risk
+from ebbline.operators import bootstrap, charts, curves, equity, pages, risk
 from ebbline.operators.tear_sheet import sheet_tables
 from ebbline.session import materialize, output_dir
 from ebbline.sources import catalog, files
-from ebbline.sources.exports import read_equity_export, save_csv, save_table
+from ebbline.sources.exports import read_equity_export, save_csv, save_pages, save_table
 from ebbline.sources.tables import read_table
 
 __all__ = [
@@ -29,7 +33,9 @@ __all__ = [
     "benchmark_relative_curve",
     "benchmark_stats",
     "drawdown_budget_scale",
+    "performance_intervals",
     "tear_sheet",
+    "tear_sheet_pages",
 ]
 
 # The names under which the summary file lists a run's figures.
@@ -69,69 +75,100 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each run's minute-by-minute equity curve as SVG."""
-    return charts.equity_charts(equity.minute_grid(materialize(_spans(spark, data_dir))))
+    return charts.equity_charts(materialize(equity.span_ends(_spans(spark, data_dir))))
 
 
-def equity_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_returns(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
     """Derive line-to-line returns from exported equity files, dropping undefined ones."""
-    lines = curves.with_line_returns(load_curves(spark, data_dir))
+    lines = curves.with_line_returns(load_curves(spark, data_dir, curve_file))
     return lines.where(F.col("ret").isNotNull()).select("run_id", "line_no", "ts", "ret")
 
 
-def analysis_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analysis_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, curve_file: str | None = None
+) -> DataFrame:
     """Summarize each exported equity file and write the figures as name and value rows."""
-    lines = load_curves(spark, data_dir)
-    return save_summaries(lines, output_dir(spark, out_dir, "analysis"))
+    out_dir = output_dir(spark, out_dir, "analysis")
+    files.require_unused(spark, f"{out_dir}/performance_summary")
+    return save_summaries(load_curves(spark, data_dir, curve_file), out_dir)
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
     """Resample exported equity curves to one clean value and return per day."""
-    return curves.daily_returns(load_curves(spark, data_dir))
+    return curves.daily_returns(load_curves(spark, data_dir, curve_file))
 
 
-def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_metrics(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
     """Compute each run's daily risk figures: volatility, Sharpe, Sortino and drawdown."""
-    return risk.risk_metrics(daily_returns(spark, data_dir))
+    return risk.risk_metrics(daily_returns(spark, data_dir, curve_file))
 
 
-def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_returns(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
     """Tabulate each run's monthly returns and its share of profitable months."""
-    months = curves.period_returns(daily_returns(spark, data_dir), "month")
+    months = curves.period_returns(daily_returns(spark, data_dir, curve_file), "month")
     return months.withColumnRenamed("period_start", "month_start")
 
 
-def drawdown_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_periods(
+    spark: SparkSession, data_dir: str, curve_file: str | None = None
+) -> DataFrame:
     """List every drawdown of each run with its start, trough, recovery, depth and length."""
-    return risk.drawdown_periods(daily_returns(spark, data_dir))
+    return risk.drawdown_periods(daily_returns(spark, data_dir, curve_file))
 
 
-def rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_performance(
+    spark: SparkSession, data_dir: str, curve_file: str | None = None
+) -> DataFrame:
     """Follow each run's return, volatility and Sharpe ratio over a rolling 21 days."""
-    return risk.rolling_performance(daily_returns(spark, data_dir))
+    return risk.rolling_performance(daily_returns(spark, data_dir, curve_file))
 
 
-def benchmark_relative_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_relative_curve(
+    spark: SparkSession, data_dir: str, curve_file: str | None = None
+) -> DataFrame:
     """Align each run's daily returns and growth with the market benchmark."""
-    return risk.relative_curve(daily_returns(spark, data_dir), load_benchmark(spark, data_dir))
+    days = daily_returns(spark, data_dir, curve_file)
+    return risk.relative_curve(days, load_benchmark(spark, data_dir))
 
 
-def benchmark_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_stats(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
     """Measure each run's excess return, correlation, beta and alpha against the benchmark."""
-    return risk.benchmark_statistics(benchmark_relative_curve(spark, data_dir))
+    return risk.benchmark_statistics(benchmark_relative_curve(spark, data_dir, curve_file))
 
 
-def drawdown_budget_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_budget_scale(
+    spark: SparkSession, data_dir: str, curve_file: str | None = None
+) -> DataFrame:
     """Find the factor on each run's positions at which its worst drawdown is exactly 2%."""
-    return risk.drawdown_budget_scale(daily_returns(spark, data_dir))
+    return risk.drawdown_budget_scale(daily_returns(spark, data_dir, curve_file))
+
 
+def performance_intervals(
+    spark: SparkSession, data_dir: str, curve_file: str | None = None
+) -> DataFrame:
+    """Test how much could be luck: 90% resampling intervals of return, Sharpe and drawdown."""
+    return bootstrap.performance_intervals(daily_returns(spark, data_dir, curve_file))
 
-def tear_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def tear_sheet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, curve_file: str | None = None
+) -> DataFrame:
     """Write every table of each run's performance tear sheet, set against the benchmark."""
-    lines = load_curves(spark, data_dir)
+    lines = load_curves(spark, data_dir, curve_file)
     out_dir = output_dir(spark, out_dir, "analysis")
+    files.require_unused(spark, f"{out_dir}/tear_sheet")
     return save_tear_sheet(lines, load_benchmark(spark, data_dir), out_dir)
 
 
+def tear_sheet_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, curve_file: str | None = None
+) -> DataFrame:
+    """Write each run's tear sheet as ``pages/<run_id>.html``, with tables and benchmark plots."""
+    lines = load_curves(spark, data_dir, curve_file)
+    out_dir = output_dir(spark, out_dir, "analysis")
+    return save_sheet_pages(lines, load_benchmark(spark, data_dir), out_dir)
+
+
 def save_summaries(lines: DataFrame, out_dir: str) -> DataFrame:
     """Summarize curves in the layout of ``equity_curves``, and write the figures as CSV."""
     summaries = materialize(curves.file_summaries(lines))
@@ -148,11 +185,20 @@ def save_tear_sheet(lines: DataFrame, benchmark: DataFrame, out_dir: str) -> Dat
     return save_table(sheet, f"{out_dir}/tear_sheet", "section")
 
 
-def load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's own exported CSV curve, as run 0, if it has one; else the archive's lines."""
-    for name in ("equity_curve", "equity_curve.csv"):
-        if files.exists(spark, f"{data_dir}/{name}"):
-            return read_equity_export(spark, f"{data_dir}/{name}")
+def save_sheet_pages(lines: DataFrame, benchmark: DataFrame, out_dir: str) -> DataFrame:
+    """Write a page for each curve in the layout of ``equity_curves``, and return the pages."""
+    files.require_unused(lines.sparkSession, f"{out_dir}/pages")
+    days = materialize(curves.daily_returns(lines))
+    tables = sheet_tables(days, benchmark), risk.relative_curve(days, benchmark)
+    drawn = materialize(pages.sheet_pages(*map(materialize, tables)))
+    save_pages(drawn, f"{out_dir}/pages")
+    return drawn
+
+
+def load_curves(spark: SparkSession, data_dir: str, curve_file: str | None = None) -> DataFrame:
+    """The lines of the given export, or else those of the archive."""
+    if curve_file:
+        return read_equity_export(spark, str(curve_file))
     return read_table(spark, data_dir, "equity_curves")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.operators import daily, indicators, quality, resample
 from ebbline.operators.sessions import BAR_KEY, SESSION, join_sessions
 from ebbline.session import broadcast_if_small, output_dir
-from ebbline.settings import DEFAULT, RUN_MODES, Strategy
+from ebbline.settings import DEFAULT, FULL_YEAR, RUN_MODES, Period, Strategy
 from ebbline.sources import catalog
 from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.tables import read_table
@@ -30,44 +30,90 @@ __all__ = [
 LIQUID_DAILY_VOLUME = 1_000_000
 
 
-def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bars(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Reduce minute bars to one row per symbol and day, with the close and the median volume."""
-    return daily.daily_bars(load_bars(spark, data_dir)).drop("first_ts", "last_ts")
+    bars = load_bars(spark, data_dir, period, universe)
+    return daily.daily_bars(bars).drop("first_ts", "last_ts")
 
 
-def daily_trend(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def daily_trend(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Give each symbol's moving average on every weekday, and whether it closed above it."""
-    closes = daily.session_closes(load_bars(spark, data_dir, strategy.period))
+    closes = daily.session_closes(load_bars(spark, data_dir, strategy.period, universe))
     return daily.calendar_trend(closes, strategy)
 
 
-def session_windows(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def session_windows(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Find each day's tradable bar positions and count the slots that lack a next bar."""
-    closes = daily.session_closes(load_bars(spark, data_dir, strategy.period))
-    return daily.session_windows(closes, load_universe(spark, data_dir), strategy)
+    closes = daily.session_closes(load_bars(spark, data_dir, strategy.period, universe))
+    return daily.session_windows(closes, load_universe(spark, data_dir, universe), strategy)
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each symbol covers each date preset, and when its trend has warmed up."""
-    return daily.calendar_coverage(daily.session_closes(load_bars(spark, data_dir)), RUN_MODES)
-
-
-def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
+    """Show how well each symbol covers each date preset, and when its trend has warmed up.
+
+    The presets inside the period are shown. A period that is no preset is shown as ``CUSTOM``.
+    """
+    presets = {
+        name: preset
+        for name, preset in RUN_MODES.items()
+        if Period.covering([preset, period]) == period
+    }
+    if period not in presets.values():
+        presets["CUSTOM"] = period
+    closes = daily.session_closes(load_bars(spark, data_dir, period, universe))
+    return daily.calendar_coverage(closes, presets)
+
+
+def bar_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """List the stretches of session minutes in which a symbol has no usable price."""
-    return quality.price_gaps(load_bars(spark, data_dir))
+    return quality.price_gaps(load_bars(spark, data_dir, period, universe))
 
 
 def liquid_symbols(
-    spark: SparkSession, data_dir: str, min_volume: float = LIQUID_DAILY_VOLUME
+    spark: SparkSession,
+    data_dir: str,
+    min_volume: float = LIQUID_DAILY_VOLUME,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Screen for symbols that trade over a million shares a day. The result is a universe."""
-    days = daily.daily_bars(load_bars(spark, data_dir))
-    return daily.liquid_symbols(days, load_universe(spark, data_dir), min_volume)
+    days = daily.daily_bars(load_bars(spark, data_dir, period, universe))
+    return daily.liquid_symbols(days, load_universe(spark, data_dir, universe), min_volume)
 
 
-def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def five_minute_bars(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Resample minute bars to five minutes, ignoring zero and missing prices."""
-    return resample.resample_bars(load_bars(spark, data_dir), 5)
+    return resample.resample_bars(load_bars(spark, data_dir, period, universe), 5)
 
 
 def synchronized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,31 +121,51 @@ def synchronized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.synchronized_prices(read_table(spark, data_dir, "ticks"))
 
 
-def bar_zscores(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def bar_zscores(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Score how far each close lies from its rolling mean, in standard deviations."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     scored = indicators.with_zscore(bars, strategy.intraday_lookback)
     return scored.select(*BAR_KEY, "roll_mean", "roll_std", "z")
 
 
-def bar_volatility(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def bar_volatility(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Compute each bar's true range, its rolling average and the relative volatility."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     measured = indicators.with_volatility(bars, strategy.atr_window)
     return measured.select(*BAR_KEY, "true_range", "atr", "volatility")
 
 
-def bar_returns_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_returns_volume(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Compute each bar's return and its rolling average volume."""
-    bars = indicators.with_return(indicators.with_recent_volume(load_bars(spark, data_dir)))
+    bars = load_bars(spark, data_dir, period, universe)
+    bars = indicators.with_return(indicators.with_recent_volume(bars))
     return bars.select(*BAR_KEY, "ret", "vol15")
 
 
 def indicator_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Store every bar with all its indicators and its day's trend. A rerun replaces its days."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     trend = daily.with_trend(daily.session_closes(bars), strategy.daily_trend_window)
     enriched = (
         join_sessions(bars, broadcast_if_small(trend.select(*SESSION, "daily_close", "daily_sma")))

@@ -8,71 +8,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
-from ebbline.operators import charts, daily, trade_logs
+from ebbline.operators import charts, daily, equity, pages, trade_logs
 from ebbline.operators.backtest import COUNTERS, Backtest
 from ebbline.plans import equity_archive
 from ebbline.plans.backtests import SUMMARY_COLUMNS, load_backtest
 from ebbline.session import materialize, output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import files
-from ebbline.sources.exports import save_csv
+from ebbline.sources.exports import read_equity_export, save_csv
 
 __all__ = [
     "backtest_equity_curve",
     "backtest_report",
+    "backtest_trade_details",
     "backtest_page",
     "backtest_tear_sheet",
 ]
 
-_PAGE = """<!DOCTYPE html>
-<html lang="en"><head><meta charset="utf-8"/><title>{title}</title><style>
-body {{ font: 14px sans-serif; color: #333; max-width: 1020px; margin: 2em auto }}
-section {{ margin: 2em 0; break-inside: avoid }}
-table {{ border-collapse: collapse }}
-th, td {{ padding: 2px 8px; text-align: right; border-bottom: 1px solid #ddd }}
-</style></head><body><h1>{title}</h1>
-{sections}
-</body></html>
-"""
-
 
 def backtest_equity_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Export the backtest's minute-by-minute equity curve as the CSV that the analysis reads."""
-    curve = materialize(load_backtest(spark, data_dir, strategy).equity_curve().drop("run_id"))
-    return save_csv(curve.orderBy("ts"), f"{output_dir(spark, out_dir, 'backtest')}/equity_curve")
+    folder = _new_output(spark, out_dir, "equity_curve")
+    curve = load_backtest(spark, data_dir, strategy, universe).equity_curve().drop("run_id")
+    return save_csv(materialize(curve).orderBy("ts"), folder)
 
 
 def backtest_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Run the backtest and write its report package as CSV, led by the trade report.
 
-    The package also holds the summary, the counters, the profit histogram, the chart data and the
-    first 40 trades. Returns the eight-column trade report as read back.
+    The package also holds the detailed log, the summary, the counters, the profit histogram, the
+    chart data and the first 40 trades. Returns the eight-column trade report as read back.
     """
-    folder = f"{output_dir(spark, out_dir, 'backtest')}/report"
-    tables = report_tables(load_backtest(spark, data_dir, strategy))
+    folder = _new_output(spark, out_dir, "report")
+    tables = report_tables(load_backtest(spark, data_dir, strategy, universe))
     for name, rows in tables.items():
         tables[name] = save_csv(rows.drop("run_id"), f"{folder}/{name}")
     return tables["trades"]
 
 
+def backtest_trade_details(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
+    """Run the backtest and export its trades as CSV with exit price and position size.
+
+    The eight-column trade report of the same run is written beside it.
+    """
+    folder = _new_output(spark, out_dir, "report")
+    tables = trade_tables(load_backtest(spark, data_dir, strategy, universe))
+    saved = {name: save_csv(_as_listed(rows), f"{folder}/{name}") for name, rows in tables.items()}
+    return saved["trade_details"]
+
+
 def backtest_page(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Run the backtest and write ``report.html``, a printable page of its tables and charts.
 
-    Returns the page's sections. There are at most 37, each bounded in size.
+    Returns the page's sections. There are at most 37, each bounded in size: the page charts the
+    first 32 traded symbols, and says of how many.
     """
-    backtest = load_backtest(spark, data_dir, strategy)
+    file = _new_output(spark, out_dir, "report.html")
+    backtest = load_backtest(spark, data_dir, strategy, universe)
     tables = report_tables(backtest)
+    curve = materialize(equity.span_ends(equity.flat_spans(backtest.snapshots)))
     counter_order = F.array_position(F.lit(list(COUNTERS)), F.col("reason"))
     parts = {
         "summary": charts.html_tables(tables["summary"], F.col("run_id")),
         "counters": charts.html_tables(tables["counters"], counter_order),
-        "equity": charts.equity_charts(materialize(backtest.equity_curve())),
+        "equity": charts.equity_charts(curve),
         "pnl_histogram": charts.histogram_charts(tables["pnl_histogram"]),
         "charts": charts.trade_charts(tables["charts"]),
         "first_trades": charts.html_tables(tables["first_trades"], F.col("place")),
@@ -87,40 +110,65 @@ def backtest_page(
         for place, (name, part) in enumerate(parts.items(), start=1)
     ]
     page = materialize(reduce(DataFrame.union, sections))
-    body = [f"<section>{row.html}</section>" for row in page.orderBy("place", "symbol").collect()]
+    shown = page.orderBy("place", "symbol").collect()
+    charted = sum(row.section == "charts" for row in shown)
+    traded = backtest.trades.select("symbol").distinct().count()
+    body = [f"<p>Charts show {charted} of {traded} traded symbols.</p>"]
+    body += [f"<section>{row.html}</section>" for row in shown]
     title = f"Backtest, {strategy.period.start} to {strategy.period.end}"
-    html = _PAGE.format(title=title, sections="\n".join(body))
-    files.write_text(spark, f"{output_dir(spark, out_dir, 'backtest')}/report.html", html)
+    files.write_text(spark, file, pages.PAGE % (title, title, "\n".join(body)))
     return page
 
 
 def backtest_tear_sheet(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Run the backtest, export its curve, and analyze that file: summary and full tear sheet.
 
     The tear sheet leaves the curve's weekends out, because it annualizes by trading days.
     """
     out_dir = output_dir(spark, out_dir, "backtest")
-    backtest_equity_curve(spark, data_dir, out_dir, strategy)
-    lines = materialize(equity_archive.load_curves(spark, out_dir))
+    files.require_unused(spark, f"{out_dir}/performance_summary", f"{out_dir}/tear_sheet")
+    backtest_equity_curve(spark, data_dir, out_dir, strategy, universe)
+    lines = materialize(read_equity_export(spark, f"{out_dir}/equity_curve"))
     equity_archive.save_summaries(lines, out_dir)
     weekdays = lines.where(clock.is_weekday(F.to_date("ts")))
     benchmark = equity_archive.load_benchmark(spark, data_dir)
     return equity_archive.save_tear_sheet(weekdays, benchmark, out_dir)
 
 
-def report_tables(backtest: Backtest) -> dict[str, DataFrame]:
-    """The tables of a single run's report, by name."""
+def trade_tables(backtest: Backtest) -> dict[str, DataFrame]:
+    """A single run's trade report and detailed log, by name, with ``trade_id`` and ``run_id``."""
     strategy, log = backtest.strategies[0], backtest.trades
-    layout = ["run_id", *trade_logs.REPORT_LAYOUT]
     trend = daily.with_trend(backtest.closes, strategy.daily_trend_window)
-    report = materialize(trade_logs.trade_report(log, trend, strategy))
     return {
-        "trades": report.orderBy("trade_id").select(*layout),
+        "trades": materialize(trade_logs.trade_report(log, trend, strategy)),
+        "trade_details": trade_logs.trade_details(log),
+    }
+
+
+def report_tables(backtest: Backtest) -> dict[str, DataFrame]:
+    """The tables of a single run's report, by name."""
+    log, listings = backtest.trades, trade_tables(backtest)
+    first = trade_logs.first_trades(listings["trades"])
+    return {name: _as_listed(rows) for name, rows in listings.items()} | {
         "summary": backtest.summary().select("run_id", *SUMMARY_COLUMNS),
         "counters": backtest.diagnostics().withColumn("run_id", F.lit(0)),
         "pnl_histogram": trade_logs.pnl_histogram(log),
-        "charts": trade_logs.chart_frames(log, backtest.closes),
-        "first_trades": trade_logs.first_trades(report).select("place", *layout),
+        "charts": trade_logs.chart_frames(log, backtest.closes, trade_logs.CHARTED_SYMBOLS),
+        "first_trades": first.select("place", "run_id", *trade_logs.REPORT_LAYOUT),
     }
+
+
+def _as_listed(trades: DataFrame) -> DataFrame:
+    return trades.orderBy("trade_id").drop("trade_id", "run_id")
+
+
+def _new_output(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    target = f"{output_dir(spark, out_dir, 'backtest')}/{name}"
+    files.require_unused(spark, target)
+    return target

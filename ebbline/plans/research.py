@@ -11,7 +11,7 @@ from ebbline.operators import daily, indicators, markov, regimes, research, sign
 from ebbline.operators.sessions import SESSION
 from ebbline.plans.strategies import uptrend_steps
 from ebbline.session import materialize, output_dir
-from ebbline.settings import DEFAULT, Strategy
+from ebbline.settings import DEFAULT, FULL_YEAR, Period, Strategy
 from ebbline.sources import files
 from ebbline.sources.bars import load_bars
 
@@ -30,70 +30,123 @@ __all__ = [
 ]
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Test how robust each symbol's results are to the entry threshold."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     return research.threshold_results(_swept_trades(bars, strategy))
 
 
-def stop_target_grid(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def stop_target_grid(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Compare stop-loss and profit-target levels on the same entries."""
-    return research.stop_target_grid(uptrend_steps(spark, data_dir, strategy), strategy=strategy)
+    steps = uptrend_steps(spark, data_dir, strategy, universe)
+    return research.stop_target_grid(steps, strategy=strategy)
 
 
 def walk_forward_threshold(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Choose each symbol's threshold from its recent results, and try it on the next day."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     closes = materialize(daily.session_closes(bars))
     return research.walk_forward(_swept_trades(bars, strategy, closes), closes.select(*SESSION))
 
 
-def lookahead_bias(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def lookahead_bias(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Show how much profit comes from gates that already know the day's close and volume."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     hindsight = trades.long_trades(signals.gated_steps(bars, strategy, uptrend_only=True), strategy)
     return research.lookahead_bias(hindsight, trades.causal_trades(bars, strategy))
 
 
-def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_forward_returns(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Test the mean-reversion hypothesis: later returns by z-score band and holding time."""
-    return research.forward_returns(indicators.with_zscore(load_bars(spark, data_dir)))
+    bars = load_bars(spark, data_dir, period, universe)
+    return research.forward_returns(indicators.with_zscore(bars))
 
 
-def reversion_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversion_half_life(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Fit how fast each symbol's z-score decays, as a guide for the holding time."""
-    return research.half_lives(indicators.with_zscore(load_bars(spark, data_dir)))
+    return research.half_lives(indicators.with_zscore(load_bars(spark, data_dir, period, universe)))
 
 
-def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_volume_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Estimate each symbol's distribution of minute volume, to tune the volume gates."""
-    bars = load_bars(spark, data_dir)
+    bars = load_bars(spark, data_dir, period, universe)
     return research.approx_quantiles(bars, "symbol", "volume", (10, 50, 90, 99), rank_error=0.005)
 
 
-def approx_zscore_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_zscore_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Estimate the distribution of z-scores by half hour of the session, to set thresholds."""
     half_hour = floor_div(clock.minute_of_day("ts") - clock.OPEN_MINUTE, 30).cast("int")
-    scored = indicators.with_zscore(load_bars(spark, data_dir)).withColumn("half_hour", half_hour)
+    bars = load_bars(spark, data_dir, period, universe)
+    scored = indicators.with_zscore(bars).withColumn("half_hour", half_hour)
     return research.approx_quantiles(scored, "half_hour", "z", (1, 5, 25, 50, 95), rank_error=0.002)
 
 
-def volatility_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def volatility_regimes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Cluster sessions into calm, normal and turbulent regimes, and save the centers."""
-    volatility = materialize(regimes.session_volatility(load_bars(spark, data_dir)))
+    model_file = _model_file(spark, out_dir, "volatility_regimes")
+    bars = load_bars(spark, data_dir, period, universe)
+    volatility = materialize(regimes.session_volatility(bars))
     centers = regimes.learn_centers(volatility, "log_volatility")
-    model_file = f"{output_dir(spark, out_dir, 'regimes')}/volatility_regimes.json"
     files.write_json(spark, model_file, {"centers": centers})
     return regimes.with_regime(volatility, centers)
 
 
 def regime_thresholds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Learn an entry threshold for each volatility regime, and save it with the centers."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    model_file = _model_file(spark, out_dir, "regime_thresholds")
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     volatility = materialize(regimes.session_volatility(bars))
     centers = regimes.learn_centers(volatility, "log_volatility")
     results = materialize(
@@ -101,22 +154,32 @@ def regime_thresholds(
     )
     chosen = sorted(results.where(F.col("chosen")).select("regime", "threshold").collect())
     model = {"centers": centers, "thresholds": [threshold for _, threshold in chosen]}
-    model_file = f"{output_dir(spark, out_dir, 'regimes')}/regime_thresholds.json"
     files.write_json(spark, model_file, model)
     return results
 
 
 def hidden_markov_regimes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Learn persistent hidden market states, label every session, and save the model."""
-    sequences = markov.symbol_sequences(markov.session_features(load_bars(spark, data_dir)))
+    model_file = _model_file(spark, out_dir, "markov_model")
+    bars = load_bars(spark, data_dir, period, universe)
+    sequences = markov.symbol_sequences(markov.session_features(bars))
     model = markov.fit(sequences)
-    model_file = f"{output_dir(spark, out_dir, 'regimes')}/markov_model.json"
     files.write_json(spark, model_file, model.as_document())
     return markov.label(sequences, model)
 
 
+def _model_file(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    file = f"{output_dir(spark, out_dir, 'regimes')}/{name}.json"
+    files.require_unused(spark, file)
+    return file
+
+
 def _swept_trades(
     bars: DataFrame, strategy: Strategy, closes: DataFrame | None = None
 ) -> DataFrame:

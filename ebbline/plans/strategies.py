@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators import admission, corrections, daily, passage, signals, trades
+from ebbline.functions import clock
+from ebbline.operators import admission, corrections, pairs, passage, signals, trades
 from ebbline.operators.sessions import BAR_KEY, SESSION
 from ebbline.plans.ingest import load_corrections
+from ebbline.plans.market import synchronized_prices
 from ebbline.session import materialize, output_dir
-from ebbline.settings import DEFAULT, Strategy
-from ebbline.sources import catalog
+from ebbline.settings import DEFAULT, FULL_YEAR, Period, Strategy
+from ebbline.sources import catalog, files
 from ebbline.sources.bars import delivered_bars, load_bars, load_universe
 from ebbline.sources.exports import save_table
+from ebbline.sources.store import StoredTable
 
 __all__ = [
     "signal_gates",
@@ -28,6 +31,8 @@ __all__ = [
     "five_minute_trades",
     "position_limit_admission",
     "trades_refresh",
+    "correlated_pairs",
+    "pair_trades",
 ]
 
 CONFIRMED = Strategy(confirm_bars=3)
@@ -44,119 +49,207 @@ _VARIANT_COLUMNS = [
 ]
 
 
-def signal_gates(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def signal_gates(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Judge every tradable bar as a long entry and name the first gate that it fails."""
-    steps = signals.gated_steps(load_bars(spark, data_dir, strategy.period), strategy)
+    steps = signals.gated_steps(load_bars(spark, data_dir, strategy.period, universe), strategy)
     return steps.select(*BAR_KEY, "z", "fill_time", "fill_price", "reason")
 
 
 def confirmed_signals(
-    spark: SparkSession, data_dir: str, strategy: Strategy = CONFIRMED
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = CONFIRMED,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Show which signals remain when a dip must persist for several bars."""
     return (
-        uptrend_steps(spark, data_dir, strategy)
+        uptrend_steps(spark, data_dir, strategy, universe)
         .where(F.col("reason").isin(signals.PASS, "confirm_fail"))
         .select(*BAR_KEY, "streak", "reason")
     )
 
 
-def causal_signals(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def causal_signals(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Find entry signals using only what was known at the time of the fill."""
     return (
-        signals.causal_bars(load_bars(spark, data_dir, strategy.period), strategy)
+        signals.causal_bars(load_bars(spark, data_dir, strategy.period, universe), strategy)
         .where((F.col("reason") == signals.PASS) & signals.fills_in_time(strategy))
         .select(*BAR_KEY, "z", "fill_time", "fill_price")
     )
 
 
-def position_sizes(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def position_sizes(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Size every entry signal by its volatility and the position cap, and price it with costs."""
     return (
-        uptrend_steps(spark, data_dir, strategy)
+        uptrend_steps(spark, data_dir, strategy, universe)
         .where(F.col("reason") == signals.PASS)
         .select(*BAR_KEY, "fill_price", "risk_per_share", "planned_shares", "shares", "cost")
     )
 
 
-def candidate_exits(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def candidate_exits(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Find where each entry signal's trade would end: at the stop, the target or the close."""
-    return passage.signal_exits(uptrend_steps(spark, data_dir, strategy), strategy)
+    return passage.signal_exits(uptrend_steps(spark, data_dir, strategy, universe), strategy)
 
 
 def independent_trades(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest every symbol and day on its own, at fixed equity, and write the trade log."""
-    log = trades.long_trades(uptrend_steps(spark, data_dir, strategy), strategy)
-    return save_table(log, f"{output_dir(spark, out_dir, 'trades')}/trade_log")
+    folder = f"{output_dir(spark, out_dir, 'trades')}/trade_log"
+    files.require_unused(spark, folder)
+    log = trades.long_trades(uptrend_steps(spark, data_dir, strategy, universe), strategy)
+    return save_table(log, folder)
 
 
-def causal_trades(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def causal_trades(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Backtest without look-ahead, to see what could really have been traded."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     return trades.causal_trades(bars, strategy).select(*_VARIANT_COLUMNS)
 
 
-def short_trades(spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT) -> DataFrame:
+def short_trades(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Backtest the short side: sell upward spikes and buy back at stop, target or the close."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     return trades.short_trades(bars, strategy).select(*_VARIANT_COLUMNS)
 
 
 def reversion_exit_trades(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest two extra exits: leave when the price is back at its mean, or after an hour."""
     rule = trades.ExitRule.of(strategy).with_early_exits()
-    steps = uptrend_steps(spark, data_dir, strategy)
+    steps = uptrend_steps(spark, data_dir, strategy, universe)
     return trades.long_trades(steps, strategy, rule).select(*_VARIANT_COLUMNS)
 
 
 def limit_order_trades(
-    spark: SparkSession, data_dir: str, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Backtest entering with a limit order at the signal's close instead of a market order."""
-    steps = uptrend_steps(spark, data_dir, strategy)
+    steps = uptrend_steps(spark, data_dir, strategy, universe)
     return trades.limit_order_trades(steps, strategy).select(*_VARIANT_COLUMNS)
 
 
-def five_minute_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def five_minute_trades(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Backtest five-minute bars with a 20-bar z-score, 2% stop and target and per-share costs."""
-    return trades.five_minute_trades(load_bars(spark, data_dir)).select(*_VARIANT_COLUMNS)
+    bars = load_bars(spark, data_dir, period, universe)
+    return trades.five_minute_trades(bars).select(*_VARIANT_COLUMNS)
 
 
 def position_limit_admission(
-    spark: SparkSession, data_dir: str, limit: int = trades.FIVE_MINUTE_STRATEGY.max_open_positions
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = trades.FIVE_MINUTE_STRATEGY.max_open_positions,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Enforce a limit of ten concurrent positions on the five-minute strategy's trades."""
-    log = five_minute_trades(spark, data_dir).select(*SESSION, "entry_time", "exit_time", "pnl_net")
-    return admission.limit_positions(log, load_universe(spark, data_dir), limit)
+    log = five_minute_trades(spark, data_dir, period, universe)
+    log = log.select(*SESSION, "entry_time", "exit_time", "pnl_net")
+    return admission.limit_positions(log, load_universe(spark, data_dir, universe), limit)
 
 
 def trades_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Bring stored trades up to date after bar corrections, and show what that changed.
 
-    The table is filled from the uncorrected bars if it is new. Only sessions that a correction can
-    affect are computed again, and only their days are written again.
+    The table is filled from the uncorrected bars if it is new. It remembers what each trade was
+    built from, so only sessions whose bars, trend or last step differ from that are computed again,
+    and only their days are written again.
     """
     table = catalog.trade_table(spark, output_dir(spark, out_dir, "trades"))
-    bars = delivered_bars(spark, data_dir, strategy.period)
-    closes = materialize(daily.session_closes(bars))
+    listed = load_universe(spark, data_dir, universe)
+    bars = delivered_bars(spark, data_dir, strategy.period, listed)
     if not table.exists():
-        steps = signals.gated_steps(bars, strategy, closes=closes, uptrend_only=True)
-        table.append(trades.long_trades(steps, strategy))
-
-    latest = load_corrections(spark, data_dir, strategy.period)
-    affected, fresh = corrections.retrade(bars, latest, closes, strategy)
-    before = table.read()
-    table.merge(affected, fresh)
+        update_trades(table, bars, listed, strategy)
+    before, latest = table.read(), load_corrections(spark, data_dir, strategy.period, listed)
+    update_trades(table, corrections.corrected_bars(bars, latest), listed, strategy)
     return corrections.compare_trades(before, table.read())
 
 
-def uptrend_steps(spark: SparkSession, data_dir: str, strategy: Strategy) -> DataFrame:
+def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each symbol's five most correlated partners of every day, from its trade prints."""
+    return pairs.closest_partners(pairs.price_paths(synchronized_prices(spark, data_dir)))
+
+
+def pair_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trade the spread of each symbol and its closest partner of the day before; write the log."""
+    folder = f"{output_dir(spark, out_dir, 'pairs')}/pair_trades"
+    files.require_unused(spark, folder)
+    paths = pairs.price_paths(synchronized_prices(spark, data_dir))
+    return save_table(pairs.pair_trades(paths), folder)
+
+
+def update_trades(
+    table: StoredTable, bars: DataFrame, listed: DataFrame, strategy: Strategy
+) -> None:
+    """Make the stored trades of the strategy's period and the listed symbols those of the bars."""
+    basis = materialize(corrections.trade_basis(bars, strategy))
+    if name := table.progress().get("basis"):
+        stored = table.attachment(name, basis.schema)
+    else:
+        stored = basis.limit(0).unionByName(table.read().select(*SESSION), allowMissingColumns=True)
+    in_period = clock.is_weekday_of("trade_date", strategy.period)
+    former = stored.where(in_period).join(listed, "symbol", "left_semi")
+    affected, fresh = corrections.retrade(bars, basis, former, strategy)
+    everything = stored.join(former, SESSION, "left_anti").unionByName(basis)
+    table.merge(affected, fresh, {"basis": table.attach(everything)})
+
+
+def uptrend_steps(
+    spark: SparkSession, data_dir: str, strategy: Strategy, universe: DataFrame | None = None
+) -> DataFrame:
     """The gated steps of all sessions that can buy."""
-    bars = load_bars(spark, data_dir, strategy.period)
+    bars = load_bars(spark, data_dir, strategy.period, universe)
     return signals.gated_steps(bars, strategy, uptrend_only=True)

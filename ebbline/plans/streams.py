@@ -1,7 +1,8 @@
 """Jobs that replay recorded data through the streaming jobs and return their final tables.
 
-Started again on the same ``out_dir``, each goes on from its checkpoint. For a live feed, hand any
-streaming DataFrame to the classes in :mod:`ebbline.streaming` instead.
+Started again on the same ``out_dir``, each goes on from its checkpoint and takes in the rows that
+were added since; it refuses rows that were changed or that it would have to drop. For a live feed,
+hand any streaming DataFrame to the classes in :mod:`ebbline.streaming` instead.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbline.session import materialize, output_dir
+from ebbline.session import output_dir
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources.bars import load_bars, load_universe
 from ebbline.sources.tables import read_table
@@ -40,34 +42,41 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_dir(spark, out_dir, "tick-stream")
     ticks = read_table(spark, data_dir, "ticks")
     job = TickBars(spark, out_dir)
-    job.start(replay(ticks, f"{out_dir}/feed", ["received_at", "tick_id"])).awaitTermination()
+    replay(ticks, f"{out_dir}/feed", ["received_at", "tick_id"], job.start, takes_late_rows=False)
     if late := job.late_ticks():
         _log.warning("left out %d ticks that arrived too late", late)
     return job.bars()
 
 
 def stream_signals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Keep price-dip signals current as raw bars, late lines and replacement files arrive."""
     out_dir = output_dir(spark, out_dir, "signal-stream")
-    feed = replay(read_table(spark, data_dir, "minute_bars"), f"{out_dir}/feed", ["row_id"])
-    job = DipSignals(load_universe(spark, data_dir), out_dir, strategy)
-    job.start(feed).awaitTermination()
+    job = DipSignals(load_universe(spark, data_dir, universe), out_dir, strategy)
+    replay(read_table(spark, data_dir, "minute_bars"), f"{out_dir}/feed", ["row_id"], job.start)
     return job.signals()
 
 
 def stream_paper_trades(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strategy: Strategy = DEFAULT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
     """Follow the look-ahead-free strategy on a bar feed and log its buy and sell orders."""
     out_dir = output_dir(spark, out_dir, "paper-trading")
-    bars = materialize(load_bars(spark, data_dir, strategy.period).drop("ms_of_day", "row_id"))
-    feed = replay(bars, f"{out_dir}/feed", ["trade_date", "ts", "bar_idx"])
-    trader = PaperTrader(spark, out_dir, strategy)
-    trader.start(feed).awaitTermination()
-    trader.end_day(strategy.period.end)
-    trader.start(feed).awaitTermination()
+    bars = load_bars(spark, data_dir, strategy.period, universe).drop("ms_of_day", "row_id")
+    trader, order = PaperTrader(spark, out_dir, strategy), ["trade_date", "ts", "bar_idx"]
+    feed = replay(bars, f"{out_dir}/feed", order, trader.start, takes_late_rows=False)
+    if last_day := bars.select(F.max("trade_date")).first()[0]:
+        trader.end_day(last_day)
+        trader.start(feed).awaitTermination()
     return trader.orders()
 
 
@@ -78,7 +87,7 @@ def stream_bar_corrections(
     out_dir = output_dir(spark, out_dir, "correction-stream")
     drops = read_table(spark, data_dir, "bar_drops")
     job = BarCorrections(spark, out_dir)
-    job.start(replay(drops, f"{out_dir}/feed", ["received_at", "drop_id"])).awaitTermination()
+    replay(drops, f"{out_dir}/feed", ["received_at", "drop_id"], job.start)
     return job.bars()
 
 
@@ -89,5 +98,5 @@ def stream_drawdown_monitor(
     out_dir = output_dir(spark, out_dir, "drawdown-stream")
     snapshots = read_table(spark, data_dir, "run_snapshots")
     job = DrawdownMonitor(spark, out_dir)
-    job.start(replay(snapshots, f"{out_dir}/feed", ["seq", "run_id"])).awaitTermination()
+    replay(snapshots, f"{out_dir}/feed", ["seq", "run_id"], job.start)
     return job.runs()

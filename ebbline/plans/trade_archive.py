@@ -1,25 +1,33 @@
-"""Jobs on the archived trade logs of earlier runs."""
+"""Jobs on the archived trade logs of earlier runs.
+
+Where a job takes a ``period`` and a ``universe``, they choose the bars that the trades meet.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.operators import (
     allocation,
     charts,
     daily,
+    equity,
     execution,
     positions,
     risk_parity,
     trade_logs,
 )
-from ebbline.session import output_dir
+from ebbline.session import materialize, output_dir
+from ebbline.settings import FULL_YEAR, Period
+from ebbline.sources import files
 from ebbline.sources.bars import load_bars
-from ebbline.sources.exports import save_csv
+from ebbline.sources.exports import save_csv_by_run, save_table
 from ebbline.sources.tables import read_table
 
 __all__ = [
     "trade_report_export",
+    "archived_run_report",
     "trade_log_audit",
     "trade_costs",
     "trade_stats",
@@ -44,13 +52,48 @@ _PNL = ("entry_price", "exit_price", "shares")
 
 
 def trade_report_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
-    """Export each run's trades as a CSV report with stop, target and daily trend."""
-    trend = daily.with_trend(daily.session_closes(load_bars(spark, data_dir)))
-    trades = load_trades(spark, data_dir, "symbol", "entry_time", "z_score", *_PNL)
+    """Export each run's trades as a CSV report with stop, target and daily trend.
+
+    The files are sorted by run, and a run lies in the folder ``bucket=<run_id modulo 16>``.
+    """
     folder = f"{output_dir(spark, out_dir, 'trade-reports')}/trade_reports"
-    return save_csv(trade_logs.trade_report(trades, trend), folder, "run_id").fillna("", "Ticker")
+    files.require_unused(spark, folder)
+    trend = daily.with_trend(daily.session_closes(load_bars(spark, data_dir, period, universe)))
+    trades = load_trades(spark, data_dir, "symbol", "entry_time", "z_score", *_PNL)
+    line_breaks = not trades.where(F.col("symbol").rlike(r"[\r\n]")).isEmpty()
+    report = trade_logs.trade_report(trades, trend)
+    return save_csv_by_run(report, folder, "trade_id", line_breaks).fillna("", "Ticker")
+
+
+def archived_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
+    """Rebuild each run's equity curve from its trades and the bars, and report on both together.
+
+    Writes ``summary``, ``trades`` and ``history``, which join by ``run_id``, and in ``set_aside``
+    the trades that cannot be valued, with the reason.
+    """
+    folder = f"{output_dir(spark, out_dir, 'archive')}/run_reports"
+    files.require_unused(spark, folder)
+    log = load_trades(spark, data_dir, "symbol", "entry_time", "exit_time", *_PNL)
+    log = materialize(trade_logs.with_defect(log))
+    save_table(log.where("reason IS NOT NULL"), f"{folder}/set_aside")
+    trades = save_table(log.where("reason IS NULL").drop("reason"), f"{folder}/trades")
+    history = positions.equity_history(trades, load_bars(spark, data_dir, period, universe))
+    curves = equity.performance(equity.flat_spans(save_table(history, f"{folder}/history")))
+    figures = "minutes", "total_return", "annualized_return", "max_drawdown", "sharpe"
+    curves = curves.select("run_id", "final_capital", *figures)
+    return save_table(trade_logs.usable_totals(log).join(curves, "run_id"), f"{folder}/summary")
 
 
 def trade_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +121,27 @@ def pnl_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_logs.pnl_histogram(load_trades(spark, data_dir, *_PNL))
 
 
-def chart_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare each run's chart data: daily close lines with entry and exit markers."""
-    closes = daily.session_closes(load_bars(spark, data_dir))
+def chart_frames(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+    symbols: int | None = trade_logs.CHARTED_SYMBOLS,
+) -> DataFrame:
+    """Prepare the chart data of each run's first 32 symbols: close lines, entries and exits."""
+    closes = daily.session_closes(load_bars(spark, data_dir, period, universe))
     trades = load_trades(spark, data_dir, "symbol", "entry_time", "exit_time", *_PNL)
-    return trade_logs.chart_frames(trades, closes)
+    return trade_logs.chart_frames(trades, closes, symbols)
 
 
-def trade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each run's per-symbol charts, with entry and exit markers, as SVG."""
-    return charts.trade_charts(chart_frames(spark, data_dir))
+def trade_charts(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
+    """Draw a chart of every symbol that each run traded, with entry and exit markers, as SVG."""
+    return charts.trade_charts(chart_frames(spark, data_dir, period, universe, symbols=None))
 
 
 def first_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,29 +170,50 @@ def concurrent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.concurrent_positions(load_trades(spark, data_dir, "entry_time", "exit_time"))
 
 
-def exposure_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_marks(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Mark positions to market every minute; report each day's peak exposure and worst loss."""
     columns = "symbol", "entry_time", "exit_time", "entry_price", "shares"
     trades = load_trades(spark, data_dir, *columns)
-    return positions.exposure_marks(trades, load_bars(spark, data_dir))
+    return positions.exposure_marks(trades, load_bars(spark, data_dir, period, universe))
 
 
-def execution_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def execution_benchmarks(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Compare each entry price with the TWAP and VWAP of the following half hour."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", "entry_price")
-    return execution.price_benchmarks(trades, load_bars(spark, data_dir))
+    return execution.price_benchmarks(trades, load_bars(spark, data_dir, period, universe))
 
 
-def participation_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_fills(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Find how much of each purchase would fill in half an hour at a tenth of the volume."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", "shares")
-    return execution.participation_fills(trades, load_bars(spark, data_dir))
+    return execution.participation_fills(trades, load_bars(spark, data_dir, period, universe))
 
 
-def spread_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_costs(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FULL_YEAR,
+    universe: DataFrame | None = None,
+) -> DataFrame:
     """Price each trade's slippage by its day's estimated spread, next to the flat assumption."""
     trades = load_trades(spark, data_dir, "symbol", "entry_time", *_PNL)
-    return execution.spread_costs(trades, execution.session_spreads(load_bars(spark, data_dir)))
+    bars = load_bars(spark, data_dir, period, universe)
+    return execution.spread_costs(trades, execution.session_spreads(bars))
 
 
 def tick_fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:

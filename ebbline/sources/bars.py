@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbline.operators.corrections import as_uncorrected
+from ebbline.session import materialize
 from ebbline.settings import FULL_YEAR, Period
 from ebbline.sources import catalog, files
 from ebbline.sources.day_files import BAR_COLUMNS, canonical_bars
-from ebbline.sources.folder import load_folder
+from ebbline.sources.folder import FolderTree
+from ebbline.sources.store import StoredTable
 from ebbline.sources.tables import SCHEMAS, read_table
 
 DAY_FILES = "day_files"
+# The bar store's record of its days, each with the attachment that lists its symbols.
+_INGESTED = "ingested"
 
 
 def load_bars(
@@ -21,16 +29,39 @@ def load_bars(
     period: Period = FULL_YEAR,
     universe: DataFrame | None = None,
 ) -> DataFrame:
-    """The bars of a period: from the folder's bar store if it has one, else as delivered.
+    """The bars of a period: from the folder's bar store as far as it goes, else as delivered.
 
     Ingesting into the data folder creates that store. Jobs then read only their own days, see any
-    corrections, and skip choosing files and parsing times.
+    corrections, and skip choosing files and parsing times. Days and symbols that were never
+    ingested come from the delivered files, and it is an error if the folder has none.
     """
-    store = catalog.bar_table(spark, data_dir)
+    store, listed = catalog.bar_table(spark, data_dir), load_universe(spark, data_dir, universe)
     if not store.exists():
-        return delivered_bars(spark, data_dir, period, universe)
-    listed = load_universe(spark, data_dir, universe)
-    return store.read(period.weekdays()).join(listed, "symbol", "left_semi").select(*BAR_COLUMNS)
+        return delivered_bars(spark, data_dir, period, listed)
+    ingested = store.progress().get(_INGESTED, {})
+    stored = store.read(day for day in period.weekdays() if str(day) in ingested)
+    others = [bars for *_, bars in _not_ingested(store, data_dir, period, listed)]
+    stored = stored.join(listed, "symbol", "left_semi").select(*BAR_COLUMNS)
+    return reduce(DataFrame.union, others, stored)
+
+
+def store_bars(store: StoredTable, bars: DataFrame, period: Period, universe: DataFrame) -> None:
+    """Make these the stored bars of the period's days, and record which symbols they cover."""
+    days, symbols = period.weekdays(), store.attach(universe.select("symbol"))
+    store.replace(_as_stored(bars), days, _ingested(store, days, symbols))
+
+
+def complete_store(store: StoredTable, data_dir: str, period: Period, universe: DataFrame) -> None:
+    """Ingest whatever of these days and symbols the store lacks, and leave the rest as it is."""
+    for days, covered, bars in _not_ingested(store, data_dir, period, universe):
+        symbols = universe.select("symbol")
+        symbols = store.attach(symbols.union(covered).distinct() if covered else symbols)
+        store.replace(_as_stored(bars), [] if covered else days, _ingested(store, days, symbols))
+
+
+def has_tree(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the bars are delivered as a ``day_files`` tree."""
+    return files.exists(spark, f"{data_dir}/{DAY_FILES}")
 
 
 def delivered_bars(
@@ -41,8 +72,9 @@ def delivered_bars(
 ) -> DataFrame:
     """The vendor's bars: from a ``day_files`` tree if there is one, else from ``minute_bars``."""
     listed = load_universe(spark, data_dir, universe)
-    if files.exists(spark, f"{data_dir}/{DAY_FILES}"):
-        return load_folder(listed, f"{data_dir}/{DAY_FILES}", period).bars()
+    if has_tree(spark, data_dir):
+        tree = FolderTree(listed, f"{data_dir}/{DAY_FILES}", period)
+        return materialize(tree.bars().select(*BAR_COLUMNS))
     return canonical_bars(read_table(spark, data_dir, "minute_bars"), listed, period)
 
 
@@ -62,3 +94,34 @@ def universe_of(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
     """A universe that serves these symbols in this order."""
     listed = [(symbol, place) for place, symbol in enumerate(dict.fromkeys(symbols))]
     return spark.createDataFrame(listed, SCHEMAS["universe"])
+
+
+def _not_ingested(
+    store: StoredTable, data_dir: str, period: Period, universe: DataFrame
+) -> Iterator[tuple[list[date], DataFrame | None, DataFrame]]:
+    """The days that lack some of the symbols, the symbols that they have, and the missing bars."""
+    spark, ingested, days_by_list = store.spark, store.progress().get(_INGESTED, {}), {}
+    for day in period.weekdays():
+        days_by_list.setdefault(ingested.get(str(day)), []).append(day)
+    for name, days in days_by_list.items():
+        covered = store.attachment(name, "symbol string") if name else None
+        missing = universe.join(covered, "symbol", "left_anti") if covered else universe
+        if missing.isEmpty():
+            continue
+        if not {DAY_FILES, "minute_bars.parquet"} & set(files.list_names(spark, data_dir)):
+            raise FileNotFoundError(
+                f"the bar store lacks symbols on {len(days)} days from {days[0]} to {days[-1]}, "
+                f"and {data_dir} has no day files; ingest them, or narrow the dates or symbols"
+            )
+        bars = delivered_bars(spark, data_dir, Period(days[0], days[-1]), missing)
+        yield days, covered, bars.where(F.col("trade_date").isin(days))
+
+
+def _ingested(store: StoredTable, days: list[date], symbols: str) -> dict:
+    return {_INGESTED: store.progress().get(_INGESTED, {}) | dict.fromkeys(map(str, days), symbols)}
+
+
+def _as_stored(bars: DataFrame) -> DataFrame:
+    if "damaged_file" not in bars.columns:
+        bars = bars.withColumn("damaged_file", F.lit(None))
+    return as_uncorrected(bars)

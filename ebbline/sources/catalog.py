@@ -15,11 +15,26 @@ _BAR = f"symbol string, trade_date date, bar_idx int, ts timestamp_ntz, {OHLCV_S
 
 
 def bar_table(spark: SparkSession, out_dir: str) -> StoredTable:
-    """Canonical bars. A corrected bar remembers the ``delivery`` that it came from."""
-    schema = f"{_BAR}, ms_of_day bigint, row_id bigint, origin string, delivery {DELIVERY_TYPE}"
+    """Canonical bars. A corrected bar remembers the ``delivery`` that it came from.
+
+    ``damaged_file`` marks the bars of a day file of which some lines were set aside.
+    """
+    schema = (
+        f"{_BAR}, ms_of_day bigint, row_id bigint, origin string, delivery {DELIVERY_TYPE}, "
+        "damaged_file boolean"
+    )
     return StoredTable(spark, f"{out_dir}/bars", schema, sort_by=("symbol", "bar_idx"))
 
 
+def set_aside_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    """Day files that could not be read, and lines that did not fit their file's header."""
+    schema = (
+        "symbol string, trade_date date, file_name string, line_no bigint, reason string, "
+        "text string"
+    )
+    return StoredTable(spark, f"{out_dir}/set_aside", schema, sort_by=("symbol", "line_no"))
+
+
 def indicator_table(spark: SparkSession, out_dir: str) -> StoredTable:
     """Bars with their intraday indicators and their day's trend."""
     schema = (

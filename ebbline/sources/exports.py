@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbline.operators.scans import BLOCK, Series
-from ebbline.session import materialize
+from ebbline.operators.scans import Series
+from ebbline.session import ship_with_tasks
+from ebbline.sources import catalog, files
+from ebbline.sources.folder import open_root
+
+ship_with_tasks(__name__)
 
 EQUITY_FILE_SCHEMA = "ts timestamp_ntz, equity double"
 
@@ -19,6 +26,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# For each session, the export that it last made in each folder.
+_OWN_EXPORTS: WeakKeyDictionary[SparkSession, dict[str, files.OwnFolder]] = WeakKeyDictionary()
 
 
 def save_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -27,34 +36,83 @@ def save_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def save_csv(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def save_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write CSV with a header and return it as read back under the same schema."""
-    writer = _grouped(rows, partition_by).write.partitionBy(*partition_by)
+    rows.write.options(timestampNTZFormat=_CSV_TIME_FORMAT, **_CSV_DIALECT).csv(folder)
+    return read_csv(rows.sparkSession, folder, rows.schema)
+
+
+def save_csv_by_run(rows: DataFrame, folder: str, order: str, line_breaks: bool) -> DataFrame:
+    """Write many runs' rows as CSV, in a few ``bucket`` folders and sorted by run; read them back.
+
+    One run is in the bucket ``run_id % RUN_BUCKETS``. Unless some value holds ``line_breaks``, the
+    files are read in splits.
+    """
+    bucketed = _grouped(rows.withColumn("bucket", catalog.run_bucket()), ("bucket",))
+    writer = bucketed.sortWithinPartitions("bucket", "run_id", order).write.partitionBy("bucket")
     writer.options(timestampNTZFormat=_CSV_TIME_FORMAT, **_CSV_DIALECT).csv(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema).select(*rows.columns)
+    return read_csv(rows.sparkSession, folder, rows.schema, line_breaks).select(*rows.columns)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def save_pages(pages: DataFrame, folder: str) -> None:
+    """Write each row's ``page`` as ``<run_id>.html``. A repeated task writes the same files."""
+    files.make_folder(pages.sparkSession, folder)
+    root = files.qualified(pages.sparkSession, folder).removeprefix("file:")
+
+    def write(rows: Iterable[Row]) -> None:
+        system, base = open_root(root)
+        for row in rows:
+            with system.open_output_stream(f"{base}/{row.run_id}.html") as file:
+                file.write(row.page.encode())
+
+    pages.select("run_id", "page").foreachPartition(write)
+
+
+def publish_bars(bars: DataFrame, folder: str) -> DataFrame:
+    """Make these the bars that any Parquet reader finds in the folder, and return them so read.
+
+    They lie in ``export=<id>/day=<date>``. An export that this session made there earlier is
+    removed once the new one is whole. Anything else in the folder is not this run's to delete, and
+    is an error.
+    """
+    spark = bars.sparkSession
+    folder, exports = files.qualified(spark, folder), _OWN_EXPORTS.setdefault(spark, {})
+    if folder not in exports:
+        files.require_unused(spark, folder)
+    export = files.OwnFolder(spark, folder, "export=e")
+    by_day = _grouped(bars.withColumn("day", F.col("trade_date")), ("day",))
+    ordered = by_day.sortWithinPartitions("day", "symbol", "bar_idx")
+    ordered.write.partitionBy("day").parquet(export.draft)
+    if folder in exports:
+        exports[folder].remove()
+    export.reveal()
+    exports[folder] = export
+    return spark.read.schema(bars.schema).parquet(folder).select(*bars.columns)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV with a header, taking the columns by position."""
-    return spark.read.schema(schema).options(multiLine=True, **_CSV_DIALECT).csv(path)
+    return spark.read.schema(schema).options(multiLine=line_breaks, **_CSV_DIALECT).csv(path)
 
 
 def read_equity_export(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
     """One run's exported curve, time first and equity second, in the layout of ``equity_curves``.
 
-    The export may consist of several files, so its lines are ordered by their time. Lines without a
-    readable time are left out, and of lines with the same time the last in its file counts.
+    Every line is kept, with null for a value that cannot be read. Lines are numbered by the name of
+    their file, if there are several, then by their place in it.
     """
-    position = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-    points = materialize(
-        read_csv(spark, path, EQUITY_FILE_SCHEMA)
-        .withColumn("position", position)
-        .where(F.col("ts").isNotNull())
-        .groupBy("ts")
-        .agg(F.max_by("equity", "position").alias("equity"), F.lit(1).alias("lines"))
-        .withColumns({"run_id": F.lit(run_id).cast("bigint"), BLOCK: F.to_date("ts")})
+    lines = read_csv(spark, path, EQUITY_FILE_SCHEMA).withColumns(
+        {
+            "run_id": F.lit(run_id).cast("bigint"),
+            "file": F.col("_metadata.file_path"),
+            "place": F.monotonically_increasing_id(),
+            "lines": F.lit(1),
+        }
     )
-    numbered = Series(["run_id"], ["ts"]).with_total(points, "lines", "line_no")
+    series = Series(["run_id"], ["file", "place"])
+    numbered = series.with_total(series.with_even_blocks(lines), "lines", "line_no")
     return numbered.select("run_id", "line_no", "ts", "equity")
 
 

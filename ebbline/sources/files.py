@@ -23,11 +23,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def require_unused(spark: SparkSession, *folders: str) -> None:
-    """Refuse output folders that already hold something, before any work is spent on them."""
-    for folder in folders:
-        if list_names(spark, folder):
-            raise FileExistsError(f"{folder} is in use; choose a new output folder")
+def require_unused(spark: SparkSession, *targets: str) -> None:
+    """Refuse existing output files, and folders that hold something, before work is spent."""
+    for target in targets:
+        if list_names(spark, target):
+            raise FileExistsError(f"{target} is in use; choose a new output folder")
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -71,23 +71,38 @@ def write_json(spark: SparkSession, file: str, document: dict) -> None:
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     folder, _, name = file.rpartition("/")
-    system, draft = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
-    _, path = _locate(spark, file)
-    stream = system.create(draft, False)
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    system, path = _locate(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(file)
+    move(spark, draft, file)
 
 
-def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
-    """Set a file's modification time. Object stores ignore that silently, which is an error."""
-    system, path = _locate(spark, file)
-    system.setTimes(path, epoch_millis, -1)
-    if system.getFileStatus(path).getModificationTime() // 1000 != epoch_millis // 1000:
-        raise OSError(f"the file system of {file} cannot set modification times")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name. An existing target is an error."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
+
+
+class OwnFolder:
+    """A folder with a fresh name, which only this run can have filled and may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark, name = spark, f"{prefix}{uuid.uuid4().hex}"
+        self.draft, self._revealed = f"{parent}/.{name}", f"{parent}/{name}"
+
+    def reveal(self) -> None:
+        """Show readers what was written to the hidden ``draft``."""
+        move(self._spark, self.draft, self._revealed)
+
+    def remove(self) -> None:
+        """Delete the revealed folder."""
+        system, path = _locate(self._spark, self._revealed)
+        system.delete(path, True)
 
 
 def _locate(spark: SparkSession, location: str):

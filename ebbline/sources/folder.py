@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute, csv, fs, parquet
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,88 +25,84 @@ from ebbline.operators.sessions import SESSION
 from ebbline.session import materialize, ship_with_tasks
 from ebbline.settings import FULL_YEAR, Period
 from ebbline.sources import day_files
-from ebbline.sources.csv_drops import DECIMAL_NUMBER
-from ebbline.sources.tables import OHLCV, OHLCV_SCHEMA
+from ebbline.sources.formats import decode_file
+from ebbline.sources.tables import OHLCV_SCHEMA
 
 ship_with_tasks(__name__)
 
 FILES_PER_TASK = 2_000
-# The columns that a day file may have, and the type that each is read as.
-FILE_COLUMNS = {
-    "date": pa.string(),
-    "ms_of_day": pa.float64(),
-    "timestamp": pa.string(),
-    **dict.fromkeys(OHLCV, pa.float64()),
-}
 _LINE_SCHEMA = (
-    "symbol string, trade_date date, readable boolean, row_id bigint, "
-    f"date string, ms_of_day double, timestamp string, {OHLCV_SCHEMA}"
+    "symbol string, trade_date date, damaged_file boolean, row_id bigint, reason string, "
+    f"text string, date string, ms_of_day double, timestamp string, {OHLCV_SCHEMA}"
 )
-_PARQUET_MAGIC = b"PAR1"
 
 
-@dataclass(frozen=True)
-class FolderLoad:
-    """What a folder tree yielded: its ``chosen`` files and their decoded ``lines``."""
+class FolderTree:
+    """The ``chosen`` file of every listed symbol and weekday, and what these files hold.
 
-    chosen: DataFrame
-    lines: DataFrame
+    An unreadable file counts as no data, and no other file stands in for it. A ``timestamp`` column
+    of integers is read as time since 1970 in ``epoch_unit``: s, ms, us or ns.
+    """
+
+    def __init__(
+        self, universe: DataFrame, root: str, period: Period = FULL_YEAR, epoch_unit: str = "ms"
+    ) -> None:
+        self._root = root if ":/" in root else os.path.abspath(root)
+        self._epoch_unit = epoch_unit
+        self._slots = universe.sparkSession.sparkContext.defaultParallelism
+        listing = (
+            universe.select("symbol")
+            .repartition(self._slots, "symbol")
+            .mapInArrow(partial(_list_folders, self._root), "symbol string, file_name string")
+        )
+        self.chosen = materialize(day_files.choose_files(listing, universe, period))
 
     def bars(self) -> DataFrame:
-        """The canonical bars."""
-        bars = day_files.to_bars(day_files.with_day_text(self.lines))
-        return bars.select(*day_files.BAR_COLUMNS)
+        """The canonical bars, with ``damaged_file`` set where lines of their file are set aside."""
+        lines = self._lines(self.chosen).where(F.col("reason").isNull())
+        bars = day_files.to_bars(day_files.with_day_text(lines))
+        return bars.select(*day_files.BAR_COLUMNS, "damaged_file")
+
+    def set_aside(self, bars: DataFrame) -> DataFrame:
+        """The unreadable files and overlong lines, each with its ``reason``.
+
+        Given the stored result of :meth:`bars`, only files that gave none or are marked as damaged
+        are read again.
+        """
+        sound = bars.where(~F.col("damaged_file")).select(*SESSION).distinct()
+        suspects = materialize(self.chosen.join(sound, SESSION, "left_anti"))
+        line_no = F.when(F.col("text").isNotNull(), F.col("row_id") + 2).alias("line_no")
+        return (
+            self._lines(suspects)
+            .where(F.col("reason").isNotNull())
+            .join(suspects, SESSION)
+            .select(*SESSION, "file_name", line_no, "reason", "text")
+        )
 
-    def report(self) -> DataFrame:
+    def report(self, bars: DataFrame, set_aside: DataFrame) -> DataFrame:
         """Per chosen file, its ``status`` (loaded, empty or unreadable) and what it contributed."""
-        unreadable = self.lines.where(~F.col("readable")).select(*SESSION, "readable")
+        unreadable = set_aside.where(F.col("line_no").isNull()).select(*SESSION, "reason")
         status = (
-            F.when(~F.col("readable"), "unreadable")
+            F.when(F.col("reason").isNotNull(), "unreadable")
             .when(F.col("bars").isNull(), "empty")
             .otherwise("loaded")
         )
+        figures = ("bars", "first_ts", "last_ts", "last_close", "total_volume")
         return (
-            self.chosen.join(daily_bars(self.bars()), SESSION, "left")
+            self.chosen.join(daily_bars(bars), SESSION, "left")
             .join(unreadable, SESSION, "left")
             .withColumns({"status": status, "bars": F.zeroifnull("bars")})
             .withColumnRenamed("daily_close", "last_close")
-            .select(
-                *SESSION,
-                "file_name",
-                "status",
-                "bars",
-                "first_ts",
-                "last_ts",
-                "last_close",
-                "total_volume",
-            )
+            .select(*SESSION, "file_name", "status", *figures)
         )
 
-
-def load_folder(
-    universe: DataFrame, root: str, period: Period = FULL_YEAR, epoch_unit: str = "ms"
-) -> FolderLoad:
-    """Read the chosen file of every listed symbol and weekday.
-
-    An unreadable file counts as no data, and no other file stands in for it. Pickle files count as
-    unreadable, because loading one would run whatever code it holds. A ``timestamp`` column of
-    integers is read as time since 1970 in ``epoch_unit``: s, ms, us or ns.
-    """
-    root = root if ":/" in root else os.path.abspath(root)
-    slots = universe.sparkSession.sparkContext.defaultParallelism
-    listing = (
-        universe.select("symbol")
-        .repartition(slots, "symbol")
-        .mapInArrow(partial(_list_folders, root), "symbol string, file_name string")
-    )
-    chosen = materialize(day_files.choose_files(listing, universe, period))
-    lines = (
-        chosen.repartition(max(slots, chosen.count() // FILES_PER_TASK), *SESSION)
-        .mapInArrow(partial(_read_files, root, epoch_unit), _LINE_SCHEMA)
-        .withColumn("ms_of_day", F.col("ms_of_day").try_cast("bigint"))
-        .withColumnsRenamed({"date": "bar_date", "timestamp": "ts_text"})
-    )
-    return FolderLoad(chosen, materialize(lines))
+    def _lines(self, files: DataFrame) -> DataFrame:
+        return (
+            files.repartition(max(self._slots, files.count() // FILES_PER_TASK), *SESSION)
+            .mapInArrow(partial(_read_files, self._root, self._epoch_unit), _LINE_SCHEMA)
+            .withColumn("ms_of_day", F.col("ms_of_day").try_cast("bigint"))
+            .withColumnsRenamed({"date": "bar_date", "timestamp": "ts_text"})
+        )
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -128,62 +123,17 @@ def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _read_files(
     root: str, epoch_unit: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The lines of each file. An undecodable file gives one empty line that is marked as such.
+    """The lines of each file.
 
     A failure to fetch a file is no fault of the file. It fails the task, which Spark retries.
     """
     system, base = open_root(root)
     for batch in batches:
         for at, file in enumerate(batch.to_pylist()):
-            path = f"{base}/{file['symbol']}/{file['file_name']}"
-            with system.open_input_file(path) as source:
-                content = source.read()
-            try:
-                table = _decode(file["file_name"], content)
-                readable, count = True, table.num_rows
-                columns = {name: _column(table, name, epoch_unit) for name in FILE_COLUMNS}
-            except (pa.ArrowException, OSError, ValueError):
-                readable, count = False, 1
-                columns = {name: pa.nulls(1, kind) for name, kind in FILE_COLUMNS.items()}
+            with system.open_input_file(f"{base}/{file['symbol']}/{file['file_name']}") as source:
+                columns = decode_file(file["file_name"], source.read(), epoch_unit)
+            count = len(columns["reason"])
             keys = {name: pa.repeat(batch[name][at], count) for name in SESSION}
-            marks = {"readable": pa.repeat(readable, count), "row_id": np.arange(count)}
+            damaged = pa.repeat(columns["reason"].null_count < count, count)
+            marks = {"damaged_file": damaged, "row_id": np.arange(count)}
             yield pa.record_batch(keys | marks | columns)
-
-
-def _decode(name: str, content: bytes) -> pa.Table:
-    if ".csv" not in name:
-        if name.endswith(".pkl"):
-            raise ValueError("pickle files are not loaded")
-        if name.endswith((".parquet", ".parq")) or content.startswith(_PARQUET_MAGIC):
-            return parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    if not content.strip():
-        return pa.table({})
-    as_text = csv.ConvertOptions(
-        column_types=dict.fromkeys(FILE_COLUMNS, pa.string()),
-        null_values=[""],
-        strings_can_be_null=True,
-        quoted_strings_can_be_null=False,
-    )
-    return csv.read_csv(
-        pa.BufferReader(content),
-        csv.ReadOptions(use_threads=False),
-        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda row: "skip"),
-        as_text,
-    )
-
-
-def _column(table: pa.Table, name: str, epoch_unit: str) -> pa.Array:
-    """A column in its declared type; null where the file lacks it or a number is unreadable."""
-    kind = FILE_COLUMNS[name]
-    if name not in table.column_names:
-        return pa.nulls(table.num_rows, kind)
-    values = table.column(table.column_names.index(name)).combine_chunks()
-    if name == "timestamp" and pa.types.is_integer(values.type):
-        values = values.cast(pa.int64()).cast(pa.timestamp(epoch_unit))
-    elif pa.types.is_timestamp(values.type):
-        values = compute.local_timestamp(values)
-    elif kind == pa.float64() and values.type in (pa.string(), pa.large_string()):
-        values = compute.utf8_trim_whitespace(values)
-        is_number = compute.match_substring_regex(values, DECIMAL_NUMBER)
-        values = compute.if_else(is_number, values, None)
-    return values.cast(kind, safe=False)

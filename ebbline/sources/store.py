@@ -8,13 +8,17 @@ small JSON file that says which of them make up the table::
     <root>/commits/<number>.json
 
 An update that stops half way is simply never seen. Nothing is deleted. One writer at a time.
+
+An append writes only its own rows. Once a partition has several loads of one generation, they are
+merged into one load of the next, so a row is rewritten only logarithmically often.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +26,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.sources import files
 
-# An append rewrites a partition in one piece once it has been added to this many times.
-MAX_LOADS = 64
+LOADS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,8 @@ class StoredTable:
         schema: Its columns as DDL, the partition column included.
         partition: A date or integer column with a bounded number of values.
         sort_by: Order inside each file, so that Parquet statistics prune on these columns too.
+        resolve: For a table whose appends update keys, what combines rows into one per key. It is
+            applied when reading and merging, so it must also accept rows that it has combined.
     """
 
     spark: SparkSession
@@ -41,6 +46,7 @@ class StoredTable:
     schema: str
     partition: str = "trade_date"
     sort_by: Sequence[str] = ()
+    resolve: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any update has been committed."""
@@ -50,16 +56,7 @@ class StoredTable:
         """The table, or some partitions of it, as of now. Later updates leave the result as is."""
         loads = self._head()["loads"]
         wanted = loads.keys() if partitions is None else {str(value) for value in partitions}
-        folders = [
-            f"{self.root}/data/load={load}/{self.partition}={value}"
-            for value in sorted(wanted)
-            for load in loads.get(value, [])
-        ]
-        schema = StructType.fromDDL(self.schema)
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", f"{self.root}/data")
-        return reader.parquet(*folders).select(*schema.names)
+        return self._scan({value: loads.get(value, []) for value in sorted(wanted)})
 
     def progress(self) -> dict:
         """What the latest update recorded about how far its job had come."""
@@ -74,30 +71,22 @@ class StoredTable:
         self, rows: DataFrame, partitions: Iterable[object], progress: dict | None = None
     ) -> None:
         """In one step, empty the given partitions, add the rows and record ``progress``."""
-        head, load = self._head(), f"l{uuid.uuid4().hex}"
-        folder = f"{self.root}/data/load={load}"
-        (
-            self._typed(rows)
-            .hint("rebalance", self.partition)
-            .sortWithinPartitions(self.partition, *self.sort_by)
-            .write.partitionBy(self.partition)
-            .parquet(folder)
-        )
-        emptied = {str(value) for value in partitions}
-        loads = {value: kept for value, kept in head["loads"].items() if value not in emptied}
-        for name in files.list_names(self.spark, folder):
-            loads.setdefault(_value_of(name), []).append(load)
-        number = head["number"] + 1
-        commit = {"number": number, "progress": head["progress"] | (progress or {}), "loads": loads}
-        files.write_json(self.spark, self._commit_file(number), commit)
+        head, emptied = self._head(), {str(value) for value in partitions}
+        replaced = {value: loads for value, loads in head["loads"].items() if value in emptied}
+        self._commit(head, replaced, rows, 0, progress or {})
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """In one step, add the rows and record ``progress``."""
-        loads = self._head()["loads"]
-        crowded = [value for value in loads if len(loads[value]) >= MAX_LOADS]
-        if crowded:
-            rows = self.read(crowded).union(self._typed(rows))
-        self.replace(rows, crowded, progress)
+        """In one step, add the rows and record ``progress``. Then merge the loads that are due."""
+        head = self._commit(self._head(), {}, rows, 0, progress or {})
+        for generation in count():
+            peers = {
+                value: [load for load in loads if _generation_of(load) == generation]
+                for value, loads in head["loads"].items()
+            }
+            due = {value: loads for value, loads in peers.items() if len(loads) >= LOADS_PER_MERGE}
+            if not due:
+                return
+            head = self._commit(head, due, self._scan(due), generation + 1, {})
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: dict | None = None) -> None:
         """In one step, swap the stored rows with these keys for ``rows``.
@@ -108,6 +97,16 @@ class StoredTable:
         others = self.read(partitions).join(keys, keys.columns, "left_anti")
         self.replace(others.unionByName(rows), partitions, progress)
 
+    def attach(self, rows: DataFrame) -> str:
+        """Save rows that describe the table; name them in ``progress`` to commit them with it."""
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.root}/attachments/{name}")
+        return name
+
+    def attachment(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows that :meth:`attach` saved under this name."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/attachments/{name}")
+
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data, for the table's owner to remove while no job is running."""
         loads, data = self._head()["loads"], f"{self.root}/data"
@@ -118,6 +117,44 @@ class StoredTable:
             if _value_of(load) not in loads.get(_value_of(folder), [])
         ]
 
+    def _scan(self, loads: dict[str, list[str]]) -> DataFrame:
+        folders = [
+            f"{self.root}/data/load={load}/{self.partition}={value}"
+            for value in loads
+            for load in loads[value]
+        ]
+        schema = StructType.fromDDL(self.schema)
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", f"{self.root}/data")
+        rows = reader.parquet(*folders).select(*schema.names)
+        return self.resolve(rows).select(*schema.names) if self.resolve else rows
+
+    def _commit(
+        self, head: dict, replaced: dict, rows: DataFrame, generation: int, progress: dict
+    ) -> dict:
+        """Write the rows as a new load, and commit it in place of the ``replaced`` loads."""
+        load = f"l{uuid.uuid4().hex}-{generation}"
+        folder = f"{self.root}/data/load={load}"
+        (
+            self._typed(rows)
+            .hint("rebalance", self.partition)
+            .sortWithinPartitions(self.partition, *self.sort_by)
+            .write.partitionBy(self.partition)
+            .parquet(folder)
+        )
+        loads = {
+            value: kept
+            for value, present in head["loads"].items()
+            if (kept := [one for one in present if one not in replaced.get(value, [])])
+        }
+        for name in files.list_names(self.spark, folder):
+            loads.setdefault(_value_of(name), []).append(load)
+        number = head["number"] + 1
+        commit = {"number": number, "progress": head["progress"] | progress, "loads": loads}
+        files.write_json(self.spark, self._commit_file(number), commit)
+        return commit
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
@@ -138,5 +175,20 @@ class StoredTable:
         return files.read_json(self.spark, self._commit_file(number))
 
 
+def latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``resolve`` that keeps each key's row with the greatest ``batch``."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in rows.columns if name not in keys])
+        newest = rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*keys, "newest.*")
+
+    return resolve
+
+
+def _generation_of(load: str) -> int:
+    return int(load.partition("-")[2] or 0)
+
+
 def _value_of(folder: str) -> str:
     return folder.partition("=")[2]

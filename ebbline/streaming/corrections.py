@@ -24,7 +24,9 @@ class BarCorrections(UpsertJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(root)
-        self.table = StoredTable(spark, f"{root}/bars", _SCHEMA, sort_by=("symbol", "ts"))
+        self.table = StoredTable(
+            spark, f"{root}/bars", _SCHEMA, sort_by=("symbol", "ts"), resolve=_winners
+        )
         self.quarantine = StoredTable(
             spark, f"{root}/quarantine", f"{csv_drops.QUARANTINE_SCHEMA}, month date", "month"
         )
@@ -46,15 +48,15 @@ class BarCorrections(UpsertJob):
         lines = csv_drops.accepted_bars(batch).select(
             *SESSION, "ts", delivery().alias("delivery"), *OHLCV, F.lit(1).alias("versions")
         )
-        days = self.table.partitions_of(lines)
-        merged = (
-            self.table.read(days)
-            .unionByName(lines)
-            .groupBy(*SESSION, "ts")
-            .agg(
-                F.max(F.struct("delivery", *OHLCV)).alias("winner"),
-                F.sum("versions").alias("versions"),
-            )
-            .select(*SESSION, "ts", "winner.*", "versions")
+        self.table.append(_winners(lines), {"batch": number})
+
+
+def _winners(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy(*SESSION, "ts")
+        .agg(
+            F.max(F.struct("delivery", *OHLCV)).alias("winner"),
+            F.sum("versions").alias("versions"),
         )
-        self.table.replace(merged, days, {"batch": number})
+        .select(*SESSION, "ts", "winner.*", "versions")
+    )

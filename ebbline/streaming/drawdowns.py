@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions import rules
 from ebbline.functions.numbers import growth, is_positive
 from ebbline.operators.scans import Series
-from ebbline.session import broadcast_if_small
+from ebbline.session import broadcast_if_small, broadcast_within, materialize
 from ebbline.sources.catalog import run_bucket
-from ebbline.sources.store import StoredTable
+from ebbline.sources.store import StoredTable, latest
 from ebbline.streaming.upsert import UpsertJob, has_batch
 
 _RUN_DAY = ["run_id", "day"]
@@ -18,7 +19,7 @@ _POINT = "struct<ts: timestamp_ntz, seq: bigint, equity: double>"
 _HISTORY_SCHEMA = "run_id bigint, seq bigint, ts timestamp_ntz, equity double, day date, month date"
 _RUN_SCHEMA = f"""
     run_id bigint, snapshots bigint, last {_POINT}, peak double, max_drawdown double, bucket int,
-    days array<struct<
+    batch bigint, days array<struct<
         day: date, snapshots: bigint, last: {_POINT}, high: double, low: double,
         max_drawdown: double
     >>
@@ -29,8 +30,9 @@ class DrawdownMonitor(UpsertJob):
     """Maintains one row per run, whatever the order in which its snapshots arrive.
 
     A late snapshot can change the peak that every later one is measured against. But a day's high,
-    low and own worst drawdown are all that other days need to know of it. So a batch reads the
-    history of only the run days that it touches, and chains the stored summaries of the rest.
+    low and own worst drawdown are all that other days need to know of it. So a batch chains its
+    snapshots to the stored summaries, reads back the history of only those run days that get a late
+    or repeated snapshot, and writes the rows of only the runs that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -38,7 +40,9 @@ class DrawdownMonitor(UpsertJob):
         self.history = StoredTable(
             spark, f"{root}/history", _HISTORY_SCHEMA, "month", sort_by=("day", "run_id")
         )
-        self.table = StoredTable(spark, f"{root}/runs", _RUN_SCHEMA, "bucket", sort_by=("run_id",))
+        self.table = StoredTable(
+            spark, f"{root}/runs", _RUN_SCHEMA, "bucket", ("run_id",), latest("run_id")
+        )
 
     def runs(self) -> DataFrame:
         """Each run's latest equity, peak, current drawdown and worst drawdown."""
@@ -64,22 +68,35 @@ class DrawdownMonitor(UpsertJob):
             self.history.append(batch, {"batch": number})
         if has_batch(self.table, number):
             return
-        touched = broadcast_if_small(batch.select(*_RUN_DAY, "month", "bucket").distinct())
-        first_day, last_day = touched.select(F.min("day"), F.max("day")).first()
-        snapshots = (
-            self.history.read(self.history.partitions_of(touched))
-            .where(F.col("day").between(first_day, last_day))
-            .join(touched, _RUN_DAY, "left_semi")
-            .distinct()
+        touched = broadcast_if_small(
+            batch.groupBy(*_RUN_DAY, "month", "bucket").agg(F.min(_point()).alias("first"))
         )
-        buckets = self.table.partitions_of(touched)
-        days = (
-            self.table.read(buckets)
+        stored = self.table.read(self.table.partitions_of(touched))
+        known = materialize(
+            stored.join(touched, "run_id", "left_semi")
             .select("run_id", F.inline("days"))
-            .join(touched, _RUN_DAY, "left_anti")
-            .unionByName(_summarize_days(snapshots))
+            .join(touched, _RUN_DAY, "left")
+            .withColumn("reopened", rules.holds(F.col("first") <= F.col("last")))
+        )
+        reopened = known.where("reopened").select(*_RUN_DAY, "month")
+        count, first_day, last_day, months = reopened.select(
+            F.count("*"), F.min("day"), F.max("day"), F.collect_set("month")
+        ).first()
+        read_back = (
+            self.history.read(months)
+            .where(F.col("day").between(first_day, last_day))
+            .join(broadcast_within(reopened, count), _RUN_DAY, "left_semi")
         )
-        self.table.replace(_chain_days(days), buckets, {"batch": number})
+        snapshots = read_back.union(batch.select(*read_back.columns)).distinct()
+        stretches = known.where("NOT reopened").select("run_id", *_DAY_FIELDS)
+        days = _chained(stretches.union(_summarize_days(snapshots)).repartition("run_id"), _RUN_DAY)
+        runs = _chained(days, ["run_id"], F.collect_list(F.struct(*_DAY_FIELDS)).alias("days"))
+        marks = {"peak": F.col("high"), "bucket": run_bucket(), "batch": F.lit(number)}
+        self.table.append(runs.withColumns(marks), {"batch": number})
+
+
+def _point() -> Column:
+    return F.struct("ts", "seq", "equity")
 
 
 def _summarize_days(snapshots: DataFrame) -> DataFrame:
@@ -89,7 +106,7 @@ def _summarize_days(snapshots: DataFrame) -> DataFrame:
         .groupBy(*_RUN_DAY)
         .agg(
             F.count("*").alias("snapshots"),
-            F.max(F.struct("ts", "seq", "equity")).alias("last"),
+            F.max(_point()).alias("last"),
             F.max("equity").alias("high"),
             F.min("equity").alias("low"),
             F.min(growth("equity", "peak")).alias("max_drawdown"),
@@ -97,17 +114,18 @@ def _summarize_days(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _chain_days(days: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("run_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+def _chained(stretches: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Join the summaries of each key's stretches of time, which do not overlap, into one."""
+    earlier = Window.partitionBy(*keys).orderBy("last").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("from_earlier_peak", growth("low", F.max("high").over(earlier)))
-        .groupBy("run_id")
+        stretches.withColumn("from_earlier_peak", growth("low", F.max("high").over(earlier)))
+        .groupBy(*keys)
         .agg(
             F.sum("snapshots").alias("snapshots"),
             F.max("last").alias("last"),
-            F.max("high").alias("peak"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
             F.min(F.least("max_drawdown", "from_earlier_peak")).alias("max_drawdown"),
-            F.collect_list(F.struct(*_DAY_FIELDS)).alias("days"),
+            *more,
         )
-        .withColumn("bucket", run_bucket())
     )

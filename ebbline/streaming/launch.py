@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.session import is_local
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# A query copies the session's settings as it starts, so they are changed for one start at a time.
+_STARTING = threading.Lock()
 
 
 def launch(
-    spark: SparkSession, writer: DataStreamWriter, root: str, trigger: dict
+    spark: SparkSession, writer: DataStreamWriter, root: str, trigger: dict, timers: bool = False
 ) -> StreamingQuery:
     """Start a query with its checkpoint under ``root``. Without a trigger it runs until caught up.
 
     Adaptive execution does not merge the partitions of a stateful query, and each of them commits
     in every batch. On one machine the query therefore gets no more partitions than there are cores.
+    Only a query with ``timers`` runs batches without data when its watermark moves.
     """
-    context, configured = spark.sparkContext, spark.conf.get(_PARTITIONS)
-    if is_local(context.master):
-        spark.conf.set(_PARTITIONS, min(int(configured), context.defaultParallelism))
-    try:
-        writer = writer.option("checkpointLocation", f"{root}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    with _STARTING:
+        context = spark.sparkContext
+        configured = {name: spark.conf.get(name) for name in (_PARTITIONS, _IDLE_BATCHES)}
+        spark.conf.set(_IDLE_BATCHES, timers)
+        if is_local(context.master):
+            partitions = min(int(configured[_PARTITIONS]), context.defaultParallelism)
+            spark.conf.set(_PARTITIONS, partitions)
+        try:
+            writer = writer.option("checkpointLocation", f"{root}/checkpoint")
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        finally:
+            for name, value in configured.items():
+                spark.conf.set(name, value)

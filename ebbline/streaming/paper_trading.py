@@ -1,7 +1,7 @@
 """Paper trading: the look-ahead-free strategy on a live bar feed, with a log of its orders.
 
-Each symbol's state is its bars of the current day and its last few daily closes. Since no rule
-looks ahead, more bars can only add orders to a day, so the state need only count the logged ones.
+Each symbol's state is its last few bars and daily closes, the day's volumes and its position. Since
+no rule looks ahead, a batch scores only its own bars, and an order is never revised.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ ORDER_SCHEMA = (
     "reason string"
 )
 _ORDER_COLUMNS = [column.split()[0] for column in ORDER_SCHEMA.split(",")]
-_STATE_SCHEMA = "day int, bars binary, logged int, closes array<double>, median_volume double"
+_STATE_SCHEMA = (
+    "day int, closes array<double>, median_volume double, recent binary, volumes binary, "
+    "volatility double, entry_price double, shares bigint, last_quote double"
+)
 _BAR = np.dtype([("ts", "datetime64[us]"), *[(name, "float64") for name in OHLCV]])
 _SECONDS_PER_DAY = 24 * 60 * 60
 _EPOCH = date(1970, 1, 1)
@@ -70,7 +73,7 @@ class PaperTrader:
             )
         )
         writer = orders.writeStream.format("parquet").option("path", f"{self.root}/orders")
-        return launch(self.spark, writer, self.root, trigger)
+        return launch(self.spark, writer, self.root, trigger, timers=True)
 
     def end_day(self, day: date) -> None:
         """Announce that no more bars of ``day`` will come. The next batch sells what is open."""
@@ -89,92 +92,113 @@ class _Desk:
 
     Attributes:
         day: The current day, as an ordinal.
-        bars: Its bars so far, packed.
-        logged: How many of its orders are in the log.
         closes: The closes of the weekdays that directly precede it.
         median_volume: The median volume of the last of those.
+        recent: The day's last bars, as many as the indicators look back; packed.
+        volumes: All its volumes, for the next day's median; packed.
+        volatility: Its latest known range per dollar.
+        entry_price: The price of its purchase, or 0 before that.
+        shares: The shares held.
+        last_quote: The latest positive price since the purchase.
     """
 
     day: int = 1
-    bars: bytes = b""
-    logged: int = 0
     closes: list[float] = field(default_factory=list)
     median_volume: float = math.nan
-
-    def open_day(self, day: date, strategy: Strategy) -> None:
-        """Move on to a later day. A weekday without bars in between breaks the trend."""
-        bars = np.frombuffer(self.bars, _BAR)
-        if len(bars) and np.busday_count(date.fromordinal(self.day), day) == 1:
-            self.closes = [*self.closes, float(bars["close"][-1])][-strategy.daily_trend_window :]
-            self.median_volume = float(pd.Series(bars["volume"]).dropna().median())
-        else:
-            self.closes = []
-        self.day, self.bars, self.logged = day.toordinal(), b"", 0
-
-    def new_orders(self, strategy: Strategy, day_is_over: bool) -> list[tuple]:
-        """The day's orders that are due and not yet in the log."""
+    recent: bytes = b""
+    volumes: bytes = b""
+    volatility: float = math.nan
+    entry_price: float = 0.0
+    shares: int = 0
+    last_quote: float = 0.0
+
+    def on_day(self, day: int, strategy: Strategy) -> _Desk:
+        """The state at the start of a later day. A weekday without bars breaks the trend."""
+        bars = np.frombuffer(self.recent, _BAR)
+        if not len(bars) or np.busday_count(*map(date.fromordinal, (self.day, day))) != 1:
+            return _Desk(day)
+        closes = [*self.closes, float(bars["close"][-1])][-strategy.daily_trend_window :]
+        return _Desk(day, closes, float(pd.Series(np.frombuffer(self.volumes)).dropna().median()))
+
+    def take(self, fresh: np.ndarray, strategy: Strategy) -> list[tuple]:
+        """Take in the day's next bars and return the orders that they lead to."""
+        bars = np.concatenate((np.frombuffer(self.recent, _BAR), fresh))
+        signal_bars = strategy.intraday_lookback + strategy.confirm_bars
+        self.recent = bars[-max(signal_bars, VOLUME_WINDOW, strategy.atr_window + 1) :].tobytes()
+        self.volumes += fresh["volume"].tobytes()
         if len(self.closes) < strategy.daily_trend_window:
             return []
         if not (self.closes[-1] - np.mean(self.closes) > TOLERANCE and self.median_volume > 0):
             return []
-        day, bars = date.fromordinal(self.day), np.frombuffer(self.bars, _BAR)
-        orders = _day_orders(day, bars, self.median_volume, strategy, day_is_over)[self.logged :]
-        self.logged += len(orders)
-        return orders
+
+        times, first = bars["ts"], len(bars) - len(fresh)
+        cutoff = np.timedelta64(CLOSE_MINUTE - strategy.skip_last_minutes, "m")
+        can_fill = (bars["open"] > 0) & (times - times.astype("datetime64[D]") <= cutoff)
+        can_fill[:first] = False
+        if self.entry_price:
+            return self._hold(fresh, can_fill[first:], strategy) if self.shares else []
+
+        risks, self.volatility = _risks(bars, first, self.volatility, strategy)
+        fills = np.flatnonzero(_signals(bars, self.median_volume, strategy)[:-1] & can_fill[1:]) + 1
+        for at in fills:
+            price = float(bars["open"][at])
+            self.shares = strategy.order_shares(strategy.initial_capital, price, risks[at - 1])
+            if self.shares:
+                self.entry_price, self.last_quote, can_fill[at] = price, price, False
+                purchase = self._order("buy", times[at].item(), price, "signal")
+                return [purchase, *self._hold(bars[at:], can_fill[at:], strategy)]
+        return []
+
+    def close_day(self) -> list[tuple]:
+        """Sell what is still held, at its last quote."""
+        bell = datetime.combine(date.fromordinal(self.day), time(*divmod(CLOSE_MINUTE, 60)))
+        return self._sell(bell, self.last_quote, "eod") if self.shares else []
+
+    def _hold(self, bars: np.ndarray, can_fill: np.ndarray, strategy: Strategy) -> list[tuple]:
+        self.last_quote = float(np.r_[self.last_quote, bars["close"][bars["close"] > 0]][-1])
+        move = (bars["open"] - self.entry_price) / self.entry_price
+        stopped = move <= -strategy.stop_loss_pct
+        exits = can_fill & (stopped | (move >= strategy.take_profit_pct))
+        if not exits.any():
+            return []
+        at = exits.argmax()
+        reason = "stop" if stopped[at] else "target"
+        return self._sell(bars["ts"][at].item(), bars["open"][at], reason)
+
+    def _sell(self, at: datetime, price: float, reason: str) -> list[tuple]:
+        sale, self.shares = self._order("sell", at, price, reason), 0
+        return [sale]
+
+    def _order(self, side: str, at: datetime, price: float, reason: str) -> tuple:
+        return date.fromordinal(self.day), side, at, price, self.shares, reason
 
 
 def _trade_symbol(
     strategy: Strategy, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """A symbol has one session a day, so the days in a batch bound what is gathered here."""
     arrived = pd.concat(chunks)
     if key[0] is None:
         return
     desk, orders = _Desk(*state.get) if state.exists else _Desk(), []
     for day, bars in arrived.sort_values("bar_idx").groupby("trade_date"):
         if day.toordinal() > desk.day:
-            orders += desk.new_orders(strategy, day_is_over=True)
-            desk.open_day(day, strategy)
+            orders += desk.close_day()
+            desk = desk.on_day(day.toordinal(), strategy)
         if day.toordinal() == desk.day:
-            desk.bars += np.rec.fromarrays([bars[name] for name in _BAR.names], _BAR).tobytes()
-    orders += desk.new_orders(strategy, day_is_over=state.hasTimedOut)
+            fresh = np.rec.fromarrays([bars[name] for name in _BAR.names], _BAR)
+            orders += desk.take(fresh, strategy)
+    if state.hasTimedOut:
+        orders += desk.close_day()
 
     state.update(astuple(desk))
-    if not state.hasTimedOut:
+    if desk.shares:
         noon = (desk.day - _EPOCH.toordinal() + 0.5) * _SECONDS_PER_DAY
         state.setTimeoutTimestamp(max(int(noon) * 1000, state.getCurrentWatermarkMs()))
     if orders:
         yield pd.DataFrame([(*key, *order) for order in orders], columns=_ORDER_COLUMNS)
 
 
-def _day_orders(
-    day: date, bars: np.ndarray, median_volume: float, strategy: Strategy, day_is_over: bool
-) -> list[tuple]:
-    """The purchase, and the sale once it is due, that a session's bars so far lead to."""
-    times, opens = bars["ts"], bars["open"]
-    cutoff = np.timedelta64(CLOSE_MINUTE - strategy.skip_last_minutes, "m")
-    can_fill = (opens > 0) & (times - times.astype("datetime64[D]") <= cutoff)
-    fills = np.flatnonzero(_signals(bars, median_volume, strategy)[:-1] & can_fill[1:]) + 1
-    risks, capital = _risks(bars, strategy), strategy.initial_capital
-    sized = ((at, strategy.order_shares(capital, opens[at], risks[at - 1])) for at in fills)
-    entry, shares = next(((at, shares) for at, shares in sized if shares > 0), (None, 0))
-    if entry is None:
-        return []
-
-    orders = [(day, "buy", times[entry].item(), opens[entry], shares, "signal")]
-    move = (opens - opens[entry]) / opens[entry]
-    stopped = move <= -strategy.stop_loss_pct
-    exits = np.flatnonzero((can_fill & (stopped | (move >= strategy.take_profit_pct)))[entry + 1 :])
-    if len(exits):
-        at = entry + 1 + exits[0]
-        reason = "stop" if stopped[at] else "target"
-        orders.append((day, "sell", times[at].item(), opens[at], shares, reason))
-    elif day_is_over:
-        quotes = np.r_[opens[entry], bars["close"][entry:]]
-        closing_time = datetime.combine(day, time(*divmod(CLOSE_MINUTE, 60)))
-        orders.append((day, "sell", closing_time, quotes[quotes > 0][-1], shares, "eod"))
-    return orders
-
-
 def _signals(bars: np.ndarray, median_volume: float, strategy: Strategy) -> np.ndarray:
     closes = _trailing(bars["close"], strategy.intraday_lookback)
     gap = bars["close"] - closes.mean(axis=1)
@@ -185,16 +209,23 @@ def _signals(bars: np.ndarray, median_volume: float, strategy: Strategy) -> np.n
     return dip & (_trailing_mean(bars["volume"], VOLUME_WINDOW) >= least_volume)
 
 
-def _risks(bars: np.ndarray, strategy: Strategy) -> np.ndarray:
-    """The risk per share of an order placed on each bar but the last."""
+def _risks(
+    bars: np.ndarray, first: int, volatility: float, strategy: Strategy
+) -> tuple[np.ndarray, float]:
+    """The risk per share of an order on each bar but the last, and the latest known volatility.
+
+    ``volatility`` is the one known before the bar ``first``.
+    """
     high, low, close = bars["high"], bars["low"], bars["close"]
     before = np.r_[np.nan, close[:-1]]
     before = np.where(np.isnan(before), close, before)
     ranges = np.fmax.reduce(np.abs([high - low, high - before, low - before]))
     atr = np.nan_to_num(_trailing_mean(ranges, strategy.atr_window), nan=INDICATOR_FLOOR)
-    ratio = pd.Series(abs(atr / np.where(close == 0, np.nan, close))).ffill().to_numpy()
+    ratio = abs(atr / np.where(close == 0, np.nan, close))
+    ratio[:first] = volatility
+    ratio = pd.Series(ratio).ffill().to_numpy()
     relative = bars["open"][1:] * np.fmax(ratio[:-1], INDICATOR_FLOOR)
-    return np.fmax(np.fmax(atr[:-1], relative), INDICATOR_FLOOR)
+    return np.fmax(np.fmax(atr[:-1], relative), INDICATOR_FLOOR), float(ratio[-1])
 
 
 def _trailing(values: np.ndarray, length: int) -> np.ndarray:

@@ -2,38 +2,69 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ebbline.session import materialize
 from ebbline.sources import files
 
 BATCHES = 3
 
 
-def replay(rows: DataFrame, folder: str, order: Sequence[str], batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers the rows in ``order``, in about so many micro-batches.
+def replay(
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    start: Callable[[DataFrame], StreamingQuery],
+    takes_late_rows: bool = True,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Deliver the rows in ``order`` to a job, in about so many micro-batches; return the stream.
 
-    The rows are written as files of consecutive ranges. Spark's file source takes files oldest
-    first, so they are dated one after another; that needs a file system such as HDFS or NFS. A
-    folder that already holds a complete feed is reused, so a stopped replay can go on.
+    The rows are written as files of consecutive ranges, which are released into the stream's folder
+    a batch at a time. A replay into a used folder goes on where the last one stopped, then delivers
+    the rows that were added since. Rows that were changed or removed since raise ``ValueError``.
+
+    Args:
+        start: Starts the job on a stream, to run until it has caught up.
+        takes_late_rows: If not, added rows must follow all earlier ones in the first column of
+            ``order``, or they raise ``ValueError`` too.
     """
-    spark = rows.sparkSession
-    if "feed.json" not in files.list_names(spark, folder):
-        started = time.time_ns() // 1_000_000
-        part_folder = f"parts-{started}"
-        count = batches * spark.sparkContext.defaultParallelism
-        rows.repartitionByRange(count, *order).write.parquet(f"{folder}/{part_folder}")
-        names = files.list_names(spark, f"{folder}/{part_folder}")
-        for place, name in enumerate(names):
-            modified = started - 1000 * (len(names) - place)
-            files.set_modified(spark, f"{folder}/{part_folder}/{name}", modified)
-        files.write_json(spark, f"{folder}/feed.json", {"folder": part_folder, "files": len(names)})
-
-    feed = files.read_json(spark, f"{folder}/feed.json")
-    return (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", max(1, -(-feed["files"] // batches)))
-        .parquet(f"{folder}/{feed['folder']}")
-    )
+    spark, released = rows.sparkSession, f"{folder}/released"
+    files.make_folder(spark, released)
+    receipts = files.list_names(spark, f"{folder}/deliveries")
+    names = [files.read_json(spark, f"{folder}/deliveries/{one}")["name"] for one in receipts]
+    waiting = [f"{folder}/waiting/{name}" for name in names]
+
+    fresh = rows
+    if waiting:
+        known = spark.read.schema(rows.schema).parquet(released, *waiting)
+        fresh = _added_rows(rows, known, None if takes_late_rows else order[0])
+    if not waiting or not fresh.isEmpty():
+        name, parts = uuid.uuid4().hex, batches * spark.sparkContext.defaultParallelism
+        fresh.repartitionByRange(parts, *order).write.parquet(f"{folder}/waiting/{name}")
+        files.write_json(spark, f"{folder}/deliveries/{len(waiting):09d}.json", {"name": name})
+        waiting.append(f"{folder}/waiting/{name}")
+
+    stream = spark.readStream.schema(rows.schema).parquet(released)
+    due = [(source, name) for source in waiting for name in files.list_names(spark, source)]
+    size = max(1, math.ceil(len(due) / batches))
+    for first in range(0, max(1, len(due)), size):
+        for source, name in due[first : first + size]:
+            files.move(spark, f"{source}/{name}", f"{released}/{name}")
+        start(stream).awaitTermination()
+    return stream
+
+
+def _added_rows(rows: DataFrame, known: DataFrame, rising: str | None) -> DataFrame:
+    added = materialize(rows.exceptAll(known))
+    if known.count() + added.count() != rows.count():
+        raise ValueError("rows that were replayed have changed or gone; replay into a new folder")
+    if rising and not added.where(F.col(rising) <= known.select(F.max(rising)).scalar()).isEmpty():
+        raise ValueError(f"added rows must have a later {rising}; replay into a new folder")
+    return added

@@ -2,48 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import finite
 from ebbline.operators import indicators
-from ebbline.operators.sessions import BAR_KEY, SESSION, with_bar_index
-from ebbline.session import broadcast_if_small
+from ebbline.operators.sessions import BAR_KEY, BAR_ORDER, SESSION, so_far, with_bar_index
+from ebbline.session import broadcast_if_small, broadcast_within, materialize
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import day_files
 from ebbline.sources.day_files import FILE
-from ebbline.sources.store import StoredTable
+from ebbline.sources.store import StoredTable, latest
 from ebbline.streaming.upsert import UpsertJob, has_batch
 
-_SCHEMA = (
-    "symbol string, trade_date date, file_name string, row_id bigint, ts timestamp_ntz, "
-    "close double, bar_idx int, z double"
+_FILE_SCHEMA = "symbol string, trade_date date, file_name string"
+_BAR_SCHEMA = (
+    f"{_FILE_SCHEMA}, row_id bigint, ts timestamp_ntz, close double, bar_idx int, z double, "
+    "batch bigint"
+)
+_TAIL_SCHEMA = (
+    f"{_FILE_SCHEMA}, bars bigint, "
+    "tail array<struct<ts: timestamp_ntz, row_id: bigint, close: double>>"
 )
 _SESSION_FILE = [*SESSION, "file_name"]
-_LINE = [*_SESSION_FILE, "row_id", "ts", "close"]
+_BAR = [*BAR_ORDER, "close"]
 
 
 class DipSignals(UpsertJob):
     """Maintains the z-score of every bar of each session's preferred file.
 
     A late line renumbers its session and a better file replaces it, at any distance in time, so no
-    watermark could close a session. Instead the table keeps the bars, and each batch scores just
-    the sessions that it touches again. A row without a time records each session's file, which
-    must keep its place even if it holds no usable bar.
+    watermark could close a session. Instead one table keeps the scored bars, and another each
+    file's bar count and last few bars. Lines that come in order are scored from that tail alone.
+    Only a late line makes a batch read its session back, and write the bars from that line on.
     """
 
     def __init__(self, universe: DataFrame, root: str, strategy: Strategy = DEFAULT) -> None:
         super().__init__(root)
         self.universe, self.strategy = universe, strategy
-        self.table = StoredTable(
-            universe.sparkSession, f"{root}/scored_bars", _SCHEMA, sort_by=("symbol", "bar_idx")
-        )
+        table = partial(StoredTable, universe.sparkSession, sort_by=("symbol",))
+        newest = latest(*_SESSION_FILE, "row_id")
+        self.table = table(f"{root}/scored_bars", _BAR_SCHEMA, resolve=newest)
+        self.tails = table(f"{root}/tails", _TAIL_SCHEMA, resolve=self._joined_tails)
 
     def signals(self) -> DataFrame:
         """The bars that are dips, as of the latest batch."""
         dips = self.table.read().where(rules.is_dip("z", self.strategy.z_threshold))
-        return dips.select(*BAR_KEY, "ts", "close", "z")
+        preferred = day_files.preferred_files(self.tails.read())
+        return dips.join(preferred, _SESSION_FILE, "left_semi").select(*BAR_KEY, "ts", "close", "z")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -51,31 +60,58 @@ class DipSignals(UpsertJob):
         )
 
     def fold(self, batch: DataFrame, number: int) -> None:
-        if has_batch(self.table, number):
+        if has_batch(self.tails, number):
             return
         arrived = broadcast_if_small(
             day_files.choose_files(batch, self.universe, self.strategy.period)
         )
-        days = self.table.partitions_of(arrived)
-        stored = self.table.read(days)
-        touched = stored.join(arrived, SESSION, "left_semi")
-        preferred = broadcast_if_small(
-            day_files.preferred_files(
-                touched.where(F.col("ts").isNull()).select(*_SESSION_FILE).unionByName(arrived)
-            )
+        # A file must keep its place even if it holds no usable bar.
+        bar = F.when(clock.in_market_hours("ts"), F.struct(*_BAR))
+        additions = materialize(
+            batch.join(arrived, FILE)
+            .groupBy(*_SESSION_FILE)
+            .agg(F.collect_list(bar).alias("added"))
         )
-        new_lines = batch.where(clock.in_market_hours("ts")).join(arrived, FILE)
-        scored = (
-            touched.where(F.col("ts").isNotNull())
-            .select(*_LINE)
-            .union(new_lines.select(*_LINE))
-            .join(preferred, _SESSION_FILE, "left_semi")
+        if not has_batch(self.table, number):
+            scored = self._scored(additions).withColumn("batch", F.lit(number))
+            self.table.append(scored, {"batch": number})
+        tails = additions.withColumns({"bars": F.size("added"), "tail": self._tail_of("added")})
+        self.tails.append(tails, {"batch": number})
+
+    def _scored(self, additions: DataFrame) -> DataFrame:
+        """The bars of preferred files from their earliest added one on, numbered and scored."""
+        known = self.tails.read(self.tails.partitions_of(additions))
+        names = known.select(*_SESSION_FILE).union(additions.select(*_SESSION_FILE))
+        files = materialize(
+            additions.join(day_files.preferred_files(names), _SESSION_FILE, "left_semi")
+            .join(known, _SESSION_FILE, "left")
+            .withColumn("late", rules.holds(F.array_min("added") < F.array_max("tail")))
+        )
+
+        def bars(of: DataFrame, array: str, skipped: Column) -> DataFrame:
+            is_added = F.lit(array == "added").alias("is_added")
+            return of.select(*_SESSION_FILE, F.inline(array), is_added, skipped.alias("skipped"))
+
+        late = files.where("late").select(*_SESSION_FILE)
+        read_back = (
+            self.table.read(self.table.partitions_of(late))
+            .join(broadcast_within(late, late.count()), _SESSION_FILE, "left_semi")
+            .select(*_SESSION_FILE, *_BAR, F.lit(False), F.lit(0))
+        )
+        return (
+            bars(files, "added", F.lit(0))
+            .union(bars(files.where("NOT late"), "tail", F.col("bars") - F.size("tail")))
+            .union(read_back)
             .transform(with_bar_index)
             .transform(indicators.with_zscore, self.strategy.intraday_lookback)
+            .withColumn("bar_idx", F.col("bar_idx") + F.max("skipped").over(so_far()))
+            .withColumn("changed", F.max("is_added").over(so_far()))
+            .where("changed")
         )
-        current = (
-            stored.join(arrived, SESSION, "left_anti")
-            .unionByName(scored.select(*stored.columns))
-            .unionByName(preferred, allowMissingColumns=True)
-        )
-        self.table.replace(current, days, {"batch": number})
+
+    def _joined_tails(self, parts: DataFrame) -> DataFrame:
+        tail = self._tail_of(F.flatten(F.collect_list("tail")))
+        return parts.groupBy(*_SESSION_FILE).agg(F.sum("bars").alias("bars"), tail.alias("tail"))
+
+    def _tail_of(self, bars: Column | str) -> Column:
+        return F.slice(F.sort_array(bars, asc=False), 1, self.strategy.intraday_lookback)

@@ -27,13 +27,15 @@ class TickBars(UpsertJob):
     A tick is too late when it arrives more than ``max_delay`` minutes after it traded. That is a
     property of the tick, so unlike a watermark on trade time it does not depend on where batches
     end. The watermark is on arrival time and only bounds the state that removes repeats. A bar
-    keeps its first and last print, so it can be merged with later ones and is readable at once.
+    keeps its first and last print, so a batch only appends its own part of each bar.
     """
 
     def __init__(self, spark: SparkSession, root: str, width: int = 5, max_delay: int = 2) -> None:
         super().__init__(root)
         self.width, self.max_delay = width, max_delay
-        self.table = StoredTable(spark, f"{root}/bars", _SCHEMA, sort_by=("symbol", "bar_start"))
+        self.table = StoredTable(
+            spark, f"{root}/bars", _SCHEMA, sort_by=("symbol", "bar_start"), resolve=_merged
+        )
 
     def bars(self) -> DataFrame:
         """The bars so far, unfinished ones included."""
@@ -65,31 +67,27 @@ class TickBars(UpsertJob):
         if has_batch(self.table, number):
             return
         print_ = F.struct("ts", "tick_id", "price")
-        one_print_bars = batch.where(~F.col("late") & is_session_print()).select(
-            "symbol",
-            F.to_date("ts").alias("trade_date"),
-            clock.floor_time("ts", self.width),
-            print_,
-            print_,
-            "price",
-            "price",
-            "quantity",
-            F.lit(1),
-        )
-        days = self.table.partitions_of(one_print_bars)
-        merged = (
-            self.table.read(days)
-            .union(one_print_bars)
-            .groupBy("symbol", "trade_date", "bar_start")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.sum("volume").alias("volume"),
-                F.sum("prints").alias("prints"),
-            )
+        one_print_bars = batch.where(~F.col("late") & is_session_print()).withColumns(
+            {
+                "trade_date": F.to_date("ts"),
+                "bar_start": clock.floor_time("ts", self.width),
+                **dict.fromkeys(("first", "last"), print_),
+                **dict.fromkeys(("high", "low"), F.col("price")),
+                "volume": F.col("quantity"),
+                "prints": F.lit(1),
+            }
         )
         late = self.late_ticks() + batch.where("late").count()
-        self.table.replace(merged, days, {"batch": number, "late_ticks": late})
+        self.table.append(_merged(one_print_bars), {"batch": number, "late_ticks": late})
         _log.info("batch %d stored; %d late ticks so far", number, late)
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "trade_date", "bar_start").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("prints").alias("prints"),
+    )
