@@ -80,6 +80,19 @@ def write_tables(folder: Path, rows: dict[str, list]) -> str:
     return str(folder)
 
 
+def dipping_days(dips: dict[str, int], period: Period, volume: float = 100.0) -> list[dict]:
+    """Flat sessions of 40 bars, a dollar higher each day from 100, with one dip per symbol."""
+    lines = [
+        {"symbol": symbol, "file_name": f"{day:%Y%m%d}.csv", "bar_date": f"{day:%Y%m%d}"}
+        | dict.fromkeys(OHLCV, 100.0 + number - 0.5 * (at == dip))
+        | {"ms_of_day": (570 + at) * 60_000, "volume": volume}
+        for symbol, dip in dips.items()
+        for number, day in enumerate(period.weekdays())
+        for at in range(40)
+    ]
+    return [line | {"row_id": row_id} for row_id, line in enumerate(lines)]
+
+
 def _spoil(random: Random, value: float, chance: float) -> float | None:
     return random.choice(BAD_NUMBERS) if random.random() < chance else value
 

@@ -107,6 +107,36 @@ def test_report_package(spark, awkward, tmp_path):
     assert len(written("counters")) == len(COUNTERS)
 
 
+def test_detailed_log_lies_beside_the_report(spark, awkward, tmp_path):
+    sources = ("entry_time", "symbol", "entry_price", "exit_price", "pnl", "z_score", "shares")
+    header = "TimeOfSignal,Ticker,EntryPrice,ExitPrice,RealizedPnL,ZScore,PositionSize"
+    trades = pick(expected(awkward).trades, *sources)
+    wanted = [dict(zip(header.split(","), trade.values())) for trade in trades]
+    assert_same(reports.backtest_trade_details(spark, awkward, tmp_path), wanted)
+    assert min(tmp_path.glob("report/trade_details/part-*")).read_text().startswith(header)
+    assert spark.read.csv(f"{tmp_path}/report/trades", header=True).count() == len(wanted)
+
+
+def test_low_cash_warnings(spark, awkward, tmp_path):
+    levels, wanted, steps = (0.01, 0.04, 0.1), [], []
+    for snapshot in expected(awkward).snapshots[1:]:
+        if snapshot["kind"] == "step":
+            steps.append(snapshot | {"step": DEFAULT.skip_first_minutes + len(steps)})
+            continue
+        for level in levels if steps else ():
+            low = [step for step in steps if step["cash"] < level * 1_000_000]
+            first = low[0] if low else {}
+            wanted.append(
+                {"level": level, "trade_date": snapshot["ts"].date()}
+                | {"least_cash": min(step["cash"] for step in steps), "warnings": len(low)}
+                | {"first_step": first.get("step"), "first_ts": first.get("ts")}
+            )
+        steps = []
+    assert_same(backtests.low_cash_warnings(spark, awkward, tmp_path, levels=levels), wanted)
+    written = spark.read.parquet(f"{tmp_path}/cash_warnings").count()
+    assert written == sum(day["warnings"] for day in wanted) > 0
+
+
 def test_a_report_without_trades_keeps_its_columns(spark, empty, tmp_path):
     report = reports.backtest_report(spark, empty, tmp_path)
     assert report.columns == list(REPORT_LAYOUT) and report.isEmpty()
@@ -155,7 +185,7 @@ def test_a_short_shortlist_takes_more_passes_to_the_same_trades(
 ):
     configure(BROADCAST_ROWS_SETTING, 0 if compounding else 10**6)
     passes, settle = [], admission.settle
-    monkeypatch.setattr(admission, "settle", lambda *args: passes.append(1) or settle(*args))
+    monkeypatch.setattr(admission, "settle", lambda *args: passes.append(args[0]) or settle(*args))
     runs = {run_id: SCENARIOS[run_id] for run_id in (1, 3, 5, 6)}
     bars, universe = load_bars(spark, awkward), read_table(spark, awkward, "universe")
     backtest = Backtest(bars, universe, runs, compounding=compounding, shortlist_size=6)
@@ -167,6 +197,8 @@ def test_a_short_shortlist_takes_more_passes_to_the_same_trades(
     assert_same(backtest.trades.select(*trades[0]), trades)
     assert_same(backtest.accounts.attempts().select(*attempts[0]), attempts)
     assert len(passes) > 2
+    first, last = (passes[at].select("run_id", "trade_date").distinct().count() for at in (0, -1))
+    assert last < first / 2
 
 
 def test_resume_equals_one_run_and_finishing_again_changes_nothing(spark, awkward, tmp_path):

@@ -1,5 +1,6 @@
 """Charts are well-formed SVG that shows the right points, and reports put them together."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -10,6 +11,7 @@ from ebbline.operators import charts
 from ebbline.plans import equity_archive, reports, trade_archive
 from ebbline.settings import DEFAULT
 from tests import brute_force
+from tests.awkward_data import SYMBOLS
 from tests.support import assert_same, definitions, frame
 
 POINTS = "run_id bigint, symbol string, kind string, ts timestamp_ntz, price double"
@@ -40,21 +42,54 @@ def test_a_long_line_is_bounded_by_the_canvas_and_keeps_its_spikes(spark):
     assert [x for x, _ in line] == sorted(x for x, _ in line)
 
 
-@pytest.mark.parametrize(
-    ("job", "source", "keys"),
-    [
-        (trade_archive.trade_charts, "chart_frames", "run_id, symbol"),
-        (equity_archive.equity_charts, "equity_minute_grid", "run_id"),
-    ],
-)
-def test_archive_charts_draw_every_point(spark, awkward, job, source, keys):
-    definitions(awkward).rows(source)
-    drawn = [row.asDict() for row in job(spark, awkward).collect()]
+def test_equity_charts_stand_for_every_minute(spark, awkward):
+    definitions(awkward).rows("equity_minute_grid")
+    drawn = [row.asDict() for row in equity_archive.equity_charts(spark, awkward).collect()]
     assert all(line_of(chart.pop("svg")) for chart in drawn)
-    counts = f"SELECT {keys}, count(*) AS points FROM {source} GROUP BY ALL"
+    counts = "SELECT run_id, count(*) AS points FROM equity_minute_grid GROUP BY ALL"
     assert_same(drawn, definitions(awkward).query(counts))
 
 
+def test_every_traded_symbol_with_closes_gets_a_chart_of_all_its_points(spark, awkward):
+    drawn = trade_archive.trade_charts(spark, awkward).collect()
+    assert all(line_of(chart.svg) for chart in drawn)
+    assert {chart.symbol for chart in drawn if chart.run_id == 1} == set(SYMBOLS)
+    frames = definitions(awkward).rows("chart_frames")
+    first_symbols = Counter((point["run_id"], point["symbol"]) for point in frames)
+    assert first_symbols.items() < {(chart[:2], chart.points) for chart in drawn}
+
+
+def test_tear_sheet_pages_show_the_figures_of_every_run(spark, awkward, tmp_path):
+    def of_run(name, run_id):
+        return [row for row in definitions(awkward).rows(name) if row["run_id"] == run_id]
+
+    found = equity_archive.tear_sheet_pages(spark, awkward, tmp_path)
+    wanted = []
+    for risk in definitions(awkward).rows("risk_metrics"):
+        run_id = risk["run_id"]
+        days = [day["trade_date"] for day in of_run("daily_returns", run_id)]
+        months, drawdowns, points = (
+            len(of_run(name, run_id))
+            for name in ("monthly_returns", "drawdown_periods", "benchmark_relative_curve")
+        )
+        wanted.append(
+            {"run_id": run_id, "start_date": min(days), "end_date": max(days)}
+            | {name: risk[name] for name in ("total_return", "max_drawdown", "sharpe")}
+            | {"months": months, "drawdowns": drawdowns, "benchmark_points": points}
+            | {"page": (tmp_path / "pages" / f"{run_id}.html").read_text()}
+        )
+        page = ElementTree.fromstring(wanted[-1]["page"])
+        parts = {section[0].text: section for section in page.iter("section")}
+        assert page.find(".//h1").text == f"Run {run_id}, {min(days)} to {max(days)}"
+        assert len(parts["Monthly returns"].findall(".//tr/td/..")) == months
+        assert len(parts["Drawdown periods"].findall(".//tr/td/..")) == drawdowns
+        assert (parts["Growth against the benchmark"].find("{*}svg") is None) == (points == 0)
+        shown = {row[0].text: row[1].text for row in parts["Return and risk"].iter("tr")}["sharpe"]
+        figure = None if shown == "unavailable" else float(shown)
+        assert figure == pytest.approx(risk["sharpe"], abs=5e-5)
+    assert_same(found, wanted)
+
+
 def test_the_report_page_has_every_table_and_chart(spark, awkward, tmp_path):
     sections = reports.backtest_page(spark, awkward, tmp_path, WINTER)
     page = ElementTree.parse(tmp_path / "report.html")
@@ -64,6 +99,8 @@ def test_the_report_page_has_every_table_and_chart(spark, awkward, tmp_path):
     assert [cell.text for cell in counters[1]] == ["entries", str(len(outcome.trades))]
     assert len(first_trades) == 1 + 40 and len(page.findall(".//{*}rect")) == 50
     assert len(page.findall(".//{*}svg")) == 2 + 32 and sections.count() == 37
+    traded = len({trade["symbol"] for trade in outcome.trades})
+    assert page.find(".//p").text == f"Charts show 32 of {traded} traded symbols."
 
 
 def test_the_analysis_of_the_exported_curve_agrees_with_the_backtest(spark, awkward, tmp_path):

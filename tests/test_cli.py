@@ -47,7 +47,8 @@ def test_a_text_file_can_list_the_universe(spark, awkward, tmp_path):
 
 def test_a_single_equity_file_can_be_analyzed(spark, tmp_path):
     (tmp_path / "equity_curve.csv").write_text("time,value\n2024-01-02,100\n2024-01-03,110\n")
-    main(["analysis_summary", "--data", str(tmp_path), "--out", str(tmp_path)], spark)
+    options = ["--curve-file", f"{tmp_path}/equity_curve.csv", "--out", str(tmp_path)]
+    main(["analysis_summary", "--data", str(tmp_path), *options], spark)
     saved = spark.read.csv(f"{tmp_path}/performance_summary", header=True).collect()
     assert {row.name: row.value for row in saved} == {
         "Start Date": "2024-01-02 00:00:00",

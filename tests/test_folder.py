@@ -1,5 +1,8 @@
 """Reading a vendor's folder tree. The files are made up, and some are broken on purpose."""
 
+import bz2
+import gzip
+import lzma
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -32,6 +35,12 @@ TREE = {
         "close": ["7.5"],
     },
     "A/20240113.csv": f"{HEADER}20240113,{TEN},99\n",
+    "A/20240115.csv": f"{HEADER[:-1]},volume\n20240115,{TEN},1,5\n20240115,{TEN + 1},2\n",
+    "A/20240116.csv": f"{HEADER}20240116,{TEN},1\n20240116,{TEN + 1},2,3\n",
+    "A/20240117.csv.gz": gzip.compress(f"{HEADER}20240117,{TEN},8\n".encode()),
+    "A/20240118.csv.bz2": bz2.compress(f"{HEADER}20240118,{TEN},9\n".encode()),
+    "A/20240119.csv.xz": lzma.compress(f"{HEADER}20240119,{TEN},9\n".encode())[:-20],
+    "A/20240122.csv.gz": b"",
     "a/20240102.csv": f"{HEADER}20240102,{TEN},99\n",
 }
 
@@ -41,10 +50,10 @@ def root(tmp_path_factory):
     folder = tmp_path_factory.mktemp("data") / "day_files"
     for name, content in TREE.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        if isinstance(content, str):
-            (folder / name).write_text(content)
-        else:
+        if isinstance(content, dict):
             parquet.write_table(pa.table(content), folder / name)
+        else:
+            (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder.parent)
 
 
@@ -61,11 +70,27 @@ def test_each_chosen_file_is_loaded_or_accounted_for(spark, root, tmp_path):
         10: ("loaded", 1, 3.0),
         11: ("loaded", 1, 6.0),
         12: ("loaded", 1, 7.5),
+        15: ("loaded", 2, 2.0),
+        16: ("loaded", 1, 1.0),
+        17: ("loaded", 1, 8.0),
+        18: ("loaded", 1, 9.0),
+        19: ("unreadable", 0, None),
+        22: ("unreadable", 0, None),
+    }
+    set_aside = catalog.set_aside_table(spark, str(tmp_path)).read().collect()
+    assert {row.trade_date.day: (row.reason, row.line_no) for row in set_aside} == {
+        4: ("undecodable", None),
+        5: ("pickle", None),
+        8: ("empty_file", None),
+        16: ("overlong_line", 3),
+        19: ("damaged_archive", None),
+        22: ("empty_file", None),
     }
     stored = catalog.bar_table(spark, str(tmp_path)).read().where("bar_idx = 0").collect()
     assert {(bar.ts, bar.volume) for bar in stored} == {
         (datetime(2024, 1, 3, 16), 5.0),
-        *[(datetime(2024, 1, day, 10), None) for day in (2, 10, 11, 12)],
+        (datetime(2024, 1, 15, 10), 5.0),
+        *[(datetime(2024, 1, day, 10), None) for day in (2, 10, 11, 12, 16, 17, 18)],
     }
 
 
@@ -73,4 +98,5 @@ def test_a_backtest_needs_nothing_but_the_tree_and_a_list_of_symbols(spark, root
     options = ["--symbols", "A", "B", "--run-mode", "JAN", "--out", str(tmp_path)]
     main(["backtest_run", "--data", root, *options], spark)
     trend = spark.read.parquet(f"{tmp_path}/daily_trend").dropna(subset="daily_close").collect()
-    assert {row.trade_date.day: row.daily_close for row in trend} == {2: 2, 10: 3, 11: 6, 12: 7.5}
+    closes = {2: 2, 10: 3, 11: 6, 12: 7.5, 15: 2, 16: 1, 17: 8, 18: 9}
+    assert {row.trade_date.day: row.daily_close for row in trend} == closes

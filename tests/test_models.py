@@ -2,12 +2,14 @@
 
 import json
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from ebbline.operators import markov, regimes, risk_parity
+from ebbline.operators import bootstrap, markov, regimes, risk_parity
 from ebbline.operators.research import THRESHOLDS
 from ebbline.operators.trade_logs import clean_trades
 from ebbline.plans import equity_archive, research, trade_archive
@@ -130,6 +132,12 @@ def test_centers_of_few_or_crowded_values(spark, values, centers):
     assert regimes.learn_centers(rows, "x") == pytest.approx(centers)
 
 
+def test_centers_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_REFINEMENTS", 1)
+    with pytest.raises(ArithmeticError):
+        regimes.learn_centers(frame(spark, [(0.0,), (1e-7,), (500.0,)], "x double"), "x")
+
+
 def test_regime_thresholds_follow_from_their_centers(spark, awkward, tmp_path):
     found = research.regime_thresholds(spark, awkward, tmp_path)
     model = json.loads((tmp_path / "regime_thresholds.json").read_text())
@@ -161,13 +169,14 @@ def test_the_markov_model_recovers_planted_states_of_unseen_symbols(spark):
             seen = [None, None] if random.random() < 0.03 else seen
             rows.append((str(symbol), date(2024, 1, 1) + timedelta(day), *seen, int(state)))
     schema = "symbol string, trade_date date, day_return double, log_volatility double, truth int"
-    days = frame(spark, rows, schema)
+    days = frame(spark, rows, schema).withColumn("returns", F.lit(390).cast("bigint"))
     unseen = days.where("symbol >= '4'")
 
     model = markov.fit(markov.symbol_sequences(days.where("symbol < '4'")))
+    assert model.converged and not markov.fit(markov.symbol_sequences(unseen), 3, 1).converged
     assert np.allclose(model.means[:, 1], [-8, -7.4, -6.8], atol=0.06)
     assert np.allclose(np.diag(model.transitions), 0.93, atol=0.03)
-    labels = markov.label(markov.symbol_sequences(unseen), model).drop(*markov.FEATURES)
+    labels = markov.label(markov.symbol_sequences(unseen), model).drop(*markov.FEATURES, "returns")
     labels = pd.DataFrame(rows_of(labels.join(unseen, ["symbol", "trade_date"])))
     day_by_day = np.digitize(labels["log_volatility"], [-7.7, -7.1]) == labels["truth"]
     assert (labels["state"] == labels["truth"]).mean() > max(0.92, day_by_day.mean() + 0.1)
@@ -186,3 +195,32 @@ def test_every_session_gets_a_markov_state(spark, data_dir, tmp_path):
     model = json.loads((tmp_path / "markov_model.json").read_text())
     assert np.allclose(np.sum(model["transitions"], axis=1), 1)
     assert all(np.diff(np.array(model["means"])[:, 1]) > 0)
+
+
+def test_intervals_cut_off_the_tails_of_all_possible_histories(spark):
+    def metrics(history):
+        curve, varies = np.cumprod([1, *np.add(history, 1)]), len(set(history)) > 1
+        return {
+            "total_return": curve[-1] - 1,
+            "sharpe": np.mean(history) / np.std(history, ddof=1) * 252**0.5 if varies else 0.0,
+            "max_drawdown": min(curve[at] / max(curve[: at + 1]) for at in range(len(curve))) - 1,
+        }
+
+    runs = {-1: [-0.02, 0.013, 0.04, -0.007, 0.001], 2: [0.1, -0.1], 3: [0.01] * 3, 4: [0.5]}
+    rows = [
+        (run_id, date(2024, 1, 1) + timedelta(day), ret)
+        for run_id, returns in runs.items()
+        for day, ret in enumerate([None, *returns])
+    ]
+    schema = "run_id bigint, trade_date date, ret double"
+    found = rows_of(bootstrap.performance_intervals(frame(spark, rows, schema)))
+    assert_same(bootstrap.performance_intervals(frame(spark, rows[::-1], schema)), found, 0)
+    assert len(found) == 9
+    for row in found:
+        returns = runs[row["run_id"]]
+        histories = product(returns, repeat=len(returns))
+        possible = np.array([metrics(history)[row["metric"]] for history in histories])
+        assert row["observed"] == pytest.approx(metrics(returns)[row["metric"]])
+        for share, bound in ((0.05, row["low"]), (0.95, row["high"])):
+            assert np.mean(possible < bound - 1e-9) <= share + 0.02
+            assert np.mean(possible <= bound + 1e-9) >= share - 0.02

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbline.operators import curves, trades
+from ebbline.operators import backtest, curves, settlement, trades
 from ebbline.operators.joins import TASK_ROWS_SETTING, join_lookup
 from ebbline.operators.scans import BLOCK, Series
-from ebbline.plans import equity_archive, market, research, strategies, trade_archive
+from ebbline.plans import backtests, equity_archive, market, research, strategies, trade_archive
 from ebbline.session import BROADCAST_ROWS_SETTING
 from ebbline.settings import DEFAULT
+from ebbline.sources.bars import load_bars
 from ebbline.sources.tables import read_table
 from tests.support import assert_same, definitions, plan_of
 
@@ -52,6 +53,47 @@ def test_the_passage_search_runs_once_and_joins_no_bars(spark, awkward):
     assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
 
 
+def test_a_backtest_reads_the_lines_once_to_choose_files_and_once_for_the_bars(
+    spark, awkward, configure, monkeypatch, tmp_path
+):
+    def recorded(action):
+        def record(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(rows, *arguments)
+
+        return record
+
+    configure(BROADCAST_ROWS_SETTING, 0)
+    plans, kind = [], type(spark.range(1))
+    monkeypatch.setattr(kind, "checkpoint", recorded(kind.checkpoint))
+    monkeypatch.setattr(backtests, "save_table", recorded(backtests.save_table))
+    backtests.backtest_run(spark, awkward, tmp_path)
+    assert sum(plan.count("Relation [row_id#") for plan in plans) == 2
+
+
+def test_the_sequential_task_gets_prices_but_no_times_and_searches_no_exit(spark, awkward):
+    run = backtest.Backtest(load_bars(spark, awkward), read_table(spark, awkward, "universe"))
+    offers = run.accounts.offers.withColumn("opening_cash", F.lit(1e6))
+    plan = plan_of(settlement.settle(offers, run.strategies, compounding=True))
+    sequential, _, parallel = plan.partition("Exchange hashpartitioning(run_id")
+    assert "ArrowEvalPython" in parallel and "times#" not in sequential
+
+
+def test_broadcast_marks_are_attached_after_the_holdings_are_shuffled(spark, awkward):
+    plan = plan_of(trade_archive.exposure_marks(spark, awkward))
+    assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE")
+
+
+def test_exported_reports_lie_in_few_folders_and_are_read_in_splits(
+    spark, awkward, configure, tmp_path
+):
+    report = trade_archive.trade_report_export(spark, awkward, tmp_path)
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    folders = {folder.name for folder in tmp_path.glob("trade_reports/*=*")}
+    assert folders == {f"bucket={run_id % 16}" for run_id in (1, 2, 3, -4, 5, 6)}
+    assert report.rdd.getNumPartitions() > len(report.inputFiles())
+
+
 def test_lookups_beyond_the_broadcast_limit_are_shuffled(spark, awkward, configure):
     configure(BROADCAST_ROWS_SETTING, 10)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -1,17 +1,21 @@
 """Stored tables, and the jobs that update them when bars are corrected."""
 
+import shutil
 from datetime import date, datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline import RUN_MODES
+from ebbline import RUN_MODES, Period
 from ebbline.operators import corrections
-from ebbline.plans import ingest, sql, strategies
+from ebbline.plans import equity_archive, ingest, market, sql, strategies
 from ebbline.settings import FULL_YEAR
 from ebbline.sources import catalog, csv_drops, files, store
+from ebbline.sources.bars import load_bars, universe_of
 from ebbline.sources.exports import read_equity_export, save_csv
 from ebbline.sources.tables import SCHEMAS, read_table
+from tests.awkward_data import dipping_days, write_tables
 from tests.support import Definitions, assert_same, definitions, frame
 
 SCHEMA = "name string, part int"
@@ -39,7 +43,7 @@ def test_replacing_can_empty_a_partition_and_leaves_earlier_readers_alone(spark,
 
 
 def test_many_appends_are_gathered_into_few_files(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LOADS", 3)
+    monkeypatch.setattr(store, "LOADS_PER_MERGE", 3)
     for name in "uvwxyz":
         table.append(frame(spark, [(name, 1)], SCHEMA))
     assert names(table.read()) == list("abcuvwxyz")
@@ -71,11 +75,60 @@ def test_csv_reads_back_exactly(spark, tmp_path):
     assert_same(save_csv(rows, f"{tmp_path}/out"), rows, tolerance=0)
 
 
-def test_an_equity_export_is_read_by_position_and_ordered_by_time(spark, tmp_path):
-    lines = [",0", "2024-01-03 16:00:00,7", "2024-01-02,5", "soon,1", "2024-01-03T16:00:00,8"]
-    (tmp_path / "curve.csv").write_text("\n".join(lines))
-    curve = read_equity_export(spark, f"{tmp_path}/curve.csv", run_id=4).orderBy("line_no")
-    assert curve.collect() == [(4, 1, datetime(2024, 1, 2), 5), (4, 2, datetime(2024, 1, 3, 16), 8)]
+def test_an_equity_export_keeps_every_line_in_file_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",0\n2024-01-03 16:00:00,7\n2024-01-02,5\nsoon,1")
+    (tmp_path / "b.csv").write_text(",0\n2024-01-03T16:00:00,8\n2024-01-04,n/a")
+    curve = read_equity_export(spark, str(tmp_path), run_id=4).orderBy("line_no")
+    assert curve.collect() == [
+        (4, 1, datetime(2024, 1, 3, 16), 7),
+        (4, 2, datetime(2024, 1, 2), 5),
+        (4, 3, None, 1),
+        (4, 4, datetime(2024, 1, 3, 16), 8),
+        (4, 5, datetime(2024, 1, 4), None),
+    ]
+
+
+def test_an_equity_file_equals_its_archived_lines_and_hides_none(spark, awkward, tmp_path):
+    tables, file = definitions(awkward), f"{tmp_path}/equity_curve.csv"
+    lines = "SELECT ts, equity FROM equity_curves WHERE run_id = 5 ORDER BY line_no"
+    tables.connection.sql(f"COPY ({lines}) TO '{file}'")
+    shutil.copy(f"{awkward}/equity_curves.parquet", tmp_path)
+    expected = tables.rows("analysis_summary")
+    assert_same(equity_archive.analysis_summary(spark, tmp_path), expected)
+    own = [row | {"run_id": 0} for row in expected if row["run_id"] == 5]
+    assert_same(equity_archive.analysis_summary(spark, tmp_path, curve_file=file), own)
+
+
+def test_a_partial_bar_store_never_shortens_a_result(spark, awkward, tmp_path):
+    some_days = Period(date(2024, 1, 29), date(2024, 1, 30))
+    ingest.bars_ingest(spark, awkward, tmp_path, some_days, universe_of(spark, ["S01", "S02"]))
+    shutil.copy(f"{awkward}/universe.parquet", tmp_path)
+    with pytest.raises(FileNotFoundError, match="lacks symbols on 2 days"):
+        market.daily_bars(spark, tmp_path, some_days)
+    shutil.copy(f"{awkward}/minute_bars.parquet", tmp_path)
+    assert_same(load_bars(spark, tmp_path), definitions(awkward).rows("bars_ingest"))
+    corrected = ingest.bar_store_upsert(spark, awkward, tmp_path)
+    assert_same(corrected, definitions(awkward).rows("bar_store_upsert"))
+    assert load_bars(spark, tmp_path).count() == corrected.count()
+
+
+def test_an_export_holds_each_current_bar_once_for_any_reader(spark, awkward, empty, tmp_path):
+    ingest.bars_ingest(spark, awkward, tmp_path)
+    ingest.bar_store_export(spark, tmp_path, tmp_path)
+    ingest.bars_ingest(spark, empty, tmp_path, RUN_MODES["FEB"])
+    ingest.bar_store_export(spark, tmp_path, tmp_path)
+    plain = f"read_parquet('{tmp_path}/plain_bars/**/*.parquet', hive_partitioning = false)"
+    found = duckdb.sql(f"FROM {plain}").to_arrow_table().to_pylist()
+    bars = [bar for bar in definitions(awkward).rows("bars_ingest") if bar["trade_date"].month != 2]
+    assert_same(found, [{name: bar[name] for name in found[0]} for bar in bars])
+
+
+def test_an_export_never_removes_what_it_did_not_write(spark, empty, tmp_path):
+    (tmp_path / "plain_bars").mkdir()
+    (tmp_path / "plain_bars" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        ingest.bar_store_export(spark, empty, tmp_path)
+    assert (tmp_path / "plain_bars" / "notes.txt").read_text() == "mine"
 
 
 def test_ingesting_again_replaces_only_that_periods_days(spark, awkward, empty, tmp_path):
@@ -143,3 +196,27 @@ def test_refreshed_trades_equal_a_full_recomputation(spark, data_dir, tmp_path):
     again = strategies.trades_refresh(spark, data_dir, tmp_path)
     assert {row.status for row in again.collect()} == {"same"}
     assert_same(catalog.trade_table(spark, str(tmp_path)).read(), list(new.values()))
+
+
+def test_a_refresh_follows_deliveries_that_undo_each_other(spark, tmp_path):
+    def drop(number, symbol, minutes, close):
+        lines = [f"2024-01-08 10:{minute}:00,{close},{close},100" for minute in minutes]
+        content = "\n".join(["timestamp,open,close,volume", *lines])
+        return number, f"{symbol}/fix.csv", datetime(2024, 1, 10, number), content
+
+    days = Period(date(2024, 1, 2), date(2024, 1, 9))
+    # B dips too late to be traded, unless another symbol's session grows longer.
+    lines = dipping_days({"A": 20, "B": 35}, days)
+    tables = {"minute_bars": lines, "universe": [("A", 0), ("B", 1)]}
+    spike, undo = drop(1, "A", ["09"], 1000), drop(2, "A", ["09"], 104)
+    longer = drop(3, "A", range(10, 20), 104)
+    traded = []
+    for drops in ([spike], [spike, undo], [spike, undo, longer], [spike, undo]):
+        data_dir = write_tables(tmp_path, tables | {"bar_drops": drops})
+        strategies.trades_refresh(spark, data_dir, tmp_path)
+        corrected = Definitions(data_dir)
+        corrected.define("bars_ingest", sql.statement("bar_store_upsert"))
+        trades = corrected.rows("independent_trades")
+        assert_same(catalog.trade_table(spark, data_dir).read(), trades)
+        traded.append(sorted(f"{trade['symbol']}{trade['trade_date'].day}" for trade in trades))
+    assert traded == [["A8"], ["A8", "A9"], ["A8", "A9", "B8"], ["A8", "A9"]]

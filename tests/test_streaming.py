@@ -9,12 +9,14 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from ebbline.plans import streams
-from ebbline.sources import files
+from ebbline.sources import files, store
 from ebbline.sources.tables import OHLCV_SCHEMA, SCHEMAS
 from ebbline.streaming.corrections import BarCorrections
+from ebbline.streaming.drawdowns import DrawdownMonitor
 from ebbline.streaming.paper_trading import PaperTrader
 from ebbline.streaming.signals import DipSignals
 from ebbline.streaming.tick_bars import TickBars
+from tests.awkward_data import write_tables
 from tests.support import arrow_table, assert_same, definitions, frame, rows_of
 
 
@@ -113,3 +115,59 @@ def test_paper_orders_are_logged_as_they_happen_and_never_revised(spark, awkward
     trader.end_day(bars[-1]["trade_date"])
     trader.start(feed.stream).awaitTermination()
     assert_same(trader.orders(), tables.rows("stream_paper_trades"))
+
+
+def minute_of(table, minute):
+    """One minute of a made-up feed of five symbols or runs."""
+    at, price = datetime(2024, 1, 8, 10, minute), 10.0 + minute % 3
+    for key in range(5):
+        number, symbol = 5 * minute + key, f"S{key}"
+        yield {
+            "ticks": (number, symbol, at, price, 1, at),
+            "bar_drops": (number, f"{symbol}/fix.csv", at, f"timestamp,close\n{at},{price}"),
+            "minute_bars": (number, symbol, "20240108.csv", None, None, str(at), *[price] * 5),
+            "run_snapshots": (number, 0, at, price),
+        }[table]
+
+
+@pytest.mark.parametrize("table", ["ticks", "bar_drops", "minute_bars", "run_snapshots"])
+def test_a_batch_writes_its_own_rows_and_not_the_day(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(store, "LOADS_PER_MERGE", 4)
+    root, batches = str(tmp_path), 7
+    universe = frame(spark, [(f"S{key}", key) for key in range(5)], SCHEMAS["universe"])
+    job = {
+        "ticks": TickBars(spark, root, width=1),
+        "bar_drops": BarCorrections(spark, root),
+        "minute_bars": DipSignals(universe, root),
+        "run_snapshots": DrawdownMonitor(spark, root),
+    }[table]
+    feed = Feed(spark, tmp_path / "feed", SCHEMAS[table])
+    for minute in range(batches):
+        feed.deliver(minute_of(table, minute), job)
+    written = spark.read.parquet(f"{job.table.root}/data").count()
+    assert job.table.read().count() == 5 * batches and written <= 5 * (batches + 4)
+
+
+def test_a_restarted_replay_takes_in_added_rows_and_refuses_changed_ones(spark, tmp_path):
+    def monitored(snapshots):
+        data_dir = write_tables(tmp_path, {"run_snapshots": snapshots})
+        (run,) = streams.stream_drawdown_monitor(spark, data_dir, tmp_path / "out").collect()
+        return run.snapshots, run.max_drawdown
+
+    first, late = (1, 5, datetime(2024, 1, 8, 11), 50.0), (1, 2, datetime(2024, 1, 8, 10), 100.0)
+    assert monitored([first]) == (1, 0.0)
+    assert monitored([first, late, first]) == (2, -0.5)
+    with pytest.raises(ValueError, match="changed or gone"):
+        monitored([late])
+
+
+def test_a_restarted_replay_refuses_rows_that_its_watermark_would_drop(spark, tmp_path):
+    def prints(*minutes):
+        ticks = [tick for minute in minutes for tick in minute_of("ticks", minute)]
+        data_dir = write_tables(tmp_path, {"ticks": ticks})
+        bars = streams.stream_tick_bars(spark, data_dir, tmp_path / "out")
+        return sum(bar.prints for bar in bars.collect())
+
+    assert (prints(30), prints(30, 31)) == (5, 10)
+    with pytest.raises(ValueError, match="later received_at"):
+        prints(30, 31, 1)
