@@ -106,5 +106,5 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
