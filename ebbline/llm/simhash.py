@@ -28,6 +28,7 @@ from ebbline.operators.joins import join_lookup
 from ebbline.session import broadcast_within, materialize
 
 _ALL_BITS = -1
+_VOTES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,10 @@ class SimHash:
         length = min(self.shingle_words, len(words))
         shingles = map(b" ".join, zip(*(words[step:] for step in range(length))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        ones = np.zeros(64, np.uint32)
+        for first in range(0, len(hashes), _VOTES_AT_ONCE):
+            votes = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+            ones += votes.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(ones > len(hashes) // 2).tobytes()
 
 
