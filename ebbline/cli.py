@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,19 +41,23 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
-    return {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+) -> None:
     """Run one job and show the start of its result."""
-    options = _parser().parse_args(argv)
+    options = _parser(modules).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
     spark = spark or build_session(options.master)
     arguments = _job_arguments(spark, options)
-    result = jobs()[options.job](spark, options.data, **arguments)
+    result = jobs(modules)[options.job](spark, options.data, **arguments)
     if options.save:
         result = save_table(result, options.save)
     result.show(options.show, truncate=False)
@@ -60,10 +65,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"Files are in {arguments['out_dir']}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ebbline", description="Intraday analytics and backtests.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("ebbline", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text, takes = inspect.getdoc(job), inspect.signature(job).parameters
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
