@@ -1,13 +1,13 @@
 """Quality rules on documents, and verdicts on the hosts that they come from.
 
 A document that is too short or mostly repetition always goes. The softer rules (symbols, repeated
-lines, odd word lengths) also fire on good tables, code and verse, so they count as evidence about
-the host. Each host's failure rate is shrunk towards the corpus rate by a beta prior that is fitted
-to all hosts, so a few bad documents do not condemn a small host. Then:
+lines, odd word lengths) also fire on good tables, code and verse, so the host decides how strictly
+they apply. Each host's failure rate is shrunk towards the corpus rate by a beta prior that is
+fitted to all hosts, so a few bad documents do not condemn a small host. Then:
 
 * ``blocked`` hosts lose all their documents;
 * ``suspect`` hosts lose the documents that fail any rule;
-* ``trusted`` hosts lose only those that fail a base rule.
+* ``trusted`` hosts lose those that fail a base rule, or a softer one by a wide margin.
 
 A null text has no words and fails. A null or blank source is no host: it stays out of the prior,
 and its documents count as trusted. Every row is judged and counted, repeated or not, whatever its
@@ -44,7 +44,8 @@ class QualityRules:
 
     Attributes:
         min_words, max_repeat_percent: The base rules.
-        max_symbols_per_word, max_dup_lines, word_length: The softer rules.
+        max_symbols_per_word, max_dup_lines_per_word, word_length: The softer rules.
+        trusted_leeway: The factor by which a trusted host's documents may miss those.
         suspect_rate, blocked_rate: The shrunk failure rates above which a host gets that verdict.
         min_deviations: A host is trusted anyway unless its shrunk rate also lies so many posterior
             standard deviations above the corpus rate.
@@ -53,12 +54,28 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_word: float = 0.1
-    max_dup_lines: int = 2
+    max_dup_lines_per_word: float = 0.05
     word_length: tuple[float, float] = (3.0, 10.0)
+    trusted_leeway: float = 2.0
     suspect_rate: float = 0.25
     blocked_rate: float = 0.6
     min_deviations: float = 2.0
 
+    def base_failed(self) -> Column:
+        """Whether a row of ``MEASURES`` fails a base rule."""
+        repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
+        return (F.col("n_words") < self.min_words) | repetitive
+
+    def any_failed(self, leeway: float = 1.0) -> Column:
+        """Whether it fails a base rule, or misses a softer one by more than this factor."""
+        words, (shortest, longest) = F.col("n_words"), self.word_length
+        return (
+            self.base_failed()
+            | (F.col("n_symbols") > leeway * self.max_symbols_per_word * words)
+            | (F.col("n_dup_lines") > leeway * self.max_dup_lines_per_word * words)
+            | ~F.col("word_chars").between(shortest / leeway * words, longest * leeway * words)
+        )
+
 
 @dataclass(frozen=True)
 class BetaPrior:
@@ -140,24 +157,15 @@ def host_verdicts(failures: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _judge(rows: DataFrame, key: str, text: str, source: str, rules: QualityRules) -> DataFrame:
-    words, (shortest, longest) = F.col("n_words"), rules.word_length
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    base_failed = (words < rules.min_words) | repetitive
-    rule_failed = (
-        base_failed
-        | (F.col("n_symbols") > rules.max_symbols_per_word * words)
-        | (F.col("n_dup_lines") > rules.max_dup_lines)
-        | ~F.col("word_chars").between(shortest * words, longest * words)
-    )
     measured = materialize(
         rows.select(key, host_of(source).alias("host"), measure(text).alias("measures"))
         .select(key, "host", "measures.*")
-        .withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
+        .withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()})
     )
     verdicts = host_verdicts(measured, rules).select("host", "shrunk_rate", "verdict")
     verdict = F.coalesce("verdict", F.lit("trusted"))
     kept = (
-        F.when(verdict == "trusted", ~F.col("base_failed"))
+        F.when(verdict == "trusted", ~rules.any_failed(rules.trusted_leeway))
         .when(verdict == "suspect", ~F.col("rule_failed"))
         .otherwise(False)
     )

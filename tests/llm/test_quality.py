@@ -38,15 +38,15 @@ def test_measures_match_their_definitions(spark):
     judged = quality.judge_documents(documents(spark, rows))
     expected = [by_definition(row) for row in rows]
     assert [row["base_failed"] for row in expected[-4:]] == [True, False, False, True]
-    assert_same(
-        judged.select(*expected[0], "kept"),
-        [row | {"kept": not row["base_failed"]} for row in expected],
-    )
+    assert_same(judged.select(*expected[0]), expected)
+    assert judged.where("base_failed AND kept").isEmpty()
+    assert judged.where("doc_id < 1000 AND NOT base_failed AND NOT kept").isEmpty()
 
 
 def test_verdicts_on_hosts_reach_their_documents(spark):
     texts = {"good": prose(1, 60), "short": "too short", "noisy": prose(2, 60) + " ###" * 3}
-    hosts = {f"fine{number}": {"good": 38, "short": 1, "noisy": 1} for number in range(20)}
+    texts["junk"] = prose(3, 60) + " ###" * 9
+    hosts = {f"fine{n}": {"good": 38, "short": 1, "noisy": 1, "junk": 1} for n in range(20)}
     hosts["https://www.Spam.example/page"] = {"good": 5, "short": 50}
     hosts["spam.example"] = {"noisy": 45}
     hosts["mixed"] = {"good": 50, "noisy": 50}
