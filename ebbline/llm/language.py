@@ -158,13 +158,14 @@ def fit_language_model(
 def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.35,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """The documents, with all their columns, that reach ``min_score`` in one of ``languages``.
 
-    By default any learned language will do. A model that has learned none can then reject only
-    the texts without a letter.
+    A text that is undecided on both levels scores about 0.25, and a mix of two learned languages
+    about 0.45; the default parts these, and takes any learned language. A model that has learned
+    none can reject only the texts without a letter.
     """
     if not model.families and languages is None:
         return documents.where(has_letter("text"))

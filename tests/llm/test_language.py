@@ -49,10 +49,11 @@ def test_order_and_repeats_of_the_rows_do_not_change_the_model(spark, model):
 
 
 def test_the_filter_keeps_clear_cases_with_their_columns(spark, model):
-    texts = [prose(500, 60, "nl"), prose(500, 60, "es"), None, "1 + 1", "漢字かな交じり文"]
+    mixed = f"{prose(500, 60, 'de')} {prose(500, 60, 'fr')}"
+    texts = [prose(500, 60, "nl"), prose(500, 60, "es"), mixed, None, "1 + 1", "漢字かな交じり文"]
     table = documents(spark, enumerate(texts))
     kept = language.keep_identified(table, model)
-    assert rows_of(kept) == rows_of(table.where("doc_id < 2"))
+    assert rows_of(kept) == rows_of(table.where("doc_id < 3"))
     only_spanish = language.keep_identified(table, model, languages=["es"])
     assert [row.doc_id for row in only_spanish.collect()] == [1]
 
