@@ -8,8 +8,38 @@ from pyspark.sql import functions as F
 from ebbline.llm import knn, language, packing, quality, simhash, substrings, token_files, warc
 from ebbline.llm.byte_bpe import ByteLevelCodec
 from ebbline.llm.corpus import read_corpus
+from ebbline.llm.token_counts import TokenRollup, count_tokens, inserts
 from ebbline.llm.tokenizer import SharedTokenizer, vocabulary_file
 from ebbline.session import output_dir
+from ebbline.sources import files
+
+__all__ = [
+    "add_token_totals",
+    "warc_revisits",
+    "nearest_embeddings",
+    "document_languages",
+    "near_duplicate_groups",
+    "token_dataset",
+    "document_quality",
+    "packed_pieces",
+    "byte_bpe_round_trip",
+    "repeated_passages",
+]
+
+
+def add_token_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Add a delivery of documents to the stored token totals, once however often it is run.
+
+    A delivery is known by its data folder and the tokenizer's version.
+    """
+    vocabulary = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = SharedTokenizer.from_file(spark, vocabulary)
+    rollup = TokenRollup(spark, output_dir(spark, out_dir, "token_totals"))
+    counts = count_tokens(read_corpus(spark, data_dir), tokenizer)
+    rollup.apply(inserts(counts), f"{files.qualified(spark, data_dir)} {tokenizer.version}")
+    return rollup.totals()
 
 
 def warc_revisits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

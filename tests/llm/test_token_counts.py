@@ -5,6 +5,8 @@ from collections import Counter
 
 import pytest
 
+from ebbline.cli import main
+from ebbline.llm import jobs
 from ebbline.llm.token_counts import TokenRollup, count_tokens, deletes, inserts, revisions
 from ebbline.sources import files
 from tests.llm.support import documents, library_ids, odd_documents
@@ -70,3 +72,10 @@ def test_a_batch_that_stops_before_its_commit_counts_once(spark, tmp_path, monke
     assert totals(rollup) == {}
     assert rollup.apply(changes, "only")
     assert totals(rollup) == {("a", "en", "v1"): (1, 5)}
+
+
+def test_a_delivery_added_twice_from_the_command_line_counts_once(spark, odd_corpus, tmp_path):
+    for data_dir in (odd_corpus, f"{odd_corpus}/"):
+        main(["add_token_totals", "--data", data_dir, "--out", str(tmp_path)], spark, [jobs])
+    counted = totals(TokenRollup(spark, str(tmp_path)))
+    assert sum(n_documents for n_documents, _ in counted.values()) == len(odd_documents())
