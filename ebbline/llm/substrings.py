@@ -28,10 +28,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import Words, binary_array, bounds_of, flatten, owners
+from ebbline.llm.arrays import Words, binary_array, bounds_of, owners
 from ebbline.llm.corpus import deal, hash_group, keyed, shuffle_width
+from ebbline.llm.packets import Routes, unpack
 
-_PACKETS = "bucket int, shard int, indexed binary, positions binary, probes binary"
+# The 32-bit fields of a record. A hash's top 32 bits choose its bucket and need not travel.
+_RETURN_ADDRESS = ("shard", "position")
+_WINDOW_KEY = ("low", "middle", "high")
+_BLOCK_KEY = _WINDOW_KEY[:1]
+_NO_ANSWER = 2**32 - 1
 _RESULTS = ("text", "n_words", "n_removed", "spans")
 _RESULT_TYPES = "text string, n_words long, n_removed long, spans array<struct<start:int,stop:int>>"
 _SMALLEST_SHARD_BYTES = 1 << 20
@@ -63,25 +68,28 @@ def remove_repeats(
         raise ValueError("a window needs at least one word")
     carried = ["doc_id", *(name for name in carry if name not in ("doc_id", *_RESULTS))]
     documents = documents.select(*carried, "text")
-    steps = _Steps(window, _shard_count(documents, shard_bytes))
+    routes = Routes.between(_shard_count(documents, shard_bytes))
     rows = keyed(documents).select(
-        hash_group(steps.shards, "key").alias("shard"),
+        hash_group(routes.groups, "key").alias("group"),
         F.col("row").dropFields("text").alias("carried"),
         "row.text",
     )
-    shards = deal(rows, "shard", steps.shards).groupBy("shard")
+    steps, shards = _Steps(window, routes), deal(rows, "group", routes.groups).groupBy("group")
 
-    anchors = shards.applyInArrow(lambda texts: steps.index_and_probe(texts), _PACKETS)
-    missed = _unmatched(anchors, steps.shards, key_bytes=4)
-    extensions = shards.cogroup(missed.groupBy("shard")).applyInArrow(
-        lambda texts, answers: steps.extend(texts, answers), _PACKETS
+    blocks = shards.applyInArrow(
+        lambda texts: steps.index_and_probe(texts), routes.schema(*_RETURN_ADDRESS, *_BLOCK_KEY)
+    )
+    missed = _unmatched(blocks, routes, _BLOCK_KEY)
+    extensions = shards.cogroup(missed.groupBy("group")).applyInArrow(
+        lambda texts, answers: steps.extend(texts, answers),
+        routes.schema(*_RETURN_ADDRESS, *_WINDOW_KEY),
     )
     answers = missed.withColumn("extended", F.lit(False)).union(
-        _unmatched(extensions, steps.shards, key_bytes=12).withColumn("extended", F.lit(True))
+        _unmatched(extensions, routes, _WINDOW_KEY).withColumn("extended", F.lit(True))
     )
     carried_type = rows.select("carried").schema.toDDL()
     return (
-        shards.cogroup(deal(answers, "shard", steps.shards).groupBy("shard"))
+        shards.cogroup(deal(answers, "group", routes.groups).groupBy("group"))
         .applyInArrow(
             lambda texts, answers: steps.cut(texts, answers), f"{carried_type}, {_RESULT_TYPES}"
         )
@@ -96,26 +104,21 @@ def _shard_count(documents: DataFrame, shard_bytes: int) -> int:
     return tasks * math.ceil(size / shard_bytes / tasks)
 
 
-def _unmatched(packets: DataFrame, buckets: int, key_bytes: int) -> DataFrame:
-    """Tell each ``shard`` the ``positions`` of its indexed keys that no other key equals."""
-
-    def keys_in(column: pa.ChunkedArray) -> pa.Array:
-        content, _ = flatten(column.combine_chunks())
-        count = len(content) // key_bytes
-        return pa.Array.from_buffers(pa.binary(key_bytes), count, [None, pa.py_buffer(content)])
+def _unmatched(packets: DataFrame, routes: Routes, key: Sequence[str]) -> DataFrame:
+    """Tell each shard the ``position`` of each of its indexed keys that no other key equals."""
 
     def probe(bucket: pa.Table) -> pa.Table:
-        index = keys_in(bucket["indexed"]).dictionary_encode()
-        entries = index.indices.to_numpy()
-        hits = pc.index_in(keys_in(bucket["probes"]), index.dictionary).drop_null().to_numpy()
-        alone = np.bincount(np.concatenate((entries, hits)))[entries] == 1
-        positions, bounds = flatten(bucket["positions"].combine_chunks(), "<u4")
-        answers = binary_array(positions[alone], bounds_of(alone)[bounds])
-        return pa.table({"shard": bucket["shard"], "positions": answers})
+        shards, positions = (unpack(bucket, name) for name in _RETURN_ADDRESS)
+        content = pa.py_buffer(np.column_stack([unpack(bucket, name) for name in key]))
+        keys = pa.Array.from_buffers(pa.binary(4 * len(key)), len(shards), [None, content])
+        indexed = np.flatnonzero(shards != _NO_ANSWER)
+        entries = pc.index_in(keys, keys.take(indexed)).fill_null(len(indexed)).to_numpy()
+        alone = indexed[np.bincount(entries)[entries[indexed]] == 1]
+        sender = bucket["group"][0].as_py()
+        return routes.pack(sender, shards[alone], {"position": positions[alone]})
 
-    by_bucket = deal(packets, "bucket", buckets).groupBy("bucket")
-    answers = by_bucket.applyInArrow(probe, "shard int, positions binary")
-    return deal(answers.where(F.length("positions") > 0), "shard", buckets)
+    buckets = routes.deliver(packets).groupBy("group")
+    return routes.deliver(buckets.applyInArrow(probe, routes.schema("position")))
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ class _Steps:
     """What the three steps do with one shard. A position is the number of a word in the shard."""
 
     window: int
-    shards: int
+    routes: Routes
 
     @property
     def block(self) -> int:
@@ -181,29 +184,19 @@ class _Steps:
     ) -> pa.Table:
         """Address each distinct hash to the bucket that its top 32 bits choose.
 
-        It goes there as ``indexed`` if its position asks for an answer, else as one of the
-        ``probes``. A hash that repeats within the shard needs no answer.
+        It is indexed there if its position asks for an answer, and otherwise only probes. A hash
+        that repeats within the shard needs no answer.
         """
-        order = np.argsort(hashes[:, -1])
+        order, shard = np.argsort(hashes[:, -1]), texts["group"][0].as_py()
         hashes = hashes[order]
         is_new = np.ones(len(order), bool)
         is_new[1:] = (hashes[1:] != hashes[:-1]).any(axis=1)
-        indexed = is_new & np.roll(is_new, -1) & asks[order]
-        probes = is_new & ~indexed
+        indexed = (np.roll(is_new, -1) & asks[order])[is_new]
 
-        buckets = (((hashes[:, -1] >> 32) * self.shards) >> 32).astype(np.int32)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        edges, keys = np.append(firsts, len(order)), hashes.view("<u4")[:, :-1]
-        indexed_bounds = bounds_of(indexed)[edges]
-        return pa.table(
-            {
-                "bucket": buckets[firsts],
-                "shard": pa.repeat(texts["shard"][0], len(firsts)),
-                "indexed": binary_array(keys[indexed], indexed_bounds),
-                "positions": binary_array(positions[order[indexed]].astype("<u4"), indexed_bounds),
-                "probes": binary_array(keys[probes], bounds_of(probes)[edges]),
-            }
-        )
+        *key, top = hashes[is_new].view("<u4").T
+        address = (np.where(indexed, own, _NO_ANSWER) for own in (shard, positions[order[is_new]]))
+        fields = dict(zip((*_RETURN_ADDRESS, *_WINDOW_KEY), (*address, *key)))
+        return self.routes.pack(shard, top.astype(np.int64) * self.routes.groups >> 32, fields)
 
 
 def _in_order(texts: pa.Table) -> tuple[pa.Table, Words]:
@@ -214,7 +207,7 @@ def _in_order(texts: pa.Table) -> tuple[pa.Table, Words]:
 
 def _flagged(words: Words, answers: pa.Table) -> np.ndarray:
     flags = np.zeros(len(words), bool)
-    flags[flatten(answers["positions"].combine_chunks(), "<u4")[0]] = True
+    flags[unpack(answers, "position")] = True
     return flags
 
 

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from ebbline.llm import jobs, substrings
+from ebbline.llm import jobs, packets, substrings
 from ebbline.llm.substrings import remove_repeats
 from tests.llm.support import documents, odd_documents, prose, words_of
 from tests.support import assert_same, plan_of, rows_of
@@ -68,6 +68,11 @@ def test_dense_repeats_of_any_window(spark, window):
     assert_same(found(spark, rows, window, shard_bytes=1500), by_counting(rows, window))
 
 
+def test_relays_between_many_shards_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_DIRECT_GROUPS", 4)
+    assert_same(found(spark, random_rows(8), 5, shard_bytes=400), by_counting(random_rows(8), 5))
+
+
 def test_false_hits_of_the_rolling_hash_change_nothing(spark, monkeypatch):
     def always_equal(words, length):
         return np.zeros(len(words), np.uint64)
