@@ -179,9 +179,8 @@ def latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A ``resolve`` that keeps each key's row with the greatest ``batch``."""
 
     def resolve(rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in keys])
-        newest = rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest"))
-        return newest.select(*keys, "newest.*")
+        values = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
 
     return resolve
 

@@ -18,7 +18,7 @@ from ebbline.sources.day_files import FILE
 from ebbline.sources.store import StoredTable, latest
 from ebbline.streaming.upsert import UpsertJob, has_batch
 
-_FILE_SCHEMA = "symbol string, trade_date date, file_name string"
+_FILE_SCHEMA = "symbol string, trade_date date, file_name string, month date"
 _BAR_SCHEMA = (
     f"{_FILE_SCHEMA}, row_id bigint, ts timestamp_ntz, close double, bar_idx int, z double, "
     "batch bigint"
@@ -28,6 +28,7 @@ _TAIL_SCHEMA = (
     "tail array<struct<ts: timestamp_ntz, row_id: bigint, close: double>>"
 )
 _SESSION_FILE = [*SESSION, "file_name"]
+_BY_DAY = ("trade_date", "symbol")
 _BAR = [*BAR_ORDER, "close"]
 
 
@@ -43,8 +44,8 @@ class DipSignals(UpsertJob):
     def __init__(self, universe: DataFrame, root: str, strategy: Strategy = DEFAULT) -> None:
         super().__init__(root)
         self.universe, self.strategy = universe, strategy
-        table = partial(StoredTable, universe.sparkSession, sort_by=("symbol",))
-        newest = latest(*_SESSION_FILE, "row_id")
+        table = partial(StoredTable, universe.sparkSession, partition="month", sort_by=_BY_DAY)
+        newest = latest("month", *_SESSION_FILE, "row_id")
         self.table = table(f"{root}/scored_bars", _BAR_SCHEMA, resolve=newest)
         self.tails = table(f"{root}/tails", _TAIL_SCHEMA, resolve=self._joined_tails)
 
@@ -74,13 +75,13 @@ class DipSignals(UpsertJob):
         )
         if not has_batch(self.table, number):
             scored = self._scored(additions).withColumn("batch", F.lit(number))
-            self.table.append(scored, {"batch": number})
+            self.table.append(_with_month(scored), {"batch": number})
         tails = additions.withColumns({"bars": F.size("added"), "tail": self._tail_of("added")})
-        self.tails.append(tails, {"batch": number})
+        self.tails.append(_with_month(tails), {"batch": number})
 
     def _scored(self, additions: DataFrame) -> DataFrame:
         """The bars of preferred files from their earliest added one on, numbered and scored."""
-        known = self.tails.read(self.tails.partitions_of(additions))
+        known = _on_days_of(additions, self.tails)
         names = known.select(*_SESSION_FILE).union(additions.select(*_SESSION_FILE))
         files = materialize(
             additions.join(day_files.preferred_files(names), _SESSION_FILE, "left_semi")
@@ -94,7 +95,7 @@ class DipSignals(UpsertJob):
 
         late = files.where("late").select(*_SESSION_FILE)
         read_back = (
-            self.table.read(self.table.partitions_of(late))
+            _on_days_of(late, self.table)
             .join(broadcast_within(late, late.count()), _SESSION_FILE, "left_semi")
             .select(*_SESSION_FILE, *_BAR, F.lit(False), F.lit(0))
         )
@@ -111,7 +112,18 @@ class DipSignals(UpsertJob):
 
     def _joined_tails(self, parts: DataFrame) -> DataFrame:
         tail = self._tail_of(F.flatten(F.collect_list("tail")))
-        return parts.groupBy(*_SESSION_FILE).agg(F.sum("bars").alias("bars"), tail.alias("tail"))
+        by_file = parts.groupBy("month", *_SESSION_FILE)
+        return by_file.agg(F.sum("bars").alias("bars"), tail.alias("tail"))
 
     def _tail_of(self, bars: Column | str) -> Column:
         return F.slice(F.sort_array(bars, asc=False), 1, self.strategy.intraday_lookback)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc("trade_date", "month"))
+
+
+def _on_days_of(sessions: DataFrame, table: StoredTable) -> DataFrame:
+    """The table's rows of these sessions' days. Files are sorted by day, so others are skipped."""
+    days = [day for (day,) in sessions.select("trade_date").distinct().collect()]
+    return table.read({day.replace(day=1) for day in days}).where(F.col("trade_date").isin(days))
