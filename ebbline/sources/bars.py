@@ -54,9 +54,10 @@ def store_bars(store: StoredTable, bars: DataFrame, period: Period, universe: Da
 def complete_store(store: StoredTable, data_dir: str, period: Period, universe: DataFrame) -> None:
     """Ingest whatever of these days and symbols the store lacks, and leave the rest as it is."""
     for days, covered, bars in _not_ingested(store, data_dir, period, universe):
-        symbols = universe.select("symbol")
-        symbols = store.attach(symbols.union(covered).distinct() if covered else symbols)
-        store.replace(_as_stored(bars), [] if covered else days, _ingested(store, days, symbols))
+        symbols, emptied = universe.select("symbol"), days
+        if covered is not None:
+            symbols, emptied = symbols.union(covered).distinct(), []
+        store.replace(_as_stored(bars), emptied, _ingested(store, days, store.attach(symbols)))
 
 
 def has_tree(spark: SparkSession, data_dir: str) -> bool:
@@ -105,7 +106,7 @@ def _not_ingested(
         days_by_list.setdefault(ingested.get(str(day)), []).append(day)
     for name, days in days_by_list.items():
         covered = store.attachment(name, "symbol string") if name else None
-        missing = universe.join(covered, "symbol", "left_anti") if covered else universe
+        missing = universe.join(covered, "symbol", "left_anti") if name else universe
         if missing.isEmpty():
             continue
         if not {DAY_FILES, "minute_bars.parquet"} & set(files.list_names(spark, data_dir)):
