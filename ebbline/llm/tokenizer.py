@@ -67,8 +67,8 @@ _LOWER_CASE_WORDS = {
 # Latin and Cyrillic words, which both rules leave in one piece. U+0130 lowers to two characters.
 _PLAIN_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f\u0400-\u0481]+")
 
-# Together these keep a worker's memo near 100 MB.
-_MEMO_ENTRIES = 650_000
+# Together these keep a worker's memo near 50 MB.
+_MEMO_ENTRIES = 340_000
 _MEMO_FRAGMENT_BYTES = 32
 
 
