@@ -10,6 +10,9 @@ Every row counts as a document, repeated or not, whatever its id. Other columns
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,23 +63,20 @@ class TokenRollup:
         self._table = StoredTable(spark, root, _SCHEMA, partition="batch_no", sort_by=GROUP)
         self._compact_every = compact_every
 
-    def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return self._table.progress().get("batches", [])
-
     def apply(self, changes: DataFrame, batch: str | int) -> bool:
         """Commit a batch of changes unless its name is committed already; say whether it was new.
 
         Batches may come in any order. The signature fits ``foreachBatch`` of a stream.
         """
-        committed = self.batches()
-        if str(batch) in committed:
+        log = _BatchLog(**self._table.progress())
+        if str(batch) in log:
             return False
-        number, folded = len(committed) + 1, range(0)
-        if number % self._compact_every == 0:
-            changes, folded = changes.unionByName(self.totals()), range(number)
-        sums = _sum_by_group(changes).withColumn("batch_no", F.lit(number))
-        self._table.replace(sums, folded, {"batches": [*committed, str(batch)]})
+        log, folded = log.with_batch(str(batch)), []
+        if len(log) % self._compact_every == 0:
+            changes = changes.unionByName(self.totals())
+            folded = self._table.partitions_of(self._table.read())
+        sums = _sum_by_group(changes).withColumn("batch_no", F.lit(len(log)))
+        self._table.replace(sums, folded, asdict(log))
         return True
 
     def totals(self) -> DataFrame:
@@ -87,6 +87,28 @@ class TokenRollup:
         return _sum_by_group(self._table.read())
 
 
+@dataclass(frozen=True)
+class _BatchLog:
+    """The names of the committed batches. A stream's 0, 1, 2 and so on are only counted."""
+
+    numbered: int = 0
+    others: Sequence[str] = ()
+
+    def __len__(self) -> int:
+        return self.numbered + len(self.others)
+
+    def __contains__(self, name: str) -> bool:
+        is_number = name.isdecimal() and name == str(int(name))
+        return name in self.others or (is_number and int(name) < self.numbered)
+
+    def with_batch(self, name: str) -> _BatchLog:
+        numbered, others = self.numbered, {*self.others, name}
+        while str(numbered) in others:
+            others.remove(str(numbered))
+            numbered += 1
+        return _BatchLog(numbered, sorted(others))
+
+
 def _signed(counts: DataFrame, documents: int, tokens: Column) -> DataFrame:
     return counts.select(*GROUP, F.lit(documents).alias("n_documents"), tokens.alias("n_tokens"))
 

@@ -1,9 +1,11 @@
-"""Row keys and the helpers for batches."""
+"""Row keys, and the helpers for batches and files."""
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from ebbline.llm import blobs
 from ebbline.llm.arrays import Words, binary_array, flatten, runs, slices_of
 from ebbline.llm.corpus import hash_group, keyed
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, words_of
@@ -46,3 +48,14 @@ def test_runs_continue_across_batches():
     batches = [pa.record_batch({"pool": pools}) for pools in ([1, 1, 4], [4], [4, 9])]
     sizes = [(pool, sum(map(len, parts))) for pool, parts in runs(batches, "pool")]
     assert sizes == [(1, 2), (4, 3), (9, 1)]
+
+
+def test_a_lost_task_shows_no_file_and_a_repeated_one_leaves_one(tmp_path):
+    with pytest.raises(InterruptedError), blobs.create(f"file:{tmp_path}/shard") as file:
+        file.write(b"ha")
+        raise InterruptedError
+    assert not list(tmp_path.glob("[!_]*"))
+    for _ in range(2):
+        with blobs.create(f"file:{tmp_path}/shard") as file:
+            file.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("[!_]*")] == [b"whole"]

@@ -40,7 +40,7 @@ def test_odd_documents_all_count(spark, tmp_path, byte_tokenizer):
 
 def test_totals_follow_random_changes_through_compactions(spark, tmp_path):
     chance, live = random.Random(1), []
-    for batch in range(5):
+    for batch in (0, 2, "01", 1, 3):
         chance.shuffle(live)
         gone, stale, live = live[:8], live[8:14], live[14:]
         revised = [(*row[:3], chance.randrange(99), row[3]) for row in stale]
