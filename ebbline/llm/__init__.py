@@ -4,5 +4,6 @@ The rest of the library does not depend on this package.
 """
 
 from ebbline.session import ship_with_tasks
+from ebbline.sources import files
 
-ship_with_tasks(__name__)
+ship_with_tasks(__name__, files.__name__)

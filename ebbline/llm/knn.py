@@ -111,23 +111,25 @@ class VoronoiJoin:
         self._queries = materialize(_with_cells(queries, sphere.lift_queries, shared_pivots))
         cells = _with_cells(data, sphere.lift_data, shared_pivots)
 
-        self._bounds = context.broadcast(_bounds(self._queries, cells, pivots, k, layout))
+        self._bounds = _bounds(self._queries, cells, pivots, k, layout)
+        # A broadcast holds plain values only, since executors may lack the library's classes.
+        self._shared_bounds = context.broadcast(vars(self._bounds))
         self._data, self._sphere, self._k = data, sphere, k
         self._shards = math.ceil(n_rows / layout.shard_rows)
 
     def grouped_queries(self) -> DataFrame:
         """The queries with their ``cell`` and ``group``."""
-        bounds, cell = self._bounds.value, F.col("cell")
+        bounds, cell = self._bounds, F.col("cell")
         first, size = F.lit(bounds.slots[:-1])[cell], F.lit(np.diff(bounds.slots))[cell]
         slot = first + F.pmod(F.xxhash64("vec_id", "vector"), size)
         return self._queries.withColumn("group", F.floor(slot / bounds.group_queries))
 
     def replicas(self) -> DataFrame:
         """Each data row once for every ``group`` that may need it."""
-        shared, sphere = self._bounds, self._sphere
+        shared, sphere = self._shared_bounds, self._sphere
 
         def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bounds = shared.value
+            bounds = _Bounds(**shared.value)
             for batch in batches:
                 needed = bounds.within_reach(sphere.lift_data(batch["vector"]), slice(None))
                 for group in range(bounds.n_groups):
@@ -138,8 +140,8 @@ class VoronoiJoin:
 
     def local_hits(self, schema: str) -> DataFrame:
         """Each query's best hits in each shard of its group's data."""
-        shared, sphere, k, shards = self._bounds, self._sphere, self._k, self._shards
-        tasks = min(shared.value.n_groups * shards, shuffle_width(self._data.sparkSession))
+        shared, sphere, k, shards = self._shared_bounds, self._sphere, self._k, self._shards
+        tasks = min(self._bounds.n_groups * shards, shuffle_width(self._data.sparkSession))
 
         def by_block(rows: DataFrame, shard: Column):
             block = F.col("group") * shards + F.col("shard")
@@ -147,7 +149,7 @@ class VoronoiJoin:
             return rows.repartitionById(tasks, "task").groupBy("task", "group", "shard")
 
         def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
-            return _solve(queries, data, sphere, shared.value, k)
+            return _solve(queries, data, sphere, _Bounds(**shared.value), k)
 
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         data = by_block(self.replicas(), hash_group(shards, "vec_id", "vector"))
