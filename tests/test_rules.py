@@ -53,14 +53,15 @@ def test_volatility_is_carried_over_zero_and_missing_closes(spark):
     assert column(measured, "volatility") == [1e-4, 1e-4, 0.125, 0.125, 0.125]
 
 
-def test_session_features_bridge_gaps_and_skip_bad_prints(spark):
+def test_session_features_bridge_gaps_and_pull_in_bad_prints(spark):
     prices = [100 * math.exp(0.01 * minute) for minute in range(16)]
     prices[3], prices[8] = None, 10 * prices[8]
     features = markov.session_features(sessions(spark, A=prices, THIN=prices[:5]))
     found = {row.symbol: (row.day_return, row.log_volatility) for row in features.collect()}
-    # Of 15 minutes, 2 touch the bad print and 2 are bridged by a single return.
-    per_minute = (11 * 0.01**2 + 0.02**2) / 13
-    assert found == {"A": pytest.approx((0.13, math.log(per_minute) / 2)), "THIN": (None, None)}
+    # Of 15 minutes, 2 are bridged by a single return. The bad print counts as 10 moves too high.
+    per_minute = (11 * 0.01**2 + 0.02**2 + 0.12**2 + 0.10**2) / 15
+    assert found["A"] == pytest.approx((0.15, math.log(per_minute) / 2))
+    assert found["THIN"] == pytest.approx((0.04, math.log((2 * 0.01**2 + 0.02**2) / 4) / 2))
 
 
 def test_a_missing_weekday_blanks_the_trend_but_a_weekend_does_not(spark):
