@@ -2,7 +2,9 @@
 
 Both levels are one-versus-one linear support vector machines on hashed character n-grams of the
 whole text. A machine for two related languages sees only those two, so it spends its weights on
-what tells them apart.
+what tells them apart. Families come from a list, and regional variants such as ``pt-BR`` join the
+family of their language. Where that leaves too many families to pair them all, those that are
+written most alike are merged.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if there was
 nothing to learn from. Rows without a label or a letter teach nothing, and a repeated text teaches
@@ -13,12 +15,15 @@ maps one row to one row and reads nothing but the text.
 from __future__ import annotations
 
 import logging
+import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +51,8 @@ _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A machine's weights take 64 KB, so a model stays within 128 MB.
 _MAX_MACHINES = 2048
+# No grouping fits more languages into so many machines.
+_MAX_LANGUAGES = 339
 # A margin of 1, which training aims for, scores 0.98.
 _SCORE_SLOPE = 4.0
 _MAX_EPOCHS = 200
@@ -108,6 +115,9 @@ def fit_language_model(
             are taken, whole, so the model does not depend on the order of the rows.
         cost: The penalty on margin violations.
         families: Which labels are related.
+
+    Raises:
+        ValueError: If there are too many labels for one model; about 250 fit.
     """
     spark = labelled.sparkSession
     examples = (
@@ -116,8 +126,12 @@ def fit_language_model(
         .where(has_letter("text"))
     )
     distinct_texts = examples.groupBy("lang").agg(F.approx_count_distinct("digest"))
-    sizes = dict(distinct_texts.limit(_MAX_MACHINES + 2).collect())
+    sizes = dict(distinct_texts.limit(_MAX_LANGUAGES + 1).collect())
+    if len(sizes) > _MAX_LANGUAGES:
+        raise ValueError(f"one model cannot learn over {_MAX_LANGUAGES} labels")
     learned = _by_family(sorted(sizes), families)
+    if _machine_count(learned) > _MAX_MACHINES:
+        learned = _merge_alike(learned, _centres(_sample(examples, sizes, texts_per_language)))
     contests = _contests(learned)
     weights = np.zeros((_FEATURES, len(contests)), np.float32)
     if not contests:
@@ -132,12 +146,10 @@ def fit_language_model(
     roles = spark.createDataFrame(
         pa.Table.from_pylist(roles), "lang string, machine int, sign double"
     )
-    profile = map_slices(_profiles, "text", "features array<int>, values array<float>")
     training_rows = (
         _sample(examples, sizes, texts_per_language)
-        .select("lang", "digest", profile.alias("profile"))
         .join(F.broadcast(roles), "lang")
-        .select("machine", "sign", "digest", "profile.*")
+        .select("machine", "sign", "digest", "features", "values")
     )
     machines = (
         deal(training_rows, "machine", len(contests))
@@ -189,20 +201,64 @@ def _by_family(
     relatives = {language: tuple(family) for family in families.values() for language in family}
     grouped: dict[tuple[str, ...], list[str]] = {}
     for language in languages:
-        grouped.setdefault(relatives.get(language, (language,)), []).append(language)
+        primary = re.split("[-_]", language.lower())[0]
+        family = relatives.get(language) or relatives.get(primary, (primary,))
+        grouped.setdefault(family, []).append(language)
     return tuple(map(tuple, grouped.values()))
 
 
+def _machine_count(families: Sequence[Sequence[str]]) -> int:
+    return sum(math.comb(len(level), 2) for level in (families, *families))
+
+
+def _centres(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The mean profile of each language."""
+
+    def centre(rows: pa.Table) -> pa.Table:
+        features, values = (pc.list_flatten(rows[name]) for name in ("features", "values"))
+        mean = np.bincount(features, values, _FEATURES) / len(rows)
+        return pa.table({"lang": rows["lang"][:1], "centre": [mean.astype(np.float32).tobytes()]})
+
+    centres = sample.groupBy("lang").applyInArrow(centre, "lang string, centre binary").collect()
+    return {language: np.frombuffer(centre, np.float32) for language, centre in centres}
+
+
+def _merge_alike(
+    families: tuple[tuple[str, ...], ...], centres: Mapping[str, np.ndarray]
+) -> tuple[tuple[str, ...], ...]:
+    """Merge the closest families by Ward's rule, which keeps them even, until the machines fit."""
+    families = list(families)
+    means = np.array([np.mean([centres[language] for language in one], axis=0) for one in families])
+    products = means.astype(float) @ means.T
+    while _machine_count(families) > _MAX_MACHINES:
+        sizes, norms = np.array([len(one) for one in families]), np.diag(products)
+        pairs = np.outer(sizes, sizes)
+        # A merge adds a machine for each new pair of relatives, and spares one per other family.
+        saves = np.triu(pairs < len(families) - 1, 1)
+        if not saves.any():
+            raise ValueError(f"the labels need over {_MAX_MACHINES} machines in any grouping found")
+        costs = pairs / np.add.outer(sizes, sizes) * (np.add.outer(norms, norms) - 2 * products)
+        kept, merged = np.unravel_index(np.where(saves, costs, np.inf).argmin(), costs.shape)
+        share = sizes[merged] / (sizes[kept] + sizes[merged])
+        products[kept] += share * (products[merged] - products[kept])
+        products[:, kept] += share * (products[:, merged] - products[:, kept])
+        products = np.delete(np.delete(products, merged, 0), merged, 1)
+        families[kept] = tuple(sorted(families[kept] + families.pop(merged)))
+    return tuple(families)
+
+
 def _contests(families: tuple[tuple[str, ...], ...]) -> list[tuple[tuple[str, ...], ...]]:
     """The two sides of each machine: pairs of families, then pairs of languages in each family."""
     levels = [families, *([(language,) for language in family] for family in families)]
-    if sum(len(level) * (len(level) - 1) // 2 for level in levels) > _MAX_MACHINES:
-        raise ValueError(f"the labels need over {_MAX_MACHINES} machines; group them in families")
     return [sides for level in levels for sides in combinations(level, 2)]
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """Thin each language to about twice the bound at the scan, so that no hot one fills a task."""
+    """The profiles of at most ``bound`` texts of each language.
+
+    A language is thinned to about twice the bound at the scan, so that no hot one fills a task.
+    """
+    profile = map_slices(_profiles, "text", "features array<int>, values array<float>")
     shares = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, 2 * bound / sizes[lang])])
     draw = F.col("digest") / 2.0**64 + 0.5
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
@@ -211,6 +267,8 @@ def _sample(examples: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= bound)
+        .select("lang", "digest", profile.alias("profile"))
+        .select("lang", "digest", "profile.*")
     )
 
 

@@ -1,5 +1,7 @@
 """Language identification, by held-out accuracy and on odd rows."""
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -35,6 +37,36 @@ def test_related_languages_are_told_apart_within_their_family(spark, model):
     assert all(0.5 < score <= 1 for _, score in found)
 
 
+def test_regional_variants_join_the_family_of_their_language(spark):
+    labels = {"de": "de-CH", "nl": "NL_be", "fr": "fr", "es": "xx-Latn", "ru": "xx-Cyrl"}
+    rows = [(seed, prose(seed, 60, lang), labels[lang]) for seed in range(5) for lang in labels]
+    model = language.fit_language_model(documents(spark, rows))
+    assert model.families == (("NL_be", "de-CH"), ("fr",), ("xx-Cyrl", "xx-Latn"))
+    found = predictions(spark, model, [prose(9, 60, lang) for lang in labels])
+    assert [lang for lang, _ in found] == list(labels.values())
+
+
+def dialect(number: int, seed: int) -> tuple:
+    """A text in a made-up language; five in a row share two thirds of their syllables."""
+    syllables = [
+        "".join(random.Random(f"{owner} {place}").choices(string.ascii_lowercase, k=3))
+        for place, owner in enumerate([f"family {number // 5}"] * 8 + [number] * 4)
+    ]
+    words = random.Random(f"{number} {seed}").choices(syllables, k=120)
+    return seed, " ".join(words), f"l{number:03d}"
+
+
+def test_families_are_learned_when_there_are_too_many_unlisted_languages(spark):
+    numbers = range(90)
+    rows = [dialect(number, seed) for number in numbers for seed in range(2)]
+    model = language.fit_language_model(documents(spark, rows))
+    assert model.weights.value.shape[1] <= 2048
+    assert all(len({int(label[1:]) // 5 for label in family}) == 1 for family in model.families)
+    unseen = [dialect(number, 7) for number in numbers]
+    found = predictions(spark, model, [text for _, text, _ in unseen])
+    assert [lang for lang, _ in found] == [lang for _, _, lang in unseen]
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 3000, 'de')} {prose(2, 30_000, 'fr')}"
     assert predictions(spark, model, [text])[0][0] == "fr"
