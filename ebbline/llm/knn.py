@@ -6,9 +6,9 @@ their nearest pivots. A few numbers per cell bound how far from its pivot any an
 queries can lie, and only data within that reach are copied to them.
 
 Neighbouring cells form groups of a bounded number of queries; a crowded cell spans several. A
-group's data are cut into shards, each solved in memory, and the shards' best hits are merged.
-Bounds only ever save work. On vectors without clusters they save none, and every group sees all
-data.
+group's data are cut into as many shards as they fill, each solved in memory, and the shards' best
+hits are merged. Bounds only ever save work. On vectors without clusters they save none, and every
+group sees all data.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ebbline.llm.arrays import bounds_of
-from ebbline.llm.corpus import hash_group, shuffle_width
+from ebbline.llm.corpus import shuffle_width
+from ebbline.operators.joins import join_lookup
 from ebbline.session import materialize
 
 # Covers the rounding of distances on the unit sphere.
@@ -115,7 +116,7 @@ class VoronoiJoin:
         # A broadcast holds plain values only, since executors may lack the library's classes.
         self._shared_bounds = context.broadcast(vars(self._bounds))
         self._data, self._sphere, self._k = data, sphere, k
-        self._shards = math.ceil(n_rows / layout.shard_rows)
+        self._shards = materialize(self._shard_counts(layout.shard_rows))
 
     def grouped_queries(self) -> DataFrame:
         """The queries with their ``cell`` and ``group``."""
@@ -124,6 +125,11 @@ class VoronoiJoin:
         slot = first + F.pmod(F.xxhash64("vec_id", "vector"), size)
         return self._queries.withColumn("group", F.floor(slot / bounds.group_queries))
 
+    def query_copies(self) -> DataFrame:
+        """Each query once for every ``shard`` of its group, which has so many ``shards``."""
+        queries = join_lookup(self.grouped_queries(), self._shards, ["group"])
+        return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+
     def replicas(self) -> DataFrame:
         """Each data row once for every ``group`` that may need it."""
         shared, sphere = self._shared_bounds, self._sphere
@@ -131,30 +137,44 @@ class VoronoiJoin:
         def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = _Bounds(**shared.value)
             for batch in batches:
-                needed = bounds.within_reach(sphere.lift_data(batch["vector"]), slice(None))
-                for group in range(bounds.n_groups):
-                    rows = batch.filter(needed[:, bounds.cells_of(group)].any(axis=1))
+                for group, needed in enumerate(bounds.needs(sphere.lift_data(batch["vector"]))):
+                    rows = batch.filter(needed)
                     yield rows.append_column("group", pa.repeat(group, len(rows)))
 
         return self._data.mapInArrow(replicate, f"{self._data.schema.toDDL()}, group long")
 
     def local_hits(self, schema: str) -> DataFrame:
         """Each query's best hits in each shard of its group's data."""
-        shared, sphere, k, shards = self._shared_bounds, self._sphere, self._k, self._shards
-        tasks = min(self._bounds.n_groups * shards, shuffle_width(self._data.sparkSession))
+        shared, sphere, k = self._shared_bounds, self._sphere, self._k
+        n_blocks = self._shards.agg(F.sum("shards")).first()[0]
+        tasks = min(n_blocks, shuffle_width(self._data.sparkSession))
 
-        def by_block(rows: DataFrame, shard: Column):
-            block = F.col("group") * shards + F.col("shard")
-            rows = rows.withColumn("shard", shard).withColumn("task", (block % tasks).cast("int"))
+        def by_block(rows: DataFrame):
+            block = F.col("group") * F.col("shards") + F.col("shard")
+            rows = rows.withColumn("task", (block % tasks).cast("int")).drop("shards")
             return rows.repartitionById(tasks, "task").groupBy("task", "group", "shard")
 
         def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
             return _solve(queries, data, sphere, _Bounds(**shared.value), k)
 
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-        data = by_block(self.replicas(), hash_group(shards, "vec_id", "vector"))
-        queries = by_block(self.grouped_queries(), every_shard)
-        return queries.cogroup(data).applyInArrow(solve, schema)
+        data = join_lookup(self.replicas(), self._shards, ["group"])
+        data = data.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), "shards"))
+        return by_block(self.query_copies()).cogroup(by_block(data)).applyInArrow(solve, schema)
+
+    def _shard_counts(self, shard_rows: int) -> DataFrame:
+        """Each ``group`` with the number of ``shards`` that the data within its reach fill."""
+        shared, sphere = self._shared_bounds, self._sphere
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bounds = _Bounds(**shared.value)
+            sizes = np.zeros(bounds.n_groups, np.int64)
+            for batch in batches:
+                points = sphere.lift_data(batch["vector"])
+                sizes += [needed.sum() for needed in bounds.needs(points)]
+            yield pa.record_batch({"group": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+
+        sizes = self._data.mapInArrow(count, "group long, size long")
+        return sizes.groupBy("group").agg(F.ceil(F.sum("size") / shard_rows).alias("shards"))
 
 
 @dataclass(frozen=True)
@@ -208,6 +228,11 @@ class _Bounds:
     def within_reach(self, points: np.ndarray, cells: slice | np.ndarray) -> np.ndarray:
         return _distances(points, self.pivots[cells]) <= self.reach[cells]
 
+    def needs(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """For one group after the other, which of the points may answer a query of it."""
+        near = self.within_reach(points, slice(None))
+        return (near[:, self.cells_of(group)].any(axis=1) for group in range(self.n_groups))
+
 
 def _bounds(
     queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int, layout: Layout

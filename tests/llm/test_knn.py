@@ -1,6 +1,7 @@
 """The Voronoi join against scoring every pair."""
 
 import math
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -38,10 +39,14 @@ def by_scoring_all(queries, data, k: int = 5) -> list[dict]:
     return hits
 
 
-def test_bounds_spare_far_clusters_and_change_no_result(spark):
+def clustered() -> list[tuple]:
     chance = np.random.default_rng(1)
     points = 1000 * np.eye(8)[chance.integers(8, size=1000)] + chance.normal(0, 15, (1000, 8))
-    data = list(enumerate(points.astype(int).tolist()))
+    return list(enumerate(points.astype(int).tolist()))
+
+
+def test_bounds_spare_far_clusters_and_change_no_result(spark):
+    data = clustered()
     queries = data[::10]
     assert_same(search(spark, queries, data), by_scoring_all(queries, data))
     join = VoronoiJoin(vectors(spark, queries), vectors(spark, data), 5, SMALL)
@@ -49,6 +54,13 @@ def test_bounds_spare_far_clusters_and_change_no_result(spark):
     assert groups > 5 and join.replicas().count() < 0.4 * groups * len(data)
 
 
+def test_a_query_goes_only_to_the_shards_that_its_group_fills(spark):
+    data, layout = clustered(), replace(SMALL, shard_rows=50)
+    queries, shards_of_all_data = data[::10], len(data) // layout.shard_rows
+    join = VoronoiJoin(vectors(spark, queries), vectors(spark, data), 5, layout)
+    assert 2 * len(queries) < join.query_copies().count() < 0.4 * shards_of_all_data * len(queries)
+
+
 def test_mixed_norms_ties_and_a_hot_vector(spark):
     chance = np.random.default_rng(2)
     points = chance.integers(-3, 4, (600, 3)) * chance.integers(0, 30, (600, 1))
