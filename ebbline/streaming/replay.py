@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbline.session import materialize
 from ebbline.sources import files
+from ebbline.sources.store import COMPACT_PARQUET
 
 BATCHES = 3
 
@@ -47,7 +48,8 @@ def replay(
         fresh = _added_rows(rows, known, None if takes_late_rows else order[0])
     if not waiting or not fresh.isEmpty():
         name, parts = uuid.uuid4().hex, batches * spark.sparkContext.defaultParallelism
-        fresh.repartitionByRange(parts, *order).write.parquet(f"{folder}/waiting/{name}")
+        writer = fresh.repartitionByRange(parts, *order).write.options(**COMPACT_PARQUET)
+        writer.parquet(f"{folder}/waiting/{name}")
         files.write_json(spark, f"{folder}/deliveries/{len(waiting):09d}.json", {"name": name})
         waiting.append(f"{folder}/waiting/{name}")
 

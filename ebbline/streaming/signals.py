@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,15 @@ from pyspark.sql import functions as F
 from ebbline.functions import clock, rules
 from ebbline.functions.numbers import finite
 from ebbline.operators import indicators
-from ebbline.operators.sessions import BAR_KEY, BAR_ORDER, SESSION, so_far, with_bar_index
+from ebbline.operators.sessions import (
+    BAR_KEY,
+    BAR_ORDER,
+    SESSION,
+    in_day_ranges,
+    in_session,
+    so_far,
+    with_bar_index,
+)
 from ebbline.session import broadcast_if_small, broadcast_within, materialize
 from ebbline.settings import DEFAULT, Strategy
 from ebbline.sources import day_files
@@ -21,7 +30,7 @@ from ebbline.streaming.upsert import UpsertJob, has_batch
 _FILE_SCHEMA = "symbol string, trade_date date, file_name string, month date"
 _BAR_SCHEMA = (
     f"{_FILE_SCHEMA}, row_id bigint, ts timestamp_ntz, close double, bar_idx int, z double, "
-    "batch bigint"
+    "batch bigint, revises boolean"
 )
 _TAIL_SCHEMA = (
     f"{_FILE_SCHEMA}, bars bigint, "
@@ -50,9 +59,15 @@ class DipSignals(UpsertJob):
         self.tails = table(f"{root}/tails", _TAIL_SCHEMA, resolve=self._joined_tails)
 
     def signals(self) -> DataFrame:
-        """The bars that are dips, as of the latest batch."""
-        dips = self.table.read().where(rules.is_dip("z", self.strategy.z_threshold))
-        preferred = day_files.preferred_files(self.tails.read())
+        """The bars that are dips, as of the latest batch.
+
+        Only dips and the rows that may revise one are shuffled to find each bar's latest score.
+        """
+        is_dip = rules.is_dip("z", self.strategy.z_threshold)
+        scores = replace(self.table, resolve=None).read()
+        deciding = scores.where(is_dip | F.coalesce("revises", F.lit(True)))
+        dips = self.table.resolve(deciding).where(is_dip)
+        preferred = broadcast_if_small(day_files.preferred_files(self.tails.read()))
         return dips.join(preferred, _SESSION_FILE, "left_semi").select(*BAR_KEY, "ts", "close", "z")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -75,7 +90,7 @@ class DipSignals(UpsertJob):
         )
         if not has_batch(self.table, number):
             scored = self._scored(additions).withColumn("batch", F.lit(number))
-            self.table.append(_with_month(scored), {"batch": number})
+            self.table.append(_with_month(scored), {"batch": number}, grouped=True)
         tails = additions.withColumns({"bars": F.size("added"), "tail": self._tail_of("added")})
         self.tails.append(_with_month(tails), {"batch": number})
 
@@ -84,29 +99,35 @@ class DipSignals(UpsertJob):
         known = _on_days_of(additions, self.tails)
         names = known.select(*_SESSION_FILE).union(additions.select(*_SESSION_FILE))
         files = materialize(
-            additions.join(day_files.preferred_files(names), _SESSION_FILE, "left_semi")
+            additions.select(*_SESSION_FILE, F.array_min("added").alias("earliest"))
+            .join(day_files.preferred_files(names), _SESSION_FILE, "left_semi")
             .join(known, _SESSION_FILE, "left")
-            .withColumn("late", rules.holds(F.array_min("added") < F.array_max("tail")))
+            .withColumn("late", rules.holds(F.col("earliest") < F.array_max("tail")))
         )
+        preferred = broadcast_within(files.select(*_SESSION_FILE, "late"), files.count())
 
         def bars(of: DataFrame, array: str, skipped: Column) -> DataFrame:
             is_added = F.lit(array == "added").alias("is_added")
-            return of.select(*_SESSION_FILE, F.inline(array), is_added, skipped.alias("skipped"))
+            marks = is_added, skipped.alias("skipped"), "late"
+            return of.select(*_SESSION_FILE, F.inline(array), *marks)
 
         late = files.where("late").select(*_SESSION_FILE)
         read_back = (
             _on_days_of(late, self.table)
             .join(broadcast_within(late, late.count()), _SESSION_FILE, "left_semi")
-            .select(*_SESSION_FILE, *_BAR, F.lit(False), F.lit(0))
+            .select(*_SESSION_FILE, *_BAR, F.lit(False), F.lit(0), F.lit(True))
         )
+        neighbors = [shift("row_id").over(in_session()) for shift in (F.lag, F.lead)]
         return (
-            bars(files, "added", F.lit(0))
+            bars(additions.join(preferred, _SESSION_FILE), "added", F.lit(0))
             .union(bars(files.where("NOT late"), "tail", F.col("bars") - F.size("tail")))
             .union(read_back)
+            .transform(in_day_ranges)
             .transform(with_bar_index)
             .transform(indicators.with_zscore, self.strategy.intraday_lookback)
             .withColumn("bar_idx", F.col("bar_idx") + F.max("skipped").over(so_far()))
             .withColumn("changed", F.max("is_added").over(so_far()))
+            .withColumn("revises", F.col("late") | rules.holds(F.col("row_id").isin(*neighbors)))
             .where("changed")
         )
 
