@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import daily, indicators, quality, resample
-from ebbline.operators.sessions import BAR_KEY, SESSION, join_sessions
+from ebbline.operators.sessions import (
+    BAR_KEY,
+    SESSION,
+    in_day_ranges,
+    join_sessions,
+    with_bar_index,
+)
 from ebbline.session import broadcast_if_small, output_dir
 from ebbline.settings import DEFAULT, FULL_YEAR, RUN_MODES, Period, Strategy
 from ebbline.sources import catalog
@@ -169,11 +175,13 @@ def indicator_store(
     trend = daily.with_trend(daily.session_closes(bars), strategy.daily_trend_window)
     enriched = (
         join_sessions(bars, broadcast_if_small(trend.select(*SESSION, "daily_close", "daily_sma")))
+        .transform(in_day_ranges)
+        .transform(with_bar_index)
         .transform(indicators.with_recent_volume)
         .transform(indicators.with_return)
         .transform(indicators.with_zscore, strategy.intraday_lookback)
         .transform(indicators.with_volatility, strategy.atr_window)
     )
     table = catalog.indicator_table(spark, output_dir(spark, out_dir, "indicators"))
-    table.replace(enriched, strategy.period.weekdays())
+    table.replace(enriched, strategy.period.weekdays(), grouped=True)
     return table.read(strategy.period.weekdays())

@@ -2,7 +2,7 @@
 
 import re
 
-from ebbline.plans import ingest
+from ebbline.plans import ingest, market
 
 
 def shuffles(plans, folder):
@@ -15,3 +15,8 @@ def test_ingest_shuffles_once_and_export_never(spark, awkward, written_plans, tm
     assert shuffles(written_plans, "/bars/data/") == [1]
     assert shuffles(written_plans, "/plain_bars/") == [0]
     assert sum(row.bars for row in sessions.collect()) == bars.count()
+
+
+def test_indicators_are_written_where_they_are_computed(spark, awkward, written_plans, tmp_path):
+    market.indicator_store(spark, awkward, tmp_path)
+    assert shuffles(written_plans, "/indicators/data/") == [1]
