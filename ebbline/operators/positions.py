@@ -83,17 +83,21 @@ def equity_history(trades: DataFrame, bars: DataFrame, strategy: Strategy = DEFA
         .agg(F.to_date(F.min("entry_time")).alias("mark_date"))
         .select("run_id", midnight.alias("seq"))
     )
-    minutes = materialize(
-        paid.unionByName(held, allowMissingColumns=True)
-        .unionByName(starts, allowMissingColumns=True)
-        .groupBy("run_id", "seq")
+    day = floor_div("seq", MINUTES_PER_DAY)
+    events = paid.unionByName(starts, allowMissingColumns=True)
+    held_days = _holdings(trades).select("run_id", midnight.alias("seq"))
+    outline = events.unionByName(held_days, allowMissingColumns=True).withColumn(BLOCK, day)
+    minutes = (
+        events.unionByName(held, allowMissingColumns=True)
+        .withColumn(BLOCK, day)
+        .repartition("run_id", BLOCK)
+        .groupBy("run_id", BLOCK, "seq")
         .agg(F.sum("amount").alias("amount"), sum_or_zero("value").alias("value"))
-        .withColumn(BLOCK, floor_div("seq", MINUTES_PER_DAY))
     )
     cash = strategy.initial_capital + F.col("paid")
     return (
         Series(["run_id"], ["seq"])
-        .with_total(minutes, "amount", "paid")
+        .with_total(minutes, "amount", "paid", outline)
         .withColumns({"ts": clock.minute_start("seq"), "cash": cash})
         .select("run_id", "seq", "ts", "cash", (F.col("cash") + F.col("value")).alias("equity"))
     )
@@ -107,24 +111,7 @@ def marked_minutes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     the minutes are summed before they would be shuffled. Few marks are broadcast to them there;
     otherwise each holding brings along the marks of just the minutes that it is held.
     """
-    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * MINUTES_PER_DAY
-    days = F.sequence(floor_div(first, MINUTES_PER_DAY), floor_div(last, MINUTES_PER_DAY))
-    holdings = (
-        trades.where(is_positive("entry_price"))
-        .withColumn("first", clock.ceil_minute("entry_time"))
-        .withColumn("last", clock.ceil_minute("exit_time") - 1)
-        .where(first <= last)
-        .withColumn("day", F.explode(days))
-        .select(
-            "run_id",
-            "symbol",
-            "shares",
-            "entry_price",
-            F.date_from_unix_date(F.col("day").cast("int")).alias("mark_date"),
-            F.greatest(first - midnight, F.lit(0)).cast("int").alias("first"),
-            F.least(last - midnight, F.lit(MINUTES_PER_DAY - 1)).cast("int").alias("last"),
-        )
-    )
+    holdings, first, last = _holdings(trades), F.col("first"), F.col("last")
     marks, key = materialize(_marks_by_minute(bars)), ["symbol", "mark_date"]
     if fits_broadcast(trades.sparkSession, marks.count() * _MARKS_WIDTH):
         origin = F.lit(clock.OPEN_MINUTE)
@@ -149,6 +136,28 @@ def marked_minutes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(trades: DataFrame) -> DataFrame:
+    """Each trade on each date that it is open, with the ``first`` and ``last`` minute of that."""
+    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * MINUTES_PER_DAY
+    days = F.sequence(floor_div(first, MINUTES_PER_DAY), floor_div(last, MINUTES_PER_DAY))
+    return (
+        trades.where(is_positive("entry_price"))
+        .withColumn("first", clock.ceil_minute("entry_time"))
+        .withColumn("last", clock.ceil_minute("exit_time") - 1)
+        .where(first <= last)
+        .withColumn("day", F.explode(days))
+        .select(
+            "run_id",
+            "symbol",
+            "shares",
+            "entry_price",
+            F.date_from_unix_date(F.col("day").cast("int")).alias("mark_date"),
+            F.greatest(first - midnight, F.lit(0)).cast("int").alias("first"),
+            F.least(last - midnight, F.lit(MINUTES_PER_DAY - 1)).cast("int").alias("last"),
+        )
+    )
+
+
 def _payments(trades: DataFrame, strategy: Strategy) -> DataFrame:
     def payment(side: str, leg: str, factor: float) -> Column:
         amount = F.col("shares") * F.col(f"{leg}_price") * factor

@@ -40,13 +40,18 @@ class Series:
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
-    def with_total(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the sum of ``value`` up to and including each row."""
+    def with_total(
+        self, rows: DataFrame, value: str, name: str, outline: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the sum of ``value`` up to and including each row.
+
+        Given an ``outline``, fewer rows with the same sum in every block, ``rows`` are read once.
+        """
 
         def add(local: Column, inherited: Column) -> Column:
             return F.zeroifnull(local) + F.zeroifnull(inherited)
 
-        return self._scan(rows, value, name, F.sum(value), F.sum, add)
+        return self._scan(rows, value, name, F.sum(value), F.sum, add, outline=outline)
 
     def with_peak(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the greatest ``value`` up to and including each row."""
@@ -67,12 +72,14 @@ class Series:
         running: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
         up_to: int = Window.currentRow,
+        outline: DataFrame | None = None,
     ) -> DataFrame:
         block, start = [*self.keys, BLOCK], Window.unboundedPreceding
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(start, -1)
         in_block = Window.partitionBy(*block).orderBy(*self.order).rowsBetween(start, up_to)
         inherited = (
-            rows.groupBy(*block)
+            (rows if outline is None else outline)
+            .groupBy(*block)
             .agg(summary.alias("inherited"))
             .withColumn("inherited", running("inherited").over(earlier_blocks))
         )

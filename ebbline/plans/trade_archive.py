@@ -90,7 +90,8 @@ def archived_run_report(
     save_table(log.where("reason IS NOT NULL"), f"{folder}/set_aside")
     trades = save_table(log.where("reason IS NULL").drop("reason"), f"{folder}/trades")
     history = positions.equity_history(trades, load_bars(spark, data_dir, period, universe))
-    curves = equity.performance(equity.flat_spans(save_table(history, f"{folder}/history")))
+    history = save_table(history, f"{folder}/history")
+    curves = equity.performance(equity.flat_spans(history, one_per_minute=True))
     figures = "minutes", "total_return", "annualized_return", "max_drawdown", "sharpe"
     curves = curves.select("run_id", "final_capital", *figures)
     return save_table(trade_logs.usable_totals(log).join(curves, "run_id"), f"{folder}/summary")
