@@ -20,3 +20,10 @@ def test_ingest_shuffles_once_and_export_never(spark, awkward, written_plans, tm
 def test_indicators_are_written_where_they_are_computed(spark, awkward, written_plans, tmp_path):
     market.indicator_store(spark, awkward, tmp_path)
     assert shuffles(written_plans, "/indicators/data/") == [1]
+
+
+def test_an_upsert_shuffles_only_corrected_sessions(spark, awkward, written_plans, tmp_path):
+    ingest.bar_store_upsert(spark, awkward, tmp_path)
+    assert shuffles(written_plans, "/bars/data/") == [1, 1]
+    copied, _, shuffled = list(written_plans.values())[-1].partition("Exchange range")
+    assert "LeftAnti" in copied and "LeftSemi" in shuffled
