@@ -6,6 +6,7 @@ of every table come from the same code.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from ebbline.settings import TRADING_DAYS_PER_YEAR
 SHEET_KEY = ["run_id", "section", "period_start", "metric"]
 # Share of days in each tail of the return distribution.
 TAIL = 0.05
+# A day of a run grows into some fifteen cells, so tasks are sized by days, not by shuffled bytes.
+DAYS_PER_TASK = 50_000
 _DAYS_PER_CALENDAR_YEAR = 365.25
 _QUANTILES = {"min": 0.0, "lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75, "max": 1.0}
 
@@ -43,12 +46,18 @@ def sheet_tables(days: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark: Closes, as from :func:`ebbline.operators.risk.benchmark_closes`.
     """
     priced = materialize(days.drop("ret").join(benchmark, "trade_date", "left"))
+    tasks = sheet_tasks(priced)
+
+    def by_curve(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "run_id")
+
     both = priced.unpivot(["run_id", "trade_date"], ["equity", "close"], "series", "value").select(
         _curve_id(F.col("series") == "close"), "trade_date", F.col("value").alias("equity")
     )
-    both = materialize(risk.with_drawdown(curves.with_daily_return(both.dropna(subset="equity"))))
-    relative = risk.relative_curve(priced.drop("close"), benchmark)
-    relative = materialize(relative.withColumn("run_id", _curve_id(F.lit(False))))
+    both = curves.with_daily_return(by_curve(both.dropna(subset="equity")))
+    both = by_curve(materialize(risk.with_drawdown(both)))
+    relative = risk.relative_curve(by_curve(priced.drop("close")), benchmark)
+    relative = by_curve(materialize(relative.withColumn("run_id", _curve_id(F.lit(False)))))
     periods = materialize(
         reduce(
             DataFrame.union,
@@ -85,7 +94,9 @@ def sheet_tables(days: DataFrame, benchmark: DataFrame) -> DataFrame:
     market, value = F.col("run_id.is_benchmark"), finite("value")
     return (
         reduce(DataFrame.unionByName, sections)
-        .groupBy(F.col("run_id.id").alias("id"), *SHEET_KEY[1:])
+        .withColumn("id", F.col("run_id.id"))
+        .repartition(tasks, "id", "section")
+        .groupBy("id", *SHEET_KEY[1:])
         .agg(
             F.max(F.when(~market, value)).alias("strategy"),
             F.max(F.when(market, value)).alias("benchmark"),
@@ -94,6 +105,12 @@ def sheet_tables(days: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def sheet_tasks(days: DataFrame) -> int:
+    """How many tasks keep the work on these materialized days of runs to a fixed size each."""
+    count, cores = days.count(), days.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / DAYS_PER_TASK), min(cores, 1 + cores * count // DAYS_PER_TASK))
+
+
 def _curve_id(is_benchmark: Column) -> Column:
     """A ``run_id`` that also tells a run from its copy of the benchmark."""
     return F.struct(F.col("run_id").alias("id"), is_benchmark.alias("is_benchmark")).alias("run_id")
