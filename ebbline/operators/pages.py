@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators import charts
+from ebbline.operators.tear_sheet import sheet_tasks
 
 # A page takes its title, its title again, and its content.
 PAGE = """<!DOCTYPE html>
@@ -71,8 +72,9 @@ def sheet_pages(sheet: DataFrame, relative: DataFrame) -> DataFrame:
         .groupBy("run_id", F.lit(_DRAWDOWNS))
         .agg(_table("start", day.cast("string"), _DRAWDOWN_FIGURES))
     )
+    tasks = sheet_tasks(sheet.where((section == "daily") & (metric == "ret")))
     parts = (
-        charts.daily_charts(plotted.union(growth))
+        charts.daily_charts(plotted.union(growth).repartition(tasks, "run_id", "title"))
         .union(tables)
         .union(drawdowns)
         .groupBy("run_id")

@@ -1,12 +1,13 @@
 """The tasks of a tear sheet are sized by the days that they hold."""
 
 import math
+import re
 from datetime import date, timedelta
 
 import pytest
 
-from ebbline.operators import curves, tear_sheet
-from tests.support import assert_same, frame
+from ebbline.operators import curves, pages, risk, tear_sheet
+from tests.support import assert_same, frame, plan_of
 
 DAYS = [date(2024, 1, 1) + timedelta(n) for n in range(30)]
 
@@ -25,3 +26,11 @@ def test_more_days_get_more_tasks_and_the_same_cells(tables, monkeypatch):
     sheet = tear_sheet.sheet_tables(*tables)
     assert_same(sheet, expected)
     assert sheet.rdd.getNumPartitions() >= math.ceil(3 * len(DAYS) / 8)
+
+
+def test_plots_are_spread_over_a_counted_number_of_tasks(spark, tables):
+    schema = "run_id bigint, section string, period_start date, metric string, strategy double"
+    cells = [(0, "daily", day, "ret", 0.0, 0.0) for day in DAYS]
+    sheet = frame(spark, cells, f"{schema}, benchmark double")
+    plan = plan_of(pages.sheet_pages(sheet, risk.relative_curve(*tables)))
+    assert re.search(r"title#\d+, \d+\), REPARTITION_BY_NUM|SinglePartition, REPARTITION_BY", plan)
