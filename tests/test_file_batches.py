@@ -1,8 +1,11 @@
 """Small day files are decoded without a large fixed cost for each."""
 
+from datetime import date
+
+import pyarrow as pa
 import pytest
 
-from ebbline.sources import formats
+from ebbline.sources import folder, formats
 
 
 def test_plain_numbers_need_no_pattern_search(monkeypatch):
@@ -17,3 +20,14 @@ def test_plain_numbers_need_no_pattern_search(monkeypatch):
 def test_other_spellings_stay_unreadable(text):
     columns = formats.decode_file("a.csv", f"close\n1\n{text}\n".encode(), "ms")
     assert columns["close"].to_pylist() == [1.0, None]
+
+
+def test_small_files_share_a_batch(tmp_path):
+    (tmp_path / "A").mkdir()
+    chosen = []
+    for day in (2, 3, 4):
+        (tmp_path / "A" / f"{day}.csv").write_text(f"close\n{day}\n9\n")
+        chosen.append({"symbol": "A", "trade_date": date(2024, 1, day), "file_name": f"{day}.csv"})
+    (lines,) = folder._read_files(str(tmp_path), "ms", [pa.RecordBatch.from_pylist(chosen)])
+    assert lines["close"].to_pylist() == [2, 9, 3, 9, 4, 9]
+    assert lines["row_id"].to_pylist() == [0, 1] * 3
