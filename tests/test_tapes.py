@@ -11,9 +11,10 @@ from ebbline.functions import rules
 from ebbline.functions.numbers import is_positive, positive
 from ebbline.operators import indicators, offers
 from ebbline.operators.sessions import BAR_KEY, SESSION, with_bar_index
+from ebbline.session import batches_by_row_count, materialize
 from ebbline.settings import DEFAULT
 from ebbline.sources.tables import OHLCV_SCHEMA
-from tests.support import assert_same, frame, plan_of
+from tests.support import assert_same, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -53,3 +54,35 @@ def test_tapes_equal_the_indicator_columns(bars, configure, lookback, atr, confi
         *SESSION, F.col("fill_time").alias("times"), positive("fill_price").alias("prices")
     )
     assert_same(tapes.select(*SESSION, F.inline(F.arrays_zip("times", "prices"))), fills, 0)
+
+
+def test_bars_are_shuffled_in_pieces_and_may_come_in_any_order(bars, configure):
+    wanted = rows_of(offers.session_tapes(bars, {0: DEFAULT}))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    scattered = materialize(bars.repartition(5, "row_id").sortWithinPartitions(F.hash("ts")))
+    tapes = offers.session_tapes(scattered, {0: DEFAULT})
+    after_shuffle, shuffle, _ = plan_of(tapes).partition("Exchange hashpartitioning(symbol")
+    assert shuffle and "row_id#" not in after_shuffle
+    assert_same(tapes, wanted, 0)
+
+
+def test_a_bar_without_a_line_number_comes_first_among_those_of_its_time(bars):
+    def tapes(first):
+        renumbered = F.when(F.col("row_id") % 2 == 1, first).otherwise(F.col("row_id"))
+        return offers.session_tapes(bars.withColumn("row_id", renumbered), {0: DEFAULT})
+
+    assert_same(tapes(None), tapes(-1), 0)
+
+
+@pytest.mark.parametrize(
+    "rows, chosen, meanwhile", [(100, None, str(2**31 - 1)), (100, "1m", "1m"), (0, None, None)]
+)
+def test_only_a_spare_byte_limit_is_lifted_for_a_while(spark, configure, rows, chosen, meanwhile):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    if chosen:
+        configure(limit, chosen)
+    with pytest.raises(InterruptedError), batches_by_row_count(spark):
+        assert spark.conf.get(limit, None) == meanwhile
+        raise InterruptedError
+    assert spark.conf.get(limit, None) == chosen
