@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline import Strategy
-from ebbline.operators import admission
+from ebbline.operators import admission, settlement
 from tests.support import frame, plan_of
 
 STEPS = 200
@@ -41,3 +41,17 @@ def test_signals_are_judged_by_the_ledger_alone(offers):
         ("C", 47_500, 950_000, "bought"),
         ("A", 47_500, 475_000, "size_fail"),
     ]
+
+
+def test_signals_that_are_clearly_too_dear_are_not_sized_one_by_one(offers, monkeypatch):
+    def record(strategy, *order):
+        sized.append(order)
+        return order_shares(strategy, *order)
+
+    orders = settlement.orders_of(offers.withColumn("opening_cash", F.lit(1e6)), RUNS, True)
+    orders = list(orders.toArrow().to_pandas().itertuples(index=False))
+    sized, order_shares = [], Strategy.order_shares
+    monkeypatch.setattr(Strategy, "order_shares", record)
+    cash, _, purchases, *_ = settlement._settle_day(orders, 1e6, RUNS[0], compounding=True)
+    assert (cash, purchases) == (950_000, [("B", 0, 100, 50_000), ("C", 100, None, 47_500)])
+    assert len(sized) == len(purchases)
