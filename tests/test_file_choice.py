@@ -1,11 +1,17 @@
 """Choosing files looks at each line only to list the files."""
 
+import re
 from datetime import date
 
-from ebbline.session import materialize
+import pytest
+from pyspark.sql import functions as F
+
+from ebbline.operators.joins import join_by_hash
+from ebbline.session import BROADCAST_ROWS_SETTING, materialize
 from ebbline.settings import FULL_YEAR
+from ebbline.sources.bars import load_bars
 from ebbline.sources.day_files import choose_files
-from tests.support import frame, plan_of
+from tests.support import assert_same, definitions, frame, plan_of
 
 
 def test_symbols_are_looked_up_for_files_and_not_for_lines(spark):
@@ -16,3 +22,23 @@ def test_symbols_are_looked_up_for_files_and_not_for_lines(spark):
     plan = plan_of(chosen)
     assert plan.index("Join") < plan.index("Generate")
     assert chosen.collect() == [("A", date(2024, 1, 2), "20240102.parquet")]
+
+
+@pytest.mark.parametrize("broadcast_rows, join", [(0, "Shuffled"), (10**6, "Broadcast")])
+def test_lines_find_their_file_by_one_number_and_unsorted(
+    spark, awkward, configure, broadcast_rows, join
+):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    bars = load_bars(spark, awkward)
+    assert re.findall(r"(\w+)Join \[(\w+)", plan_of(bars)) == [(f"{join}Hash", "xxhash64")]
+    assert_same(bars, definitions(awkward).rows("bars_ingest"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_keys_with_the_same_hash_are_told_apart(spark, configure, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    rows = frame(spark, [("x", None), (None, "x")] * 2, "a string, b string")
+    lookup = frame(spark, [("x", None, 1), ("x", None, 2)], "a string, b string, value int")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert_same(join_by_hash(rows, lookup, ["a", "b"]), lookup.union(lookup))
